@@ -13,7 +13,7 @@ from gatebook.concurrency import for_each, together
 from gatebook.operators import cleaning, quality, segmentation
 from gatebook.operators.segmentation import DEFAULT_RULES, SegmentRules
 from gatebook.plans.season import PublishedSeason, Tables, read_published
-from gatebook.reports import views
+from gatebook.reports.views import Views
 from gatebook.sources import exports, schemas, storage
 from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
@@ -125,7 +125,7 @@ def run(
                 raise
             log.warning("%s. See %s/report.md", failure, report)
 
-    views.register(season, [*schemas.PUBLISHED, "v_game_summary", "v_fan_summary"])
+    Views(season).register([*schemas.PUBLISHED, "v_game_summary", "v_fan_summary"])
     return manifest(spark, output_dir)
 
 

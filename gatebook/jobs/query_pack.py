@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gatebook.concurrency import for_each
 from gatebook.operators.joins import stack
 from gatebook.plans.season import Season
-from gatebook.reports import standard, views
+from gatebook.reports import standard
+from gatebook.reports.views import Views
 from gatebook.sources import exports, storage
 from gatebook.sources.editions import Editions
 
@@ -54,13 +55,17 @@ def export(
         for_each(spark, partial(export_one, folder), reports)
 
 
+def run_statements(season: Season, statements: Mapping[str, str], output_dir: str) -> None:
+    """Run and export named statements. They start in order and may not depend on each other."""
+    standard.define_functions(season.spark)
+    views = Views(season)
+    reports = {name: partial(views.sql, text) for name, text in statements.items()}
+    export(season.spark, reports, output_dir)
+
+
 def run(season: Season, output_dir: str, sql_dir: str | None = None) -> None:
-    """Run and export every report. Reports start in name order and may not depend on each other."""
-    spark = season.spark
-    statements = find_reports(spark, sql_dir)
-    standard.define_functions(spark)
-    views.register(season, views.mentioned_in(statements.values()))
-    export(spark, {name: partial(spark.sql, text) for name, text in statements.items()}, output_dir)
+    """Run and export every report in ``sql_dir``; by default the twelve standard ones."""
+    run_statements(season, find_reports(season.spark, sql_dir), output_dir)
 
 
 def manifest(spark: SparkSession, output_dir: str) -> DataFrame:

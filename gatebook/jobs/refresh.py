@@ -56,6 +56,8 @@ class Refresh:
     A finished stage leaves a receipt that names exactly what it read and wrote. A later run
     skips the stage only while that receipt still describes the files, so a restart repeats no
     finished work and never builds on stale or half-written outputs.
+
+    Reports in ``sql_dir`` run beside the standard ones, and replace those of the same name.
     """
 
     feeds: Feeds
@@ -77,11 +79,15 @@ class Refresh:
     def _season(self) -> PublishedSeason:
         return PublishedSeason.open(self.spark, self._folder(TABLES))
 
+    def _reports(self) -> dict[str, str]:
+        extra = query_pack.find_reports(self.spark, self.sql_dir) if self.sql_dir else {}
+        return query_pack.find_reports(self.spark) | extra
+
     def _analyse(self) -> None:
         season = self._season()
         _, figures = together(
             self.spark,
-            lambda: query_pack.run(season, self._folder(RESULTS), self.sql_dir),
+            lambda: query_pack.run_statements(season, self._reports(), self._folder(RESULTS)),
             lambda: season_figures(season),
         )
         together(
@@ -100,7 +106,7 @@ class Refresh:
             ),
             "analysis": _Stage(
                 self._analyse,
-                lambda: [self._edition(TABLES), query_pack.find_reports(spark, self.sql_dir)],
+                lambda: [self._edition(TABLES), self._reports()],
                 (RESULTS, KEY_NUMBERS, SUMMARY),
             ),
             "dashboard": _Stage(

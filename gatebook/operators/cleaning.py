@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gatebook import scratch
@@ -53,6 +53,17 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> Split:
     return Split(kept, orphans)
 
 
+def _amount_at_median(amount: str, units: str) -> Column:
+    """A row's units at the mean unit price of two middle rows, as one exact fraction of cents."""
+    lower_cents, upper_cents = cents(f"lower_{amount}"), cents(f"upper_{amount}")
+    lower_units, upper_units = (F.col(f"{side}_{units}").cast(WHOLE) for side in ("lower", "upper"))
+    whole_cents = divide_half_even(
+        (lower_cents * upper_units + upper_cents * lower_units) * F.col(units),
+        lower_units * upper_units * 2,
+    )
+    return (whole_cents.cast("decimal(20,0)") / 100).cast(MONEY)
+
+
 def impute_by_group_median(
     rows: DataFrame, amount: str, units: str, levels: Sequence[Sequence[str]]
 ) -> DataFrame:
@@ -62,28 +73,24 @@ def impute_by_group_median(
     is used. ``units`` must be positive. The median is exact, and so is its rounding to cents,
     halves to even. Rows that have an amount pass through without being joined to anything.
     """
-    staged = scratch.stage(rows.withColumn("is_gap", F.isnull(amount)), ["is_gap"])
-    priced, gaps = staged.where(~F.col("is_gap")), staged.where("is_gap")
+    seen = Observation()
+    prices = F.approx_count_distinct(F.xxhash64(amount, units)).alias("prices")
+    gaps, priced = scratch.stage_split(rows.observe(seen, prices), F.isnull(amount))
 
     unit_price = cents(amount) / F.col(units)
-    lower_cents, upper_cents = (cents(f"{side}.{amount}") for side in ("lower", "upper"))
-    lower_units, upper_units = (F.col(side)[units].cast(WHOLE) for side in ("lower", "upper"))
-    filled_cents = divide_half_even(
-        (lower_cents * upper_units + upper_cents * lower_units) * F.col(units),
-        lower_units * upper_units * 2,
-    )
-    fill = (filled_cents.cast("decimal(20,0)") / 100).cast(MONEY)
-
+    fill = F.coalesce(amount, _amount_at_median(amount, units)).alias(amount)
+    columns = [fill if name == amount else name for name in rows.columns]
     filled = gaps
-    for depth, level in enumerate(levels, start=1):
+    for level in levels:
+        similar = priced
         # The last level's groups are so broad that nearly all of them hold a gap.
-        broadest = depth == len(levels)
-        wanted = gaps.select(*level).distinct()
-        similar = priced if broadest else lookup(priced, wanted, level, "left_semi")
-        middle = quantiles.neighbours(similar, level, unit_price, [amount, units], Fraction(1, 2))
-        filled = lookup(filled, middle, level).withColumn(amount, F.coalesce(amount, fill))
-        filled = filled.select(*rows.columns)
-    return priced.select(*rows.columns).unionByName(scratch.checkpoint(filled))
+        if level != levels[-1]:
+            similar = lookup(priced, gaps.select(*level).distinct(), level, "left_semi")
+        middle = quantiles.neighbours(
+            similar, level, unit_price, [amount, units], Fraction(1, 2), seen.get["prices"]
+        )
+        filled = lookup(filled, middle, level).select(*columns)
+    return priced.unionByName(scratch.stage(filled))
 
 
 def _standard_city() -> Column:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gatebook.functions.arithmetic import ratio
+from gatebook.functions.arithmetic import round_ratio
 from gatebook.operators.joins import lookup, row_counts, side_by_side, stack
 from gatebook.sources import schemas
 
@@ -74,12 +74,9 @@ def check_rows(rows: DataFrame, rule: Column) -> DataFrame:
 
 def check_group_bound(amounts: DataFrame, measure: str) -> DataFrame:
     """Count the groups above their bound or without one, and name the highest ratio reached."""
-    highest = F.max(ratio("amount", "bound"))
-    detail = F.format_string(f"highest {measure} %.1f%%", highest * 100)
-    return amounts.agg(
-        _violations(F.count_if(_out_of_bound())),
-        F.when(highest.isNotNull(), detail).alias("detail"),
-    )
+    highest = F.max(round_ratio(F.col("amount") * 100, "bound", 1)).cast("decimal(20,1)")
+    detail = F.concat(F.lit(f"highest {measure} "), highest, F.lit("%"))
+    return amounts.agg(_violations(F.count_if(_out_of_bound())), detail.alias("detail"))
 
 
 def check_group_totals(
@@ -118,7 +115,8 @@ def _game_bounds(games: DataFrame, sales: DataFrame, attendance: DataFrame) -> T
         return rows.where(F.isnotnull("game_id")).groupBy("game_id").agg(total)
 
     def against(amounts: DataFrame, bounds: DataFrame, bound: str) -> DataFrame:
-        return amounts.join(bounds.select("game_id", F.col(bound).alias("bound")), "game_id", "left")
+        limits = bounds.select("game_id", F.col(bound).alias("bound"))
+        return amounts.join(limits, "game_id", "left")
 
     sold, scanned = per_game(sales, "quantity"), per_game(attendance, "tickets_scanned")
     return {

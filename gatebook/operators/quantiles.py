@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds every distinct value of a group in one task's memory. Here equal
-values are counted first and the counts are summed into narrow bands of values. A group's bands
-show which of them hold the wanted positions, and only the values in those are put in order.
+Equal values are counted before anything is shuffled. Where that is known to leave few rows per
+group, a window puts them in order. Otherwise the counts are first summed into narrow bands of
+values: a group's bands show which of them hold the wanted positions, and only those are ordered.
 """
 
 from __future__ import annotations
@@ -13,59 +13,79 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands are about 0.4% wide, so the whole range of the money type spans under 20,000 of them.
+# The most distinct values of one group that a single task is given to sort.
+SORTABLE_VALUES = 1_000_000
+
+# Bands are about 0.4% wide, so the whole range of the money type spans about 20,000 of them.
 _BANDS_PER_LOG_UNIT = 256
 
 
-def _band(value: Column) -> Column:
-    scaled = F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT
-    return F.zeroifnull(F.floor(scaled))
+def _line_up(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the copies that come ``_before`` each row in its group, and the group's ``_total``."""
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    copies = F.sum("_copies")
+    return counts.withColumns(
+        {"_before": F.zeroifnull(copies.over(earlier)), "_total": copies.over(whole)}
+    )
+
+
+def _at_quantile(fraction: Fraction) -> Column:
+    """Whether a lined-up row covers a position less than one away from the quantile's."""
+    target = (F.col("_total") - 1) * fraction.numerator
+    start, end = F.col("_before") - 1, F.col("_before") + F.col("_copies")
+    return (start * fraction.denominator < target) & (target < end * fraction.denominator)
+
+
+def _line_up_by_band(
+    counts: DataFrame, by: Sequence[str], order: Sequence[str], fraction: Fraction
+) -> DataFrame:
+    """Like :func:`_line_up`, but only for the rows in the bands around the quantile."""
+    scaled = F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_LOG_UNIT
+    banded = counts.withColumn("_band", F.zeroifnull(F.floor(scaled)))
+    sizes = banded.groupBy(*by, "_band").agg(F.sum("_copies").alias("_copies"))
+    wanted = _line_up(sizes, by, ["_band"]).where(_at_quantile(fraction)).drop("_copies")
+    in_band = Window.partitionBy(*by, "_band").orderBy(*order)
+    earlier = F.sum("_copies").over(in_band.rowsBetween(Window.unboundedPreceding, -1))
+    return banded.join(wanted, [*by, "_band"]).withColumn(
+        "_before", F.col("_before") + F.zeroifnull(earlier)
+    )
 
 
 def neighbours(
-    rows: DataFrame, by: Sequence[str], value: Column, carry: Sequence[str], fraction: Fraction
+    rows: DataFrame,
+    by: Sequence[str],
+    value: Column,
+    carry: Sequence[str],
+    fraction: Fraction,
+    distinct_values: float = float("inf"),
 ) -> DataFrame:
     """Find the two rows of each group between which a quantile of ``value`` lies.
 
-    ``value`` is computed from the ``carry`` columns; rows with a null in those or in ``by`` are
-    ignored. Each group gets the structs ``lower`` and ``upper`` of the carried columns, and
-    ``step``: the quantile lies ``step / fraction.denominator`` of the way from one to the other.
+    ``value`` is computed from the ``carry`` columns, which take ``distinct_values`` combinations
+    if that is known. Rows with a null in those or in ``by`` are ignored. Each group gets every
+    carried column as ``lower_<name>`` and ``upper_<name>``, and ``step``: the quantile lies
+    ``step / fraction.denominator`` of the way from the lower row to the upper.
     """
     counts = (
         rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*by, *carry]))
         .groupBy(*by, *carry)
-        .agg(F.count("*").alias("_copies"))
-        .withColumns({"_value": value, "_band": _band(value)})
-    )
-
-    up_to_band = Window.partitionBy(*by).orderBy("_band")
-    whole_group = up_to_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size, before, offset = F.col("_size"), F.col("_before"), F.col("_offset")
-    step = offset % fraction.denominator
-    low = F.call_function("div", offset, F.lit(fraction.denominator)) + 1
-    high = low + (step > 0).cast("int")
-    bands = (
-        counts.groupBy(*by, "_band")
-        .agg(F.sum("_copies").alias("_size"))
-        .withColumns(
-            {
-                "_before": F.sum(size).over(up_to_band) - size,
-                "_offset": (F.sum(size).over(whole_group) - 1) * fraction.numerator,
-            }
-        )
-        .where((before < high) & (before + size >= low))
+        .agg(F.count("*").alias("_copies"), value.alias("_value"))
     )
-
-    up_to_value = Window.partitionBy(*by, "_band").orderBy("_value", *carry)
-    reached, row = F.col("_reached"), F.struct("_value", *carry)
+    order = ["_value", *carry]
+    if distinct_values <= SORTABLE_VALUES:
+        lined_up = _line_up(counts, by, order)
+    else:
+        lined_up = _line_up_by_band(counts, by, order, fraction)
+    step = (F.min("_total") - 1) * fraction.numerator % fraction.denominator
     return (
-        counts.join(bands, [*by, "_band"])
-        .withColumn("_reached", before + F.sum("_copies").over(up_to_value))
+        lined_up.where(_at_quantile(fraction))
         .groupBy(*by)
         .agg(
-            F.min(F.when(reached >= low, row)).alias("lower"),
-            F.min(F.when(reached >= high, row)).alias("upper"),
-            F.min(step).cast("int").alias("step"),
+            *[F.min_by(name, "_before").alias(f"lower_{name}") for name in carry],
+            *[F.max_by(name, "_before").alias(f"upper_{name}") for name in carry],
+            step.cast("int").alias("step"),
         )
     )
 
@@ -73,6 +93,6 @@ def neighbours(
 def quantile(rows: DataFrame, column: str, fraction: Fraction, by: Sequence[str] = ()) -> DataFrame:
     """The linearly interpolated quantile of a count or an amount, as the decimal ``quantile``."""
     found = neighbours(rows, by, F.col(column), [column], fraction)
-    lower, upper = (F.col(side)[column].cast("decimal(21,2)") for side in ("lower", "upper"))
+    lower, upper = (F.col(f"{side}_{column}").cast("decimal(21,2)") for side in ("lower", "upper"))
     between = (upper - lower) * F.col("step") / fraction.denominator
     return found.select(*by, (lower + between).alias("quantile"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ class RawSeason(Season):
         self.rules = rules
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> RawSeason:
+    def open(cls, spark: SparkSession, folder: str) -> Self:
         """The season whose raw feeds are in ``folder``."""
         return cls(spark, Feeds(spark, folder))
 
@@ -164,6 +165,14 @@ class RawSeason(Season):
         )
 
 
+class UnpricedSeason(RawSeason):
+    """A raw season that leaves missing revenue unfilled: much cheaper when only tickets count."""
+
+    @property
+    def sales(self) -> DataFrame:
+        return self.valid_sales
+
+
 class PublishedSeason(Season):
     """The tables of one load, read under their declared types. Later loads don't affect it."""
 

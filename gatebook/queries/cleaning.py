@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatebook import scratch
 from gatebook.operators import cleaning, quality
-from gatebook.plans.season import RawSeason
+from gatebook.plans.season import RawSeason, Tables, UnpricedSeason
 from gatebook.sources import schemas
 from gatebook.sources.feeds import Feeds
 
@@ -26,18 +26,15 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.screen_sales(Feeds(spark, data_dir)["ticket_sales"]).rejected
 
 
-def _gate_records(season: RawSeason) -> cleaning.Split:
-    return cleaning.clean_attendance(season.feeds["attendance"], season.valid_sales)
-
-
 def clean_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate records that belong to a valid sale."""
-    return _gate_records(RawSeason.open(spark, data_dir)).kept
+    return UnpricedSeason.open(spark, data_dir).attendance
 
 
 def orphan_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate records that cleaning drops because they belong to no valid sale."""
-    return _gate_records(RawSeason.open(spark, data_dir)).rejected
+    season = RawSeason.open(spark, data_dir)
+    return cleaning.clean_attendance(season.feeds["attendance"], season.valid_sales).rejected
 
 
 def game_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,26 +60,15 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's number of rows before and after cleaning, without publishing anything."""
     feeds = Feeds(spark, data_dir).read(schemas.SEASON_FEEDS)
-    season = RawSeason(spark, feeds)
-    cleaned = {
-        "fans": season.fans,
-        "ticket_sales": season.valid_sales,
-        "attendance": _gate_records(season).kept,
-    }
-    return quality.row_count_report(feeds, {**feeds, **cleaned})
+    clean = Tables(UnpricedSeason(spark, feeds), ticket_sales="sales")
+    return quality.row_count_report(feeds, {name: clean[name] for name in feeds})
 
 
 def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sixteen checks that gate a load, each with its number of violations."""
-    feeds = Feeds(spark, data_dir).read(schemas.SEASON_FEEDS)
-    season = RawSeason(spark, feeds)
-    cleaned = {
-        "fan_segments": season.segments,
-        "fans": season.fans,
-        "ticket_sales": season.sales,
-        "attendance": season.attendance,
-    }
-    return quality.validation_checks({**feeds, **cleaned}).drop("detail")
+    """The sixteen checks that gate a load, with their violations and any detail in the name."""
+    tables = Tables(RawSeason.open(spark, data_dir), ticket_sales="sales", fan_segments="segments")
+    name = F.concat_ws(": ", "check_name", "detail")
+    return quality.validation_checks(tables).withColumn("check_name", name).drop("detail")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +95,5 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_bound_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that sold more than their capacity or scanned more than they sold."""
-    season = RawSeason.open(spark, data_dir)
-    sales = scratch.checkpoint(season.valid_sales.select("transaction_id", "game_id", "quantity"))
-    attendance = cleaning.clean_attendance(season.feeds["attendance"], sales).kept
-    return quality.game_bound_violations(season.games, sales, attendance)
+    season = UnpricedSeason.open(spark, data_dir)
+    return quality.game_bound_violations(season.games, season.sales, season.attendance)

@@ -11,13 +11,17 @@ from gatebook.jobs.dashboard import RETENTION_AGE_GROUPS
 from gatebook.operators import dashboards, measures, segmentation
 from gatebook.operators.catalogue import MEASURES
 from gatebook.operators.measures import Filters
-from gatebook.plans.season import RawSeason, Tables
+from gatebook.plans.season import RawSeason, Tables, UnpricedSeason
 
 _YOUNG_FANS_AT_WEEKENDS = {"games.day_type": [labels.WEEKEND], "fans.age_group": ["18-24", "25-34"]}
 
 
 def _tables(spark: SparkSession, data_dir: str, **lighter: str) -> Tables:
-    return Tables(RawSeason.open(spark, data_dir), **{"ticket_sales": "sales", **lighter})
+    return Tables(RawSeason.open(spark, data_dir), ticket_sales="sales", **lighter)
+
+
+def _unpriced_tables(spark: SparkSession, data_dir: str) -> Tables:
+    return Tables(UnpricedSeason.open(spark, data_dir), ticket_sales="sales")
 
 
 def measure_table(
@@ -83,12 +87,12 @@ def game_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sell_through_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seat-weighted sell-through by opponent tier and weekday."""
-    return dashboards.sell_through_matrix(_tables(spark, data_dir, ticket_sales="valid_sales"))
+    return dashboards.sell_through_matrix(_unpriced_tables(spark, data_dir))
 
 
 def no_show_by_tier_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket-weighted no-show rate by opponent tier and day type."""
-    return dashboards.no_show_by_tier_day(_tables(spark, data_dir))
+    return dashboards.no_show_by_tier_day(_unpriced_tables(spark, data_dir))
 
 
 def revenue_by_ticket_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +150,4 @@ def sponsor_activation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_vs_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's crowd beside the sponsor engagements it produced."""
-    return dashboards.engagement_vs_attendance(_tables(spark, data_dir))
+    return dashboards.engagement_vs_attendance(_unpriced_tables(spark, data_dir))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.operators import cleaning, estimates, lifecycle, segmentation, summaries
-from gatebook.plans.season import RawSeason
+from gatebook.operators import estimates, lifecycle, segmentation, summaries
+from gatebook.plans.season import RawSeason, UnpricedSeason
 
 
 def fan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +16,9 @@ def fan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fan's recency, and a score from the tickets they used and the messages they opened."""
-    season = RawSeason.open(spark, data_dir)
-    sales = season.valid_sales
-    attendance = cleaning.clean_attendance(season.feeds["attendance"], sales).kept
+    season = UnpricedSeason.open(spark, data_dir)
     return (
-        summaries.fan_summary(season.fans, season.games, sales, attendance, season.campaign_responses)
-        .transform(segmentation.with_recency, season.games)
+        segmentation.with_recency(season.fan_summary, season.games)
         .transform(segmentation.with_engagement)
         .select("fan_id", "recency_days", "attendance_rate", "open_rate", "engagement_score")
     )

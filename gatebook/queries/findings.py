@@ -7,37 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from gatebook import scratch
 from gatebook.operators import findings
 from gatebook.plans import figures
-from gatebook.plans.season import RawSeason
+from gatebook.plans.season import RawSeason, UnpricedSeason
 from gatebook.reports.views import sponsor_totals
 
 
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return findings.with_percentages(RawSeason.open(spark, data_dir).game_summary)
+def _game_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return findings.with_percentages(UnpricedSeason.open(spark, data_dir).game_summary)
 
 
 def tier_day_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday against weekend sell-through and no-shows for each opponent tier."""
-    return findings.tier_day_pivot(_games(spark, data_dir))
+    return findings.tier_day_pivot(_game_rates(spark, data_dir))
 
 
 def soft_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that need promotion: more than five points below the mean sell-through."""
-    return findings.soft_games(_games(spark, data_dir))
+    return findings.soft_games(_game_rates(spark, data_dir))
 
 
 def soft_game_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue from selling a quarter of the soft games' empty seats at a 20% discount."""
-    return findings.soft_game_opportunity(_games(spark, data_dir))
+    games = findings.with_percentages(RawSeason.open(spark, data_dir).game_summary)
+    return findings.soft_game_opportunity(games)
 
 
 def lowest_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five games that filled the smallest share of their seats."""
-    return findings.lowest_sell_through(_games(spark, data_dir))
+    return findings.lowest_sell_through(_game_rates(spark, data_dir))
 
 
 def no_show_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average game's no-show rate on weekdays and on weekends."""
-    return findings.no_show_by_day_type(_games(spark, data_dir))
+    return findings.no_show_by_day_type(_game_rates(spark, data_dir))
 
 
 def best_and_worst(spark: SparkSession, data_dir: str) -> DataFrame:

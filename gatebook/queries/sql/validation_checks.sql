@@ -1,5 +1,12 @@
 -- The violations of the sixteen checks.
-WITH counts(check_no, check_name, violations) AS (
+WITH highest AS (
+    SELECT if(rule = 'sold_over_capacity', 11, 12) AS check_no,
+           'highest ' || if(rule = 'sold_over_capacity', 'sell-through ', 'attendance rate ')
+               || round(max(100 * amount / nullif(bound, 0))::DECIMAL(38, 10), 1) || '%' AS detail
+    FROM game_bounds
+    GROUP BY rule
+),
+counts(check_no, check_name, violations) AS (
     SELECT 1, 'fan_id identifies a row of fans', count(*) - count(DISTINCT fan_id) FROM first_fans
     UNION ALL
     SELECT 2, 'game_id identifies a row of games', count(*) - count(DISTINCT game_id) FROM games
@@ -56,4 +63,6 @@ WITH counts(check_no, check_name, violations) AS (
     SELECT 16, 'Fans have exactly one segment', count(*)
     FROM first_fans ANTI JOIN purchase_segments USING (fan_id)
 )
-SELECT check_no, check_name, if(violations = 0, 'PASS', 'FAIL') AS result, violations FROM counts
+SELECT check_no, concat_ws(': ', check_name, detail) AS check_name,
+       if(violations = 0, 'PASS', 'FAIL') AS result, violations
+FROM counts LEFT JOIN highest USING (check_no)

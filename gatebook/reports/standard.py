@@ -7,6 +7,7 @@ bound for the one statement, which leaves the session's own views alone.
 from __future__ import annotations
 
 from importlib import resources
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from gatebook.reports import views
 
 _PACK = resources.files(__package__) / "pack"
 
+_sessions_with_functions: WeakSet[SparkSession] = WeakSet()
+
 
 def statements() -> dict[str, str]:
     """The text of every file in the standard pack, by its name without the suffix."""
@@ -24,7 +27,9 @@ def statements() -> dict[str, str]:
 
 def define_functions(spark: SparkSession) -> None:
     """Give the session the SQL functions that reports may call."""
-    spark.sql(_statement("00_functions"))
+    if spark not in _sessions_with_functions:
+        spark.sql(_statement("00_functions"))
+        _sessions_with_functions.add(spark)
 
 
 def _statement(name: str) -> str:

@@ -8,13 +8,13 @@ offer the same ranks from a distributed sort.
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Iterable
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.concurrency import for_each
 from gatebook.functions.arithmetic import sum_money, tile
 from gatebook.operators.findings import with_percentages
 from gatebook.operators.ranking import number_rows, rank_descending
@@ -68,12 +68,24 @@ VIEWS: dict[str, Callable[[Season], DataFrame]] = {
 }
 
 
-def mentioned_in(statements: Iterable[str]) -> list[str]:
-    """The views whose names occur in any of the statements; the others need not be built."""
-    words = set(re.findall(r"\w+", " ".join(statements).lower()))
-    return [name for name in VIEWS if name in words]
+class Views:
+    """Exposes a season to ``spark.sql`` as temporary views, replacing any of the same names."""
 
+    def __init__(self, season: Season):
+        self._season = season
+        self._locks = {name: threading.Lock() for name in VIEWS}
+        self._registered: set[str] = set()
 
-def register(season: Season, names: Iterable[str]) -> None:
-    """Expose views of a season to ``spark.sql`` under their own names."""
-    for_each(season.spark, lambda name: VIEWS[name](season).createOrReplaceTempView(name), names)
+    def register(self, names: Iterable[str]) -> None:
+        """Make views available, building each only once however many threads ask for it."""
+        for name in names:
+            with self._locks[name]:
+                if name not in self._registered:
+                    VIEWS[name](self._season).createOrReplaceTempView(name)
+                    self._registered.add(name)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement after building the views whose names occur in it."""
+        words = set(re.findall(r"\w+", statement.lower()))
+        self.register(name for name in VIEWS if name in words)
+        return self._season.spark.sql(statement)

@@ -7,16 +7,17 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gatebook.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
-_staged: list[str] = []
+_staged: set[str] = set()
 
 
 def root(spark: SparkSession) -> str:
@@ -52,21 +53,52 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def _write(rows: DataFrame, *partition_by: str) -> str:
+    folder = new_folder(rows.sparkSession, "staged")
+    _staged.add(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return folder
+
+
+def _discard(spark: SparkSession, folder: str) -> None:
+    """Remove a table that :func:`_write` made in this process; any other path is a KeyError."""
+    _staged.remove(folder)
+    filesystem, path = storage.resolve(spark, folder)
+    filesystem.delete(path, True)
+
+
+def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table.
 
     Prefer this to :func:`checkpoint` for a large table that several steps read in part: they
-    skip the columns and partitions they don't need, and joins are planned on its real size.
+    skip the columns they don't need, and joins are planned on its real size.
     """
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows))
+
+
+def stage_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Stage the rows that meet a condition and the others as two tables, in one pass."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    _staged.append(folder)
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _write(rows.withColumn("staged_side", condition.eqNullSafe(True)), "staged_side")
+
+    def side(value: str) -> DataFrame:
+        paths = storage.find(spark, f"{folder}/staged_side={value}")
+        return spark.read.schema(rows.schema).parquet(*paths)
+
+    return side("true"), side("false")
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, but only for a block, so that a job that never ends leaves nothing."""
+    folder = _write(rows)
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    finally:
+        _discard(rows.sparkSession, folder)
 
 
 def release(spark: SparkSession) -> None:
     """Remove the tables that this process staged. DataFrames built on them stop working."""
-    while _staged:
-        filesystem, path = storage.resolve(spark, _staged.pop())
-        filesystem.delete(path, True)
+    for folder in list(_staged):
+        _discard(spark, folder)

@@ -60,8 +60,6 @@ class KeyedTable:
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         bookkeeping = schemas.columns(**{_COMMIT: schemas.BIGINT, PREVIOUS: self.schema})
         layout = StructType([*self.schema, *bookkeeping])
-        if not parts:
-            return self.spark.createDataFrame([], layout)
         return self.spark.read.schema(layout).parquet(*parts)
 
     def _latest(self, parts: Sequence[str], among: DataFrame | None = None) -> DataFrame:
@@ -87,24 +85,29 @@ class KeyedTable:
         commit = self._commits.next_number() if commit is None else commit
         earlier = self._parts(as_of=commit - 1)
         row = F.struct(*[F.col(it.name).cast(it.dataType).alias(it.name) for it in self.schema])
-        update, previous = F.col("update"), F.col(PREVIOUS)
-
         pairs = updates.select(*self.keys, row.alias("update"))
         if earlier:
-            pairs = scratch.stage(pairs)
-            stored = self._latest(earlier, among=pairs.select(*self.keys))
-            pairs = pairs.join(stored.select(*self.keys, row.alias(PREVIOUS)), [*self.keys], "left")
+            # Staged, a small batch is seen to be small, and the table is filtered unshuffled.
+            with scratch.staged(pairs) as batch:
+                stored = self._latest(earlier, among=batch.select(*self.keys))
+                stored = stored.select(*self.keys, row.alias(PREVIOUS))
+                path = self._commit(batch.join(stored, [*self.keys], "left"), resolve, commit)
         else:
-            pairs = pairs.withColumn(PREVIOUS, F.lit(None).cast(self.schema))
-        merged = F.when(previous.isNull(), update).otherwise(resolve(previous, update))
-        changed = pairs.withColumn("merged", merged).where(~F.col("merged").eqNullSafe(previous))
+            nothing = F.lit(None).cast(self.schema)
+            path = self._commit(pairs.withColumn(PREVIOUS, nothing), resolve, commit)
 
-        path = self._store(self._commits, commit, changed.select("merged.*", PREVIOUS))
         if len(earlier) >= self.snapshot_every:
-            self._store(self._snapshots, commit, self._latest([*earlier, path]))
+            _store(self._snapshots, commit, self._latest([*earlier, path]))
         return self._scan([path]).drop(_COMMIT)
 
-    def _store(self, editions: Editions, commit: int, rows: DataFrame) -> str:
-        with editions.draft(commit) as path:
-            rows.withColumn(_COMMIT, F.lit(commit).cast("bigint")).write.parquet(path)
-        return path
+    def _commit(self, pairs: DataFrame, resolve: Resolver, commit: int) -> str:
+        update, previous = F.col("update"), F.col(PREVIOUS)
+        merged = F.when(previous.isNull(), update).otherwise(resolve(previous, update))
+        changed = pairs.withColumn("merged", merged).where(~F.col("merged").eqNullSafe(previous))
+        return _store(self._commits, commit, changed.select("merged.*", PREVIOUS))
+
+
+def _store(editions: Editions, commit: int, rows: DataFrame) -> str:
+    with editions.draft(commit) as path:
+        rows.withColumn(_COMMIT, F.lit(commit).cast("bigint")).write.parquet(path)
+    return path
