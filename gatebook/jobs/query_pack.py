@@ -32,7 +32,7 @@ def find_reports(spark: SparkSession, sql_dir: str | None = None) -> dict[str, s
     else:
         found = {
             basename(path).removesuffix(".sql"): storage.read_text(spark, path)
-            for path in storage.find(spark, f"{sql_dir}/*.sql")
+            for path in storage.find(spark, sql_dir, "*.sql")
         }
     reports = {name: found[name] for name in sorted(found) if not name.startswith(_SKIPPED_PREFIX)}
     if not reports:
@@ -79,5 +79,5 @@ def manifest(spark: SparkSession, output_dir: str) -> DataFrame:
             F.lit(len(rows.columns)).alias("column_count"),
         )
 
-    paths = storage.find(spark, f"{Editions(spark, output_dir).current()}/*.csv")
+    paths = storage.find(spark, Editions(spark, output_dir).current(), "*.csv")
     return stack(for_each(spark, describe, paths))

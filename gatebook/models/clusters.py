@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -83,12 +83,15 @@ def _search(points: DataFrame, count: int, starts: int, seed: int) -> list[Point
         .sortWithinPartitions(*AXES)
         .select(array_to_vector(F.array(*AXES)).alias("features"), "count")
     )
-    runs = for_each(
-        points.sparkSession,
-        lambda start: KMeans(k=count, weightCol="count", seed=seed + start, tol=0.01).fit(cells),
-        range(starts),
-    )
-    best = min(runs, key=lambda run: round(run.summary.trainingCost, 3))
+    if cells.count() < count:
+        return [(0.0,) * len(AXES)]
+
+    def run(start: int) -> KMeansModel:
+        search = KMeans(k=count, weightCol="count", initMode="random", seed=seed + start, tol=0.01)
+        return search.fit(cells)
+
+    runs = for_each(points.sparkSession, run, range(starts))
+    best = min(runs, key=lambda model: round(model.summary.trainingCost, 3))
     return [_rounded(centre) for centre in best.clusterCenters()]
 
 

@@ -32,7 +32,7 @@ NO_SHOW = Features(
 CONVERSION = Features(
     numbers=(
         "has_bought",
-        "log_purchases",
+        "log_recent_purchases",
         "months_quiet",
         "log_received",
         "log_opened",
@@ -43,6 +43,7 @@ CONVERSION = Features(
 )
 
 _DAYS_PER_MONTH = 30
+_RECENT_DAYS = 60
 
 
 def _log_count(count: Column) -> Column:
@@ -186,14 +187,17 @@ def conversion_examples(
         received=F.lit(1),
         **{name: F.col(name) for name in ("opened", "clicked", "converted")},
     )
-    purchases, quiet_days = F.col("prior_purchases"), F.datediff("send_date", "last_purchase_date")
+    sent_on = F.col("send_date")
+    quiet_days = F.datediff(sent_on, audiences.last_purchase_before(sent_on))
+    # All-time counts grow through the season, and would make later campaigns look better.
+    long_ago = F.date_sub(sent_on, _RECENT_DAYS)
+    recent = audiences.purchases_before(sent_on) - audiences.purchases_before(long_ago)
     return (
         lookup(messages, audiences.purchase_days(sales), ["fan_id"])
-        .withColumns(audiences.history_before(F.col("send_date")))
         .withColumns(
             {
-                "has_bought": flag(purchases > 0),
-                "log_purchases": _log_count(purchases),
+                "has_bought": flag(quiet_days.isNotNull()),
+                "log_recent_purchases": _log_count(recent),
                 "months_quiet": quiet_days / _DAYS_PER_MONTH,
             }
         )

@@ -50,14 +50,19 @@ def purchase_days(sales: DataFrame) -> DataFrame:
     )
 
 
-def history_before(date: Column) -> dict[str, Column]:
-    """The number of purchases among ``days`` strictly before a date, and the latest of them."""
-    earlier = F.filter("days", lambda day: day["date"] < date)
-    count = F.aggregate(earlier["sales"], F.lit(0).cast("bigint"), lambda total, n: total + n)
-    return {
-        "prior_purchases": F.zeroifnull(count),
-        "last_purchase_date": F.array_max(earlier["date"]),
-    }
+def _days_before(date: Column) -> Column:
+    return F.filter("days", lambda day: day["date"] < date)
+
+
+def purchases_before(date: Column) -> Column:
+    """The number of sales among a fan's ``days`` strictly before a date."""
+    counts = _days_before(date)["sales"]
+    return F.zeroifnull(F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, n: total + n))
+
+
+def last_purchase_before(date: Column) -> Column:
+    """The latest of a fan's ``days`` strictly before a date."""
+    return F.array_max(_days_before(date)["date"])
 
 
 def bought_in_window() -> Column:
@@ -78,7 +83,8 @@ def eligible_fans(
     quiet_days = F.datediff("start_date", "last_purchase_date")
     return (
         lookup(histories, windows, ["club_id"], "inner")
-        .withColumns(history_before(F.col("start_date")))
+        .withColumn("prior_purchases", purchases_before(F.col("start_date")))
+        .withColumn("last_purchase_date", last_purchase_before(F.col("start_date")))
         .where(
             F.when(target == "Prospects", non_member & (purchases == 0))
             .when(target == "Past Buyers", purchases > 0)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -86,8 +85,8 @@ def impute_by_group_median(
         # The last level's groups are so broad that nearly all of them hold a gap.
         if level != levels[-1]:
             similar = lookup(priced, gaps.select(*level).distinct(), level, "left_semi")
-        middle = quantiles.neighbours(
-            similar, level, unit_price, [amount, units], Fraction(1, 2), seen.get["prices"]
+        middle = quantiles.middle_rows(
+            similar, level, unit_price, [amount, units], distinct_values=seen.get["prices"]
         )
         filled = lookup(filled, middle, level).select(*columns)
     return priced.unionByName(scratch.stage(filled))

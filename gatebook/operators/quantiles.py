@@ -1,24 +1,37 @@
-"""Exact quantiles of groups of any size.
+"""Exact medians and quantiles that never give one task an unbounded number of values.
 
-Equal values are counted before anything is shuffled. Where that is known to leave few rows per
-group, a window puts them in order. Otherwise the counts are first summed into narrow bands of
-values: a group's bands show which of them hold the wanted positions, and only those are ordered.
+Spark's ``percentile`` holds every distinct value of a group in memory. Here values are counted
+in narrow bands first: the counts show which bands hold the wanted positions, and only those
+bands are looked into.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
+from decimal import Decimal
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatebook.functions.arithmetic import ratio
+
 # The most distinct values of one group that a single task is given to sort.
 SORTABLE_VALUES = 1_000_000
 
 # Bands are about 0.4% wide, so the whole range of the money type spans about 20,000 of them.
 _BANDS_PER_LOG_UNIT = 256
 
+# The number of equal parts into which a band is cut when it is looked into.
+_PARTS_PER_BAND = 10_000
+
+
+def _band(value: Column | str) -> Column:
+    return F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
+
 
 def _line_up(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the copies that come ``_before`` each row in its group, and the group's ``_total``."""
@@ -31,21 +44,17 @@ def _line_up(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
     )
 
 
-def _at_quantile(fraction: Fraction) -> Column:
-    """Whether a lined-up row covers a position less than one away from the quantile's."""
-    target = (F.col("_total") - 1) * fraction.numerator
-    start, end = F.col("_before") - 1, F.col("_before") + F.col("_copies")
-    return (start * fraction.denominator < target) & (target < end * fraction.denominator)
+def _in_the_middle() -> Column:
+    """Whether a lined-up row covers its group's middle position, or one of the middle two."""
+    before = F.col("_before")
+    return F.col("_total").between(before * 2, (before + F.col("_copies")) * 2)
 
 
-def _line_up_by_band(
-    counts: DataFrame, by: Sequence[str], order: Sequence[str], fraction: Fraction
-) -> DataFrame:
-    """Like :func:`_line_up`, but only for the rows in the bands around the quantile."""
-    scaled = F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_LOG_UNIT
-    banded = counts.withColumn("_band", F.zeroifnull(F.floor(scaled)))
+def _line_up_middle_bands(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`_line_up`, but only for the rows in the bands around each group's middle."""
+    banded = counts.withColumn("_band", _band("_value"))
     sizes = banded.groupBy(*by, "_band").agg(F.sum("_copies").alias("_copies"))
-    wanted = _line_up(sizes, by, ["_band"]).where(_at_quantile(fraction)).drop("_copies")
+    wanted = _line_up(sizes, by, ["_band"]).where(_in_the_middle()).drop("_copies")
     in_band = Window.partitionBy(*by, "_band").orderBy(*order)
     earlier = F.sum("_copies").over(in_band.rowsBetween(Window.unboundedPreceding, -1))
     return banded.join(wanted, [*by, "_band"]).withColumn(
@@ -53,46 +62,61 @@ def _line_up_by_band(
     )
 
 
-def neighbours(
+def middle_rows(
     rows: DataFrame,
     by: Sequence[str],
     value: Column,
     carry: Sequence[str],
-    fraction: Fraction,
-    distinct_values: float = float("inf"),
+    distinct_values: float = math.inf,
 ) -> DataFrame:
-    """Find the two rows of each group between which a quantile of ``value`` lies.
+    """Find the two middle rows of each group by ``value``; with an odd count they are the same.
 
-    ``value`` is computed from the ``carry`` columns, which take ``distinct_values`` combinations
-    if that is known. Rows with a null in those or in ``by`` are ignored. Each group gets every
-    carried column as ``lower_<name>`` and ``upper_<name>``, and ``step``: the quantile lies
-    ``step / fraction.denominator`` of the way from the lower row to the upper.
+    ``value`` is computed from the ``carry`` columns, which come back as ``lower_<name>`` and
+    ``upper_<name>``. Rows with a null in those or in ``by`` are ignored. Equal rows are counted
+    before the shuffle, and if ``distinct_values`` says that few remain, no bands are needed.
     """
     counts = (
         rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*by, *carry]))
         .groupBy(*by, *carry)
         .agg(F.count("*").alias("_copies"), value.alias("_value"))
     )
-    order = ["_value", *carry]
-    if distinct_values <= SORTABLE_VALUES:
-        lined_up = _line_up(counts, by, order)
-    else:
-        lined_up = _line_up_by_band(counts, by, order, fraction)
-    step = (F.min("_total") - 1) * fraction.numerator % fraction.denominator
+    line_up = _line_up if distinct_values <= SORTABLE_VALUES else _line_up_middle_bands
     return (
-        lined_up.where(_at_quantile(fraction))
+        line_up(counts, by, ["_value", *carry])
+        .where(_in_the_middle())
         .groupBy(*by)
         .agg(
             *[F.min_by(name, "_before").alias(f"lower_{name}") for name in carry],
             *[F.max_by(name, "_before").alias(f"upper_{name}") for name in carry],
-            step.cast("int").alias("step"),
         )
     )
 
 
-def quantile(rows: DataFrame, column: str, fraction: Fraction, by: Sequence[str] = ()) -> DataFrame:
-    """The linearly interpolated quantile of a count or an amount, as the decimal ``quantile``."""
-    found = neighbours(rows, by, F.col(column), [column], fraction)
-    lower, upper = (F.col(f"{side}_{column}").cast("decimal(21,2)") for side in ("lower", "upper"))
-    between = (upper - lower) * F.col("step") / fraction.denominator
-    return found.select(*by, (lower + between).alias("quantile"))
+def _histogram(rows: DataFrame, column: str, band: Column) -> list[tuple[Decimal, Decimal, int]]:
+    """The lowest value, highest value and size of each band, in order."""
+    bands = rows.groupBy(band).agg(F.min(column), F.max(column), F.count("*"))
+    return sorted(band[1:] for band in bands.collect())
+
+
+def quantile(rows: DataFrame, column: str, fraction: Fraction) -> Fraction | None:
+    """The linearly interpolated quantile of a count or an amount; None if there are no values.
+
+    Each pass counts the values of one band in finer parts. Two passes usually settle it, and
+    no row is ever shuffled.
+    """
+    value = F.col(column)
+    bands = _histogram(rows.where(value.isNotNull()), column, _band(value))
+    if not bands:
+        return None
+    position = fraction * (sum(size for *_, size in bands) - 1)
+    while True:
+        lows, highs, sizes = zip(*bands, strict=True)
+        ends = list(accumulate(sizes))
+        below, above = (bisect_right(ends, it) for it in (math.floor(position), math.ceil(position)))
+        if below != above or lows[below] == highs[below]:
+            lower, upper = Fraction(highs[below]), Fraction(lows[above])
+            return lower + (upper - lower) * (position % 1)
+        position -= ends[below] - sizes[below]
+        low, high = F.lit(lows[below]), F.lit(highs[below])
+        part = F.floor(ratio(value - low, high - low) * _PARTS_PER_BAND)
+        bands = _histogram(rows.where(value.between(low, high)), column, part)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -153,18 +154,22 @@ def rfm_columns(profiles: DataFrame, scores: int = 5) -> dict[str, Column]:
     return {**columns, "rfm_score": sum(columns.values())}
 
 
-def spend_threshold(profiles: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
-    """One row with the exact ``quantile`` of spend from which a non-member can be high-value."""
-    non_member_buyers = profiles.where(is_buyer() & ~is_member())
-    return quantile(non_member_buyers, "total_spend", rules.high_value_spend)
+def is_non_member_buyer() -> Column:
+    """Whether a fan is among those whose spend decides who is high-value."""
+    return is_buyer() & ~is_member()
+
+
+def spend_threshold(profiles: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> Column:
+    """The exact spend from which a non-member can be high-value, as a constant."""
+    spend = quantile(profiles.where(is_non_member_buyer()), "total_spend", rules.high_value_spend)
+    return F.lit(None if spend is None else Decimal(spend.numerator) / spend.denominator)
 
 
 def segment_column(profiles: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> Column:
     """An expression for each fan's segment; the first rule that matches wins."""
-    [(threshold,)] = spend_threshold(profiles, rules).collect()
-    games = F.col("games_purchased")
+    games, threshold = F.col("games_purchased"), spend_threshold(profiles, rules)
     repeat, lapsed = games >= rules.repeat_games, F.col("recency_days") > rules.lapse_days
-    high_value = (games >= rules.high_value_games) & (F.col("total_spend") >= F.lit(threshold))
+    high_value = (games >= rules.high_value_games) & (F.col("total_spend") >= threshold)
     return (
         F.when(is_member(), labels.MEMBER)
         .when(~is_buyer(), labels.PROSPECT)

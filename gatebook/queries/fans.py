@@ -39,9 +39,14 @@ def half_season_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact spend from which a non-member buyer is among the top fifth."""
-    threshold = segmentation.spend_threshold(RawSeason.open(spark, data_dir).profiles)
-    return threshold.select(F.col("quantile").cast("double").alias("high_value_spend"))
+    """The exact spend that puts a non-member buyer in the top fifth, and how many reach it."""
+    profiles = RawSeason.open(spark, data_dir).profiles
+    threshold = segmentation.spend_threshold(profiles)
+    return profiles.where(segmentation.is_non_member_buyer()).agg(
+        threshold.cast("double").alias("high_value_spend"),
+        F.count("*").alias("non_member_buyers"),
+        F.count_if(F.col("total_spend") >= threshold).alias("at_or_above"),
+    )
 
 
 def fan_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def stage_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFram
     folder = _write(rows.withColumn("staged_side", condition.eqNullSafe(True)), "staged_side")
 
     def side(value: str) -> DataFrame:
-        paths = storage.find(spark, f"{folder}/staged_side={value}")
+        paths = storage.find(spark, folder, f"staged_side={value}")
         return spark.read.schema(rows.schema).parquet(*paths)
 
     return side("true"), side("false")

@@ -29,7 +29,7 @@ class Editions:
 
     def complete(self) -> dict[int, str]:
         """The path of every complete edition, by number."""
-        markers = storage.find(self.spark, f"{self.folder}/[0-9]*-*/{_MARKER}")
+        markers = storage.find(self.spark, self.folder, f"[0-9]*-*/{_MARKER}")
         return {_number(path): path for path in map(dirname, markers)}
 
     def latest(self) -> str | None:
@@ -58,7 +58,7 @@ class Editions:
     def superseded(self) -> list[str]:
         """Editions and abandoned drafts older than the current edition, for a retention job."""
         newest = self.next_number() - 1
-        paths = storage.find(self.spark, f"{self.folder}/[0-9]*-*")
+        paths = storage.find(self.spark, self.folder, "[0-9]*-*")
         return [path for path in paths if _number(path) < newest]
 
 

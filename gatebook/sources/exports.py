@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatebook.sources import storage
@@ -28,6 +29,10 @@ def write_csv(
 ) -> None:
     """Export rows as a folder of CSV parts. Read in name order, the parts keep the row order."""
     ordered = rows.orderBy(*order) if order else rows
+    if len(rows.columns) == 1:
+        # A lone null would be a blank line, which readers skip; a quoted empty cell keeps the row.
+        cell = F.coalesce(F.col("cell").cast("string"), F.lit(""))
+        ordered = ordered.toDF("cell").select(cell.alias(rows.columns[0]))
     ordered.write.mode(mode).options(**CSV_DIALECT, **_VERBATIM).csv(path)
 
 

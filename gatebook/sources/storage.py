@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,9 +20,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    filesystem, path = resolve(spark, pattern)
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, sorted."""
+    literal = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
+    filesystem, path = resolve(spark, f"{literal}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 

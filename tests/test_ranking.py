@@ -1,9 +1,9 @@
 """The distributed ranks, totals and quantiles against brute force, across many partitions."""
 
 import random
-from collections import Counter, defaultdict
-from decimal import Decimal
+from collections import Counter
 from fractions import Fraction
+from statistics import median_high, median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,26 +62,35 @@ def test_running_total_carries_over_range_boundaries(spark, rows):
     assert sorted((row.id, row.total) for row in totalled.collect()) == sorted(wanted.items())
 
 
+def clumped(dice):
+    """A value that is often tied, or shares a band with many others."""
+    return dice.choice([dice.randint(-3, 3), 10**12 + dice.randint(0, 9), dice.randint(1, 10**9)])
+
+
 @pytest.mark.parametrize("distinct_values", [0, float("inf")], ids=["sorted", "banded"])
-@pytest.mark.parametrize("fraction", [Fraction(0), Fraction(1, 2), Fraction(4, 5), Fraction(1)])
-def test_neighbours_are_the_rows_around_the_quantile(spark, fraction, distinct_values):
+def test_middle_rows_are_the_low_and_high_median(spark, distinct_values):
     dice = random.Random(2)
-    draws = [lambda: dice.randint(-3, 3), lambda: dice.randint(10**6, 10**6 + 9000)]
-    rows = [(size, dice.choice(draws)()) for size in [*range(1, 13), 700] for _ in range(size)]
-    groups = defaultdict(list)
-    for size, value in sorted(rows):
-        groups[size].append(value)
-    wanted = []
-    for size, values in groups.items():
-        index, step = divmod((size - 1) * fraction.numerator, fraction.denominator)
-        wanted.append((size, values[index], values[index + bool(step)], step))
-
+    groups = {size: [clumped(dice) for _ in range(size)] for size in [*range(1, 30), 700]}
+    rows = [(size, value) for size, values in groups.items() for value in values]
     table = frame(spark, "size int, value bigint", [*rows, (None, 1), (3, None)])
-    found = quantiles.neighbours(table, ["size"], F.col("value"), ["value"], fraction, distinct_values)
-    assert sorted(found.collect()) == wanted
+    found = quantiles.middle_rows(table, ["size"], F.col("value"), ["value"], distinct_values)
+    assert sorted(found.collect()) == [
+        (size, median_low(values), median_high(values)) for size, values in groups.items()
+    ]
+
+
+@pytest.mark.parametrize("size", [1, 2, 12, 500])
+def test_quantile_equals_interpolating_in_the_sorted_values(spark, size):
+    dice = random.Random(size)
+    values = sorted([10**12 + 10**6, *(clumped(dice) for _ in range(size - 1))])
+    table = frame(spark, "value decimal(18,2)", [(it,) for it in [*values, None]])
+    for fraction in (Fraction(0), Fraction(1, 3), Fraction(4, 5), Fraction(1)):
+        index, step = divmod(fraction * (size - 1), 1)
+        wanted = values[index] + step * (values[index + bool(step)] - values[index])
+        assert quantiles.quantile(table, "value", fraction) == wanted
 
 
-@pytest.mark.parametrize(("values", "wanted"), [([1, 2, 4, 10], Decimal("6.4")), ([], None)])
+@pytest.mark.parametrize(("values", "wanted"), [([1, 2, 4, 10], Fraction("6.4")), ([], None)])
 def test_quantile_interpolates(spark, values, wanted):
     spend = frame(spark, "spend decimal(18,2)", [(value,) for value in values])
-    assert quantiles.quantile(spend, "spend", Fraction(4, 5)).collect() == [(wanted,)]
+    assert quantiles.quantile(spend, "spend", Fraction(4, 5)) == wanted
