@@ -19,6 +19,7 @@ from gatebook.jobs import (
     query_pack,
     refresh,
     report,
+    retention,
     summary,
 )
 from gatebook.operators import measures
@@ -48,9 +49,10 @@ _ARGUMENTS = {
     "tables": {"help": "folder of published tables: a load's <output>/tables"},
     "results": {"help": "folder that query-pack exported to"},
     "output": {"help": "folder to store the results in"},
+    "folder": {"help": "folder that a job stored its results in"},
     "inbox": {"help": "folder with a subfolder of arriving Parquet files for each feed"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
-    "measure": {"nargs": "+", "choices": list(MEASURES), "metavar": "measure", "help": "%(choices)s"},
+    "measure": {"nargs": "+", "choices": MEASURES, "metavar": "measure", "help": "%(choices)s"},
     "--gate": {
         "type": load.Gate,
         "choices": list(load.Gate),
@@ -99,8 +101,8 @@ def _deliver(rows: DataFrame, path: str | None) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run every stage from raw feeds to report tables, resuming after a stop."""
-    job = refresh.Refresh(Feeds(spark, args.input, args.multiline), args.output, args.gate, args.sql)
-    job.run(args.stop_after, args.force)
+    feeds = Feeds(spark, args.input, args.multiline)
+    refresh.Refresh(feeds, args.output, args.gate, args.sql).run(args.stop_after, args.force)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -205,12 +207,15 @@ def _live_funnel(spark: SparkSession, args: Namespace) -> None:
     _follow(CampaignFunnel(spark, args.output), args, "campaign_responses")
 
 
-def _editions(spark: SparkSession, args: Namespace) -> None:
-    """Print a job's current edition, and the superseded ones that may be deleted."""
-    editions = Editions(spark, args.output)
-    print("current", editions.current(), sep="\t")
-    for path in editions.superseded():
-        print("superseded", path, sep="\t")
+def _current(spark: SparkSession, args: Namespace) -> None:
+    """Print the path of a folder's current edition."""
+    print(Editions(spark, args.folder).current())
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the stored outputs under a folder that are no longer needed."""
+    for path in retention.superseded(spark, args.folder):
+        print(path)
 
 
 _STREAM_OPTIONS = ("--every", "--files-per-batch")
@@ -235,7 +240,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "live-fans": (_live_fans, ("inbox", "tables", "output", *_STREAM_OPTIONS)),
     "live-gates": (_live_gates, ("inbox", "output", *_STREAM_OPTIONS)),
     "live-funnel": (_live_funnel, ("inbox", "output", *_STREAM_OPTIONS)),
-    "editions": (_editions, ("output",)),
+    "current": (_current, ("folder",)),
+    "superseded": (_superseded, ("folder",)),
 }
 
 

@@ -34,24 +34,29 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
+def _whole_quotient(numerator: Column, denominator: Column) -> Column:
+    """Divide decimals towards zero. ``div`` would wrap around silently beyond 64 bits."""
+    return (numerator - numerator % denominator) / denominator
+
+
 def round_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
     """Round the exact quotient of two counts or amounts, halves away from zero.
 
-    Dividing first would move some true halves just below the half. Integer division to one
-    digit beyond ``places`` loses nothing that the rounding depends on.
+    Dividing doubles would move some true halves just below the half. Cutting the exact quotient
+    one digit beyond ``places`` loses nothing that the rounding depends on.
     """
     scale = 10 ** (places + 1)
-    scaled = as_column(numerator).cast("decimal(26,4)") * scale
-    digits = F.call_function("div", scaled, F.nullifzero(denominator))
-    return F.round(digits, -1) / float(scale)
+    scaled = as_column(numerator).cast("decimal(28,4)") * scale
+    digits = _whole_quotient(scaled, F.nullifzero(denominator))
+    return (F.round(digits, -1) / scale).cast("double")
 
 
 def divide_half_even(numerator: Column, denominator: Column) -> Column:
-    """The whole number nearest to an integer over a positive integer, exact halves to even."""
-    tenths = F.call_function("div", numerator * 10, denominator)
+    """The whole number nearest to a whole decimal over a positive one, exact halves to even."""
+    tenths = _whole_quotient(numerator * 10, denominator)
     # One more digit, set only when something remains, tells a true half from a near one.
     remainder = F.signum(numerator * 10 % denominator).cast("int")
-    return F.call_function("div", F.bround(tenths.cast(WHOLE) * 10 + remainder, -2), F.lit(100))
+    return F.bround(tenths * 10 + remainder, -2) / 100
 
 
 def quantile_score_start(score: int, count: int, scores: int) -> int:

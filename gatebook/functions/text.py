@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gatebook.functions.arithmetic import as_column
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -44,7 +47,12 @@ def standardize_case(text: Column | str, minor_words: Sequence[str] = ("of",)) -
         return F.when(lowered.isin(*minor_words), lowered).otherwise(capitalized)
 
     parts = F.regexp_extract_all(strip(text), F.lit(_WORD_OR_GAP), 0)
-    return F.array_join(F.transform(parts, capitalize), "")
+    # Most names are right already, and one match is far cheaper than taking them apart.
+    minor = "|".join(re.escape(word.capitalize()) for word in minor_words) or "(?!)"
+    word = rf"(?!(?:{minor})\b)[A-Z][a-z]*+"
+    standard = as_column(text).rlike(rf"\A{word}(?: {word})*+\z")
+    rebuilt = F.array_join(F.transform(parts, capitalize), "")
+    return F.when(standard, as_column(text)).otherwise(rebuilt)
 
 
 def canonicalize_labels(text: Column | str, aliases: Mapping[str, str]) -> Column:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gatebook import scratch
 from gatebook.concurrency import for_each
+from gatebook.functions.arithmetic import sum_money
 from gatebook.functions.text import by_label
 from gatebook.operators import dashboards
 from gatebook.operators.joins import row_counts
 from gatebook.plans import figures
-from gatebook.plans.season import Season, Tables
+from gatebook.plans.season import PublishedSeason, Tables
 from gatebook.sources.editions import Editions
 
 # The page on which each dataset appears.
@@ -39,31 +41,45 @@ PAGES = {
 RETENTION_AGE_GROUPS = ("25-34", "35-44")
 
 
+class _GameLevelSeason(PublishedSeason):
+    """A load with its sales and scans summed per game, which is as fine as any dataset needs.
+
+    The two largest tables are then read once per refresh instead of once per dataset.
+    """
+
+    def __init__(self, season: PublishedSeason):
+        super().__init__(season.spark, season.edition)
+        sales = season.ticket_sales.groupBy("game_id", "ticket_type").agg(
+            F.sum("quantity").alias("quantity"), sum_money("ticket_revenue").alias("ticket_revenue")
+        )
+        scans = season.attendance.groupBy("game_id").agg(
+            F.sum("tickets_scanned").alias("tickets_scanned")
+        )
+        self.ticket_sales, self.attendance = for_each(self.spark, scratch.stage, [sales, scans])
+
+
 def run(
-    season: Season,
+    season: PublishedSeason,
     output_dir: str,
     cities: Sequence[str] | None = None,
     age_groups: Sequence[str] | None = RETENTION_AGE_GROUPS,
 ) -> None:
-    """Replace all datasets at once, from one season, so that their totals agree.
+    """Replace all datasets at once, from one load, so that their totals agree.
 
     ``cities`` and ``age_groups`` choose the fans on the retention list.
     """
+    season = _GameLevelSeason(season)
     tables = Tables(season)
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "recommended_actions": partial(figures.recommended_actions, season),
-        "retention_targets": partial(dashboards.retention_targets, tables, cities, age_groups),
-    }
-    for name in PAGES:
-        if name not in builders:
-            builders[name] = partial(getattr(dashboards, name), tables)
+
+    def build(name: str) -> DataFrame:
+        if name == "recommended_actions":
+            return figures.recommended_actions(season)
+        if name == "retention_targets":
+            return dashboards.retention_targets(tables, cities, age_groups)
+        return getattr(dashboards, name)(tables)
 
     with Editions(season.spark, output_dir).draft() as folder:
-        for_each(
-            season.spark,
-            lambda name: builders[name]().write.parquet(f"{folder}/{name}.parquet"),
-            builders,
-        )
+        for_each(season.spark, lambda it: build(it).write.parquet(f"{folder}/{it}.parquet"), PAGES)
 
 
 def read(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:

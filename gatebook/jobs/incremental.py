@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.calendar import utc_date
+from gatebook.operators.cleaning import arrival_order
 from gatebook.operators.ranking import keep_first
 from gatebook.plans.season import RawSeason
 from gatebook.sources import schemas
@@ -32,7 +33,8 @@ def merge_first_seen(table: KeyedTable, batch: DataFrame, commit: int | None = N
 
     The outcome is the same however batches are cut, ordered or replayed.
     """
-    return table.merge(keep_first(batch, table.keys, [LOADED_AT]), _earlier_loaded, commit)
+    earliest = keep_first(batch, table.keys, [arrival_order(batch)])
+    return table.merge(earliest, _earlier_loaded, commit)
 
 
 def segment_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from gatebook.concurrency import for_each, together
 from gatebook.operators import cleaning, quality, segmentation
@@ -36,21 +37,32 @@ class Gate(StrEnum):
     STRICT = "strict"
 
 
-def write_tables(feeds: Feeds, folder: str, rules: SegmentRules = DEFAULT_RULES) -> PublishedSeason:
+class Written(NamedTuple):
+    """Freshly written tables, and what was counted while fans and sales were cleaned."""
+
+    season: PublishedSeason
+    audits: tuple[Observation, ...]
+
+
+def write_tables(feeds: Feeds, folder: str, rules: SegmentRules = DEFAULT_RULES) -> Written:
     """Write the eight tables to a new folder. Each is computed once; later ones read it back."""
-    spark = feeds.spark
+    spark, fan_audit, sale_audit = feeds.spark, Observation(), Observation()
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         rows.select(*schemas.PUBLISHED[name].names).write.parquet(f"{folder}/{name}.parquet")
         return read_published(spark, folder, name)
 
+    def write_sales() -> DataFrame:
+        sales = cleaning.clean_ticket_sales(feeds["ticket_sales"], sale_audit)
+        return write("ticket_sales", sales.kept)
+
     def pass_through(name: str) -> DataFrame:
         return write(name, feeds[name])
 
     sales, fans, schedule, responses, *_ = together(
         spark,
-        lambda: write("ticket_sales", cleaning.clean_ticket_sales(feeds["ticket_sales"]).kept),
-        lambda: write("fans", cleaning.clean_fans(feeds["fans"])),
+        write_sales,
+        lambda: write("fans", cleaning.clean_fans(feeds["fans"], fan_audit)),
         lambda: segmentation.split_season(write("games", cleaning.clean_games(feeds["games"]))),
         partial(pass_through, "campaign_responses"),
         partial(pass_through, "campaigns"),
@@ -62,31 +74,44 @@ def write_tables(feeds: Feeds, folder: str, rules: SegmentRules = DEFAULT_RULES)
         lambda: segmentation.purchase_profiles(fans, sales, schedule, rules),
     )
     write("fan_segments", segmentation.fan_segments(profiles, attendance, responses, rules))
-    return PublishedSeason(spark, folder)
+    return Written(PublishedSeason(spark, folder), (fan_audit, sale_audit))
 
 
 def _export_csv(season: PublishedSeason) -> None:
     def export(name: str) -> None:
-        path = f"{season.edition}/{name}.csv"
+        path = f"{season.edition}/csv/{name}.csv"
         exports.write_csv(getattr(season, name), path, _EXPORT_ORDER.get(name, ()))
 
     for_each(season.spark, export, schemas.PUBLISHED)
 
 
-def _section(report: str, name: str, lines: DataFrame) -> list[Row]:
-    """Store one section of the quality report, a fixed handful of rows, and return it in order."""
-    rows = sorted(lines.collect())
-    exports.write_records(lines.sparkSession, rows, f"{report}/{name}.json")
-    return rows
+def _assess(feeds: Feeds, written: Written) -> dict[str, list[Row]]:
+    """The sections of the quality report. Each is a fixed handful of rows."""
+    raw, clean = feeds.read(schemas.SEASON_FEEDS), Tables(written.season)
+    counts, verdicts = together(
+        feeds.spark,
+        lambda: sorted(quality.row_count_report(raw, clean).collect()),
+        lambda: sorted(quality.validation_checks(clean).collect()),
+    )
+    sizes = {row.table_name: row for row in counts}
+    audit = cleaning.observed_audit(
+        feeds.spark,
+        written.audits,
+        fans=sizes["fans"].raw_rows,
+        sales=sizes["ticket_sales"].raw_rows,
+        orphans=sizes["attendance"].raw_rows - sizes["attendance"].clean_rows,
+    )
+    return {"row_counts": counts, "cleaning_audit": audit.collect(), "validation_checks": verdicts}
 
 
-def _markdown(counts: Sequence[Row], audit: Sequence[Row], verdicts: Sequence[Row]) -> str:
-    sections = {"Table sizes": counts, "Cleaning rules": audit, "Checks": verdicts}
-    tables = [
-        f"## {title}\n\n{exports.markdown_table(list(rows[0].asDict()), rows)}\n"
-        for title, rows in sections.items()
-    ]
-    return "\n".join(["# Quality of the load\n", *tables])
+def _write_report(spark: SparkSession, sections: Mapping[str, list[Row]], folder: str) -> None:
+    parts = ["# Quality of the load"]
+    with Editions(spark, folder).draft() as report:
+        for name, rows in sections.items():
+            exports.write_records(spark, rows, f"{report}/{name}.json")
+            title = name.replace("_", " ").capitalize()
+            parts += [f"## {title}", exports.markdown_table(list(rows[0].asDict()), rows)]
+        storage.write_text(spark, f"{report}/report.md", "\n\n".join(parts) + "\n")
 
 
 def run(
@@ -96,36 +121,26 @@ def run(
 
     Tables go to ``output_dir/tables`` as Parquet and CSV, and are exposed to this session's SQL
     with the views ``v_game_summary`` and ``v_fan_summary``. The quality report goes to
-    ``output_dir/quality`` whatever the outcome. If a check fails under the strict gate, the job
+    ``output_dir/quality`` whatever the checks say. If one fails under the strict gate, the job
     raises :class:`~gatebook.operators.quality.ValidationError` and the earlier tables stay current.
     """
     spark, gate = feeds.spark, Gate(gate)
-    raw = {name: feeds[name] for name in schemas.SEASON_FEEDS}
-    touched = cleaning.cleaning_audit(raw["fans"], raw["ticket_sales"], raw["attendance"])
+    for_each(spark, feeds.require_columns, schemas.SEASON_FEEDS)
 
     with Editions(spark, f"{output_dir}/{TABLES}").draft() as folder:
-        with Editions(spark, f"{output_dir}/{QUALITY}").draft() as report:
-            season, audit = together(
-                spark,
-                lambda: write_tables(feeds, folder, rules),
-                lambda: _section(report, "cleaning_audit", touched),
-            )
-            clean = Tables(season)
-            counts, verdicts, _ = together(
-                spark,
-                lambda: _section(report, "row_counts", quality.row_count_report(raw, clean)),
-                lambda: _section(report, "validation_checks", quality.validation_checks(clean)),
-                lambda: _export_csv(season),
-            )
-            storage.write_text(spark, f"{report}/report.md", _markdown(counts, audit, verdicts))
+        written = write_tables(feeds, folder, rules)
+        sections, _ = together(
+            spark, lambda: _assess(feeds, written), lambda: _export_csv(written.season)
+        )
+        _write_report(spark, sections, f"{output_dir}/{QUALITY}")
         try:
-            quality.enforce(verdicts)
+            quality.enforce(sections["validation_checks"])
         except quality.ValidationError as failure:
             if gate is Gate.STRICT:
                 raise
-            log.warning("%s. See %s/report.md", failure, report)
+            log.warning("%s", failure)
 
-    Views(season).register([*schemas.PUBLISHED, "v_game_summary", "v_fan_summary"])
+    Views(written.season).register([*schemas.PUBLISHED, "v_game_summary", "v_fan_summary"])
     return manifest(spark, output_dir)
 
 

@@ -70,7 +70,8 @@ def per(numerator: Measure, denominator: Measure) -> Measure:
 
 def less(minuend: Measure, subtrahend: Measure) -> Measure:
     """A difference in which one blank side counts as 0."""
-    return Formula(lambda left, right: F.coalesce(left - right, left, -right), (minuend, subtrahend))
+    sides = (minuend, subtrahend)
+    return Formula(lambda left, right: F.coalesce(left - right, left, -right), sides)
 
 
 def _ticketing() -> dict[str, Measure]:

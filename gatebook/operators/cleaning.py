@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -23,6 +23,17 @@ CHANNEL_ALIASES = {"mobile app": "Mobile App", "web": "Website", "website": "Web
 # Which sales are comparable when a price is missing, closest first.
 PRICE_LEVELS = (("game_id", "seat_section", "ticket_type"), ("seat_section",))
 
+# The rules in the order they apply: table, issue, affected rows from the audit's counts, action.
+_RULES = (
+    ("fans", "Delivered more than once", "fans - first_fans", "Kept the earliest"),
+    ("fans", "City not in standard form", "cities", "Trimmed and capitalized"),
+    ("ticket_sales", "Delivered more than once", "sales - first_sales", "Kept the earliest"),
+    ("ticket_sales", "Quantity missing or not positive", "first_sales - valid", "Rejected"),
+    ("ticket_sales", "Channel not in standard form", "channels", "Tidied and resolved aliases"),
+    ("ticket_sales", "Revenue missing", "unpriced", "Priced like similar sales, if any"),
+    ("attendance", "Gate record without a valid sale", "orphans", "Dropped"),
+)
+
 
 class Split(NamedTuple):
     """The rows that passed a rule and those that did not. Together they are the input."""
@@ -31,10 +42,15 @@ class Split(NamedTuple):
     rejected: DataFrame
 
 
+def arrival_order(rows: DataFrame) -> Column:
+    """Orders a feed's rows by load time or, if it gives none, by their place in its files."""
+    in_files = schemas.FILE_ORDER in rows.columns
+    return F.asc_nulls_last(schemas.FILE_ORDER if in_files else schemas.LOADED_AT)
+
+
 def first_delivered(rows: DataFrame, key: str) -> DataFrame:
     """Keep the version of each key that arrived first."""
-    arrival = schemas.FILE_ORDER if schemas.FILE_ORDER in rows.columns else schemas.LOADED_AT
-    first = keep_first(rows, [key], [F.asc_nulls_last(arrival)])
+    first = keep_first(rows, [key], [arrival_order(rows)])
     return first.drop(schemas.LOADED_AT, schemas.FILE_ORDER)
 
 
@@ -60,7 +76,7 @@ def _amount_at_median(amount: str, units: str) -> Column:
         (lower_cents * upper_units + upper_cents * lower_units) * F.col(units),
         lower_units * upper_units * 2,
     )
-    return (whole_cents.cast("decimal(20,0)") / 100).cast(MONEY)
+    return (whole_cents / 100).try_cast(MONEY)
 
 
 def impute_by_group_median(
@@ -70,7 +86,8 @@ def impute_by_group_median(
 
     Each level names the columns that similar rows share, and the first level with a priced row
     is used. ``units`` must be positive. The median is exact, and so is its rounding to cents,
-    halves to even. Rows that have an amount pass through without being joined to anything.
+    halves to even. An amount too large for the money type stays missing. Rows that have an amount
+    pass through without being joined to anything.
     """
     seen = Observation()
     prices = F.approx_count_distinct(F.xxhash64(amount, units)).alias("prices")
@@ -105,9 +122,29 @@ def is_valid_sale() -> Column:
     return F.col("quantity") > 0
 
 
-def clean_fans(fans: DataFrame) -> DataFrame:
-    """Keep each fan's first record and standardize the city."""
-    return first_delivered(fans, "fan_id").withColumn("city", _standard_city())
+def _fan_counts() -> list[Column]:
+    """What the audit needs to know about the first versions of fans."""
+    changed = _standard_city() != F.col("city")
+    return [F.count("*").alias("first_fans"), F.count_if(changed).alias("cities")]
+
+
+def _sale_counts() -> list[Column]:
+    """What the audit needs to know about the first versions of sales."""
+    valid, changed = is_valid_sale(), _standard_channel() != F.col("purchase_channel")
+    return [
+        F.count("*").alias("first_sales"),
+        F.count_if(valid).alias("valid"),
+        F.count_if(valid & changed).alias("channels"),
+        F.count_if(valid & F.isnull("ticket_revenue")).alias("unpriced"),
+    ]
+
+
+def clean_fans(fans: DataFrame, audit: Observation | None = None) -> DataFrame:
+    """Keep each fan's first record and standardize the city; see :func:`observed_audit`."""
+    first = first_delivered(fans, "fan_id")
+    if audit is not None:
+        first = first.observe(audit, *_fan_counts())
+    return first.withColumn("city", _standard_city())
 
 
 def clean_games(games: DataFrame) -> DataFrame:
@@ -140,9 +177,12 @@ def fill_revenue(valid_sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return impute_by_group_median(narrow, "ticket_revenue", "quantity", PRICE_LEVELS)
 
 
-def clean_ticket_sales(sales: DataFrame) -> Split:
+def clean_ticket_sales(sales: DataFrame, audit: Observation | None = None) -> Split:
     """Valid sales with standard channels and filled revenue, and the rejected sales."""
-    valid, rejected = screen_sales(sales)
+    first = first_delivered(sales, "transaction_id")
+    if audit is not None:
+        first = first.observe(audit, *_sale_counts())
+    valid, rejected = reject_invalid(first, is_valid_sale())
     labelled = valid.withColumn("purchase_channel", _standard_channel())
     return Split(fill_revenue(labelled, keep=labelled.columns), rejected)
 
@@ -153,45 +193,43 @@ def clean_attendance(attendance: DataFrame, valid_sales: DataFrame) -> Split:
     return drop_orphans(records, valid_sales, "transaction_id")
 
 
-def cleaning_audit(fans: DataFrame, sales: DataFrame, attendance: DataFrame) -> DataFrame:
-    """Count the raw rows that each rule touches, among those that earlier rules let through."""
-    valid = is_valid_sale()
-    counts = side_by_side(
-        fans.agg(F.count("*").alias("fan_rows")),
-        first_delivered(fans, "fan_id").agg(
-            F.count("*").alias("fans"),
-            F.count_if(~_standard_city().eqNullSafe(F.col("city"))).alias("cities"),
-        ),
-        sales.agg(F.count("*").alias("sale_rows")),
-        first_delivered(sales, "transaction_id").agg(
-            F.count("*").alias("sales"),
-            F.count_if(valid).alias("valid"),
-            F.count_if(valid & ~_standard_channel().eqNullSafe(F.col("purchase_channel"))).alias(
-                "channels"
-            ),
-            F.count_if(valid & F.isnull("ticket_revenue")).alias("unpriced"),
-        ),
-        clean_attendance(attendance, screen_sales(sales).kept).rejected.agg(
-            F.count("*").alias("orphans")
-        ),
-    )
-    rules = [
-        ("fans", "Fan delivered more than once", "fan_rows - fans", "Kept the earliest version"),
-        ("fans", "City not in standard form", "cities", "Trimmed and capitalized"),
-        ("ticket_sales", "Sale delivered more than once", "sale_rows - sales", "Kept the earliest"),
-        ("ticket_sales", "Quantity missing or not positive", "sales - valid", "Rejected the sale"),
-        ("ticket_sales", "Channel not in standard form", "channels", "Tidied and resolved aliases"),
-        ("ticket_sales", "Revenue missing", "unpriced", "Priced like similar sales, if any"),
-        ("attendance", "Gate record without a valid sale", "orphans", "Dropped the record"),
-    ]
+def _audit_lines(counts: DataFrame) -> DataFrame:
     lines = [
         F.struct(
             F.lit(number).alias("rule_no"),
             F.lit(table).alias("table_name"),
             F.lit(issue).alias("issue"),
-            F.expr(affected).alias("rows_affected"),
+            F.expr(affected).cast("bigint").alias("rows_affected"),
             F.lit(action).alias("action"),
         )
-        for number, (table, issue, affected, action) in enumerate(rules, start=1)
+        for number, (table, issue, affected, action) in enumerate(_RULES, start=1)
     ]
     return counts.select(F.inline(F.array(*lines)))
+
+
+def cleaning_audit(fans: DataFrame, sales: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Count the raw rows that each rule touches, among those that earlier rules let through."""
+    orphans = clean_attendance(attendance, screen_sales(sales).kept).rejected
+    return _audit_lines(
+        side_by_side(
+            fans.agg(F.count("*").alias("fans")),
+            first_delivered(fans, "fan_id").agg(*_fan_counts()),
+            sales.agg(F.count("*").alias("sales")),
+            first_delivered(sales, "transaction_id").agg(*_sale_counts()),
+            orphans.agg(F.count("*").alias("orphans")),
+        )
+    )
+
+
+def observed_audit(
+    spark: SparkSession, audits: Iterable[Observation], *, fans: int, sales: int, orphans: int
+) -> DataFrame:
+    """:func:`cleaning_audit` without another pass, once fans and sales have been cleaned.
+
+    ``audits`` are the observations that their cleaning was given; the rest are raw row counts.
+    """
+    counts = {"fans": fans, "sales": sales, "orphans": orphans}
+    for audit in audits:
+        counts |= audit.get
+    one_row = spark.range(1, numPartitions=1)
+    return _audit_lines(one_row.withColumns({name: F.lit(it) for name, it in counts.items()}))

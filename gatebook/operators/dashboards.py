@@ -150,7 +150,8 @@ def fan_cards(tables: Tables, filters: Filters | None = None) -> DataFrame:
     measures = {name: it for name, it in catalogue.FANS.items() if name not in profile_only}
     # The fan table already knows who bought, which saves a distinct count over all sales.
     measures["unique_buyers"] = catalogue.count("fan_segments", "tickets_purchased > 0")
-    cards = measure_table(tables, measures, FAN_SLICERS, filters, groupings=every_subset(FAN_SLICERS))
+    subsets = every_subset(FAN_SLICERS)
+    cards = measure_table(tables, measures, FAN_SLICERS, filters, groupings=subsets)
     return cards.dropna(subset="unique_buyers")
 
 

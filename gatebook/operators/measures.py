@@ -7,6 +7,7 @@ measure that it doesn't reach ignores it: a city filter narrows tickets sold but
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -78,6 +79,7 @@ class _Slice:
     filters: Mapping[Field, Sequence[Any]]
     groupings: list[set[Field]]
     known_only: bool
+    keep_blank: bool
     totals: Mapping[Total, str]
 
     def reach(self, table: str) -> tuple[Field, ...]:
@@ -148,6 +150,29 @@ class _Slice:
             keys.append("_level")
         return lookup(result, totals, keys, match_nulls=True)
 
+    def evaluate(self) -> DataFrame:
+        """Every total for every group."""
+        sources = [total.table for total in self.totals]
+        if self.by and (self.keep_blank or any(self.reach(table) != self.by for table in sources)):
+            sources.append(_table_of_groups(self.by))
+        by_reach: dict[tuple[Field, ...], list[str]] = {}
+        for table in dict.fromkeys(sources):
+            by_reach.setdefault(self.reach(table), []).append(table)
+
+        result = self.aggregate(self.by, by_reach.pop(self.by))
+        for reach, coarser in by_reach.items():
+            result = self.attach(result, reach, self.aggregate(reach, coarser))
+        return result
+
+    def group_columns(self, taken: Iterable[str]) -> list[Column]:
+        """The columns that identify a group, under their plain names unless those clash."""
+        uses = Counter([*taken, *(field.column for field in self.by)])
+        columns = [
+            F.col(field.alias).alias(field.column if uses[field.column] == 1 else field.alias)
+            for field in self.by
+        ]
+        return [F.col(ROLLED_UP), *columns] if self.groupings and self.by else columns
+
 
 def _fields(names: Iterable[str]) -> tuple[Field, ...]:
     return tuple(Field.named(name) for name in names)
@@ -204,27 +229,11 @@ def measure_table(
         },
         groupings=[set(_fields(kept)) for kept in groupings],
         known_only=known_only,
+        keep_blank=keep_blank,
         totals={total: f"total_{index}" for index, total in enumerate(needed)},
     )
-
-    sources = [total.table for total in needed]
-    if by and (keep_blank or any(request.reach(table) != request.by for table in sources)):
-        sources.append(_table_of_groups(request.by))
-    by_reach: dict[tuple[Field, ...], list[str]] = {}
-    for table in dict.fromkeys(sources):
-        by_reach.setdefault(request.reach(table), []).append(table)
-
-    result = request.aggregate(request.by, by_reach.pop(request.by))
-    for reach, coarser in by_reach.items():
-        result = request.attach(result, reach, request.aggregate(reach, coarser))
-
-    taken = [*definitions, *(field.column for field in request.by)]
-    result = result.select(
-        *([ROLLED_UP] if groupings and by else []),
-        *[
-            F.col(field.alias).alias(field.column if taken.count(field.column) == 1 else field.alias)
-            for field in request.by
-        ],
+    result = request.evaluate().select(
+        *request.group_columns(taken=definitions),
         *[measure.evaluate(request.totals).alias(name) for name, measure in definitions.items()],
     )
     return result if keep_blank or not by else result.dropna("all", subset=list(definitions))

@@ -5,10 +5,8 @@ Every ``check_*`` function returns one row with the number of ``violations``.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -47,12 +45,10 @@ def check_unique(rows: DataFrame, key: str) -> DataFrame:
 
 def check_references(child: DataFrame, parents: Tables) -> DataFrame:
     """Count the rows with a null or unknown value in any key; ``parents`` maps key to table."""
-    rows = child.select(*parents)
+    known = child.select(*parents)
     for key, parent in parents.items():
-        known = parent.select(key, F.lit(True).alias(f"known_{key}")).distinct()
-        rows = lookup(rows, known, [key])
-    broken = reduce(operator.or_, [F.isnull(f"known_{key}") for key in parents])
-    return rows.agg(_violations(F.count_if(broken)))
+        known = lookup(known, parent.select(key), [key], "left_semi")
+    return check_same_size(child, known)
 
 
 def check_same_size(left: DataFrame, right: DataFrame) -> DataFrame:

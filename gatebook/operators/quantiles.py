@@ -112,7 +112,7 @@ def quantile(rows: DataFrame, column: str, fraction: Fraction) -> Fraction | Non
     while True:
         lows, highs, sizes = zip(*bands, strict=True)
         ends = list(accumulate(sizes))
-        below, above = (bisect_right(ends, it) for it in (math.floor(position), math.ceil(position)))
+        below, above = bisect_right(ends, position), bisect_right(ends, math.ceil(position))
         if below != above or lows[below] == highs[below]:
             lower, upper = Fraction(highs[below]), Fraction(lows[above])
             return lower + (upper - lower) * (position % 1)

@@ -153,7 +153,8 @@ def merge_and_number(
 def sales_ledger(sales: DataFrame, till_sales: DataFrame) -> DataFrame:
     """Number the feed's valid sales and those of the tills together, in order of purchase."""
     shown = ["transaction_id", "fan_id", "game_id", "purchase_date"]
-    till = till_sales.where(is_valid_sale()).select(F.lit("till").alias("source"), "line_id", *shown)
+    valid_at_tills = till_sales.where(is_valid_sale())
+    till = valid_at_tills.select(F.lit("till").alias("source"), "line_id", *shown)
     feed = sales.select(F.lit("feed").alias("source"), *shown)
     order = ["purchase_date", "game_id", "fan_id", "source", "transaction_id", "line_id"]
     return merge_and_number([till, feed], order, "ledger_id", prefix="T", width=10)

@@ -1,4 +1,4 @@
-"""The season's findings, gathered into single rows for the summary, the dashboard and the report."""
+"""The season's findings, gathered from several reports into one row or one short table."""
 
 from __future__ import annotations
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatebook import scratch
 from gatebook.operators import cleaning, quality
 from gatebook.plans.season import RawSeason, Tables, UnpricedSeason
 from gatebook.sources import schemas
@@ -64,11 +65,15 @@ def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_count_report(feeds, {name: clean[name] for name in feeds})
 
 
-def validation_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sixteen checks that gate a load, with their violations and any detail in the name."""
+def validation_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The sixteen checks that gate a load. With ``strict``, any failure is an error."""
     tables = Tables(RawSeason.open(spark, data_dir), ticket_sales="sales", fan_segments="segments")
-    name = F.concat_ws(": ", "check_name", "detail")
-    return quality.validation_checks(tables).withColumn("check_name", name).drop("detail")
+    verdicts = quality.validation_checks(tables)
+    if strict:
+        verdicts = scratch.checkpoint(verdicts)
+        quality.enforce(sorted(verdicts.collect()))
+    detailed = F.concat_ws(": ", "check_name", "detail")
+    return verdicts.withColumn("check_name", detailed).drop("detail")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

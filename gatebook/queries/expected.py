@@ -24,9 +24,11 @@ def names() -> list[str]:
 
 def _sources(statement: str) -> list[str]:
     """The stated results that a statement builds on, each after those it builds on itself."""
-    used = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement)
-    direct = [name for name in dict.fromkeys(used) if name in _statements()]
-    return list(dict.fromkeys(it for name in direct for it in [*_sources(_statements()[name]), name]))
+    ordered = []
+    for name in dict.fromkeys(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement)):
+        if name in _statements():
+            ordered += [*_sources(_statements()[name]), name]
+    return list(dict.fromkeys(ordered))
 
 
 def compose(statement: str) -> str:

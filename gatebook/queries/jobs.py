@@ -24,7 +24,7 @@ from gatebook.sources.feeds import Feeds
 
 
 def _published(spark: SparkSession, data_dir: str) -> PublishedSeason:
-    return load.write_tables(Feeds(spark, data_dir), scratch.new_folder(spark, "tables"))
+    return load.write_tables(Feeds(spark, data_dir), scratch.new_folder(spark, "tables")).season
 
 
 def clean_and_load(spark: SparkSession, data_dir: str) -> DataFrame:

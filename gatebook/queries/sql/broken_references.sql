@@ -19,9 +19,17 @@ known AS (
     UNION SELECT 'game_id', game_id FROM games
     UNION SELECT 'campaign_id', campaign_id FROM campaigns
     UNION SELECT 'transaction_id', transaction_id FROM ticket_sales
+),
+declared(child_table, child_column) AS (
+    SELECT 'ticket_sales', unnest(['fan_id', 'game_id', 'campaign_id'])
+    UNION ALL SELECT 'attendance', unnest(['transaction_id', 'fan_id', 'game_id'])
+    UNION ALL SELECT 'campaign_responses', unnest(['campaign_id', 'fan_id'])
+    UNION ALL SELECT 'sponsorship', 'game_id'
 )
-SELECT child_table, child_column, count(*) AS child_rows, count(*) - count(uses.id) AS null_rows,
-       count(uses.id) - count(known.id) AS orphan_rows,
+SELECT child_table, child_column, count(uses.child_table) AS child_rows,
+       child_rows - count(uses.id) AS null_rows, count(uses.id) - count(known.id) AS orphan_rows,
        count(DISTINCT uses.id) - count(DISTINCT known.id) AS orphan_values
-FROM uses LEFT JOIN known USING (child_column, id)
+FROM declared
+LEFT JOIN uses USING (child_table, child_column)
+LEFT JOIN known USING (child_column, id)
 GROUP BY child_table, child_column

@@ -32,6 +32,7 @@ fills AS (
     GROUP BY transaction_id
 )
 SELECT valid_sales.* REPLACE (
-    coalesce(ticket_revenue, fill::DECIMAL(30, 0) * 0.01)::DECIMAL(18, 2) AS ticket_revenue
+    coalesce(ticket_revenue, try_cast(fill::DECIMAL(30, 0) * 0.01 AS DECIMAL(18, 2)))
+        AS ticket_revenue
 )
 FROM valid_sales LEFT JOIN fills USING (transaction_id)

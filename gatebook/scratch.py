@@ -9,6 +9,8 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import normpath
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -28,8 +30,8 @@ def root(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _lock:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
+        shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if current is None or (shared and normpath(urlparse(shared).path) not in current):
             context.setCheckpointDir(shared or _temporary_folder(context.master))
         return context.getCheckpointDir()
 

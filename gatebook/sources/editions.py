@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from gatebook.sources import storage
 
 _MARKER = "_COMPLETE"
+_PATTERN = "edition-[0-9]*-*"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Editions:
 
     def complete(self) -> dict[int, str]:
         """The path of every complete edition, by number."""
-        markers = storage.find(self.spark, self.folder, f"[0-9]*-*/{_MARKER}")
+        markers = storage.find(self.spark, self.folder, f"{_PATTERN}/{_MARKER}")
         return {_number(path): path for path in map(dirname, markers)}
 
     def latest(self) -> str | None:
@@ -51,16 +52,15 @@ class Editions:
     def draft(self, number: int | None = None) -> Iterator[str]:
         """Yield a new path to write to, and mark it complete unless the block fails."""
         number = self.next_number() if number is None else number
-        path = f"{self.folder}/{number:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder}/edition-{number:06d}-{uuid.uuid4().hex[:8]}"
         yield path
         storage.write_text(self.spark, f"{path}/{_MARKER}", "")
 
-    def superseded(self) -> list[str]:
-        """Editions and abandoned drafts older than the current edition, for a retention job."""
-        newest = self.next_number() - 1
-        paths = storage.find(self.spark, self.folder, "[0-9]*-*")
-        return [path for path in paths if _number(path) < newest]
+    def before(self, number: int) -> list[str]:
+        """The editions and abandoned drafts with a lower number."""
+        paths = storage.find(self.spark, self.folder, _PATTERN)
+        return [path for path in paths if _number(path) < number]
 
 
 def _number(path: str) -> int:
-    return int(basename(path).partition("-")[0])
+    return int(basename(path).split("-")[1])

@@ -18,10 +18,16 @@ CSV_DIALECT = {
     "escape": '"',
     "mode": "FAILFAST",
     "enforceSchema": False,
+    "timeZone": "UTC",
 }
 
-# Spark would otherwise trim cells on the way out and guess the line ending on the way in.
-_VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+# Spark would otherwise trim cells, cut times to milliseconds and guess the line ending.
+_VERBATIM = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "lineSep": "\n",
+}
 
 
 def write_csv(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.sources import schemas, storage
@@ -44,17 +44,32 @@ class Feeds:
         """Several feeds, by name."""
         return {name: self[name] for name in names}
 
+    def _csv_reader(self) -> DataFrameReader:
+        return self.spark.read.options(**CSV_DIALECT, multiLine=self.multiline)
+
+    def require_columns(self, name: str) -> list[str]:
+        """The columns that a feed's files have; an error if a needed one isn't among them.
+
+        Reading Parquet under a declared schema would silently fill such a column with nulls.
+        """
+        path = self.location(name)
+        needed = [it for it in schemas.RAW[name].names if it not in schemas.OPTIONAL_COLUMNS]
+        if path.endswith(".csv"):
+            present = self._csv_reader().csv(path).columns
+        else:
+            present = self.spark.read.parquet(path).columns
+            needed += [schemas.LOADED_AT] if name in schemas.REDELIVERED else []
+        if lacking := [column for column in needed if column not in present]:
+            raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+        return present
+
     def _read_csv(self, name: str, path: str) -> DataFrame:
         """Match columns by their header. Empty cells are null; a malformed row is an error."""
-        options = {**CSV_DIALECT, "multiLine": self.multiline}
         declared = {field.name: field.dataType for field in schemas.RAW[name]}
-        header = self.spark.read.options(**options).csv(path).columns
+        header = self.require_columns(name)
         missing = [column for column in declared if column not in header]
-        if required := [column for column in missing if column not in schemas.OPTIONAL_COLUMNS]:
-            raise ValueError(f"{path} lacks the columns {', '.join(required)}")
-
         layout = schemas.columns(**{cell: declared.get(cell, schemas.TEXT) for cell in header})
-        rows = self.spark.read.options(**options).schema(layout).csv(path)
+        rows = self._csv_reader().schema(layout).csv(path)
         selected = [
             F.lit(None).cast(kind).alias(column) if column in missing else F.col(column)
             for column, kind in declared.items()

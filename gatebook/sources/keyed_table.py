@@ -18,6 +18,9 @@ from gatebook.sources.editions import Editions
 # Given a key's stored row and its update, both as structs, the row to store.
 Resolver = Callable[[Column, Column], Column]
 
+COMMITS = "commits"
+SNAPSHOTS = "snapshots"
+
 PREVIOUS = "previous"
 _COMMIT = "commit_no"
 
@@ -44,11 +47,11 @@ class KeyedTable:
 
     @property
     def _commits(self) -> Editions:
-        return Editions(self.spark, f"{self.folder}/commits")
+        return Editions(self.spark, f"{self.folder}/{COMMITS}")
 
     @property
     def _snapshots(self) -> Editions:
-        return Editions(self.spark, f"{self.folder}/snapshots")
+        return Editions(self.spark, f"{self.folder}/{SNAPSHOTS}")
 
     def _parts(self, as_of: float) -> list[str]:
         """The newest snapshot up to a commit, and the commits since."""

@@ -141,6 +141,9 @@ PARENTS = {
 LOADED_AT = "loaded_at"
 FILE_ORDER = "file_order"
 
+# The feeds whose records can arrive more than once, so that the order of arrival matters.
+REDELIVERED = ("fans", "ticket_sales")
+
 # Columns that a feed may leave out altogether.
 OPTIONAL_COLUMNS = frozenset({"age", "club_id", LOADED_AT, "sent_at"})
 

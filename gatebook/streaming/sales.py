@@ -91,7 +91,9 @@ class FanProfiles(LiveTable):
         self.fans = fans
         self.games = games
         self.sales = _first_versions(spark, folder, "fan_id", "game_id")
-        self.purchases = KeyedTable(spark, f"{folder}/purchases", self.PURCHASES, ["fan_id", "game"])
+        self.purchases = KeyedTable(
+            spark, f"{folder}/purchases", self.PURCHASES, ["fan_id", "game"]
+        )
         self.profiles = KeyedTable(spark, f"{folder}/fans", self.PROFILES, ["fan_id"])
 
     @shared_property

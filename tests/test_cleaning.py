@@ -64,6 +64,11 @@ def test_an_exact_half_cent_goes_to_even_although_thirds_have_no_double(spark):
     assert (found["down"], found["up"]) == (Decimal("5.00"), Decimal("5.02"))
 
 
+def test_revenue_too_large_to_store_stays_missing(spark):
+    found = revenue(spark, [sale("T1"), sale("absurd", ticket_revenue=None, quantity=10**17)])
+    assert found["absurd"] is None
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_filling_among_too_many_prices_to_sort_matches_exact_fractions(awkward, monkeypatch):
     monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 0)

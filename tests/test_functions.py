@@ -28,11 +28,12 @@ def half_away(value: Fraction, places: int) -> float:
 @pytest.mark.parametrize("places", [0, 1, 2, 4])
 def test_round_ratio_is_exact_in_python_and_in_sql(spark, places):
     pairs = [(Decimal(top) / 100, bottom) for top in range(-300, 2100, 5) for bottom in (-8, 2, 3)]
-    pairs += [(Decimal("2.01"), 2), (Decimal("9999999999.99"), 2), (Decimal("4297"), 2)]
+    pairs += [(Decimal("2.01"), 2), (Decimal("9999999999.99"), 2), (Decimal("9" * 16), 1)]
     wanted = [half_away(Fraction(top) / bottom, places) for top, bottom in pairs]
     pairs += [(Decimal(1), 0), (None, 1), (Decimal(1), None)]
     standard.define_functions(spark)
-    for column in (arithmetic.round_ratio("a", "b", places), F.expr(f"round_ratio(a, b, {places})")):
+    in_sql = F.expr(f"round_ratio(a, b, {places})")
+    for column in (arithmetic.round_ratio("a", "b", places), in_sql):
         assert evaluate(spark, "a decimal(18,2), b bigint", pairs, column) == wanted + [None] * 3
 
 
@@ -40,6 +41,7 @@ def test_divide_half_even_tells_true_halves_from_near_ones(spark):
     big = 10**25
     pairs = [(top, bottom) for top in range(-60, 60) for bottom in (1, 2, 4, 7, 20, 21)]
     pairs += [(sign * (5 * big + nudge), 2 * big) for sign in (1, -1) for nudge in (-1, 0, 1)]
+    pairs += [(big + 1, 2), (-big - 3, 2)]
     column = arithmetic.divide_half_even(F.col("a"), F.col("b"))
     found = evaluate(spark, "a decimal(38,0), b decimal(38,0)", pairs, column)
     assert found == [round(Fraction(top, bottom)) for top, bottom in pairs]
@@ -64,12 +66,15 @@ def test_score_starts_cut_positions_at_their_quantiles():
 # Made-up place names in deliberately untidy spellings.
 CITIES = {
     "ISLE OF ELM": "Isle of Elm",
+    "Isle Of Elm": "Isle of Elm",
+    "Of": "of",
+    "Elm\n": "Elm",
     "OFFWICK PARK": "Offwick Park",
     "alder-UNDER-birch": "Alder-Under-Birch",
-    "\t\xa0d'ÉMERY  le haut　": "D'Émery  Le Haut",
+    "\t\xa0d'ÉMERY  le haut\u3000": "D'Émery  Le Haut",
     "ЛЕСОВО": "Лесово",
     "ΛΟΦΟΣ": "Λοφος",
-    "ÉMERY": "Émery",
+    "E\u0301MERY": "E\u0301mery",
     "霧町 2nd": "霧町 2Nd",
     " \t": "",
     "elm " * 5000: ("Elm " * 5000).strip(),
@@ -79,8 +84,8 @@ CITIES = {
 
 def test_standardize_case_is_idempotent(spark):
     rows, once = [(city,) for city in CITIES], text.standardize_case("city")
-    assert evaluate(spark, "city string", rows, once) == list(CITIES.values())
-    assert evaluate(spark, "city string", rows, text.standardize_case(once)) == list(CITIES.values())
+    for cleaned in (once, text.standardize_case(once)):
+        assert evaluate(spark, "city string", rows, cleaned) == list(CITIES.values())
 
 
 def test_canonicalize_labels_leaves_unknown_labels_their_case(spark):

@@ -45,7 +45,7 @@ def refreshed(spark, tidy_dir, tmp_path_factory):
 
 
 def test_a_refresh_stores_every_stages_outputs(spark, refreshed):
-    sales = csv_rows(current(spark, refreshed / "tables") / "ticket_sales.csv")
+    sales = csv_rows(current(spark, refreshed / "tables") / "csv/ticket_sales.csv")
     assert [row["transaction_id"] for row in sales] == ["T1", "T2", "T3"]
 
     quality = (current(spark, refreshed / "quality") / "report.md").read_text()
@@ -65,7 +65,7 @@ def test_a_refresh_stores_every_stages_outputs(spark, refreshed):
 
 
 def test_loading_the_csv_exports_gives_the_same_tables_and_sql_views(spark, refreshed, tmp_path):
-    assert command(spark, "load", current(spark, refreshed / "tables"), tmp_path) == 0
+    assert command(spark, "load", current(spark, refreshed / "tables") / "csv", tmp_path) == 0
     first, second = (PublishedSeason.open(spark, f"{it}/tables") for it in (refreshed, tmp_path))
     for name, rows in Tables(second).items():
         assert_same_rows(rows.collect(), Tables(first)[name].collect())
@@ -76,6 +76,16 @@ def test_loading_the_csv_exports_gives_the_same_tables_and_sql_views(spark, refr
     assert totals.collect() == [(4, 4, 4)]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_audit_counted_during_a_load_equals_a_recount(spark, awkward_dir, tmp_path):
+    assert command(spark, "load", awkward_dir, tmp_path) == 1
+    assert Editions(spark, str(tmp_path / "tables")).latest() is None
+    lines = (current(spark, tmp_path / "quality") / "cleaning_audit.json").read_text().splitlines()
+    with connect(awkward_dir) as duck:
+        recounted = duck.sql(expected.sql("cleaning_audit")).fetchall()
+    assert [tuple(json.loads(line).values()) for line in lines] == sorted(recounted)
+
+
 def test_a_refresh_resumes_redoes_stale_stages_and_respects_the_gate(spark, tmp_path, monkeypatch):
     season = building.tidy_season()
     feeds, output = Feeds(spark, building.write_feeds(tmp_path / "raw", season)), tmp_path / "out"
@@ -97,7 +107,7 @@ def test_a_refresh_resumes_redoes_stale_stages_and_respects_the_gate(spark, tmp_
     building.write_file(
         tmp_path / "raw/ticket_sales.parquet", "ticket_sales", [*season["ticket_sales"], stranger]
     )
-    with pytest.raises(StageError, match="load stage.*known fans and games; Gate records and sales"):
+    with pytest.raises(StageError, match="load stage.*fans and games; Gate records and sales"):
         job.run()
     assert current(spark, output / "tables") == published
     assert (current(spark, output / "quality") / "report.md").read_text().count("| FAIL |") == 2
@@ -106,7 +116,7 @@ def test_a_refresh_resumes_redoes_stale_stages_and_respects_the_gate(spark, tmp_
     assert ("ticket_sales", 4, 4) in load.manifest(spark, str(output)).collect()
 
 
-def test_ones_own_sql_files_become_exports_and_a_bad_one_is_named(spark, refreshed, tmp_path, caplog):
+def test_sql_files_become_exports_and_a_bad_one_is_named(spark, refreshed, tmp_path, caplog):
     sql, output = tmp_path / "sql", tmp_path / "out"
     sql.mkdir()
     (sql / "00_notes.sql").write_text("not a report")

@@ -151,7 +151,9 @@ def test_a_column_named_like_a_measure_keeps_its_table(tables):
     assert found.columns == ["games__capacity", "capacity"]
 
 
-@pytest.mark.parametrize(("column", "key"), [("day_name", "day_sort"), ("month_label", "month_sort")])
+@pytest.mark.parametrize(
+    ("column", "key"), [("day_name", "day_sort"), ("month_label", "month_sort")]
+)
 def test_matrix_columns_follow_the_calendar(tables, records, column, key):
     matrix = measure_matrix(tables, "games_played", ["games.opponent_tier"], f"games.{column}")
     wanted = [label for _, label in sorted({(it[key], it[column]) for it in records["games"]})]

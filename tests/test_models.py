@@ -13,7 +13,7 @@ from gatebook.queries import expected, models
 from gatebook.sources.editions import Editions
 from tests import plans
 from tests.building import day, feed, frame, sale
-from tests.comparing import assert_matches_sql, assert_same_rows, connect
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 OUTCOMES = {
     "retention_model": """
@@ -226,7 +226,9 @@ def test_demand_fits_sparse_schedules_with_wildly_different_sales(spark, tmp_pat
         }
         for number in range(count)
     ]
-    sales = [sale("T", game_id=it["game_id"], quantity=int(10 ** dice.uniform(0, 6))) for it in games]
+    sales = [
+        sale("T", game_id=game["game_id"], quantity=int(10 ** dice.uniform(0, 6))) for game in games
+    ]
     games, sales = feed(spark, "games", games), feed(spark, "ticket_sales", sales)
     assert_margins_fit(spark, games, sales, tmp_path)
 

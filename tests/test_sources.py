@@ -7,18 +7,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gatebook.jobs.retention import superseded
 from gatebook.operators import cleaning
 from gatebook.sources import exports, schemas
 from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
 from gatebook.sources.keyed_table import KeyedTable
-from tests.building import frame
+from tests.building import feed, frame
 
 FAN_HEADER = "city,fan_id,age_group,acquisition_channel,membership_status,join_date,note\n"
 
 
 def test_csv_columns_are_matched_by_name_and_only_empty_cells_are_null(spark, tmp_path):
-    text = "﻿" + FAN_HEADER + '"Söder, ""Old"" \\",F1,NA,,"",2023-10-01,ignored\r\n'
+    text = "\ufeff" + FAN_HEADER + '"Söder, ""Old"" \\",F1,NA,,"",2023-10-01,ignored\r\n'
     (tmp_path / "fans.csv").write_text(text, "utf-8")
     [fan] = Feeds(spark, str(tmp_path))["fans"].select(*schemas.RAW["fans"].names).collect()
     assert fan == ("F1", "NA", 'Söder, "Old" \\', None, None, date(2023, 10, 1), None, None, None)
@@ -49,6 +50,10 @@ def test_unusable_feeds_fail_loudly(spark, tmp_path):
         feeds["campaigns"]
     with pytest.raises(ValueError, match="game_date"):
         feeds["games"]
+    untimed = feed(spark, "ticket_sales", []).drop("loaded_at")
+    untimed.write.parquet(str(tmp_path / "ticket_sales.parquet"))
+    with pytest.raises(ValueError, match="loaded_at"):
+        feeds.require_columns("ticket_sales")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         feeds["fans"].collect()
 
@@ -79,12 +84,12 @@ def test_only_a_finished_edition_replaces_the_one_before(spark, tmp_path):
         Path(abandoned).mkdir()
         raise KeyboardInterrupt
     assert editions.current().endswith(first)
-    assert editions.superseded() == []
+    assert superseded(spark, editions.folder) == []
 
     with editions.draft() as second:
         assert editions.current().endswith(first)
     assert editions.current().endswith(second)
-    assert [path.endswith(first) for path in editions.superseded()] == [True]
+    assert [path.endswith(first) for path in superseded(spark, str(tmp_path))] == [True]
 
 
 def stock_table(spark, folder, **options):
@@ -116,7 +121,7 @@ def test_a_merge_that_fails_leaves_the_table_readable(spark, tmp_path):
     assert dict(table.read().collect()) == {"cap": 2, "pin": 5}
 
 
-def test_snapshots_bound_what_a_read_has_to_merge(spark, tmp_path):
+def test_snapshots_bound_what_must_be_read_and_kept(spark, tmp_path):
     table, wanted = stock_table(spark, tmp_path, snapshot_every=2), {}
     for number in range(6):
         levels = {"cap": number, f"item{number}": 1}
@@ -124,3 +129,8 @@ def test_snapshots_bound_what_a_read_has_to_merge(spark, tmp_path):
         wanted |= levels
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
         assert sorted(table.read().collect()) == sorted(wanted.items())
+
+        in_use = table.read().inputFiles() + table.read(as_of=number).inputFiles()
+        removable = {Path(path).name for path in superseded(spark, str(tmp_path))}
+        assert not removable & {Path(file).parent.name for file in in_use}
+    assert len(removable) == 5

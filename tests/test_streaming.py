@@ -105,7 +105,9 @@ def stop_after_commit(patch, number):
     patch.setattr(storage, "write_text", write_then_stop)
 
 
-@pytest.mark.parametrize(("name", "tables"), [("games", 2), ("fans", 3), ("gates", 2), ("funnel", 1)])
+@pytest.mark.parametrize(
+    ("name", "tables"), [("games", 2), ("fans", 3), ("gates", 2), ("funnel", 1)]
+)
 def test_live_tables_stay_exact_through_late_rows_and_stops(
     spark, awkward, tmp_path, monkeypatch, configure, name, tables
 ):

@@ -51,7 +51,9 @@ def test_list_prices(spark):
         sale("T3", ticket_type=labels.SEASON_TICKET, game_id=None),
         sale("T4", game_id="unknown"),
     ]
-    priced = ticketing.price_tickets(feed(spark, "ticket_sales", sales), feed(spark, "games", games))
+    priced = ticketing.price_tickets(
+        feed(spark, "ticket_sales", sales), feed(spark, "games", games)
+    )
     assert [row[1:3] for row in sorted(priced.collect())] == [
         (68.904, Decimal("137.81")),
         (58.5684, Decimal("585.68")),
@@ -124,7 +126,7 @@ def test_till_lines_round_trip_whatever_a_csv_writer_produces(spark):
     def cell():
         return "".join(dice.choices('a ,"\\é\n', k=dice.randrange(5)))
 
-    records = [[f"T{n}", *[cell() for _ in range(4)], "", "", "", cell(), cell()] for n in range(400)]
+    records = [["T", *[cell() for _ in range(4)], "", "", "", cell(), cell()] for _ in range(400)]
     texts = []
     for record in records:
         text = io.StringIO()
