@@ -57,6 +57,6 @@ def standardize_case(text: Column | str, minor_words: Sequence[str] = ("of",)) -
 
 def canonicalize_labels(text: Column | str, aliases: Mapping[str, str]) -> Column:
     """Tidy a label's white space and replace known aliases, whatever their case."""
-    tidy = F.regexp_replace(strip(text), r"\p{IsWhite_Space}+", " ")
+    tidy = F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
     lowered = {alias.lower(): label for alias, label in aliases.items()}
     return F.coalesce(by_label(F.lower(tidy), lowered), tidy)

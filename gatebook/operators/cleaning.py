@@ -109,12 +109,15 @@ def impute_by_group_median(
     return priced.unionByName(scratch.stage(filled))
 
 
-def _standard_city() -> Column:
-    return standardize_case("city")
+def _first_fans(fans: DataFrame) -> DataFrame:
+    """The first versions of fans, with the ``standard`` form of the city beside the original."""
+    return first_delivered(fans, "fan_id").withColumn("standard", standardize_case("city"))
 
 
-def _standard_channel() -> Column:
-    return canonicalize_labels("purchase_channel", CHANNEL_ALIASES)
+def _first_sales(sales: DataFrame) -> DataFrame:
+    """The first versions of sales, with the ``standard`` form of the channel beside it."""
+    channel = canonicalize_labels("purchase_channel", CHANNEL_ALIASES)
+    return first_delivered(sales, "transaction_id").withColumn("standard", channel)
 
 
 def is_valid_sale() -> Column:
@@ -124,13 +127,13 @@ def is_valid_sale() -> Column:
 
 def _fan_counts() -> list[Column]:
     """What the audit needs to know about the first versions of fans."""
-    changed = _standard_city() != F.col("city")
+    changed = F.col("standard") != F.col("city")
     return [F.count("*").alias("first_fans"), F.count_if(changed).alias("cities")]
 
 
 def _sale_counts() -> list[Column]:
     """What the audit needs to know about the first versions of sales."""
-    valid, changed = is_valid_sale(), _standard_channel() != F.col("purchase_channel")
+    valid, changed = is_valid_sale(), F.col("standard") != F.col("purchase_channel")
     return [
         F.count("*").alias("first_sales"),
         F.count_if(valid).alias("valid"),
@@ -141,10 +144,10 @@ def _sale_counts() -> list[Column]:
 
 def clean_fans(fans: DataFrame, audit: Observation | None = None) -> DataFrame:
     """Keep each fan's first record and standardize the city; see :func:`observed_audit`."""
-    first = first_delivered(fans, "fan_id")
+    first = _first_fans(fans)
     if audit is not None:
         first = first.observe(audit, *_fan_counts())
-    return first.withColumn("city", _standard_city())
+    return first.withColumn("city", F.col("standard")).drop("standard")
 
 
 def clean_games(games: DataFrame) -> DataFrame:
@@ -179,12 +182,12 @@ def fill_revenue(valid_sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def clean_ticket_sales(sales: DataFrame, audit: Observation | None = None) -> Split:
     """Valid sales with standard channels and filled revenue, and the rejected sales."""
-    first = first_delivered(sales, "transaction_id")
+    first = _first_sales(sales)
     if audit is not None:
         first = first.observe(audit, *_sale_counts())
     valid, rejected = reject_invalid(first, is_valid_sale())
-    labelled = valid.withColumn("purchase_channel", _standard_channel())
-    return Split(fill_revenue(labelled, keep=labelled.columns), rejected)
+    labelled = valid.withColumn("purchase_channel", F.col("standard")).drop("standard")
+    return Split(fill_revenue(labelled, keep=labelled.columns), rejected.drop("standard"))
 
 
 def clean_attendance(attendance: DataFrame, valid_sales: DataFrame) -> Split:
@@ -213,9 +216,9 @@ def cleaning_audit(fans: DataFrame, sales: DataFrame, attendance: DataFrame) ->
     return _audit_lines(
         side_by_side(
             fans.agg(F.count("*").alias("fans")),
-            first_delivered(fans, "fan_id").agg(*_fan_counts()),
+            _first_fans(fans).agg(*_fan_counts()),
             sales.agg(F.count("*").alias("sales")),
-            first_delivered(sales, "transaction_id").agg(*_sale_counts()),
+            _first_sales(sales).agg(*_sale_counts()),
             orphans.agg(F.count("*").alias("orphans")),
         )
     )

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Hash instead of sorting in a join whose partitions all turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # No job adds classes to its session, and a class loader per session slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates far more than the default 100 classes and uses many of them again.
