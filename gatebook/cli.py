@@ -150,7 +150,7 @@ def _measures(spark: SparkSession, args: Namespace) -> None:
         rows = measures.measure_matrix(tables, args.measure[0], args.by, args.across, filters)
     else:
         raise ValueError("--across takes exactly one measure")
-    _deliver(rows, args.save)
+    _deliver(rows.orderBy(*rows.columns[: len(args.by)]) if args.by else rows, args.save)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -49,6 +49,7 @@ class _GameLevelSeason(PublishedSeason):
 
     def __init__(self, season: PublishedSeason):
         super().__init__(season.spark, season.edition)
+        self.assumptions = season.assumptions
         sales = season.ticket_sales.groupBy("game_id", "ticket_type").agg(
             F.sum("quantity").alias("quantity"), sum_money("ticket_revenue").alias("ticket_revenue")
         )

@@ -22,12 +22,12 @@ _HEADLINES: Sequence[_Line] = (
     ("Ticket revenue", "ticket_revenue", "{ticket_revenue:$,.0f} from {home_games:,} games"),
     ("Revenue per game", "revenue_per_game", "{revenue_per_game:$,.0f}"),
     ("Price per ticket", "avg_ticket_price", "{avg_ticket_price:$,.2f}"),
-    ("Seats sold", "sell_through_pct", "{sell_through_pct:.1%}"),
-    ("Sold tickets used", "attendance_rate_pct", "{attendance_rate_pct:.1%}"),
-    ("Sold tickets unused", "no_show_pct", "{no_show_pct:.1%}"),
-    ("Non-members who bought again", "repeat_purchase_rate_pct", "{repeat_purchase_rate_pct:.1%}"),
-    ("Retained into the second half", "retention_rate_pct", "{retention_rate_pct:.1%}"),
-    ("Messages that converted", "campaign_conversion_pct", "{campaign_conversion_pct:.2%}"),
+    ("Seats sold", "sell_through_pct", "{sell_through_pct:.1f}%"),
+    ("Sold tickets used", "attendance_rate_pct", "{attendance_rate_pct:.1f}%"),
+    ("Sold tickets unused", "no_show_pct", "{no_show_pct:.1f}%"),
+    ("Non-members buying again", "repeat_purchase_rate_pct", "{repeat_purchase_rate_pct:.1f}%"),
+    ("Retained into the second half", "retention_rate_pct", "{retention_rate_pct:.1f}%"),
+    ("Messages that converted", "campaign_conversion_pct", "{campaign_conversion_pct:.2f}%"),
     ("Sponsor engagements", "sponsor_engagements", "{sponsor_engagements:,}"),
 )
 
@@ -35,15 +35,15 @@ _INSIGHTS: Sequence[_Line] = (
     (
         "Empty seats",
         "soft_unsold_share_pct",
-        "Games filled between {min_sell_through_pct:.0%} and {max_sell_through_pct:.0%} of their "
-        "seats. Soft games: {soft_games:,}, with {soft_unsold_share_pct:.0%} of the season's "
-        "empty seats and {soft_weekday_pct:.0%} played from Monday to Thursday.",
+        "Games filled between {min_sell_through_pct:.0f}% and {max_sell_through_pct:.0f}% of "
+        "their seats. Soft games: {soft_games:,}, with {soft_unsold_share_pct:.0f}% of the "
+        "season's empty seats and {soft_weekday_share:.0%} played from Monday to Thursday.",
     ),
     (
         "Unused tickets",
         "no_show_pct",
-        "The average weekday game loses {weekday_no_show_pct:.1%} of its ticket holders before "
-        "the gate and the average weekend game {weekend_no_show_pct:.1%}.",
+        "The average weekday game loses {weekday_no_show_pct:.1f}% of its ticket holders before "
+        "the gate and the average weekend game {weekend_no_show_pct:.1f}%.",
     ),
     (
         "Fans drifting away",
@@ -71,42 +71,44 @@ _ACTIONS: Sequence[_Line] = (
         "Win back at-risk fans",
         "at_risk_recover",
         "Work down the list of {at_risk_fans:,} at-risk fans, and invite the "
-        "{first_time_buyers:,} newest buyers to a second game. Scenario: {at_risk_recover:$,.0f}.",
+        "{first_time_buyers:,} newest buyers to a second game. If {recovery:.0%} of the at-risk "
+        "spend returns: {at_risk_recover:$,.0f}.",
     ),
     (
         "Discount the soft games",
         "soft_gain",
         "Package the {soft_unsold_seats:,} empty seats of {soft_games:,} games for groups and "
-        "weeknight bundles. Scenario: {soft_gain:$,.0f}.",
+        "weeknight bundles. If {soft_fill:.0%} of them go at {soft_discount:.0%} off: "
+        "{soft_gain:$,.0f}.",
     ),
     (
         "Offer plans to regulars",
         "plan_gain",
         "Approach the {plan_candidates:,} plan candidates, top spend decile first. "
-        "Scenario: {plan_gain:$,.0f}.",
+        "If {plan_take_up:.0%} of them buy {plan_extra_games} more games: {plan_gain:$,.0f}.",
     ),
     (
         "Review the paid media budget",
         "paid_cost",
         "{paid_campaigns:,} paid campaigns cost {paid_cost:$,.0f}. The most responsive audience "
-        "is {top_segment_conv}, where {top_segment_conv_pct:.1%} of messages convert.",
+        "is {top_segment_conv}, where {top_segment_conv_pct:.1f}% of messages convert.",
     ),
     (
         "Rework the weakest sponsorships",
         "top_activation_rate",
-        "Start with {weak_sponsor_names}. Engagement ranges from {low_activation_rate:.2%} "
-        "({low_activation}) up to {top_activation_rate:.2%} ({top_activation}).",
+        "Start with {weak_sponsor_names}. Engagement ranges from {low_activation_rate:.2f}% "
+        "({low_activation}) up to {top_activation_rate:.2f}% ({top_activation}).",
     ),
     (
         "Call members who stay home",
         "revenue_held",
-        "Offer ticket exchange to the {low_usage_members:,} members who leave many seats unused. "
-        "Revenue up for renewal: {revenue_held:$,.0f}.",
+        "Offer ticket exchange to the {low_usage_members:,} members whose attendance is below "
+        "{low_usage_rate:.0%}. Revenue up for renewal: {revenue_held:$,.0f}.",
     ),
 )
 
 _SEGMENT = (
-    "{fans:,} fans spent {total_revenue:$,.0f} ({pct_of_revenue:.1%} of the total). Per fan: "
+    "{fans:,} fans spent {total_revenue:$,.0f} ({pct_of_revenue:.1f}% of the total). Per fan: "
     "{avg_spend_per_fan:$,.0f}, {avg_games:.1f} games, engagement {avg_engagement_score:.0f}."
 )
 
@@ -117,26 +119,19 @@ _CAVEAT = (
 
 
 class _Wording(string.Formatter):
-    """Formats with a leading $ for money, a trailing % for percentages and n/a for nulls."""
+    """Adds a leading $ for money to the format specifications, and shows a null as n/a."""
 
     def format_field(self, value: Any, format_spec: str) -> str:
         if value is None:
             return "n/a"
         if format_spec.startswith("$"):
             return f"{'-' if value < 0 else ''}${abs(value):{format_spec[1:]}}"
-        if format_spec.endswith("%"):
-            return f"{value:{format_spec[:-1]}f}%"
         return format(value, format_spec)
 
 
 def compose(figures: Mapping[str, Any], segments: Sequence[Mapping[str, Any]]) -> list[Row]:
     """The summary's lines, from the season's figures and the rows of the segment report."""
-    weekday_share = figures["soft_weekday_share"]
-    season = {
-        **figures,
-        "soft_weekday_pct": None if weekday_share is None else 100 * weekday_share,
-        "weak_sponsor_names": " and ".join(figures["weak_sponsors"]) or None,
-    }
+    season = {**figures, "weak_sponsor_names": " and ".join(figures["weak_sponsors"]) or None}
     earning = [segment for segment in segments if segment["total_revenue"] > 0]
     sections = {
         "Headlines": [(line, season) for line in _HEADLINES],

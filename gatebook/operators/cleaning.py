@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook import scratch
 from gatebook.functions import calendar
-from gatebook.functions.arithmetic import MONEY, WHOLE, cents, divide_half_even
 from gatebook.functions.text import canonicalize_labels, standardize_case
-from gatebook.operators import quantiles
+from gatebook.operators.imputation import impute_by_group_median
 from gatebook.operators.joins import lookup, side_by_side
 from gatebook.operators.ranking import keep_first
 from gatebook.sources import schemas
@@ -68,47 +66,6 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> Split:
     return Split(kept, orphans)
 
 
-def _amount_at_median(amount: str, units: str) -> Column:
-    """A row's units at the mean unit price of two middle rows, as one exact fraction of cents."""
-    lower_cents, upper_cents = cents(f"lower_{amount}"), cents(f"upper_{amount}")
-    lower_units, upper_units = (F.col(f"{side}_{units}").cast(WHOLE) for side in ("lower", "upper"))
-    whole_cents = divide_half_even(
-        (lower_cents * upper_units + upper_cents * lower_units) * F.col(units),
-        lower_units * upper_units * 2,
-    )
-    return (whole_cents / 100).try_cast(MONEY)
-
-
-def impute_by_group_median(
-    rows: DataFrame, amount: str, units: str, levels: Sequence[Sequence[str]]
-) -> DataFrame:
-    """Fill a missing amount with the row's units times the median unit price of similar rows.
-
-    Each level names the columns that similar rows share, and the first level with a priced row
-    is used. ``units`` must be positive. The median is exact, and so is its rounding to cents,
-    halves to even. An amount too large for the money type stays missing. Rows that have an amount
-    pass through without being joined to anything.
-    """
-    seen = Observation()
-    prices = F.approx_count_distinct(F.xxhash64(amount, units)).alias("prices")
-    gaps, priced = scratch.stage_split(rows.observe(seen, prices), F.isnull(amount))
-
-    unit_price = cents(amount) / F.col(units)
-    fill = F.coalesce(amount, _amount_at_median(amount, units)).alias(amount)
-    columns = [fill if name == amount else name for name in rows.columns]
-    filled = gaps
-    for level in levels:
-        similar = priced
-        # The last level's groups are so broad that nearly all of them hold a gap.
-        if level != levels[-1]:
-            similar = lookup(priced, gaps.select(*level).distinct(), level, "left_semi")
-        middle = quantiles.middle_rows(
-            similar, level, unit_price, [amount, units], distinct_values=seen.get["prices"]
-        )
-        filled = lookup(filled, middle, level).select(*columns)
-    return priced.unionByName(scratch.stage(filled))
-
-
 def _first_fans(fans: DataFrame) -> DataFrame:
     """The first versions of fans, with the ``standard`` form of the city beside the original."""
     return first_delivered(fans, "fan_id").withColumn("standard", standardize_case("city"))

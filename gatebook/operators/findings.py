@@ -1,6 +1,6 @@
 """What stands out in the reports, and what acting on it could be worth.
 
-The sizing figures are scenarios: observed totals times assumptions that callers can change.
+The sizing figures are scenarios: observed totals times :class:`Assumptions`.
 Game findings start from the rounded percentages that readers see in the game report, so that
 they can be checked against it by hand.
 """
@@ -8,6 +8,7 @@ they can be checked against it by hand.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,22 @@ from gatebook.operators.ranking import number_rows
 _WEAKEST_SPONSOR_FIRST = ("engagements", "sponsor_id", "sponsor_name")
 
 
+@dataclass(frozen=True)
+class Assumptions:
+    """What counts as a problem, and how well acting on it is assumed to go."""
+
+    soft_margin: float = 5
+    soft_fill: float = 0.25
+    soft_discount: float = 0.2
+    recovery: float = 0.15
+    plan_take_up: float = 0.1
+    plan_extra_games: int = 3
+    low_usage_rate: float = 0.75
+
+
+DEFAULT_ASSUMPTIONS = Assumptions()
+
+
 def with_percentages(game_summary: DataFrame) -> DataFrame:
     """Add each game's sell-through and no-show rate as percentages with one decimal."""
     return game_summary.withColumns(
@@ -80,9 +97,9 @@ def _with_softness(games: DataFrame, margin: float) -> DataFrame:
     )
 
 
-def soft_games(games: DataFrame, margin: float = 5) -> DataFrame:
-    """Games that sell more than ``margin`` points below the mean, numbered from the weakest."""
-    soft = _with_softness(games, margin).where("soft")
+def soft_games(games: DataFrame, assumed: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+    """Games that sell more than a margin of points below the mean, numbered from the weakest."""
+    soft = _with_softness(games, assumed.soft_margin).where("soft")
     return number_rows(soft, ["sell_through_pct", "game_id"]).rows.select(
         "game_id",
         F.col("position").cast("int"),
@@ -96,7 +113,7 @@ def soft_games(games: DataFrame, margin: float = 5) -> DataFrame:
 
 
 def soft_game_opportunity(
-    games: DataFrame, margin: float = 5, fill: float = 0.25, discount: float = 0.2
+    games: DataFrame, assumed: Assumptions = DEFAULT_ASSUMPTIONS
 ) -> DataFrame:
     """The revenue from selling a share of the soft games' empty seats at a discount."""
     soft = F.col("soft")
@@ -104,14 +121,15 @@ def soft_game_opportunity(
         F.sum(F.when(soft, F.col(name)))
         for name in ("unsold_seats", "ticket_revenue", "tickets_sold")
     )
+    price = ratio(revenue, sold)
     on_weekdays = F.count_if(soft & (F.col("day_type") == labels.WEEKDAY))
-    return _with_softness(games, margin).agg(
+    return _with_softness(games, assumed.soft_margin).agg(
         F.count_if(soft).alias("soft_games"),
         unsold.alias("soft_unsold_seats"),
         ratio(unsold * 100, F.sum("unsold_seats")).alias("soft_unsold_share_pct"),
         ratio(on_weekdays, F.count_if(soft)).alias("soft_weekday_share"),
-        ratio(revenue, sold).alias("soft_price"),
-        (unsold * fill * ratio(revenue, sold) * (1 - discount)).alias("soft_gain"),
+        price.alias("soft_price"),
+        (unsold * assumed.soft_fill * price * (1 - assumed.soft_discount)).alias("soft_gain"),
         F.min("sell_through_pct").alias("min_sell_through_pct"),
         F.max("sell_through_pct").alias("max_sell_through_pct"),
     )
@@ -161,7 +179,9 @@ def pick(
     )
 
 
-def win_back_opportunity(segments: DataFrame, recovery: float = 0.15) -> DataFrame:
+def win_back_opportunity(
+    segments: DataFrame, assumed: Assumptions = DEFAULT_ASSUMPTIONS
+) -> DataFrame:
     """The revenue from winning back a share of what the at-risk fans spent."""
     at_risk = F.col("segment") == labels.AT_RISK
     revenue = F.zeroifnull(F.sum(F.when(at_risk, F.col("total_spend")))).cast("double")
@@ -169,20 +189,21 @@ def win_back_opportunity(segments: DataFrame, recovery: float = 0.15) -> DataFra
         F.count_if(at_risk).alias("at_risk_fans"),
         revenue.alias("at_risk_revenue"),
         ratio(revenue, F.count_if(at_risk)).alias("at_risk_avg_spend"),
-        (revenue * recovery).alias("at_risk_recover"),
+        (revenue * assumed.recovery).alias("at_risk_recover"),
         F.count_if(F.col("segment") == labels.FIRST_TIME).alias("first_time_buyers"),
     )
 
 
-def upsell_opportunity(fans: DataFrame, take_up: float = 0.1, extra_games: int = 3) -> DataFrame:
+def upsell_opportunity(fans: DataFrame, assumed: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
     """The revenue if a share of the plan candidates add games at their usual seats and price."""
     seats = ratio(F.sum("tickets_purchased"), F.sum("games_purchased"))
     price = ratio(F.sum("total_spend"), F.sum("tickets_purchased"))
+    added_games = F.count("*") * assumed.plan_take_up * assumed.plan_extra_games
     return fans.where(F.col("plan_candidate") == 1).agg(
         F.count("*").alias("plan_candidates"),
         seats.alias("seats_per_game"),
         price.alias("price_per_seat"),
-        (F.count("*") * take_up * extra_games * seats * price).alias("plan_gain"),
+        (added_games * seats * price).alias("plan_gain"),
     )
 
 
@@ -193,9 +214,9 @@ def member_revenue_share(segments: DataFrame) -> DataFrame:
     return segments.agg(share.alias("member_revenue_share_pct"))
 
 
-def low_usage(members: DataFrame, threshold: float = 0.75) -> DataFrame:
+def low_usage(members: DataFrame, assumed: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
     """The members who use less than a share of their tickets, and so may not renew."""
-    return members.where(F.col("attendance_rate") < threshold).select(
+    return members.where(F.col("attendance_rate") < assumed.low_usage_rate).select(
         "fan_id", "tickets_purchased", "tickets_scanned", "attendance_rate", "total_spend"
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -107,7 +107,8 @@ def best_and_worst(season: Season) -> DataFrame:
 
 
 def _soft_games(season: Season) -> DataFrame:
-    return findings.soft_game_opportunity(findings.with_percentages(season.game_summary))
+    games = findings.with_percentages(season.game_summary)
+    return findings.soft_game_opportunity(games, season.assumptions)
 
 
 def _no_shows(season: Season) -> DataFrame:
@@ -118,15 +119,15 @@ def _no_shows(season: Season) -> DataFrame:
 
 
 def _win_back(season: Season) -> DataFrame:
-    return findings.win_back_opportunity(season.segments)
+    return findings.win_back_opportunity(season.segments, season.assumptions)
 
 
 def _upsell(season: Season) -> DataFrame:
-    return findings.upsell_opportunity(season.segments)
+    return findings.upsell_opportunity(season.segments, season.assumptions)
 
 
 def _low_usage(season: Season) -> DataFrame:
-    return findings.low_usage_totals(findings.low_usage(season.members))
+    return findings.low_usage_totals(findings.low_usage(season.members, season.assumptions))
 
 
 def _member_share(season: Season) -> DataFrame:
@@ -171,8 +172,9 @@ _HEADLINE_PARTS: tuple[Part, ...] = (
 
 
 def season_figures(season: Season) -> DataFrame:
-    """Every headline figure and finding in one row. What the season lacks is null."""
-    return side_by_side(*_evaluate(season, _HEADLINE_PARTS))
+    """Every headline figure, finding and assumption in one row. What the season lacks is null."""
+    assumed = {name: F.lit(value) for name, value in asdict(season.assumptions).items()}
+    return side_by_side(*_evaluate(season, _HEADLINE_PARTS)).withColumns(assumed)
 
 
 def recommended_actions(season: Season) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatebook import labels, scratch
 from gatebook.concurrency import shared_property, together
 from gatebook.operators import cleaning, segmentation, summaries
+from gatebook.operators.findings import DEFAULT_ASSUMPTIONS, Assumptions
 from gatebook.operators.segmentation import DEFAULT_RULES, SegmentRules
 from gatebook.sources import schemas
 from gatebook.sources.editions import Editions
@@ -20,7 +21,8 @@ from gatebook.sources.feeds import Feeds
 class Season:
     """What every analysis starts from. Subclasses say where the clean tables come from.
 
-    Costly tables are computed once and shared by everything that uses the same object.
+    Costly tables are computed once and shared by everything that uses the same object. Assign
+    other ``assumptions`` to size the findings differently.
     """
 
     spark: SparkSession
@@ -33,6 +35,8 @@ class Season:
     sponsorship: DataFrame
     fan_segments: DataFrame
 
+    assumptions: Assumptions = DEFAULT_ASSUMPTIONS
+
     @property
     def sales(self) -> DataFrame:
         """At least the ids, ticket type, section, quantity and revenue of ``ticket_sales``."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatebook import labels
 from gatebook.jobs.dashboard import RETENTION_AGE_GROUPS
-from gatebook.operators import dashboards, measures, segmentation
+from gatebook.operators import cleaning, dashboards, measures, segmentation
 from gatebook.operators.catalogue import MEASURES
 from gatebook.operators.measures import Filters
 from gatebook.plans.season import RawSeason, Tables, UnpricedSeason
@@ -97,7 +97,8 @@ def no_show_by_tier_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_ticket_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket type's revenue and share."""
-    return dashboards.revenue_by_ticket_type(_tables(spark, data_dir))
+    sales = cleaning.fill_revenue(RawSeason.open(spark, data_dir).valid_sales)
+    return dashboards.revenue_by_ticket_type({"ticket_sales": sales})
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ bound for the one statement, which leaves the session's own views alone.
 
 from __future__ import annotations
 
+import threading
 from importlib import resources
 from weakref import WeakSet
 
@@ -16,6 +17,7 @@ from gatebook.reports import views
 
 _PACK = resources.files(__package__) / "pack"
 
+_defining = threading.Lock()
 _sessions_with_functions: WeakSet[SparkSession] = WeakSet()
 
 
@@ -27,9 +29,10 @@ def statements() -> dict[str, str]:
 
 def define_functions(spark: SparkSession) -> None:
     """Give the session the SQL functions that reports may call."""
-    if spark not in _sessions_with_functions:
-        spark.sql(_statement("00_functions"))
-        _sessions_with_functions.add(spark)
+    with _defining:
+        if spark not in _sessions_with_functions:
+            spark.sql(_statement("00_functions"))
+            _sessions_with_functions.add(spark)
 
 
 def _statement(name: str) -> str:

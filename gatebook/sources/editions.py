@@ -45,8 +45,8 @@ class Editions:
         raise FileNotFoundError(f"Nothing has been published in {self.folder}")
 
     def next_number(self) -> int:
-        """The number that follows the newest complete edition's."""
-        return max(self.complete(), default=0) + 1
+        """A number above that of every edition and abandoned draft."""
+        return max(map(_number, storage.find(self.spark, self.folder, _PATTERN)), default=0) + 1
 
     @contextmanager
     def draft(self, number: int | None = None) -> Iterator[str]:

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from gatebook import cli
-from gatebook.jobs import dashboard, incremental, load, query_pack, summary
+from gatebook.jobs import box_office, dashboard, incremental, load, query_pack, summary
 from gatebook.jobs.load import Gate
 from gatebook.jobs.refresh import STAGES, Refresh, StageError
 from gatebook.plans.season import PublishedSeason, RawSeason, Tables
@@ -56,7 +56,9 @@ def test_a_refresh_stores_every_stages_outputs(spark, refreshed):
     numbers = json.loads(record.read_text())
     assert (numbers["weak_sponsors"], numbers["paid_roi"]) == (["Acorn Bank"], None)
 
-    assert "$120 from 2 games" in (current(spark, refreshed / "summary") / "summary.md").read_text()
+    brief = (current(spark, refreshed / "summary") / "summary.md").read_text()
+    assert "$120 from 2 games" in brief
+    assert "If 25% of them go at 20% off: $72." in brief
     assert len(list(current(spark, refreshed / "results").glob("*.csv"))) == 12
     assert len(list(current(spark, refreshed / "dashboard").glob("*.parquet"))) == 16
 
@@ -144,6 +146,35 @@ def test_measures_and_queries_from_the_command_line(spark, refreshed, tidy_dir,
     assert command(spark, "query", "demand_index", tmp_path) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [("key-numbers", "tables"), ("summary", "tables"), ("report", "results")],
+)
+def test_single_steps_run_from_stored_outputs(spark, refreshed, tmp_path, name, source):
+    assert command(spark, name, refreshed / source, tmp_path) == 0
+    stored = {path.name for path in current(spark, tmp_path).iterdir()}
+    earlier = current(spark, refreshed / name.replace("-", "_"))
+    assert stored == {path.name for path in earlier.iterdir()}
+
+
+def test_a_stream_from_the_command_line_takes_its_files_in_batches(
+    spark, refreshed, tmp_path, capsys
+):
+    for number, row in enumerate(building.tidy_season()["ticket_sales"]):
+        building.write_file(tmp_path / f"in/ticket_sales/{number}.parquet", "ticket_sales", [row])
+    folders = [tmp_path / "in", refreshed / "tables", tmp_path / "live"]
+    assert command(spark, "live-games", *folders, "--files-per-batch", 2) == 0
+    assert len(Editions(spark, str(tmp_path / "live/games/commits")).complete()) == 2
+    assert "|G2|2|3|80.00|0|0.3|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_quarantined_till_lines_keep_their_file_and_text(spark, awkward_dir, tmp_path):
+    assert command(spark, "box-office", awkward_dir, tmp_path) == 0
+    quarantined = box_office.read(spark, str(tmp_path)).rejected.drop("status").collect()
+    assert quarantined
+    assert set(quarantined) <= set(Feeds(spark, awkward_dir)["box_office_csv"].collect())
+
+
 @pytest.mark.parametrize(("season", "segments"), [("awkward_dir", 7), ("empty_dir", 0)])
 def test_the_summary_quotes_the_actions_own_figures(spark, request, season, segments):
     data_dir = request.getfixturevalue(season)

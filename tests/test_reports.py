@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatebook import labels
 from gatebook.operators import findings
+from gatebook.operators.findings import Assumptions
 from gatebook.plans.season import UnpricedSeason
 from gatebook.reports import standard
 from tests.building import day, feeds, frame, sale
@@ -87,7 +88,8 @@ def test_a_game_exactly_on_the_margin_is_not_soft(spark):
     )
     [sized] = findings.soft_game_opportunity(games).collect()
     assert sized == (1, 100, 20.0, 1.0, 50.0, pytest.approx(1000), 65.0, 75.2)
-    assert findings.soft_game_opportunity(games, margin=4.9).first().soft_games == 2
+    narrower = Assumptions(soft_margin=4.9)
+    assert findings.soft_game_opportunity(games, narrower).first().soft_games == 2
 
 
 def test_ties_at_either_end_go_to_the_first_label(spark):
@@ -104,4 +106,5 @@ def test_win_back_is_a_share_of_at_risk_spend(spark):
         "segment string, total_spend decimal(18,2)",
         [(labels.AT_RISK, 100), (labels.AT_RISK, 300), (labels.FIRST_TIME, 50)],
     )
-    assert findings.win_back_opportunity(segments, 0.5).collect() == [(2, 400.0, 200.0, 200.0, 1)]
+    sized = findings.win_back_opportunity(segments, Assumptions(recovery=0.5))
+    assert sized.collect() == [(2, 400.0, 200.0, 200.0, 1)]

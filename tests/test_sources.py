@@ -89,7 +89,8 @@ def test_only_a_finished_edition_replaces_the_one_before(spark, tmp_path):
     with editions.draft() as second:
         assert editions.current().endswith(first)
     assert editions.current().endswith(second)
-    assert [path.endswith(first) for path in superseded(spark, str(tmp_path))] == [True]
+    removable = [Path(path).name for path in superseded(spark, str(tmp_path))]
+    assert removable == [Path(first).name, Path(abandoned).name]
 
 
 def stock_table(spark, folder, **options):
