@@ -98,7 +98,7 @@ def retention_model(
     if folds < 2:
         raise ValueError("Scoring fans on unseen outcomes takes at least two folds")
     spark, fold = examples.sparkSession, F.col("fold")
-    examples = scratch.checkpoint(
+    examples = scratch.stage(
         examples.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "fan_id"), F.lit(folds)))
     )
     terms = scorecard.choose_terms(examples, RETENTION)
@@ -130,7 +130,7 @@ def _fit_and_score(
     examples: DataFrame, features: Features, outcome: str, score: str, output_dir: str
 ) -> DataFrame:
     """Learn from the ``training`` rows, score the others, and store the model and its quality."""
-    examples = scratch.checkpoint(examples)
+    examples = scratch.stage(examples)
     training = examples.where("training")
     model = scorecard.fit(training, outcome, scorecard.choose_terms(training, features))
     scored = examples.where(~F.col("training")).withColumn(score, model.probability())
@@ -144,7 +144,7 @@ def no_show_examples(
 ) -> DataFrame:
     """Every sale with a known game and a gate count; those for first-half games are training."""
     scans = attendance.groupBy("transaction_id").agg(F.sum("tickets_scanned").alias("scanned"))
-    labelled = scratch.checkpoint(
+    labelled = scratch.stage(
         lookup(sales, schedule, ["game_id"], "inner")
         .join(scans.dropna(), "transaction_id")
         .select(

@@ -54,13 +54,13 @@ def attribute_sales(
     Fans are independent of each other, and a fan's claims are settled from their purchase days
     and the campaigns they qualify for. Sales themselves are never gathered per fan.
     """
-    sales = scratch.checkpoint(
+    sales = scratch.stage(
         audiences.single_game(sales).select("transaction_id", *_FAN_DAY, "quantity", "ticket_type")
     )
     window = [F.col("start_date").alias("start"), F.col("end_date").alias("end")]
     by_priority = F.sort_array(F.collect_list(F.struct("priority", "campaign_id", *window)))
     id_type = windows.schema["campaign_id"].dataType.simpleString()
-    claims = scratch.checkpoint(
+    claims = scratch.stage(
         audiences.eligible_fans(fans, sales, windows, targeting)
         .where(F.isnotnull("days") & audiences.bought_in_window())
         .groupBy("fan_id")
@@ -82,7 +82,7 @@ def last_touch_attribution(sales: DataFrame, responses: DataFrame, windows: Data
     so the calendar bounds the work for one fan, however much they buy or click.
     """
     purchases = audiences.single_game(sales).select("transaction_id", *_FAN_DAY)
-    purchases = scratch.checkpoint(purchases)
+    purchases = scratch.stage(purchases)
     clicks = responses.where(F.col("clicked") == 1)
     first_day = F.greatest(utc_date("sent_at"), "start_date")
     spans = (

@@ -112,7 +112,7 @@ def weighted_sample(
     Efraimidis and Spirakis (2006). The times come from a hash, so neither partitioning nor a
     retried task changes the draw. Adds ``draw_no`` and ``pool_size``.
     """
-    pool = scratch.checkpoint(pool.where(F.col(size) > 0))
+    pool = scratch.stage(pool.where(F.col(size) > 0))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), group, key), 12)
     wait = -F.log((bits + 0.5) / 2.0**52) / F.col(weight)
     queued = running_total(

@@ -11,6 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gatebook import scratch
+from gatebook.concurrency import for_each
 from gatebook.functions.arithmetic import round_ratio
 from gatebook.operators.joins import lookup, row_counts, side_by_side, stack
 from gatebook.sources import schemas
@@ -180,17 +182,19 @@ def row_count_report(raw: Tables, clean: Tables) -> DataFrame:
 def duplicate_keys(raw: Tables) -> DataFrame:
     """List repeated keys with their ``copies``; more than one of ``versions`` is a conflict."""
 
-    def repeats(table: str, key: str) -> DataFrame:
-        records = raw[table].drop(*_DELIVERY_COLUMNS).where(F.isnotnull(key))
+    def repeats(table: str) -> DataFrame:
+        records, key = raw[table].drop(*_DELIVERY_COLUMNS), DELIVERY_KEYS[table]
+        # Keys alone are cheap to shuffle; whole records are compared only where a key repeats.
+        repeated = scratch.stage(records.groupBy(key).count().where(F.col("count") > 1))
         return (
-            records.groupBy(*records.columns)
+            lookup(records, repeated, [key], "left_semi")
+            .groupBy(*records.columns)
             .count()
             .groupBy(F.lit(table).alias("table_name"), F.col(key).alias("key_value"))
             .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
-            .where(F.col("copies") > 1)
         )
 
-    return stack(repeats(table, key) for table, key in DELIVERY_KEYS.items())
+    return stack(for_each(raw["fans"].sparkSession, repeats, DELIVERY_KEYS))
 
 
 def broken_references(raw: Tables) -> DataFrame:

@@ -110,17 +110,15 @@ def purchase_profiles(
 ) -> DataFrame:
     """Everything about each fan that follows from their own purchases, from one pass over sales.
 
-    ``schedule`` is the result of :func:`split_season`. The profiles are checkpointed, because
-    the thresholds that compare fans with each other are read from them before they are used.
+    ``schedule`` is the result of :func:`split_season`. Stage the profiles before reading
+    thresholds from them, which takes several passes.
     """
-    profiles = (
-        summaries.with_purchases(
-            fans.select("fan_id", "membership_status"), sales, schedule, *_half_flags()
-        )
+    fans = fans.select("fan_id", "membership_status")
+    return (
+        summaries.with_purchases(fans, sales, schedule, *_half_flags())
         .transform(with_recency, schedule)
         .withColumn("plan_candidate", plan_candidate(rules))
     )
-    return scratch.checkpoint(profiles)
 
 
 def rfm_columns(profiles: DataFrame, scores: int = 5) -> dict[str, Column]:
@@ -208,17 +206,19 @@ def fan_segments(
     responses: DataFrame,
     rules: SegmentRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The full fan table: totals, scores, segment and flags."""
+    """The full fan table: totals, scores, segment and flags.
+
+    All totals arrive partitioned by fan and meet in one stage. After that nothing is joined:
+    the thresholds are read from the result and applied to it as constants.
+    """
+    fans = scratch.stage(
+        summaries.with_responses(summaries.with_attendance(profiles, attendance), responses)
+    )
     segment, rfm = together(
-        profiles.sparkSession,
-        lambda: segment_column(profiles, rules),
-        lambda: rfm_columns(profiles),
+        fans.sparkSession, lambda: segment_column(fans, rules), lambda: rfm_columns(fans)
     )
     return (
-        profiles.withColumns({"segment": segment, **rfm})
-        .transform(summaries.with_attendance, attendance)
-        .transform(summaries.with_responses, responses)
-        .transform(with_engagement)
-        .withColumn("attendance_rate", rounded_attendance_rate())
+        with_engagement(fans)
+        .withColumns({"segment": segment, "attendance_rate": rounded_attendance_rate(), **rfm})
         .select(*schemas.FAN_SEGMENTS.names)
     )

@@ -148,11 +148,14 @@ class RawSeason(Season):
     def attendance(self) -> DataFrame:
         return cleaning.clean_attendance(self.feeds["attendance"], self.sales).kept
 
+    def _purchase_profiles(self) -> DataFrame:
+        sales, schedule = together(self.spark, lambda: self.sales, lambda: self.schedule)
+        return segmentation.purchase_profiles(self.fans, sales, schedule, self.rules)
+
     @shared_property
     def profiles(self) -> DataFrame:
         """What follows from each fan's own purchases."""
-        sales, schedule = together(self.spark, lambda: self.sales, lambda: self.schedule)
-        return segmentation.purchase_profiles(self.fans, sales, schedule, self.rules)
+        return scratch.stage(self._purchase_profiles())
 
     @shared_property
     def segments(self) -> DataFrame:
@@ -165,7 +168,7 @@ class RawSeason(Season):
     @shared_property
     def fan_segments(self) -> DataFrame:
         return segmentation.fan_segments(
-            self.profiles, self.attendance, self.campaign_responses, self.rules
+            self._purchase_profiles(), self.attendance, self.campaign_responses, self.rules
         )
 
 
@@ -177,6 +180,13 @@ class UnpricedSeason(RawSeason):
         return self.valid_sales
 
 
+class ScoredSeason(RawSeason):
+    """A raw season for work that needs the full fan table anyway, and so builds no lighter ones."""
+
+    segments = Season.segments
+    members = Season.members
+
+
 class PublishedSeason(Season):
     """The tables of one load, read under their declared types. Later loads don't affect it."""
 

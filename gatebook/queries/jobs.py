@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook import scratch
-from gatebook.concurrency import together
 from gatebook.jobs import box_office, dashboard, load, query_pack, report, summary
 from gatebook.jobs import key_numbers as key_numbers_job
 from gatebook.jobs.load import Gate
 from gatebook.jobs.refresh import Refresh
 from gatebook.operators.joins import stack
 from gatebook.plans.figures import season_figures
-from gatebook.plans.season import PublishedSeason, RawSeason
+from gatebook.plans.season import PublishedSeason, RawSeason, ScoredSeason
 from gatebook.reports import standard
 from gatebook.sources.feeds import Feeds
 
@@ -49,13 +48,8 @@ def key_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the executive summary; its headlines, insights, actions and segments, line by line."""
-    season, output_dir = RawSeason.open(spark, data_dir), scratch.new_folder(spark, "summary")
-    figures, segments = together(
-        spark,
-        lambda: season_figures(season),
-        lambda: scratch.checkpoint(standard.segment_value(season)),
-    )
-    summary.run(figures, segments, output_dir)
+    season, output_dir = ScoredSeason.open(spark, data_dir), scratch.new_folder(spark, "summary")
+    summary.run(season_figures(season), standard.segment_value(season), output_dir)
     return summary.read(spark, output_dir)
 
 
