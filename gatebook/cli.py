@@ -6,6 +6,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,11 @@ _ARGUMENTS = {
         "metavar": ("TABLE.COLUMN", "VALUE"),
         "help": "keep only these values; may be repeated",
     },
+    "--as-of": {
+        "type": date.fromisoformat,
+        "metavar": "DATE",
+        "help": "backfill: use only what was known when this UTC day began",
+    },
     "--save": {"metavar": "PATH", "help": "write to a new .parquet, .csv or .json folder"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
     "--files-per-batch": {"type": int, "help": "most files of each feed to take in one batch"},
@@ -174,7 +180,9 @@ def _merge_sales(spark: SparkSession, args: Namespace) -> None:
 def _upsert_segments(spark: SparkSession, args: Namespace) -> None:
     """Upsert fresh segments into the stored segment table and count the fans who moved."""
     table = incremental.segment_table(spark, args.output)
-    moves = incremental.upsert_segments(table, RawSeason.open(spark, args.input).segments)
+    feeds = Feeds(spark, args.input)
+    season = incremental.season_before(feeds, args.as_of) if args.as_of else RawSeason(spark, feeds)
+    moves = incremental.upsert_segments(table, season.segments)
     kinds = ["change", "old_segment", "segment"]
     _show(moves.groupBy(*kinds).count().orderBy(*kinds))
 
@@ -235,7 +243,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "query": (_query, ("name", "input", "--save")),
     "box-office": (_box_office, ("input", "output")),
     "merge-sales": (_merge_sales, ("input", "output")),
-    "upsert-segments": (_upsert_segments, ("input", "output")),
+    "upsert-segments": (_upsert_segments, ("input", "output", "--as-of")),
     "live-games": (_live_games, ("inbox", "tables", "output", *_STREAM_OPTIONS)),
     "live-fans": (_live_fans, ("inbox", "tables", "output", *_STREAM_OPTIONS)),
     "live-gates": (_live_gates, ("inbox", "output", *_STREAM_OPTIONS)),

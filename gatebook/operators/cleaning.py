@@ -46,9 +46,9 @@ def arrival_order(rows: DataFrame) -> Column:
     return F.asc_nulls_last(schemas.FILE_ORDER if in_files else schemas.LOADED_AT)
 
 
-def first_delivered(rows: DataFrame, key: str) -> DataFrame:
+def first_delivered(rows: DataFrame, key: str, *, for_join: bool = False) -> DataFrame:
     """Keep the version of each key that arrived first."""
-    first = keep_first(rows, [key], [arrival_order(rows)])
+    first = keep_first(rows, [key], [arrival_order(rows)], for_join=for_join)
     return first.drop(schemas.LOADED_AT, schemas.FILE_ORDER)
 
 
@@ -68,7 +68,8 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> Split:
 
 def _first_fans(fans: DataFrame) -> DataFrame:
     """The first versions of fans, with the ``standard`` form of the city beside the original."""
-    return first_delivered(fans, "fan_id").withColumn("standard", standardize_case("city"))
+    first = first_delivered(fans, "fan_id", for_join=True)
+    return first.withColumn("standard", standardize_case("city"))
 
 
 def _first_sales(sales: DataFrame) -> DataFrame:

@@ -241,6 +241,8 @@ def measure_table(
 
 def _headings(tables: Tables, field: Field) -> dict[str, Any]:
     """A column's values in reading order, within the limit that Spark sets on a pivot's width."""
+    if field.column == "day_type":
+        return {day_type: day_type for day_type in (labels.WEEKDAY, labels.WEEKEND)}
     rows = tables[field.table]
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     order = F.col("month_sort" if field.column == "month_label" else field.column)

@@ -26,14 +26,17 @@ class Numbered(NamedTuple):
     size: int
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Order, *, for_join: bool = False
+) -> DataFrame:
     """Keep each key's first row in ``order``.
 
     Spark applies this limit inside every map task before the shuffle, so a key with a billion
-    copies sends one row per task. The leading hash makes both sorts about a third cheaper than
-    sorting on ids that share a long prefix.
+    copies sends one row per task. Sorting on a hash of the keys is about a third cheaper than on
+    ids that share a long prefix. ``for_join`` forgoes that, and leaves the rows partitioned and
+    sorted as a join on the keys needs them.
     """
-    versions = Window.partitionBy("_key_hash", *keys).orderBy(*order)
+    versions = Window.partitionBy(*(keys if for_join else ["_key_hash", *keys])).orderBy(*order)
     return (
         rows.withColumn("_key_hash", F.xxhash64(*keys))
         .withColumn("_version", F.row_number().over(versions))

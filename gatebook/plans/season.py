@@ -180,9 +180,10 @@ class UnpricedSeason(RawSeason):
         return self.valid_sales
 
 
-class ScoredSeason(RawSeason):
-    """A raw season for work that needs the full fan table anyway, and so builds no lighter ones."""
+class FullSeason(RawSeason):
+    """A raw season for work that needs the full tables anyway, and so builds no lighter ones."""
 
+    sales = Season.sales
     segments = Season.segments
     members = Season.members
 

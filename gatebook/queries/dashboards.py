@@ -11,7 +11,7 @@ from gatebook.jobs.dashboard import RETENTION_AGE_GROUPS
 from gatebook.operators import cleaning, dashboards, measures, segmentation
 from gatebook.operators.catalogue import MEASURES
 from gatebook.operators.measures import Filters
-from gatebook.plans.season import RawSeason, Tables, UnpricedSeason
+from gatebook.plans.season import FullSeason, RawSeason, Tables, UnpricedSeason
 
 _YOUNG_FANS_AT_WEEKENDS = {"games.day_type": [labels.WEEKEND], "fans.age_group": ["18-24", "25-34"]}
 
@@ -32,7 +32,7 @@ def measure_table(
     filters: Filters | None = None,
 ) -> DataFrame:
     """Any measures by any columns; by default all 42, by opponent tier and age group."""
-    return measures.measure_table(Tables(RawSeason.open(spark, data_dir)), names, by, filters)
+    return measures.measure_table(Tables(FullSeason.open(spark, data_dir)), names, by, filters)
 
 
 def measure_matrix(
@@ -44,7 +44,7 @@ def measure_matrix(
     filters: Filters | None = None,
 ) -> DataFrame:
     """Any measure as a cross-tabulation; by default the ticket price by section and day type."""
-    tables = Tables(RawSeason.open(spark, data_dir))
+    tables = Tables(FullSeason.open(spark, data_dir))
     return measures.measure_matrix(tables, name, rows, columns, filters)
 
 

@@ -17,7 +17,7 @@ from gatebook.jobs.load import Gate
 from gatebook.jobs.refresh import Refresh
 from gatebook.operators.joins import stack
 from gatebook.plans.figures import season_figures
-from gatebook.plans.season import PublishedSeason, RawSeason, ScoredSeason
+from gatebook.plans.season import FullSeason, PublishedSeason, RawSeason
 from gatebook.reports import standard
 from gatebook.sources.feeds import Feeds
 
@@ -48,7 +48,7 @@ def key_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the executive summary; its headlines, insights, actions and segments, line by line."""
-    season, output_dir = ScoredSeason.open(spark, data_dir), scratch.new_folder(spark, "summary")
+    season, output_dir = FullSeason.open(spark, data_dir), scratch.new_folder(spark, "summary")
     summary.run(season_figures(season), standard.segment_value(season), output_dir)
     return summary.read(spark, output_dir)
 

@@ -19,7 +19,7 @@ from gatebook.sources import storage
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
-_staged: set[str] = set()
+_own_folders: set[str] = set()
 
 
 def root(spark: SparkSession) -> str:
@@ -46,7 +46,9 @@ def _temporary_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return a path under the scratch folder that nothing has used yet."""
-    return f"{root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -57,14 +59,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def _write(rows: DataFrame, *partition_by: str) -> str:
     folder = new_folder(rows.sparkSession, "staged")
-    _staged.add(folder)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return folder
 
 
 def _discard(spark: SparkSession, folder: str) -> None:
-    """Remove a table that :func:`_write` made in this process; any other path is a KeyError."""
-    _staged.remove(folder)
+    """Remove one of this process's own scratch folders; any other path is a KeyError."""
+    _own_folders.remove(folder)
     filesystem, path = storage.resolve(spark, folder)
     filesystem.delete(path, True)
 
@@ -101,6 +102,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def release(spark: SparkSession) -> None:
-    """Remove the tables that this process staged. DataFrames built on them stop working."""
-    for folder in list(_staged):
+    """Remove the scratch folders that this process made. DataFrames built on them stop working."""
+    for folder in list(_own_folders):
         _discard(spark, folder)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,8 +67,10 @@ class KeyedTable:
         layout = StructType([*self.schema, *bookkeeping])
         return self.spark.read.schema(layout).parquet(*parts)
 
-    def _latest(self, parts: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts)
+    def _latest(
+        self, parts: Sequence[str], among: DataFrame | None = None, span: Column | None = None
+    ) -> DataFrame:
+        rows = self._scan(parts) if span is None else self._scan(parts).where(span)
         if among is not None:
             rows = lookup(rows, among, among.columns, "left_semi")
         if len(parts) > 1:
@@ -75,7 +79,28 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows now or after a commit; with ``among``, only those with its key values."""
-        return self._latest(self._parts(float("inf") if as_of is None else as_of), among)
+        return self._latest(self._parts(math.inf if as_of is None else as_of), among)
+
+    def _packed(self, rows: DataFrame, name: str) -> DataFrame:
+        """The keys beside the whole row as one struct of the table's types."""
+        row = F.struct(*[F.col(it.name).cast(it.dataType).alias(it.name) for it in self.schema])
+        return rows.select(*self.keys, row.alias(name))
+
+    @contextmanager
+    def _paired(self, updates: DataFrame, parts: Sequence[str]) -> Iterator[DataFrame]:
+        """Each ``update`` beside the ``previous`` row of its key."""
+        packed = self._packed(updates, "update")
+        if not parts:
+            yield packed.withColumn(PREVIOUS, F.lit(None).cast(self.schema))
+            return
+        # Staging shows how small a batch is, so that the table can be filtered unshuffled, and
+        # which range of keys it covers, so that stored files outside that range are skipped.
+        seen, lead = Observation(), F.col(self.keys[0])
+        ends = (F.min(lead).alias("low"), F.max(lead).alias("high"))
+        with scratch.staged(packed.observe(seen, *ends)) as batch:
+            span = lead.between(seen.get["low"], seen.get["high"])
+            stored = self._latest(parts, batch.select(*self.keys), span)
+            yield batch.join(self._packed(stored, PREVIOUS), [*self.keys], "left")
 
     def merge(
         self, updates: DataFrame, resolve: Resolver = take_update, commit: int | None = None
@@ -87,28 +112,17 @@ class KeyedTable:
         """
         commit = self._commits.next_number() if commit is None else commit
         earlier = self._parts(as_of=commit - 1)
-        row = F.struct(*[F.col(it.name).cast(it.dataType).alias(it.name) for it in self.schema])
-        pairs = updates.select(*self.keys, row.alias("update"))
-        if earlier:
-            # Staged, a small batch is seen to be small, and the table is filtered unshuffled.
-            with scratch.staged(pairs) as batch:
-                stored = self._latest(earlier, among=batch.select(*self.keys))
-                stored = stored.select(*self.keys, row.alias(PREVIOUS))
-                path = self._commit(batch.join(stored, [*self.keys], "left"), resolve, commit)
-        else:
-            nothing = F.lit(None).cast(self.schema)
-            path = self._commit(pairs.withColumn(PREVIOUS, nothing), resolve, commit)
+        update, previous = F.col("update"), F.col(PREVIOUS)
+        merged = F.when(previous.isNull(), update).otherwise(resolve(previous, update))
+        with self._paired(updates, earlier) as pairs:
+            resolved = pairs.withColumn("merged", merged)
+            changed = resolved.where(~F.col("merged").eqNullSafe(previous))
+            path = _store(self._commits, commit, changed.select("merged.*", PREVIOUS))
 
         if len(earlier) >= self.snapshot_every:
-            _store(self._snapshots, commit, self._latest([*earlier, path]))
+            _store(self._snapshots, commit, self._latest([*earlier, path]).orderBy(*self.keys))
         return self._scan([path]).drop(_COMMIT)
 
-    def _commit(self, pairs: DataFrame, resolve: Resolver, commit: int) -> str:
-        update, previous = F.col("update"), F.col(PREVIOUS)
-        merged = F.when(previous.isNull(), update).otherwise(resolve(previous, update))
-        changed = pairs.withColumn("merged", merged).where(~F.col("merged").eqNullSafe(previous))
-        return _store(self._commits, commit, changed.select("merged.*", PREVIOUS))
-
 
 def _store(editions: Editions, commit: int, rows: DataFrame) -> str:
     with editions.draft(commit) as path:

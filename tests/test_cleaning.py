@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatebook import scratch
 from gatebook.operators import cleaning, quality, quantiles
 from gatebook.plans.season import RawSeason, Tables
+from gatebook.queries.cleaning import validation_checks
 from gatebook.sources import schemas
 from tests.building import feed, hour, sale
 
@@ -134,6 +135,11 @@ def test_every_check_can_fail_and_the_gate_names_them_all(tidy_tables):
     assert failure.value.failed == [verdict.check_name for verdict in verdicts]
 
 
+def test_strict_validation_of_raw_feeds_names_the_failed_checks(spark, awkward_dir):
+    with pytest.raises(quality.ValidationError, match="known fans and games.*positive revenue"):
+        validation_checks(spark, awkward_dir, strict=True)
+
+
 @pytest.mark.parametrize(("found", "violations"), [("100.99", 0), ("101", 1), ("99", 1)])
 def test_the_revenue_tolerance_is_strict(spark, found, violations):
     sales = feed(spark, "ticket_sales", [sale("T1", ticket_revenue=Decimal(found))])

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives what DuckDB gives, from plans that would scale."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -12,41 +13,27 @@ from tests.comparing import assert_matches_sql
 
 STATED = [name for name in QUERIES if name in expected.names()]
 
-# These publish a whole season first, and share all their parts with other queries.
-PUBLISHING = {"clean_and_load", "run_query_pack", "dashboard_refresh", "season_refresh"}
-
-_open_once = cache(RawSeason.open.__func__)
-
-
-@pytest.fixture
-def shared_seasons(monkeypatch):
-    """Clean each folder once instead of once per query."""
-    monkeypatch.setattr(RawSeason, "open", classmethod(_open_once))
-
 
 def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), expected.sql(name), data_dir)
 
 
-@pytest.mark.usefixtures("shared_seasons")
-@pytest.mark.parametrize("name", STATED)
-def test_on_an_awkward_season(spark, awkward_dir, monkeypatch, name):
-    plans.check_every_plan(monkeypatch)
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module", params=["awkward_dir", "sample_dir", "empty_dir"])
+def comparisons(request, spark):
+    """Run the selected comparisons on one season, several at a time and cleaning it only once."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [it.callspec.params for it in request.session.items if "comparisons" in it.fixturenames]
+    # The long jobs are listed last, and should start first.
+    names = [case["name"] for case in reversed(cases) if case["comparisons"] == request.param]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(RawSeason, "open", classmethod(cache(RawSeason.open.__func__)))
+        plans.check_every_plan(patch)
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
 
 
-@pytest.mark.usefixtures("shared_seasons")
-@pytest.mark.parametrize("name", [name for name in STATED if name not in PUBLISHING])
-def test_on_the_sample_season(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.usefixtures("shared_seasons")
-@pytest.mark.parametrize(
-    "name", ["key_numbers", "recommended_actions", "tier_day_pivot", "season_refresh"]
-)
-def test_on_a_season_without_rows(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("like_a_cluster")

@@ -55,6 +55,13 @@ def test_scans_read_only_the_columns_in_use(spark, awkward_dir):
     assert not any(unused in plan for unused in ("city", "purchase_channel", "ticket_revenue"))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_fans_are_shuffled_once_to_be_cleaned_and_joined(spark, awkward_dir):
+    plan = plans.physical_plan(fans.first_seen_date(spark, awkward_dir))
+    # One shuffle for the fans, one for the first versions of sales and one for their totals.
+    assert plan.count("Exchange ") == 3
+
+
 def test_filters_reach_the_scan(spark, awkward_dir):
     plan = plans.explained(marketing.last_touch_attribution(spark, awkward_dir))
     assert "EqualTo(clicked,1)" in plan
