@@ -188,7 +188,9 @@ def _upsert_segments(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow(job: LiveTable, args: Namespace, *names: str) -> None:
-    feeds = [read_feed(job.spark, it, f"{args.inbox}/{it}", args.files_per_batch) for it in names]
+    feeds = [
+        read_feed(job.spark, name, f"{args.inbox}/{name}", args.files_per_batch) for name in names
+    ]
     job.start(*feeds, every=args.every).awaitTermination()
     _show(job.read())
 

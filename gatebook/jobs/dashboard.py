@@ -80,7 +80,9 @@ def run(
         return getattr(dashboards, name)(tables)
 
     with Editions(season.spark, output_dir).draft() as folder:
-        for_each(season.spark, lambda it: build(it).write.parquet(f"{folder}/{it}.parquet"), PAGES)
+        for_each(
+            season.spark, lambda name: build(name).write.parquet(f"{folder}/{name}.parquet"), PAGES
+        )
 
 
 def read(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:

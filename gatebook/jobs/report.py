@@ -96,7 +96,9 @@ def run(spark: SparkSession, results_dir: str, output_dir: str) -> None:
         ),
     }
     with Editions(spark, output_dir).draft() as folder:
-        for_each(spark, lambda it: exports.write_csv(tables[it], f"{folder}/{it}.csv"), tables)
+        for_each(
+            spark, lambda name: exports.write_csv(tables[name], f"{folder}/{name}.csv"), tables
+        )
 
 
 def weakest_games(spark: SparkSession, output_dir: str) -> DataFrame:

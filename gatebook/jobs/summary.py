@@ -137,7 +137,7 @@ def compose(figures: Mapping[str, Any], segments: Sequence[Mapping[str, Any]]) -
         "Headlines": [(line, season) for line in _HEADLINES],
         "Insights": [(line, season) for line in _INSIGHTS],
         "Actions": [(line, season) for line in _ACTIONS],
-        "Segments": [((it["segment"], "total_revenue", _SEGMENT), it) for it in earning],
+        "Segments": [((row["segment"], "total_revenue", _SEGMENT), row) for row in earning],
     }
     return [
         Row(

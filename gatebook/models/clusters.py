@@ -45,7 +45,10 @@ def standardize(segments: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.col("total_spend").cast("double"), F.lit(0.0))),
     ]
     spreads = buyers.agg(
-        *[F.struct(F.avg(it), F.stddev_pop(it), F.min(it) < F.max(it)) for it in values]
+        *[
+            F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value))
+            for value in values
+        ]
     ).first()
     scores = [
         ((value - mean) / deviation if varies else F.lit(0.0)).alias(axis)

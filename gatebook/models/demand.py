@@ -16,7 +16,10 @@ from gatebook.sources.editions import Editions
 THEME_LEVELS = (labels.REGULAR_SEASON, "Theme Night")
 
 # A slot is a weekday and a theme level. Each row marks the two levels that apply to one slot.
-_LEVELS = [("weekday", day) for day in labels.WEEKDAYS] + [("theme", it) for it in THEME_LEVELS]
+_LEVELS = [
+    *[("weekday", day) for day in labels.WEEKDAYS],
+    *[("theme", theme) for theme in THEME_LEVELS],
+]
 _DESIGN = np.array(
     [
         [level in (("weekday", day), ("theme", theme)) for level in _LEVELS]
@@ -103,8 +106,8 @@ def fit_demand_factors(
     )
 
     def by_slot(column: str) -> Column:
-        sums = [F.zeroifnull(F.sum(F.when(F.col("slot") == it, F.col(column)))) for it in _SLOTS]
-        return F.array(*sums).cast("array<double>")
+        sums = [F.sum(F.when(F.col("slot") == slot, F.col(column))) for slot in _SLOTS]
+        return F.array(*map(F.zeroifnull, sums)).cast("array<double>")
 
     tiers = scratch.checkpoint(
         played.groupBy("opponent_tier").agg(

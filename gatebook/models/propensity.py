@@ -120,9 +120,9 @@ def _with_track_record(rows: DataFrame, fans: DataFrame, **counts: Column) -> Da
     outcome from them.
     """
     own = {name: F.zeroifnull(F.when(F.col("training"), count)) for name, count in counts.items()}
-    totals = [F.sum(count).alias(f"log_{name}") for name, count in own.items()]
+    totals = [F.sum(count).alias(f"all_{name}") for name, count in own.items()]
     records = _fan_labels(fans).join(rows.groupBy("fan_id").agg(*totals), "fan_id")
-    others = {f"log_{name}": _log_count(F.col(f"log_{name}") - it) for name, it in own.items()}
+    others = {f"log_{name}": _log_count(F.col(f"all_{name}") - own[name]) for name in counts}
     return lookup(rows, records, ["fan_id"]).withColumns(others)
 
 

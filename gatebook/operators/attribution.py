@@ -25,7 +25,9 @@ def _claims(campaigns: Column, days: Column, id_type: str) -> Column:
 
     def serve(state: Column, day: Column) -> Column:
         date = day["date"]
-        open_now = F.filter(state["waiting"], lambda it: in_window(date, it["start"], it["end"]))
+        open_now = F.filter(
+            state["waiting"], lambda campaign: in_window(date, campaign["start"], campaign["end"])
+        )
         served = F.filter(open_now, lambda _, index: index < day["sales"])
         claims = F.transform(
             served,

@@ -193,4 +193,4 @@ def observed_audit(
     for audit in audits:
         counts |= audit.get
     one_row = spark.range(1, numPartitions=1)
-    return _audit_lines(one_row.withColumns({name: F.lit(it) for name, it in counts.items()}))
+    return _audit_lines(one_row.withColumns({name: F.lit(rows) for name, rows in counts.items()}))

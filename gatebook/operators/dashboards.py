@@ -147,7 +147,7 @@ def revenue_by_ticket_type(tables: Tables, filters: Filters | None = None) -> Da
 def fan_cards(tables: Tables, filters: Filters | None = None) -> DataFrame:
     """The fan measures for every choice of city and age group that has a buyer."""
     profile_only = ("avg_games_per_fan", "avg_engagement_score")
-    measures = {name: it for name, it in catalogue.FANS.items() if name not in profile_only}
+    measures = {name: MEASURES[name] for name in catalogue.FANS if name not in profile_only}
     # The fan table already knows who bought, which saves a distinct count over all sales.
     measures["unique_buyers"] = catalogue.count("fan_segments", "tickets_purchased > 0")
     subsets = every_subset(FAN_SLICERS)

@@ -53,7 +53,8 @@ class Feeds:
         Reading Parquet under a declared schema would silently fill such a column with nulls.
         """
         path = self.location(name)
-        needed = [it for it in schemas.RAW[name].names if it not in schemas.OPTIONAL_COLUMNS]
+        declared = schemas.RAW[name].names
+        needed = [column for column in declared if column not in schemas.OPTIONAL_COLUMNS]
         if path.endswith(".csv"):
             present = self._csv_reader().csv(path).columns
         else:

@@ -83,8 +83,8 @@ class KeyedTable:
 
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         """The keys beside the whole row as one struct of the table's types."""
-        row = F.struct(*[F.col(it.name).cast(it.dataType).alias(it.name) for it in self.schema])
-        return rows.select(*self.keys, row.alias(name))
+        typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
+        return rows.select(*self.keys, F.struct(*typed).alias(name))
 
     @contextmanager
     def _paired(self, updates: DataFrame, parts: Sequence[str]) -> Iterator[DataFrame]:

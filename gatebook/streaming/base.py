@@ -77,7 +77,7 @@ def signed(changes: DataFrame) -> DataFrame:
 def accumulate(table: KeyedTable, rows: DataFrame, batch_no: int, **amounts: Column) -> DataFrame:
     """Add amounts of :func:`signed` rows to the running totals of those names, nulls as 0."""
     deltas = rows.groupBy(*table.keys).agg(
-        *[F.sum(F.zeroifnull(it) * F.col("sign")).alias(name) for name, it in amounts.items()]
+        *[F.sum(F.zeroifnull(amounts[name]) * F.col("sign")).alias(name) for name in amounts]
     )
 
     def add(stored: Column, update: Column) -> Column:
