@@ -57,6 +57,10 @@ def standardize_case(text: Column | str, minor_words: Sequence[str] = ("of",)) -
 
 def canonicalize_labels(text: Column | str, aliases: Mapping[str, str]) -> Column:
     """Tidy a label's white space and replace known aliases, whatever their case."""
-    tidy = F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
-    lowered = {alias.lower(): label for alias, label in aliases.items()}
-    return F.coalesce(by_label(F.lower(tidy), lowered), tidy)
+    space = r"\p{IsWhite_Space}"
+    label = F.trim(F.regexp_replace(text, f"{space}+", " "))
+    for alias, standard in aliases.items():
+        words = f"{space}++".join(map(re.escape, alias.split()))
+        spelled_so = as_column(text).rlike(rf"(?iu)\A{space}*+{words}{space}*+\z")
+        label = F.when(spelled_so, standard).otherwise(label)
+    return label

@@ -66,7 +66,7 @@ def _sponsors(season: Season) -> DataFrame:
 GAME_SLOTS = Contest(
     standard.tier_day_performance,
     "avg_sell_through_pct",
-    "opponent_tier || ' ' || lower(day_type)",
+    "opponent_tier || if(day_type = 'Weekend', ' weekend', ' weekday')",
     {"best_tier_day": 1, "worst_tier_day": -1},
 )
 CAMPAIGNS = Contest(

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these, so the library runs in any other session too.
+# The library needs none of these, and runs in any other session too.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Building ICU's case tables holds up every task of an executor for seconds; Java's are ready.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # No job adds classes to its session, and a class loader per session slows code generation.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building.

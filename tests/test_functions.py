@@ -82,7 +82,9 @@ CITIES = {
 }
 
 
-def test_standardize_case_is_idempotent(spark):
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_standardize_case_is_idempotent(spark, configure, icu):
+    configure({"spark.sql.icu.caseMappings.enabled": icu})
     rows, once = [(city,) for city in CITIES], text.standardize_case("city")
     for cleaned in (once, text.standardize_case(once)):
         assert evaluate(spark, "city string", rows, cleaned) == list(CITIES.values())
