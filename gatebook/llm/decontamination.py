@@ -57,11 +57,11 @@ def find_contamination(
 
     find = _Windows(part, window).find
     found = _with_earlier(docs, stack(earlier), find) if earlier else annotate(docs, FOUND, find)
-    n_hit = F.col("n_hit")
+    enough = 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words")
     return (
         found.withColumns({name: F.sort_array(name) for name in ("hit_spans", "item_ids")})
         .withColumn("n_hit", _covered(F.col("hit_spans")))
-        .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words")))
+        .withColumn("contaminated", (F.col("n_hit") > 0) & enough)
     )
 
 

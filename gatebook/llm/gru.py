@@ -101,7 +101,9 @@ class Network:
         self._recurrent_backward(weights, self.view(total), trace, by_step)
         return total, trace.states[-1]
 
-    def log_likelihoods(self, flat: np.ndarray, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log_likelihoods(
+        self, flat: np.ndarray, units: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
         """The natural log of each whole document's probability.
 
         Documents advance side by side in windows, longest first, each carrying its state on.
@@ -149,7 +151,8 @@ class Network:
             spans = zip(pairwise(self.class_bounds.tolist()), pairwise(token_bounds))
             for (low, high), (first, end) in spans:
                 if end > first and high - low > 1:
-                    yield "unit_output", slice(low, high), slice(first, end), targets[first:end] - low
+                    tokens = slice(first, end)
+                    yield "unit_output", slice(low, high), tokens, targets[tokens] - low
 
         return order, padded.reshape(len(targets), -1).take(order, axis=0), softmaxes()
 
@@ -193,7 +196,8 @@ class Network:
             kept = onward * update
             by_candidate = (onward - kept) * (1 - candidate * candidate)
             np.multiply(onward, before - candidate, out=by_gate[:size])
-            np.multiply(by_candidate, trace.recurrent[step, 2 * size :], out=by_gate[size : 2 * size])
+            recalled = trace.recurrent[step, 2 * size :]
+            np.multiply(by_candidate, recalled, out=by_gate[size : 2 * size])
             by_gate[: 2 * size] *= gates[: 2 * size] * (2 - 2 * gates[: 2 * size])
 
             # The state reaches the candidate through the reset gate, and the input directly.

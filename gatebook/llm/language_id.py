@@ -19,7 +19,14 @@ from gatebook.llm.chain import forward_backward
 from gatebook.llm.ragged import bounds_of, grouped, owners, ranges, sums
 from gatebook.llm.sampling import training_sample
 from gatebook.llm.subwords import Spellings, mix, to_bucket, totals_by_word
-from gatebook.llm.words import BLOCK_BYTES, NOT_ALPHABETIC, annotate, positions_in, split_words, utf8
+from gatebook.llm.words import (
+    BLOCK_BYTES,
+    NOT_ALPHABETIC,
+    annotate,
+    positions_in,
+    split_words,
+    utf8,
+)
 
 UNDETERMINED = "und"
 IDENTIFIED = (
@@ -60,8 +67,9 @@ class LanguageField:
 
     def features(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word's index and the row of one of its features."""
-        listed = np.append(self.lexicon_hashes, np.uint64(0))[positions_in(vocabulary, self.lexicon)]
-        words, hashes = [np.arange(len(vocabulary))], [listed]
+        entries = positions_in(vocabulary, self.lexicon)
+        words = [np.arange(len(vocabulary))]
+        hashes = [np.append(self.lexicon_hashes, np.uint64(0))[entries]]
         affix, gram = self.settings.longest_affix + 1, self.settings.longest_gram
         for length, grams in enumerate(Spellings(vocabulary).grams(2, max(affix, gram)), start=2):
             used = np.where(grams.is_affix, length <= affix, length <= gram)
@@ -130,7 +138,7 @@ def train(texts: pa.Array, langs: list[str], settings: Settings) -> LanguageFiel
 
     words, rows = model.features(vocabulary)
     rows, row_bounds = rows[np.argsort(words, kind="stable")], bounds_of(np.bincount(words))
-    weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
+    weight_squares, transition_squares = map(np.ones_like, (model.weights, model.transitions))
     random = np.random.default_rng(settings.seed)
     for _ in range(settings.steps):
         positions = _splice(random, bounds, settings)

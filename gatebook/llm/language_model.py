@@ -242,10 +242,11 @@ def _train_wave(
         return pa.table({"tokens": [len(units)], "weights": [weights]})
 
     trained = wave.groupBy("shard").applyInArrow(train_shard, "tokens long, weights array<float>")
+    weighted = F.col("weight").cast("double") * F.col("tokens")
     averages = (
         trained.select("tokens", F.posexplode("weights").alias("index", "weight"))
         .groupBy("index")
-        .agg((F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")).alias("mean"))
+        .agg((F.sum(weighted) / F.sum("tokens")).alias("mean"))
         .toArrow()
     )
     weights = start.copy()

@@ -41,7 +41,7 @@ CONFIDENCE = {
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature: a pattern over whole normalised words, all of whose matches hold ``keywords``."""
+    """A pattern over whole normalised words, all of whose matches hold the ``keywords``."""
 
     label: str
     kind: str
@@ -64,7 +64,10 @@ def standard_rules() -> list[Rule]:
     """The rules in ``license_rules.txt``, in its order."""
     source = resources.files(__package__).joinpath("license_rules.txt").read_text("utf-8")
     lines = (line.split(maxsplit=3) for line in source.splitlines() if line[:1] not in ("", "#"))
-    return [Rule(label, kind, tuple(words.split("+")), pattern) for label, kind, words, pattern in lines]
+    return [
+        Rule(label, kind, tuple(keywords.split("+")), pattern)
+        for label, kind, keywords, pattern in lines
+    ]
 
 
 def scan(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -133,7 +136,8 @@ class _Scanner:
         words = split_words(texts, NOT_ALPHANUMERIC)
         keywords = positions_in(words.values, self.keywords)
         at = np.flatnonzero(keywords >= 0)
-        sightings = zip((words.bounds.searchsorted(at, "right") - 1).tolist(), keywords[at].tolist())
+        holders = words.bounds.searchsorted(at, "right") - 1
+        sightings = zip(holders.tolist(), keywords[at].tolist())
 
         detections = [[] for _ in range(len(texts))]
         for text, seen in groupby(sightings, key=lambda sighting: sighting[0]):

@@ -55,7 +55,8 @@ def find_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     ``is_first`` marks the document that stands for the component; rows that repeat its id and
     text are marked too. Texts are read whole, and other columns are left out.
     """
-    hashed = annotate(docs, "fingerprint long", lambda texts: [fingerprints(texts, simhash.shingle)])
+    shingle = simhash.shingle
+    hashed = annotate(docs, "fingerprint long", lambda texts: [fingerprints(texts, shingle)])
     rows = scratch.stage(hashed.select(*sieve.identity(), "fingerprint"))
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
     distinct = scratch.stage(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))

@@ -71,7 +71,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int, end_id: int) ->
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
         return [len(ids) // ID_BYTES for ids in documents], pieces
 
-    tokenized = annotate(docs.select("doc_id", "text"), "doc_tokens long, pieces array<binary>", cut)
+    tokenized = annotate(docs, "doc_tokens long, pieces array<binary>", cut)
     pieces = tokenized.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("piece", "ids"))
     return pieces.select(
         F.col("doc_id").cast("long"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from gatebook.llm.sampling import training_sample
 from gatebook.llm.subwords import Spellings, to_bucket, totals_by_word
 from gatebook.llm.words import BLOCK_BYTES, WHITESPACE, annotate, blocks, split_words
 
+NEGLIGIBLE_ERROR = 1e-3
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -29,8 +31,9 @@ class Settings:
     dimensions: int = 8
     shortest_gram: int = 2
     longest_gram: int = 4
-    epochs: int = 5
-    learning_rate: float = 0.1
+    steps: int = 20_000
+    embedding_rate: float = 1.0
+    output_rate: float = 0.002
     max_rows: int = 5000
     max_bytes: int = 16 << 20
     seed: int = 0
@@ -72,13 +75,15 @@ class _Features:
     def averages(self, table: np.ndarray) -> np.ndarray:
         """Each text's average row of the table; zeros for a text without words."""
         by_word = totals_by_word(table, self.words, self.rows, self.distinct)
-        totals = sums(by_word[self.codes], self.bounds) + np.outer(self.echoes, table[self.echo_row])
+        totals = sums(by_word.take(self.codes, axis=0), self.bounds)
+        totals += np.outer(self.echoes, table[self.echo_row])
         counts = sums(self.per_word[self.codes], self.bounds) + self.echoes
         return totals / np.maximum(counts, 1)[:, None]
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's distinct rows, and their weights in its average."""
-        rows, row_bounds = self.rows[np.argsort(self.words, kind="stable")], bounds_of(self.per_word)
+        rows = self.rows[np.argsort(self.words, kind="stable")]
+        row_bounds = bounds_of(self.per_word)
         for (first, end), echoes in zip(pairwise(self.bounds), self.echoes):
             codes = self.codes[first:end]
             _, entries = ranges(row_bounds[codes], row_bounds[codes + 1])
@@ -99,26 +104,30 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
 
 
 def train(texts: pa.Array, classes: list[int], settings: Settings) -> QualityModel:
-    """Take one step for each text in each epoch, at a rate that falls linearly to zero."""
-    bags = [bag for block in blocks(texts, BLOCK_BYTES) for bag in _Features(block, settings).bags()]
-    random = np.random.default_rng(settings.seed)
-    embeddings = np.zeros(((1 << settings.bucket_bits) + 1, settings.dimensions), np.float32)
-    output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)).astype(np.float32)
+    """Step through the texts in shuffled passes, at a rate that falls linearly to zero."""
+    described = (_Features(block, settings) for block in blocks(texts, BLOCK_BYTES))
+    bags = [bag for features in described for bag in features.bags()]
+    random, size = np.random.default_rng(settings.seed), settings.dimensions
+    embeddings = np.zeros(((1 << settings.bucket_bits) + 1, size), np.float32)
+    output = np.linalg.qr(random.normal(size=(size, 2)))[0].astype(np.float32)
     bias = np.zeros(2, np.float32)
 
-    visits = np.concatenate([random.permutation(len(bags)) for _ in range(settings.epochs)])
-    for step, visit in enumerate(visits):
-        rate = settings.learning_rate * (1 - step / len(visits))
+    visits = chain.from_iterable(random.permutation(len(bags)) for _ in range(settings.steps))
+    for step, visit in zip(range(settings.steps), visits):
+        remaining = 1 - step / settings.steps
         rows, weights = bags[visit]
         vectors = embeddings.take(rows, axis=0)
         hidden = weights @ vectors
         error = _softmax(hidden @ output + bias)
         error[classes[visit]] -= 1
+        if abs(error[0]) < NEGLIGIBLE_ERROR:
+            continue
         # Dividing by the squared weights moves the average equally far for texts of any length.
-        pull = weights * (rate / max(weights @ weights, 1e-9))
+        pull = weights * (remaining * settings.embedding_rate / max(weights @ weights, 1e-9))
         embeddings[rows] = vectors - np.outer(pull, output @ error)
-        output -= rate * np.outer(hidden, error) / (1 + hidden @ hidden)
-        bias -= rate * error
+        error *= remaining * settings.output_rate
+        output -= np.outer(hidden, error) / (1 + hidden @ hidden)
+        bias -= error
     return QualityModel(settings, embeddings, output, bias)
 
 

@@ -127,7 +127,9 @@ def _count(text: Column, pattern: str) -> Column:
 
 def _clean(lines: Column, rules: Rules) -> Column:
     def apply(broken: Column) -> Column:
-        verdicts = F.transform(broken, lambda rule, at: F.struct(at.alias("line"), rule.alias("rule")))
+        verdicts = F.transform(
+            broken, lambda rule, at: F.struct(at.alias("line"), rule.alias("rule"))
+        )
         passing = F.filter(lines, lambda _, at: broken[at].isNull())
         worded = F.filter(lines, lambda line: line.rlike(r"\S"))
         repeats = let(worded, lambda found: F.size(found) - F.size(F.array_distinct(found)))

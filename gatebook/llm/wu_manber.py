@@ -40,7 +40,7 @@ class WuManber:
             block = _hash(codes, starts + offset, self.block, self.bits)
             self.shift[block] = min(reach - offset, 255)
 
-        keys = self._bucket_keys(codes, starts, block)
+        keys = self._keys(codes, starts, block)
         self.by_bucket = np.argsort(keys, kind="stable").astype(np.int32)
         self.keys = keys[self.by_bucket]
 
@@ -57,14 +57,15 @@ class WuManber:
             going = cursors < limits
             cursors, limits = cursors[going], limits[going]
 
-    def _bucket_keys(self, codes: np.ndarray, starts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    def _keys(self, codes: np.ndarray, starts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         return suffixes << 32 | _hash(codes, starts, self.block, 32)
 
     def _confirm(
         self, text: np.ndarray, places: np.ndarray, suffixes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        keys = self._bucket_keys(text, places, suffixes)
-        source, entries = ranges(self.keys.searchsorted(keys), self.keys.searchsorted(keys, "right"))
+        keys = self._keys(text, places, suffixes)
+        firsts, ends = (self.keys.searchsorted(keys, side) for side in ("left", "right"))
+        source, entries = ranges(firsts, ends)
         places, patterns = places[source], self.by_bucket[entries]
         for offset in range(self.length):
             equal = text[places + offset] == self.codes[self.starts[patterns] + offset]
