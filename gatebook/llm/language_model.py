@@ -140,15 +140,16 @@ def score_corpus(docs: DataFrame, held_out: Column, settings: Settings = Setting
     )
     scored = encoded.withColumn("log_units", _log_likelihood(network, weights))
     log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
-    unseen = F.zeroifnull("unseen") + int(vocabulary.documents == 0)
-    log_total = math.log10(vocabulary.unit_mass.sum())
+    # Without training documents, even the end is unseen.
+    unseen = F.zeroifnull("unseen") + int(not vocabulary.documents)
+    total = vocabulary.unit_mass.sum() if vocabulary.documents else settings.smoothing
     return scored.join(by_row, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_tokens") - unseen).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        (log_counts - F.col("n_tokens") * math.log10(total)).alias("base_score"),
         (F.col("log_units") + log_counts - F.col("log_masses")).alias("score"),
     )
 

@@ -23,6 +23,49 @@ from gatebook.llm.tokenizing import read_tokenizer
 
 SHARDS = 40
 
+# What contamination_report should return, stated independently for DuckDB.
+CONTAMINATION_REPORT_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, false AS is_item, text FROM documents
+    UNION ALL
+    SELECT NULL, item_id, true, text FROM benchmark
+), worded AS (
+    SELECT doc_id, item_id, is_item,
+           regexp_extract_all(
+               translate(
+                   coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+               ),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+           ) AS words
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 13) AS width FROM worded WHERE is_item AND len(words) > 0
+), phrased AS (
+    SELECT doc_id, item_id, is_item, width,
+           [array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]
+               AS phrases
+    FROM worded JOIN widths ON width = least(len(words), 13) OR NOT is_item
+), windows AS (
+    SELECT * EXCLUDE (phrases), unnest(phrases) AS phrase, unnest(range(len(phrases))) AS start
+    FROM phrased
+), covered AS (
+    SELECT doc.doc_id, item.item_id::VARCHAR AS item_id,
+           unnest(range(doc.start, doc.start + doc.width)) AS place
+    FROM windows AS doc JOIN windows AS item USING (phrase)
+    WHERE item.is_item AND NOT doc.is_item
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS places, count(DISTINCT item_id) AS items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
+    FROM covered
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(items, 0) AS n_items,
+       sha256(coalesce(item_ids, '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM worded LEFT JOIN hits USING (doc_id)
+WHERE NOT is_item
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the corpus tables ``documents``, ``benchmark`` and ``labels``."""
