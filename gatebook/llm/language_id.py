@@ -99,9 +99,10 @@ class LanguageField:
 
 
 def fit(docs: DataFrame, settings: Settings = Settings()) -> LanguageField:
-    """Fit on a bounded sample of the documents that have a ``lang`` and an id."""
+    """Fit on a bounded sample, balanced by language, of the documents with a ``lang`` and an id."""
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    return train(*training_sample(docs, labels, settings.max_rows, settings.max_bytes), settings)
+    sample = training_sample(docs, labels, settings.max_rows, settings.max_bytes, balanced=True)
+    return train(*sample, settings)
 
 
 def identify(docs: DataFrame, model: LanguageField) -> DataFrame:

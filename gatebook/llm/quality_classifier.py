@@ -32,7 +32,7 @@ class Settings:
     shortest_gram: int = 2
     longest_gram: int = 4
     steps: int = 20_000
-    embedding_rate: float = 1.0
+    embedding_rate: float = 2.0
     output_rate: float = 0.002
     max_rows: int = 5000
     max_bytes: int = 16 << 20

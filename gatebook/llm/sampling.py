@@ -7,26 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.llm.columns import text_or_empty
+from gatebook.operators.joins import lookup
 
 
 def training_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, *, balanced: bool = False
 ) -> tuple[pa.Array, list]:
     """Whole texts and their labels: at most ``max_rows`` of them, in at most ``max_bytes``.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are not used, and repeated
     rows count once. Documents are drawn in the order of a hash of their id, passing over any that
-    no longer fits, so the sample does not depend on how the tables are partitioned.
+    no longer fits, so the sample does not depend on how the tables are partitioned. ``balanced``
+    gives every label an equal share as far as its rows go, so that a rare one isn't missed.
     """
-    order = [F.xxhash64("doc_id"), "doc_id", "label"]
-    usable = labels.select("doc_id", "label").dropna().distinct()
+    order, draw = ["draw", "doc_id", "label"], F.shiftrightunsigned(F.xxhash64("doc_id"), 11)
+    usable = labels.select("doc_id", "label", draw.cast("double").alias("draw")).dropna().distinct()
+    if balanced:
+        counted = lookup(usable, usable.groupBy("label").count(), ["label"])
+        usable = counted.withColumn("draw", F.col("draw") * F.col("count"))
     drawn = usable.join(docs.select("doc_id").distinct(), "doc_id").orderBy(*order).limit(max_rows)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     examples = texts.join(F.broadcast(drawn), "doc_id").withColumn(
         "key", F.xxhash64("doc_id", "text", "label")
     )
 
-    sizes = examples.select("doc_id", "label", "key", F.octet_length("text").alias("size"))
+    sizes = examples.select(*order, "key", F.octet_length("text").alias("size"))
     chosen, room = {}, max_bytes
     for example in sizes.distinct().orderBy(*order, "key").take(max_rows):
         if example.size <= room:

@@ -39,6 +39,12 @@ def test_the_sample_is_bounded_whole_and_repeatable(spark):
     assert len(training_sample(frame(spark, rows), labels, 40, 10**6)[0]) == 40
 
 
+def test_a_balanced_sample_has_room_for_a_rare_label(spark):
+    docs = frame(spark, [(n, str(n)) for n in range(2000)])
+    labels = labelled(spark, [(n, int(n < 3)) for n in range(2000)], "label")
+    assert sorted(training_sample(docs, labels, 20, 1000, balanced=True)[1]) == [0] * 17 + [1] * 3
+
+
 def test_subwords_carry_over_to_unseen_words(spark):
     # Made-up spam: no word recurs, so only its characters can give it away.
     rows = [(n, prose(30, n) if n % 2 else "$$$ ".join(words(30, n))) for n in range(120)]
