@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import wraps
 from typing import Any, TypeVar
 
@@ -27,7 +28,10 @@ def for_each(
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
     try:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in running]
     finally:
         pool.shutdown(cancel_futures=True)

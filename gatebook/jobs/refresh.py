@@ -74,7 +74,9 @@ class Refresh:
         return f"{self.output_dir}/{name}"
 
     def _edition(self, name: str) -> str | None:
-        return Editions(self.spark, self._folder(name)).latest()
+        editions = Editions(self.spark, self._folder(name))
+        path = editions.latest()
+        return path and editions.name(path)
 
     def _season(self) -> PublishedSeason:
         return PublishedSeason.open(self.spark, self._folder(TABLES))

@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from posixpath import normpath
 from urllib.parse import urlparse
 
@@ -20,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
 _own_folders: set[str] = set()
+_open_scopes: ContextVar[tuple[set[str], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def root(spark: SparkSession) -> str:
@@ -47,7 +49,8 @@ def _temporary_folder(master: str) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return a path under the scratch folder that nothing has used yet."""
     folder = f"{root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    _own_folders.add(folder)
+    for folders in (_own_folders, *_open_scopes.get()):
+        folders.add(folder)
     return folder
 
 
@@ -57,9 +60,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write(rows: DataFrame, *partition_by: str) -> str:
+def _write(rows: DataFrame) -> str:
     folder = new_folder(rows.sparkSession, "staged")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.parquet(folder)
     return folder
 
 
@@ -81,14 +84,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def stage_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """Stage the rows that meet a condition and the others as two tables, in one pass."""
-    spark = rows.sparkSession
-    folder = _write(rows.withColumn("staged_side", condition.eqNullSafe(True)), "staged_side")
-
-    def side(value: str) -> DataFrame:
-        paths = storage.find(spark, folder, f"staged_side={value}")
-        return spark.read.schema(rows.schema).parquet(*paths)
-
-    return side("true"), side("false")
+    sides = storage.write_split(rows, condition, new_folder(rows.sparkSession, "staged"))
+    met, others = (rows.sparkSession.read.schema(rows.schema).parquet(side) for side in sides)
+    return met, others
 
 
 @contextmanager
@@ -101,6 +99,19 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         _discard(rows.sparkSession, folder)
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that were made inside it."""
+    made: set[str] = set()
+    token = _open_scopes.set((*_open_scopes.get(), made))
+    try:
+        yield
+    finally:
+        _open_scopes.reset(token)
+        for folder in made & _own_folders:
+            _discard(spark, folder)
+
+
 def release(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames built on them stop working."""
     for folder in list(_own_folders):

@@ -1,4 +1,4 @@
-"""Replacing a set of stored outputs all at once, without deleting or renaming anything."""
+"""Replacing a set of stored outputs all at once, without deleting anything."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from gatebook.sources import storage
 _MARKER = "_COMPLETE"
 _PATTERN = "edition-[0-9]*-*"
 
+PINNED = "current"
+
 
 @dataclass(frozen=True)
 class Editions:
@@ -30,8 +32,14 @@ class Editions:
 
     def complete(self) -> dict[int, str]:
         """The path of every complete edition, by number."""
-        markers = storage.find(self.spark, self.folder, f"{_PATTERN}/{_MARKER}")
-        return {_number(path): path for path in map(dirname, markers)}
+        markers = storage.find(self.spark, self.folder, f"{{{_PATTERN},{PINNED}}}/{_MARKER}")
+        return {_number(self.name(path)): path for path in map(dirname, markers)}
+
+    def name(self, path: str) -> str:
+        """An edition's own unique name, whether or not it is pinned."""
+        if basename(path) == PINNED:
+            return storage.read_text(self.spark, f"{path}/{_MARKER}")
+        return basename(path)
 
     def latest(self) -> str | None:
         """The path of the newest complete edition, if there is one."""
@@ -46,7 +54,9 @@ class Editions:
 
     def next_number(self) -> int:
         """A number above that of every edition and abandoned draft."""
-        return max(map(_number, storage.find(self.spark, self.folder, _PATTERN)), default=0) + 1
+        paths = storage.find(self.spark, self.folder, _PATTERN)
+        pinned = map(dirname, storage.find(self.spark, self.folder, f"{PINNED}/{_MARKER}"))
+        return max(map(_number, [*paths, *map(self.name, pinned)]), default=0) + 1
 
     @contextmanager
     def draft(self, number: int | None = None) -> Iterator[str]:
@@ -54,7 +64,20 @@ class Editions:
         number = self.next_number() if number is None else number
         path = f"{self.folder}/edition-{number:06d}-{uuid.uuid4().hex[:8]}"
         yield path
-        storage.write_text(self.spark, f"{path}/{_MARKER}", "")
+        storage.write_text(self.spark, f"{path}/{_MARKER}", basename(path))
+
+    def pin(self) -> str:
+        """Give the newest edition the fixed path ``<folder>/current``, for readers outside Spark.
+
+        The edition that was pinned before gets its own name back, so nothing is copied or lost.
+        Unlike publishing, this takes two renames and does disturb anyone reading either edition.
+        """
+        newest, fixed = self.current(), f"{self.folder}/{PINNED}"
+        if basename(newest) != PINNED:
+            if storage.exists(self.spark, f"{fixed}/{_MARKER}"):
+                storage.move(self.spark, fixed, f"{self.folder}/{self.name(fixed)}")
+            storage.move(self.spark, newest, fixed)
+        return fixed
 
     def before(self, number: int) -> list[str]:
         """The editions and abandoned drafts with a lower number."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ class Feeds:
     spark: SparkSession
     folder: str
     multiline: bool = False
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def location(self, name: str) -> str:
         """Where a feed is stored."""
@@ -35,9 +36,12 @@ class Feeds:
         raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv is in {self.folder}")
 
     def __getitem__(self, name: str) -> DataFrame:
+        """A feed under its declared schema; an error if its files lack a needed column."""
         path = self.location(name)
         if path.endswith(".csv"):
             return self._read_csv(name, path)
+        if name not in self._checked:
+            self.require_columns(name)
         return self.spark.read.schema(schemas.RAW[name]).parquet(path)
 
     def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -62,11 +66,12 @@ class Feeds:
             needed += [schemas.LOADED_AT] if name in schemas.REDELIVERED else []
         if lacking := [column for column in needed if column not in present]:
             raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+        self._checked.add(name)
         return present
 
     def _read_csv(self, name: str, path: str) -> DataFrame:
         """Match columns by their header. Empty cells are null; a malformed row is an error."""
-        declared = {field.name: field.dataType for field in schemas.RAW[name]}
+        declared = {column.name: column.dataType for column in schemas.RAW[name]}
         header = self.require_columns(name)
         missing = [column for column in declared if column not in header]
         layout = schemas.columns(**{cell: declared.get(cell, schemas.TEXT) for cell in header})

@@ -1,11 +1,11 @@
-"""Folder listings and small text files, through Spark's own file system clients."""
+"""Folders and small text files, through Spark's own file system clients."""
 
 from __future__ import annotations
 
 import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -27,6 +27,25 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder within its file system. The target must not exist yet."""
+    filesystem, path = resolve(spark, source)
+    if exists(spark, target):
+        raise FileExistsError(f"{target} is in the way")
+    if not filesystem.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def write_split(rows: DataFrame, condition: Column, folder: str) -> tuple[str, str]:
+    """Write the rows that meet a condition and the others in one pass; the two Parquet folders."""
+    rows.withColumn("met", condition.eqNullSafe(True)).write.partitionBy("met").parquet(folder)
+    sides = f"{folder}/met=true", f"{folder}/met=false"
+    for side in sides:
+        filesystem, path = resolve(rows.sparkSession, side)
+        filesystem.mkdirs(path)
+    return sides
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small UTF-8 file."""
     filesystem, path = resolve(spark, location)
