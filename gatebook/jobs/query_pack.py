@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from posixpath import basename
 
@@ -40,27 +41,38 @@ def find_reports(spark: SparkSession, sql_dir: str | None = None) -> dict[str, s
     return reports
 
 
+@contextmanager
+def _blaming(name: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise ReportError(f"{name}.sql failed: {error}") from error
+
+
 def export(
     spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output_dir: str
 ) -> None:
-    """Export reports as CSV in their own row order. If one fails, none replaces earlier results."""
-
-    def export_one(folder: str, name: str) -> None:
-        try:
-            exports.write_csv(reports[name](), f"{folder}/{name}.csv")
-        except Exception as error:
-            raise ReportError(f"{name}.sql failed: {error}") from error
+    """Export reports one after another, in name order, each as CSV in its own row order.
 
+    If one fails, no later one starts and none replaces earlier results.
+    """
     with Editions(spark, output_dir).draft() as folder:
-        for_each(spark, partial(export_one, folder), reports)
+        for name in sorted(reports):
+            with _blaming(name):
+                exports.write_csv(reports[name](), f"{folder}/{name}.csv")
 
 
 def run_statements(season: Season, statements: Mapping[str, str], output_dir: str) -> None:
-    """Run and export named statements. They start in order and may not depend on each other."""
-    standard.define_functions(season.spark)
-    views = Views(season)
-    reports = {name: partial(views.sql, text) for name, text in statements.items()}
-    export(season.spark, reports, output_dir)
+    """Build the views that named statements use, concurrently, and then export each in turn."""
+    spark, views = season.spark, Views(season)
+
+    def prepare(name: str) -> None:
+        with _blaming(name):
+            views.register_for(statements[name])
+
+    standard.define_functions(spark)
+    for_each(spark, prepare, sorted(statements))
+    export(spark, {name: partial(spark.sql, text) for name, text in statements.items()}, output_dir)
 
 
 def run(season: Season, output_dir: str, sql_dir: str | None = None) -> None:

@@ -84,8 +84,7 @@ class Views:
                     VIEWS[name](self._season).createOrReplaceTempView(name)
                     self._registered.add(name)
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run a statement after building the views whose names occur in it."""
+    def register_for(self, statement: str) -> None:
+        """Make the views available whose names occur in a statement."""
         words = set(re.findall(r"\w+", statement.lower()))
         self.register(name for name in VIEWS if name in words)
-        return self._season.spark.sql(statement)
