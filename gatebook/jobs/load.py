@@ -9,6 +9,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from gatebook.concurrency import for_each, together
 from gatebook.operators import cleaning, quality, segmentation
@@ -44,6 +45,20 @@ class Written(NamedTuple):
     audits: tuple[Observation, ...]
 
 
+def _write_sales(valid: DataFrame, folder: str) -> None:
+    """Write the priced sales once, straight into their table, and then append the filled ones.
+
+    The sales that came without revenue stay beside the table, as they were, in ``unpriced_sales``.
+    """
+    spark, schema = valid.sparkSession, schemas.PUBLISHED["ticket_sales"]
+    table, lacks_revenue = f"{folder}/ticket_sales.parquet", F.isnull("ticket_revenue")
+    in_order = valid.select(*schema.names)
+    unpriced, priced = storage.write_split(in_order, lacks_revenue, f"{folder}/unpriced_sales")
+    storage.move(spark, priced, table)
+    gaps, others = (spark.read.schema(schema).parquet(path) for path in (unpriced, table))
+    cleaning.price_like(gaps, others).write.mode("append").parquet(table)
+
+
 def write_tables(feeds: Feeds, folder: str, rules: SegmentRules = DEFAULT_RULES) -> Written:
     """Write the eight tables to a new folder. Each is computed once; later ones read it back."""
     spark, fan_audit, sale_audit = feeds.spark, Observation(), Observation()
@@ -53,8 +68,8 @@ def write_tables(feeds: Feeds, folder: str, rules: SegmentRules = DEFAULT_RULES)
         return read_published(spark, folder, name)
 
     def write_sales() -> DataFrame:
-        sales = cleaning.clean_ticket_sales(feeds["ticket_sales"], sale_audit)
-        return write("ticket_sales", sales.kept)
+        _write_sales(cleaning.standardize_sales(feeds["ticket_sales"], sale_audit).kept, folder)
+        return read_published(spark, folder, "ticket_sales")
 
     def pass_through(name: str) -> DataFrame:
         return write(name, feeds[name])

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions import calendar
+from gatebook.functions.arithmetic import flag, sum_money
 from gatebook.functions.text import canonicalize_labels, standardize_case
-from gatebook.operators.imputation import impute_by_group_median
-from gatebook.operators.joins import lookup, side_by_side
+from gatebook.operators.imputation import fill_gaps, impute_by_group_median
+from gatebook.operators.joins import lookup, side_by_side, stack
 from gatebook.operators.ranking import keep_first
 from gatebook.sources import schemas
 
@@ -40,10 +41,13 @@ class Split(NamedTuple):
     rejected: DataFrame
 
 
+def _arrival(rows: DataFrame) -> Column:
+    return F.col(schemas.FILE_ORDER if schemas.FILE_ORDER in rows.columns else schemas.LOADED_AT)
+
+
 def arrival_order(rows: DataFrame) -> Column:
     """Orders a feed's rows by load time or, if it gives none, by their place in its files."""
-    in_files = schemas.FILE_ORDER in rows.columns
-    return F.asc_nulls_last(schemas.FILE_ORDER if in_files else schemas.LOADED_AT)
+    return _arrival(rows).asc_nulls_last()
 
 
 def first_delivered(rows: DataFrame, key: str, *, for_join: bool = False) -> DataFrame:
@@ -66,16 +70,12 @@ def drop_orphans(child: DataFrame, parent: DataFrame, key: str) -> Split:
     return Split(kept, orphans)
 
 
-def _first_fans(fans: DataFrame) -> DataFrame:
-    """The first versions of fans, with the ``standard`` form of the city beside the original."""
-    first = first_delivered(fans, "fan_id", for_join=True)
-    return first.withColumn("standard", standardize_case("city"))
+def _with_standard_city(fans: DataFrame) -> DataFrame:
+    return fans.withColumn("standard", standardize_case("city"))
 
 
-def _first_sales(sales: DataFrame) -> DataFrame:
-    """The first versions of sales, with the ``standard`` form of the channel beside it."""
-    channel = canonicalize_labels("purchase_channel", CHANNEL_ALIASES)
-    return first_delivered(sales, "transaction_id").withColumn("standard", channel)
+def _with_standard_channel(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("standard", canonicalize_labels("purchase_channel", CHANNEL_ALIASES))
 
 
 def is_valid_sale() -> Column:
@@ -83,29 +83,33 @@ def is_valid_sale() -> Column:
     return F.col("quantity") > 0
 
 
-def _fan_counts() -> list[Column]:
-    """What the audit needs to know about the first versions of fans."""
-    changed = F.col("standard") != F.col("city")
-    return [F.count("*").alias("first_fans"), F.count_if(changed).alias("cities")]
+def _fan_traits() -> dict[str, Column]:
+    """What the audit counts among the first versions of fans."""
+    return {"first_fans": F.lit(True), "cities": F.col("standard") != F.col("city")}
 
 
-def _sale_counts() -> list[Column]:
-    """What the audit needs to know about the first versions of sales."""
-    valid, changed = is_valid_sale(), F.col("standard") != F.col("purchase_channel")
-    return [
-        F.count("*").alias("first_sales"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(valid & changed).alias("channels"),
-        F.count_if(valid & F.isnull("ticket_revenue")).alias("unpriced"),
-    ]
+def _sale_traits() -> dict[str, Column]:
+    """What the audit counts among the first versions of sales."""
+    valid = is_valid_sale()
+    return {
+        "first_sales": F.lit(True),
+        "valid": valid,
+        "channels": valid & (F.col("standard") != F.col("purchase_channel")),
+        "unpriced": valid & F.isnull("ticket_revenue"),
+    }
+
+
+def _observed(rows: DataFrame, audit: Observation | None, traits: dict[str, Column]) -> DataFrame:
+    if audit is None:
+        return rows
+    return rows.observe(audit, *[F.count_if(trait).alias(name) for name, trait in traits.items()])
 
 
 def clean_fans(fans: DataFrame, audit: Observation | None = None) -> DataFrame:
     """Keep each fan's first record and standardize the city; see :func:`observed_audit`."""
-    first = _first_fans(fans)
-    if audit is not None:
-        first = first.observe(audit, *_fan_counts())
-    return first.withColumn("city", F.col("standard")).drop("standard")
+    first = _with_standard_city(first_delivered(fans, "fan_id", for_join=True))
+    counted = _observed(first, audit, _fan_traits())
+    return counted.withColumn("city", F.col("standard")).drop("standard")
 
 
 def clean_games(games: DataFrame) -> DataFrame:
@@ -131,21 +135,47 @@ def screen_sales(sales: DataFrame) -> Split:
     return reject_invalid(first_delivered(sales, "transaction_id"), is_valid_sale())
 
 
+def _pricing_columns(sales: DataFrame, also: Sequence[str]) -> list[str]:
+    needed = {"quantity", "ticket_revenue", *also}.union(*PRICE_LEVELS)
+    return [name for name in sales.columns if name in needed]
+
+
 def fill_revenue(valid_sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Fill missing revenue, returning the columns that pricing uses and those in ``keep``."""
-    needed = {"quantity", "ticket_revenue", *keep}.union(*PRICE_LEVELS)
-    narrow = valid_sales.select(*[name for name in valid_sales.columns if name in needed])
+    """Stage sales with missing revenue filled: the columns that pricing uses, and ``keep``."""
+    narrow = valid_sales.select(*_pricing_columns(valid_sales, keep))
     return impute_by_group_median(narrow, "ticket_revenue", "quantity", PRICE_LEVELS)
 
 
-def clean_ticket_sales(sales: DataFrame, audit: Observation | None = None) -> Split:
+def price_like(unpriced: DataFrame, priced: DataFrame) -> DataFrame:
+    """Fill the revenue of the valid sales that lack it, from those that have it."""
+    return fill_gaps(unpriced, priced, "ticket_revenue", "quantity", PRICE_LEVELS)
+
+
+def revenue_totals(valid_sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``quantity`` and filled ``ticket_revenue`` of each group, without storing any sale.
+
+    Sales that are priced alike are counted first. Medians and totals both follow from the counts.
+    """
+    counts = valid_sales.groupBy(*_pricing_columns(valid_sales, by)).count()
+    filled = impute_by_group_median(counts, "ticket_revenue", "quantity", PRICE_LEVELS, "count")
+    return filled.groupBy(*by).agg(
+        F.sum(F.col("quantity") * F.col("count")).alias("quantity"),
+        sum_money(F.col("ticket_revenue") * F.col("count")).alias("ticket_revenue"),
+    )
+
+
+def standardize_sales(sales: DataFrame, audit: Observation | None = None) -> Split:
+    """Valid sales with standard channels but revenue as delivered, and the rejected sales."""
+    first = _with_standard_channel(first_delivered(sales, "transaction_id"))
+    valid, rejected = reject_invalid(_observed(first, audit, _sale_traits()), is_valid_sale())
+    labelled = valid.withColumn("purchase_channel", F.col("standard"))
+    return Split(labelled.drop("standard"), rejected.drop("standard"))
+
+
+def clean_ticket_sales(sales: DataFrame) -> Split:
     """Valid sales with standard channels and filled revenue, and the rejected sales."""
-    first = _first_sales(sales)
-    if audit is not None:
-        first = first.observe(audit, *_sale_counts())
-    valid, rejected = reject_invalid(first, is_valid_sale())
-    labelled = valid.withColumn("purchase_channel", F.col("standard")).drop("standard")
-    return Split(fill_revenue(labelled, keep=labelled.columns), rejected.drop("standard"))
+    valid, rejected = standardize_sales(sales)
+    return Split(fill_revenue(valid, keep=valid.columns), rejected)
 
 
 def clean_attendance(attendance: DataFrame, valid_sales: DataFrame) -> Split:
@@ -168,16 +198,45 @@ def _audit_lines(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*lines)))
 
 
+def _deliveries(rows: DataFrame, key: str, traits: dict[str, Column]) -> DataFrame:
+    """Each delivery's key and arrival, and its traits as the bits of one number."""
+    bits = sum(flag(trait) * (1 << bit) for bit, trait in enumerate(traits.values()))
+    return rows.select(key, _arrival(rows).alias("arrival"), bits.alias("traits"))
+
+
+def _per_key(deliveries: DataFrame, key: str, names: Iterable[str]) -> DataFrame:
+    """Each key's number of ``rows`` and ``deliveries``, and its first delivery's traits."""
+    first = F.coalesce(F.min_by("traits", "arrival"), F.min("traits"), F.lit(0))
+    traits = [F.bit_get(first, F.lit(bit)).alias(name) for bit, name in enumerate(names)]
+    counts = F.count("*").alias("rows"), F.count("traits").alias("deliveries")
+    return deliveries.groupBy(key).agg(*counts, *traits)
+
+
 def cleaning_audit(fans: DataFrame, sales: DataFrame, attendance: DataFrame) -> DataFrame:
-    """Count the raw rows that each rule touches, among those that earlier rules let through."""
-    orphans = clean_attendance(attendance, screen_sales(sales).kept).rejected
+    """Count the raw rows that each rule touches, among those that earlier rules let through.
+
+    Each feed is read once. Sales and gate records are grouped together, in one shuffle.
+    """
+
+    def totals(keys: DataFrame, names: Iterable[str], **more: Column) -> DataFrame:
+        values = {name: F.col(name) for name in names} | more
+        return keys.agg(*[F.zeroifnull(F.sum(value)).alias(name) for name, value in values.items()])
+
+    fan_traits, sale_traits = _fan_traits(), _sale_traits()
+    people = _deliveries(_with_standard_city(fans), "fan_id", fan_traits)
+    sold = _deliveries(_with_standard_channel(sales), "transaction_id", sale_traits)
+    mentions = stack([sold, attendance.select("transaction_id")])
+    deliveries = F.col("deliveries")
+    unsold = (F.col("valid") == 0) | F.isnull("transaction_id")
     return _audit_lines(
         side_by_side(
-            fans.agg(F.count("*").alias("fans")),
-            _first_fans(fans).agg(*_fan_counts()),
-            sales.agg(F.count("*").alias("sales")),
-            _first_sales(sales).agg(*_sale_counts()),
-            orphans.agg(F.count("*").alias("orphans")),
+            totals(_per_key(people, "fan_id", fan_traits), fan_traits, fans=deliveries),
+            totals(
+                _per_key(mentions, "transaction_id", sale_traits),
+                sale_traits,
+                sales=deliveries,
+                orphans=F.when(unsold, F.col("rows") - deliveries),
+            ),
         )
     )
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook import scratch
@@ -25,34 +27,53 @@ def _fill_from_middle_rows(gaps: DataFrame, amount: str, units: str) -> DataFram
     return gaps.withColumns(fraction).withColumn(amount, F.coalesce(amount, fill.try_cast(MONEY)))
 
 
-def impute_by_group_median(
-    rows: DataFrame, amount: str, units: str, levels: Sequence[Sequence[str]]
+def fill_gaps(
+    gaps: DataFrame,
+    priced: DataFrame,
+    amount: str,
+    units: str,
+    levels: Sequence[Sequence[str]],
+    copies: str | None = None,
 ) -> DataFrame:
-    """Fill a missing amount with the row's units times the median unit price of similar rows.
+    """Give ``gaps`` an amount: their units times the median unit price of similar priced rows.
 
     Each level names the columns that similar rows share, and the first level with a priced row
     is used. ``units`` must be positive. The median is exact, and so is its rounding to cents,
-    halves to even. An amount too large for the money type stays missing. Rows that have an amount
-    pass through without being joined to anything.
+    halves to even. An amount too large for the money type stays missing.
+
+    ``priced`` is read once for all levels, and medians are only found for groups with a gap. Its
+    column ``copies`` may say how many rows each one stands for.
     """
-    seen = Observation()
-    observed = rows.observe(
-        seen,
-        F.count_if(F.isnull(amount)).alias("gaps"),
-        F.approx_count_distinct(F.xxhash64(amount, units), rsd=0.1).alias("prices"),
-    )
-    gaps, priced = scratch.stage_split(observed, F.isnull(amount))
-    if not seen.get["gaps"]:
-        return priced
+    keys = list(dict.fromkeys(name for level in levels for name in level))
+
+    def group(level: Sequence[str]) -> Column:
+        """A level's columns beside nulls for the others; null for a row that lacks one."""
+        cells = [F.when(F.lit(name in level), F.col(name)).alias(name) for name in keys]
+        return F.when(reduce(and_, map(F.isnotnull, level)), F.struct(*cells))
 
+    each_group = F.explode(F.array(*map(group, levels)))
+    wanted = gaps.select(each_group.alias("_group")).distinct()
+    similar = lookup(priced.withColumn("_group", each_group), wanted, ["_group"], "left_semi")
     unit_price = cents(amount) / F.col(units)
+    middle = middle_rows(similar, ["_group"], unit_price, [amount, units], copies)
+
     filled = gaps
     for level in levels:
-        similar = priced
-        # The last level's groups are so broad that nearly all of them hold a gap.
-        if level != levels[-1]:
-            similar = lookup(priced, gaps.select(*level).distinct(), level, "left_semi")
-        middle = middle_rows(similar, level, unit_price, [amount, units], seen.get["prices"])
-        filled = _fill_from_middle_rows(lookup(filled, middle, level), amount, units)
-        filled = filled.select(*rows.columns)
-    return priced.unionByName(scratch.stage(filled))
+        beside = lookup(filled.withColumn("_group", group(level)), middle, ["_group"])
+        filled = _fill_from_middle_rows(beside, amount, units).select(*gaps.columns)
+    return filled
+
+
+def impute_by_group_median(
+    rows: DataFrame,
+    amount: str,
+    units: str,
+    levels: Sequence[Sequence[str]],
+    copies: str | None = None,
+) -> DataFrame:
+    """Stage the rows, with missing amounts filled as in :func:`fill_gaps`.
+
+    Rows that have an amount are written once and never joined to anything.
+    """
+    gaps, priced = scratch.stage_split(rows, F.isnull(amount))
+    return priced.unionByName(scratch.stage(fill_gaps(gaps, priced, amount, units, levels, copies)))

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.arithmetic import ratio
 
-# The most distinct values of one group that a single task is given to sort.
-SORTABLE_VALUES = 1_000_000
-
 # Bands are about 0.4% wide, so the whole range of the money type spans about 20,000 of them.
 _BANDS_PER_LOG_UNIT = 256
 
@@ -29,7 +26,8 @@ _BANDS_PER_LOG_UNIT = 256
 _PARTS_PER_BAND = 10_000
 
 
-def _band(value: Column | str) -> Column:
+def band_of(value: Column | str) -> Column:
+    """The narrow band that a number lies in; bands are ordered like their values."""
     return F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
 
 
@@ -52,7 +50,7 @@ def _in_the_middle() -> Column:
 
 def _line_up_middle_bands(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Like :func:`_line_up`, but only for the rows in the bands around each group's middle."""
-    banded = counts.withColumn("_band", _band("_value"))
+    banded = counts.withColumn("_band", band_of("_value"))
     sizes = banded.groupBy(*by, "_band").agg(F.sum("_copies").alias("_copies"))
     wanted = _line_up(sizes, by, ["_band"]).where(_in_the_middle()).drop("_copies")
     in_band = Window.partitionBy(*by, "_band").orderBy(*order)
@@ -67,22 +65,21 @@ def middle_rows(
     by: Sequence[str],
     value: Column,
     carry: Sequence[str],
-    distinct_values: float = math.inf,
+    copies: str | None = None,
 ) -> DataFrame:
     """Find the two middle rows of each group by ``value``; with an odd count they are the same.
 
     ``value`` is computed from the ``carry`` columns, which come back as ``lower_<name>`` and
-    ``upper_<name>``. Rows with a null in those or in ``by`` are ignored. Equal rows are counted
-    before the shuffle, and if ``distinct_values`` says that few remain, no bands are needed.
+    ``upper_<name>``. Rows with a null in those or in ``by`` are ignored. The column ``copies``
+    says how many rows each one stands for. Equal rows are counted before the shuffle.
     """
     counts = (
         rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*by, *carry]))
         .groupBy(*by, *carry)
-        .agg(F.count("*").alias("_copies"), value.alias("_value"))
+        .agg((F.sum(copies) if copies else F.count("*")).alias("_copies"), value.alias("_value"))
     )
-    line_up = _line_up if distinct_values <= SORTABLE_VALUES else _line_up_middle_bands
     return (
-        line_up(counts, by, ["_value", *carry])
+        _line_up_middle_bands(counts, by, ["_value", *carry])
         .where(_in_the_middle())
         .groupBy(*by)
         .agg(
@@ -105,7 +102,7 @@ def quantile(rows: DataFrame, column: str, fraction: Fraction) -> Fraction | Non
     no row is ever shuffled.
     """
     value = F.col(column)
-    bands = _histogram(rows.where(value.isNotNull()), column, _band(value))
+    bands = _histogram(rows.where(value.isNotNull()), column, band_of(value))
     if not bands:
         return None
     position = fraction * (sum(size for *_, size in bands) - 1)

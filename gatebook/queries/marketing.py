@@ -48,7 +48,7 @@ def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's totals rebuilt from responses and tagged sales, against the stored ones."""
     season = RawSeason.open(spark, data_dir)
-    sales = cleaning.fill_revenue(season.valid_sales, keep=["campaign_id"])
+    sales = cleaning.revenue_totals(season.valid_sales, ["campaign_id"])
     return attribution.campaign_rollup(season.campaigns, season.campaign_responses, sales)
 
 

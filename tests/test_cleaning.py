@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatebook import scratch
-from gatebook.operators import cleaning, quality, quantiles
+from gatebook.operators import cleaning, quality
 from gatebook.plans.season import RawSeason, Tables
 from gatebook.queries.cleaning import validation_checks
 from gatebook.sources import schemas
@@ -71,8 +71,7 @@ def test_revenue_too_large_to_store_stays_missing(spark):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_filling_among_too_many_prices_to_sort_matches_exact_fractions(awkward, monkeypatch):
-    monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 0)
+def test_filled_revenue_matches_exact_fractions(awkward):
     sales = awkward.valid_sales.collect()
 
     def groups(row):
@@ -96,6 +95,12 @@ def test_filling_among_too_many_prices_to_sort_matches_exact_fractions(awkward,
     }
 
 
+def test_totals_from_counted_prices_equal_those_of_the_filled_sales(awkward):
+    by = ["game_id", "campaign_id"]
+    wanted = awkward.sales.groupBy(*by).agg(F.sum("quantity"), F.sum("ticket_revenue"))
+    assert set(cleaning.revenue_totals(awkward.valid_sales, by).collect()) == set(wanted.collect())
+
+
 def test_cleaning_twice_changes_nothing(awkward):
     fans, sales = (
         table.withColumn(schemas.LOADED_AT, F.lit(hour(0)))
