@@ -8,24 +8,25 @@ from pyspark.sql import SparkSession
 
 from gatebook.sources import storage
 from gatebook.sources.editions import Editions
-from gatebook.sources.keyed_table import COMMITS, SNAPSHOTS
+from gatebook.sources.keyed_table import COMMITS, live_files
 
 
-def _oldest_needed(spark: SparkSession, folder: str) -> int:
-    if basename(folder) not in (COMMITS, SNAPSHOTS):
-        return max(Editions(spark, folder).complete(), default=0)
-    # A keyed table's newest commit may be run again, and then starts from an earlier snapshot.
-    commits, snapshots = (
-        Editions(spark, f"{dirname(folder)}/{part}").complete() for part in (COMMITS, SNAPSHOTS)
-    )
-    return max((number for number in snapshots if number < max(commits, default=0)), default=0)
+def _unneeded(editions: Editions) -> list[str]:
+    numbers = sorted(editions.complete())
+    if basename(editions.folder) != COMMITS:
+        return editions.before(max(numbers, default=0))
+
+    # A keyed table's newest commit may be run again, and then starts from the one before it.
+    needed = {file.path for number in numbers[-2:] for file in live_files(editions, number)}
+    unneeded = []
+    for edition in editions.before(min(numbers[-2:], default=0)):
+        files = storage.find(editions.spark, edition, "*/*.parquet")
+        dead = [path for path in files if path.removeprefix(f"{dirname(edition)}/") not in needed]
+        unneeded += [edition] if dead == files else dead
+    return unneeded
 
 
 def superseded(spark: SparkSession, output_dir: str) -> list[str]:
-    """The replaced editions, abandoned drafts and absorbed commits under a job's output folder."""
-    editions = storage.find(spark, output_dir, "{,*/,*/*/}edition-*")
-    return [
-        path
-        for folder in sorted(set(map(dirname, editions)))
-        for path in Editions(spark, folder).before(_oldest_needed(spark, folder))
-    ]
+    """The replaced editions, abandoned drafts and compacted files under a job's output folder."""
+    folders = set(map(dirname, storage.find(spark, output_dir, "{,*/,*/*/}edition-*")))
+    return [path for folder in sorted(folders) for path in _unneeded(Editions(spark, folder))]

@@ -7,11 +7,14 @@ come from a sample and could differ if they were drawn again, so the ranges are
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gatebook import scratch
 from gatebook.operators.joins import lookup
@@ -63,6 +66,34 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> Number
     return Numbered(numbered, size)
 
 
+def occupied_ranges(rows: DataFrame, column: str, ranges: Sequence[tuple[Any, Any]]) -> list[int]:
+    """The indexes of the closed ranges in which a column of text or numbers has a value.
+
+    Each row finds its place among the ranges' ends by binary search, so only the distinct places
+    are fetched: at most four for each range, and one more.
+    """
+    ends = sorted({end for both in ranges for end in both})
+    if not ends:
+        return []
+    value = F.col(column)
+    listed = F.from_json(F.lit(json.dumps(ends)), ArrayType(rows.schema[column].dataType))
+    strides = F.lit([1 << power for power in reversed(range(len(ends).bit_length()))])
+    below = F.aggregate(
+        strides,
+        F.lit(0),
+        lambda at, step: F.when(F.get(listed, at + step - 1) < value, at + step).otherwise(at),
+        # Odd places are the ends themselves, and even ones the gaps around them.
+        lambda at: 2 * at + F.get(listed, at).eqNullSafe(value).cast("int"),
+    )
+    places = sorted(place for (place,) in rows.select(below).distinct().collect())
+    place_of = {end: 2 * index + 1 for index, end in enumerate(ends)}
+    return [
+        index
+        for index, (low, high) in enumerate(ranges)
+        if bisect_left(places, place_of[low]) < bisect_right(places, place_of[high])
+    ]
+
+
 def rank_descending(rows: DataFrame, value: Column, keys: Sequence[str], name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher ``value``; nulls rank below every value."""
     order = [F.desc_nulls_last("_value"), *keys]

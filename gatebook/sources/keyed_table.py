@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from posixpath import basename, dirname
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +15,34 @@ from pyspark.sql.types import StructType
 
 from gatebook import scratch
 from gatebook.operators.joins import lookup
-from gatebook.operators.ranking import keep_first
-from gatebook.sources import schemas
+from gatebook.operators.ranking import keep_first, occupied_ranges
+from gatebook.sources import schemas, storage
 from gatebook.sources.editions import Editions
 
 # Given a key's stored row and its update, both as structs, the row to store.
 Resolver = Callable[[Column, Column], Column]
 
 COMMITS = "commits"
-SNAPSHOTS = "snapshots"
-
 PREVIOUS = "previous"
+
 _COMMIT = "commit_no"
+_LISTING = "files.json"
+
+
+class DataFile(NamedTuple):
+    """A Parquet file under a table's commits, and the range of its first key column."""
+
+    path: str
+    low: Any
+    high: Any
+    rows: int
+
+
+def live_files(commits: Editions, as_of: float = math.inf) -> list[DataFile]:
+    """The files that make up a table after a commit."""
+    done = {number: path for number, path in commits.complete().items() if number <= as_of}
+    listing = storage.read_text(commits.spark, f"{done[max(done)]}/{_LISTING}") if done else "[]"
+    return [DataFile(*entry) for entry in json.loads(listing)]
 
 
 def take_update(stored: Column, update: Column) -> Column:
@@ -37,70 +55,70 @@ class KeyedTable:
     """One row per non-null key, changed by numbered commits from a single writer.
 
     A commit stores only the rows it changes and appears all at once. It is always computed from
-    the commits before it, so running it again after a stop gives the same table. Every
-    ``snapshot_every`` commits the whole table is stored, which bounds what a read has to merge.
+    the commits before it, so running it again after a stop gives the same table.
+
+    Files are written in key order, and a merge opens only those whose range of the first key
+    column, text or a number, holds one of its keys. When those files and the undersized ones stem
+    from ``compact_every`` writes, it rewrites them as files of about ``file_rows`` rows. Full
+    files that it doesn't touch stay as they are.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 20
+    compact_every: int = 20
+    file_rows: int = 2_000_000
 
     @property
     def _commits(self) -> Editions:
         return Editions(self.spark, f"{self.folder}/{COMMITS}")
 
-    @property
-    def _snapshots(self) -> Editions:
-        return Editions(self.spark, f"{self.folder}/{SNAPSHOTS}")
-
-    def _parts(self, as_of: float) -> list[str]:
-        """The newest snapshot up to a commit, and the commits since."""
-        snapshots = {n: path for n, path in self._snapshots.complete().items() if n <= as_of}
-        base = max(snapshots, default=-1)
-        since = [path for n, path in self._commits.complete().items() if base < n <= as_of]
-        return [snapshots[base], *since] if snapshots else since
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         bookkeeping = schemas.columns(**{_COMMIT: schemas.BIGINT, PREVIOUS: self.schema})
-        layout = StructType([*self.schema, *bookkeeping])
-        return self.spark.read.schema(layout).parquet(*parts)
+        reader = self.spark.read.schema(StructType([*self.schema, *bookkeeping]))
+        return reader.parquet(*[f"{self._commits.folder}/{path}" for path in paths])
 
-    def _latest(
-        self, parts: Sequence[str], among: DataFrame | None = None, span: Column | None = None
-    ) -> DataFrame:
-        rows = self._scan(parts) if span is None else self._scan(parts).where(span)
+    def _touched(self, files: Sequence[DataFile], keys: DataFrame) -> list[DataFile]:
+        spans = [(file.low, file.high) for file in files]
+        return [files[index] for index in occupied_ranges(keys, self.keys[0], spans)]
+
+    def _latest(self, files: Sequence[DataFile], among: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row within some files, with the number of its commit."""
+        rows = self._scan([file.path for file in files]).drop(PREVIOUS)
         if among is not None:
             rows = lookup(rows, among, among.columns, "left_semi")
-        if len(parts) > 1:
-            rows = keep_first(rows, self.keys, [F.desc(_COMMIT)])
-        return rows.select(*self.schema.names)
+        return keep_first(rows, self.keys, [F.desc(_COMMIT)]) if _writes(files) > 1 else rows
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows now or after a commit; with ``among``, only those with its key values."""
-        return self._latest(self._parts(math.inf if as_of is None else as_of), among)
+        """The rows now or after a commit; with ``among``, only those with its leading keys."""
+        files = live_files(self._commits, math.inf if as_of is None else as_of)
+        if among is not None:
+            files = self._touched(files, among)
+        return self._latest(files, among).select(*self.schema.names)
 
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         """The keys beside the whole row as one struct of the table's types."""
         typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
         return rows.select(*self.keys, F.struct(*typed).alias(name))
 
-    @contextmanager
-    def _paired(self, updates: DataFrame, parts: Sequence[str]) -> Iterator[DataFrame]:
-        """Each ``update`` beside the ``previous`` row of its key."""
-        packed = self._packed(updates, "update")
-        if not parts:
-            yield packed.withColumn(PREVIOUS, F.lit(None).cast(self.schema))
-            return
-        # Staging shows how small a batch is, so that the table can be filtered unshuffled, and
-        # which range of keys it covers, so that stored files outside that range are skipped.
-        seen, lead = Observation(), F.col(self.keys[0])
-        ends = (F.min(lead).alias("low"), F.max(lead).alias("high"))
-        with scratch.staged(packed.observe(seen, *ends)) as batch:
-            span = lead.between(seen.get["low"], seen.get["high"])
-            stored = self._latest(parts, batch.select(*self.keys), span)
-            yield batch.join(self._packed(stored, PREVIOUS), [*self.keys], "left")
+    def _write(self, rows: DataFrame, path: str, at_most: int) -> list[DataFile]:
+        """Store up to ``at_most`` rows as files of consecutive keys."""
+        ranged = rows.repartitionByRange(math.ceil(max(at_most, 1) / self.file_rows), *self.keys)
+        ranged.sortWithinPartitions(*self.keys).write.parquet(f"{self._commits.folder}/{path}")
+        by_file = self._scan([path]).groupBy("_metadata.file_name")
+        spans = by_file.agg(F.min(self.keys[0]), F.max(self.keys[0]), F.count("*"))
+        return [DataFile(f"{path}/{name}", *span) for name, *span in sorted(spans.collect())]
+
+    def _compact(
+        self, files: Sequence[DataFile], touched: Sequence[DataFile], path: str
+    ) -> list[DataFile]:
+        crowded = {*touched, *(file for file in files if file.rows < self.file_rows / 4)}
+        if _writes(crowded) < self.compact_every:
+            return list(files)
+        rows = self._latest(sorted(crowded))
+        rewritten = self._write(rows, path, at_most=sum(file.rows for file in crowded))
+        return [*(file for file in files if file not in crowded), *rewritten]
 
     def merge(
         self, updates: DataFrame, resolve: Resolver = take_update, commit: int | None = None
@@ -111,20 +129,27 @@ class KeyedTable:
         new. A stream passes its batch number as ``commit``; by default the next number is used.
         """
         commit = self._commits.next_number() if commit is None else commit
-        earlier = self._parts(as_of=commit - 1)
+        earlier, seen = live_files(self._commits, commit - 1), Observation()
         update, previous = F.col("update"), F.col(PREVIOUS)
         merged = F.when(previous.isNull(), update).otherwise(resolve(previous, update))
-        with self._paired(updates, earlier) as pairs:
-            resolved = pairs.withColumn("merged", merged)
-            changed = resolved.where(~F.col("merged").eqNullSafe(previous))
-            path = _store(self._commits, commit, changed.select("merged.*", PREVIOUS))
-
-        if len(earlier) >= self.snapshot_every:
-            _store(self._snapshots, commit, self._latest([*earlier, path]).orderBy(*self.keys))
-        return self._scan([path]).drop(_COMMIT)
-
 
-def _store(editions: Editions, commit: int, rows: DataFrame) -> str:
-    with editions.draft(commit) as path:
-        rows.withColumn(_COMMIT, F.lit(commit).cast("bigint")).write.parquet(path)
-    return path
+        # Staging shows Spark how small a batch is, so that stored rows are filtered unshuffled.
+        counted = self._packed(updates, "update").observe(seen, F.count("*").alias("rows"))
+        with scratch.staged(counted) as batch, self._commits.draft(commit) as edition:
+            touched, changes = self._touched(earlier, batch), f"{basename(edition)}/changes"
+            stored = self._packed(self._latest(touched, batch.select(*self.keys)), PREVIOUS)
+            changed = (
+                batch.join(stored, [*self.keys], "left")
+                .withColumn("merged", merged)
+                .where(~F.col("merged").eqNullSafe(previous))
+                .select("merged.*", F.lit(commit).cast("bigint").alias(_COMMIT), PREVIOUS)
+            )
+            files = [*earlier, *self._write(changed, changes, at_most=seen.get["rows"])]
+            files = self._compact(files, touched, f"{basename(edition)}/compacted")
+            storage.write_text(self.spark, f"{edition}/{_LISTING}", json.dumps(files))
+        return self._scan([changes]).drop(_COMMIT)
+
+
+def _writes(files: Iterable[DataFile]) -> int:
+    """The number of writes that files stem from. One write holds no key twice."""
+    return len({dirname(file.path) for file in files})

@@ -4,16 +4,18 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gatebook.jobs.retention import superseded
 from gatebook.operators import cleaning
-from gatebook.sources import exports, schemas
+from gatebook.queries.index import QUERIES
+from gatebook.sources import exports, schemas, storage
 from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
 from gatebook.sources.keyed_table import KeyedTable
-from tests.building import feed, frame
+from tests.building import feed, frame, tidy_season, write_feeds
 
 FAN_HEADER = "city,fan_id,age_group,acquisition_channel,membership_status,join_date,note\n"
 
@@ -53,11 +55,20 @@ def test_unusable_feeds_fail_loudly(spark, tmp_path):
     untimed = feed(spark, "ticket_sales", []).drop("loaded_at")
     untimed.write.parquet(str(tmp_path / "ticket_sales.parquet"))
     with pytest.raises(ValueError, match="loaded_at"):
-        feeds.require_columns("ticket_sales")
+        feeds["ticket_sales"]
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         feeds["fans"].collect()
 
 
+@pytest.mark.parametrize("name", ["clean_ticket_sales", "soft_games", "run_query_pack"])
+def test_a_parquet_feed_that_lacks_a_column_stops_any_query(spark, tmp_path, name):
+    data_dir = write_feeds(tmp_path, tidy_season())
+    sales = tmp_path / "ticket_sales.parquet"
+    pq.write_table(pq.read_table(sales).rename_columns({"quantity": "seats"}), sales)
+    with pytest.raises(ValueError, match="lacks the columns quantity"):
+        QUERIES[name](spark, data_dir)
+
+
 def test_csv_exports_round_trip(spark, tmp_path):
     texts = ["a,b", ' "quoted" ', "back\\slash\\", "two\r\nlines\n", "霧町", "#", "NA", "", None]
     rows = [(text, n, n / 7, Decimal("0.10")) for n, text in enumerate(texts)]
@@ -93,6 +104,26 @@ def test_only_a_finished_edition_replaces_the_one_before(spark, tmp_path):
     assert removable == [Path(first).name, Path(abandoned).name]
 
 
+def test_a_pinned_edition_has_a_fixed_path_and_none_is_lost(spark, tmp_path):
+    editions = Editions(spark, str(tmp_path))
+    for number in (1, 2, 3):
+        with editions.draft() as path:
+            storage.write_text(spark, f"{path}/note", str(number))
+        assert editions.pin() == editions.pin() == f"{tmp_path}/current"
+        assert (tmp_path / "current/note").read_text() == str(number)
+    notes = {it: storage.read_text(spark, f"{at}/note") for it, at in editions.complete().items()}
+    assert notes == {1: "1", 2: "2", 3: "3"}
+    assert len(superseded(spark, str(tmp_path))) == 2
+
+
+def test_pinning_leaves_a_strangers_folder_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with Editions(spark, str(tmp_path)).draft():
+        pass
+    with pytest.raises(FileExistsError, match="in the way"):
+        Editions(spark, str(tmp_path)).pin()
+
+
 def stock_table(spark, folder, **options):
     schema = schemas.columns(item=schemas.TEXT, stock=schemas.INT)
     return KeyedTable(spark, str(folder), schema, ["item"], **options)
@@ -122,16 +153,43 @@ def test_a_merge_that_fails_leaves_the_table_readable(spark, tmp_path):
     assert dict(table.read().collect()) == {"cap": 2, "pin": 5}
 
 
-def test_snapshots_bound_what_must_be_read_and_kept(spark, tmp_path):
-    table, wanted = stock_table(spark, tmp_path, snapshot_every=2), {}
+def file_names(rows):
+    return {Path(file).name for file in rows.inputFiles()}
+
+
+def test_compaction_bounds_what_must_be_read_and_kept(spark, tmp_path):
+    table, wanted = stock_table(spark, tmp_path, compact_every=3), {}
     for number in range(6):
         levels = {"cap": number, f"item{number}": 1}
         table.merge(stock(spark, **levels))
         wanted |= levels
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+        assert len(file_names(table.read())) <= 2
         assert sorted(table.read().collect()) == sorted(wanted.items())
 
         in_use = table.read().inputFiles() + table.read(as_of=number).inputFiles()
         removable = {Path(path).name for path in superseded(spark, str(tmp_path))}
-        assert not removable & {Path(file).parent.name for file in in_use}
-    assert len(removable) == 5
+        assert not removable & {part for file in in_use for part in Path(file).parts}
+    assert len(removable) == 4
+
+
+def test_a_merge_reads_and_rewrites_only_the_files_that_it_touches(spark, tmp_path, monkeypatch):
+    table = stock_table(spark, tmp_path, compact_every=3, file_rows=20)
+    wanted = {f"item{number:03d}": 0 for number in range(100)}
+    table.merge(stock(spark, **wanted))
+    original, opened, latest = file_names(table.read()), set(), KeyedTable._latest
+    assert len(original) == 5
+
+    def recording(self, files, among=None):
+        opened.update(Path(file.path).name for file in files)
+        return latest(self, files, among)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_latest", recording)
+        for number in (1, 2):
+            very_late_and_new = {"item005": number, f"item{number}00": 1}
+            table.merge(stock(spark, **very_late_and_new))
+            wanted |= very_late_and_new
+    assert len(opened & original) == 1
+    left_alone = {Path(file).name for file in table.read().inputFiles() if "/changes/" in file}
+    assert left_alone == original - opened
+    assert sorted(table.read().collect()) == sorted(wanted.items())
