@@ -21,6 +21,7 @@ from gatebook.operators.catalogue import MEASURES, Measure
 from gatebook.operators.joins import overall
 from gatebook.operators.measures import (
     ROLLED_UP,
+    Field,
     Filters,
     Tables,
     every_subset,
@@ -148,8 +149,10 @@ def fan_cards(tables: Tables, filters: Filters | None = None) -> DataFrame:
     """The fan measures for every choice of city and age group that has a buyer."""
     profile_only = ("avg_games_per_fan", "avg_engagement_score")
     measures = {name: MEASURES[name] for name in catalogue.FANS if name not in profile_only}
-    # The fan table already knows who bought, which saves a distinct count over all sales.
-    measures["unique_buyers"] = catalogue.count("fan_segments", "tickets_purchased > 0")
+    chosen = [Field.named(name) for name, values in (filters or {}).items() if values is not None]
+    if all(field.reaches("fan_segments") for field in chosen if field.reaches("ticket_sales")):
+        # The fan table already knows who bought, which saves a distinct count over all sales.
+        measures["unique_buyers"] = catalogue.count("fan_segments", "tickets_purchased > 0")
     subsets = every_subset(FAN_SLICERS)
     cards = measure_table(tables, measures, FAN_SLICERS, filters, groupings=subsets)
     return cards.dropna(subset="unique_buyers")
@@ -181,7 +184,8 @@ def segment_overview(tables: Tables, filters: Filters | None = None) -> DataFram
         "campaign_cost",
         "sell_through",
     ]
-    return measure_table(tables, measures, [_SEGMENT], filters, known_only=True, keep_blank=True)
+    rows = measure_table(tables, measures, [_SEGMENT], filters, known_only=True, keep_blank=True)
+    return rows.where(F.col(ROLLED_UP) == 0).drop(ROLLED_UP)
 
 
 def rfm_grid(tables: Tables, filters: Filters | None = None) -> DataFrame:

@@ -3,6 +3,10 @@
 Columns are written ``table.column``. A filter or grouping reaches the table it names and, from a
 dimension, the facts that point to it; ``fans`` and ``fan_segments`` act as one dimension. A
 measure that it doesn't reach ignores it: a city filter narrows tickets sold but not capacity.
+
+Groups come from the requested measures' own rows. A measure that only some of the grouping columns
+reach is repeated across the finer groups of the others. Where there is no finer group, it gets a
+row of its own, in which the columns that don't reach it are marked as rolled up.
 """
 
 from __future__ import annotations
@@ -10,13 +14,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook import labels
+from gatebook import labels, scratch
+from gatebook.concurrency import for_each
 from gatebook.operators.catalogue import MEASURES, Measure, Total
 from gatebook.operators.joins import lookup, stack
 from gatebook.sources import schemas
@@ -59,6 +65,9 @@ class Field(NamedTuple):
         return table == self.table or key in schemas.PUBLISHED[table].names
 
 
+Reach = tuple[Field, ...]
+
+
 def every_subset(by: Sequence[str]) -> list[tuple[str, ...]]:
     """The groupings that give all subtotals of ``by`` and the grand total."""
     return [subset for size in range(len(by) + 1) for subset in combinations(by, size)]
@@ -82,7 +91,7 @@ class _Slice:
     keep_blank: bool
     totals: Mapping[Total, str]
 
-    def reach(self, table: str) -> tuple[Field, ...]:
+    def reach(self, table: str) -> Reach:
         """The grouping columns that apply to a table."""
         return tuple(field for field in self.by if field.reaches(table))
 
@@ -121,7 +130,7 @@ class _Slice:
             rows = self._filtered(rows, dimension)
         return rows.select(*[field.alias for field in self.reach(table)], *own.values())
 
-    def aggregate(self, reach: tuple[Field, ...], sources: Sequence[str]) -> DataFrame:
+    def aggregate(self, reach: Reach, sources: Sequence[str]) -> DataFrame:
         """Total the tables that the same columns reach: appended, so none multiplies another."""
         rows = stack(self.labelled_rows(table) for table in sources)
         aggregates = [F.count("*").alias("_rows")] + [
@@ -130,38 +139,61 @@ class _Slice:
             if total.table in sources
         ]
         keys = [field.alias for field in reach]
-        if not (self.groupings and reach):
-            return rows.groupBy(*keys).agg(*aggregates).drop("_rows")
-        sets = {tuple(field.alias for field in reach if field in kept) for kept in self.groupings}
-        left_out = sum(F.grouping(field.alias) * self.weight(field) for field in reach)
-        grouped = rows.groupingSets(sorted(sets), *keys)
+        left_out, grouped = F.lit(self.unreached(reach)), rows.groupBy(*keys)
+        if self.groupings and reach:
+            sets = {tuple(it.alias for it in reach if it in kept) for kept in self.groupings}
+            left_out += sum(F.grouping(field.alias) * self.weight(field) for field in reach)
+            grouped = rows.groupingSets(sorted(sets), *keys)
         return grouped.agg(left_out.alias(ROLLED_UP), *aggregates).drop("_rows")
 
-    def attach(self, result: DataFrame, reach: tuple[Field, ...], totals: DataFrame) -> DataFrame:
-        """Repeat coarser totals across the groups that they don't tell apart."""
-        if not reach:
-            constant = totals.select(F.struct("*")).scalar()
-            return result.withColumn("_totals", constant).select(*result.columns, "_totals.*")
-        keys = [field.alias for field in reach]
-        if self.groupings:
-            relevant = F.col(ROLLED_UP).bitwiseAND(sum(map(self.weight, reach)))
-            result = result.withColumn("_level", relevant)
-            totals = totals.withColumnRenamed(ROLLED_UP, "_level")
-            keys.append("_level")
-        return lookup(result, totals, keys, match_nulls=True)
+    def unreached(self, reach: Reach) -> int:
+        """The part of ``rolled_up`` that stands for the columns outside a reach."""
+        return sum(self.weight(field) for field in self.by if field not in reach)
+
+    def _group_key(self, reach: Reach) -> Column:
+        """The group that a row falls in when only the columns of a reach are looked at."""
+        level = F.col(ROLLED_UP).bitwiseOR(self.unreached(reach)).alias("level")
+        return F.struct(level, *[field.alias for field in reach]).alias("_group")
+
+    def finest_groups(self, reach: Reach, totals: Mapping[Reach, DataFrame]) -> DataFrame:
+        """A reach's groups that no group of a finer reach falls in."""
+        groups = totals[reach].select(ROLLED_UP, *[field.alias for field in reach])
+        key = self._group_key(reach)
+        if finer := [rows.select(key) for it, rows in totals.items() if set(it) > set(reach)]:
+            covered = stack(finer).distinct()
+            return lookup(groups.select("*", key), covered, ["_group"], "left_anti").drop("_group")
+        return groups
+
+    def attach(self, result: DataFrame, reach: Reach, totals: DataFrame) -> DataFrame:
+        """Repeat a reach's totals across the groups that it doesn't tell apart."""
+        key = self._group_key(reach)
+        values = totals.select(key, *[it for it in totals.columns if it in self.totals.values()])
+        return lookup(result.select("*", key), values, ["_group"]).drop("_group")
+
+    @cached_property
+    def sources(self) -> dict[Reach, list[str]]:
+        """The tables that are read, by the grouping columns that reach them."""
+        tables = [total.table for total in self.totals]
+        if self.keep_blank:
+            tables += [field.table for field in self.by if self.reach(field.table) == self.by][:1]
+        by_reach: dict[Reach, list[str]] = {}
+        for table in dict.fromkeys(tables):
+            by_reach.setdefault(self.reach(table), []).append(table)
+        return by_reach
 
     def evaluate(self) -> DataFrame:
         """Every total for every group."""
-        sources = [total.table for total in self.totals]
-        if self.by and (self.keep_blank or any(self.reach(table) != self.by for table in sources)):
-            sources.append(_table_of_groups(self.by))
-        by_reach: dict[tuple[Field, ...], list[str]] = {}
-        for table in dict.fromkeys(sources):
-            by_reach.setdefault(self.reach(table), []).append(table)
-
-        result = self.aggregate(self.by, by_reach.pop(self.by))
-        for reach, coarser in by_reach.items():
-            result = self.attach(result, reach, self.aggregate(reach, coarser))
+        result, *others = (self.aggregate(reach, tables) for reach, tables in self.sources.items())
+        if others:
+            staged = for_each(result.sparkSession, scratch.stage, [result, *others])
+            totals = dict(zip(self.sources, staged, strict=True))
+            result = stack(self.finest_groups(reach, totals) for reach in totals).distinct()
+            for reach, rows in totals.items():
+                result = self.attach(result, reach, rows)
+        for field in self.by:
+            if field.alias not in result.columns:
+                kind = self.tables[field.table].schema[field.column].dataType
+                result = result.withColumn(field.alias, F.lit(None).cast(kind))
         return result
 
     def group_columns(self, taken: Iterable[str]) -> list[Column]:
@@ -171,7 +203,8 @@ class _Slice:
             F.col(field.alias).alias(field.column if uses[field.column] == 1 else field.alias)
             for field in self.by
         ]
-        return [F.col(ROLLED_UP), *columns] if self.groupings and self.by else columns
+        rolls_up = (self.groupings and self.by) or any(map(self.unreached, self.sources))
+        return [F.col(ROLLED_UP), *columns] if rolls_up else columns
 
 
 def _fields(names: Iterable[str]) -> tuple[Field, ...]:
@@ -186,14 +219,6 @@ def _definitions(measures: Sequence[str] | Mapping[str, Measure]) -> Mapping[str
     return {name: MEASURES[name] for name in measures}
 
 
-def _table_of_groups(by: Sequence[Field]) -> str:
-    """The first table whose rows show which combinations of the columns exist."""
-    for table in [*(field.table for field in by), *schemas.PARENTS]:
-        if all(field.reaches(table) for field in by):
-            return table
-    raise ValueError(f"No table relates {', '.join('.'.join(field) for field in by)}")
-
-
 def measure_table(
     tables: Tables,
     measures: Sequence[str] | Mapping[str, Measure],
@@ -206,16 +231,19 @@ def measure_table(
 ) -> DataFrame:
     """Evaluate measures for each group of ``by``, or as one row without it.
 
+    With ``groupings``, or if some column doesn't reach some measure, the result starts with
+    ``rolled_up``: a bit mask of the columns that a row leaves out, in which the last one is 1.
+
     Args:
         tables: The published tables by name; only those involved are needed.
         measures: Names from the catalogue, or output names mapped to measures of your own.
         by: The columns to group by.
         filters: The values to keep for each column. ``None`` in place of a list keeps all.
-        groupings: Subsets of ``by`` to total separately, see :func:`every_subset`. The result
-            then starts with ``rolled_up``, a bit mask of the columns left out, last column 1.
+        groupings: Subsets of ``by`` to total separately, see :func:`every_subset`.
         known_only: Drop facts whose key is null or unknown to a dimension in use, which would
             otherwise count under null labels.
-        keep_blank: Keep the groups in which every measure is null.
+        keep_blank: Keep the groups in which every measure is null, including those that only
+            the grouping columns' own table has.
     """
     definitions = _definitions(measures)
     needed = dict.fromkeys(total for measure in definitions.values() for total in measure.totals())
@@ -270,7 +298,9 @@ def measure_matrix(
     """Cross-tabulate a measure, with each row's total in a last column.
 
     ``headings`` maps output names to values of ``columns``; by default every value gets one. The
-    total is evaluated afresh, because ratios and distinct counts don't add up.
+    total is evaluated afresh, because ratios and distinct counts don't add up. A measure that
+    ``columns`` doesn't reach repeats it in every cell. If a column of ``rows`` doesn't reach all of
+    the measure, the result starts with ``rolled_up`` as in :func:`measure_table`.
     """
     by = [*rows, columns]
     cells = measure_table(
@@ -283,10 +313,14 @@ def measure_matrix(
         keep_blank=keep_blank,
     )
     _, *row_labels, column_label, _ = cells.columns
-    is_total = F.col(ROLLED_UP) == 1
+    sources = [part.table for part in MEASURES[measure].totals()]
+    if not all(field.reaches(table) for field in _fields(rows) for table in sources):
+        row_labels.insert(0, F.shiftright(ROLLED_UP, 1).alias(ROLLED_UP))
+    across, is_total = Field.named(columns), F.col(ROLLED_UP) % 2 == 1
+    varies = any(map(across.reaches, sources))
     places = {
-        name: ~is_total & F.col(column_label).eqNullSafe(value)
-        for name, value in (headings or _headings(tables, Field.named(columns))).items()
+        name: ~is_total & F.col(column_label).eqNullSafe(value) if varies else is_total
+        for name, value in (headings or _headings(tables, across)).items()
     }
     return cells.groupBy(*row_labels).agg(
         *[

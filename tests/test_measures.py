@@ -3,7 +3,7 @@
 import pytest
 
 from gatebook import labels, scratch
-from gatebook.operators import catalogue
+from gatebook.operators import catalogue, dashboards
 from gatebook.operators.catalogue import MEASURES
 from gatebook.operators.measures import every_subset, measure_matrix, measure_table
 from gatebook.plans.season import Tables
@@ -140,6 +140,69 @@ def test_subtotals_over_two_dimensions_equal_filtering_by_them(tables, records):
         assert_same_rows([values], [list(all_measures(narrowed(records, filters)).values())])
 
 
+def by_label(records, measure, field):
+    """A measure for each value of a column, leaving out the blank ones."""
+    table, column = field.split(".")
+    values = {row[column] for row in records[table]}
+    found = {it: all_measures(narrowed(records, [(field, [it])]))[measure] for it in values}
+    return [(label, amount) for label, amount in found.items() if amount is not None]
+
+
+@pytest.mark.parametrize(
+    ("measures", "by", "filters"),
+    [
+        (["capacity", "campaign_cost"], ["games.opponent_tier", "campaigns.channel"], {}),
+        (
+            ["capacity", "campaign_cost"],
+            ["games.opponent_tier", "campaigns.channel"],
+            {"ticket_sales.ticket_type": ["Group"]},
+        ),
+        (
+            ["sponsor_engagements", "tickets_sold"],
+            ["sponsorship.activation_name", "ticket_sales.ticket_type"],
+            {},
+        ),
+    ],
+)
+def test_unrelated_columns_give_each_measure_its_own_rows(tables, records, measures, by, filters):
+    found = measure_table(tables, measures, by, filters)
+    plans.assert_scalable(found)
+    first, second = (by_label(records, *pair) for pair in zip(measures, by, strict=True))
+    wanted = [(1, label, None, amount, None) for label, amount in first]
+    wanted += [(2, None, label, None, amount) for label, amount in second]
+    assert_same_rows(found.collect(), wanted)
+
+
+@pytest.mark.parametrize("others", [[], ["tickets_sold"]])
+def test_a_campaign_without_sales_keeps_its_cost(tables, records, others):
+    by = ["campaigns.campaign_id", "games.day_type"]
+    rows = measure_table(tables, ["campaign_cost", *others], by).collect()
+    costed = [row for row in rows if row.campaign_cost is not None]
+    assert {(row.campaign_id, row.campaign_cost) for row in costed} == set(
+        by_label(records, "campaign_cost", by[0])
+    )
+    with_sales = {row["campaign_id"] for row in records["ticket_sales"] if others}
+    assert all(row.rolled_up == (row.campaign_id not in with_sales) for row in costed)
+
+
+def test_a_matrix_repeats_a_measure_across_columns_that_do_not_reach_it(tables, records):
+    found = measure_matrix(tables, "campaign_cost", ["campaigns.channel"], "games.day_type")
+    wanted = by_label(records, "campaign_cost", "campaigns.channel")
+    assert_same_rows(found.collect(), [(channel, cost, cost, cost) for channel, cost in wanted])
+
+    [row] = measure_matrix(tables, "capacity", ["fans.city"], "games.day_type").collect()
+    seats = dict(by_label(records, "capacity", "games.day_type"))
+    assert row == (1, None, seats["Weekday"], seats["Weekend"], sum(seats.values()))
+
+
+@pytest.mark.parametrize(
+    "filters", [{"games.day_type": ["Weekend"]}, {"fans.age_group": ["18-24", "65+"]}]
+)
+def test_filtered_fan_cards_count_the_buyers_that_the_measure_does(tables, records, filters):
+    card = dashboards.fan_cards(tables, filters).where("rolled_up = 3").first()
+    assert card.unique_buyers == all_measures(narrowed(records, filters.items()))["unique_buyers"]
+
+
 def test_a_measure_of_ones_own(tables, records):
     large = catalogue.count("ticket_sales", "quantity >= 6")
     found = measure_table(tables, {"large_orders": large}).first().large_orders
@@ -170,7 +233,6 @@ def test_a_matrix_total_counts_each_buyer_once(tables, records):
     [
         (["profit"], [], "Unknown measures: profit"),
         (["capacity"], ["city"], "<published table>.<column>"),
-        (["capacity"], ["fans.city", "sponsorship.sponsor_name"], "No table relates"),
     ],
 )
 def test_impossible_requests_are_explained(tables, measures, by, message):
