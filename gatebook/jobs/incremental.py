@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gatebook.functions.calendar import utc_date
 from gatebook.operators.cleaning import arrival_order
 from gatebook.operators.ranking import keep_first
-from gatebook.plans.season import RawSeason
+from gatebook.plans.season import RawSeason, Skip
 from gatebook.sources import schemas
 from gatebook.sources.feeds import Feeds
 from gatebook.sources.keyed_table import PREVIOUS, KeyedTable
@@ -50,7 +50,7 @@ def season_before(feeds: Feeds, cutoff: date) -> RawSeason:
         "ticket_sales": feeds["ticket_sales"].where(known),
         "games": feeds["games"].where(F.col("game_date") < F.lit(cutoff)),
     }
-    return RawSeason(feeds.spark, earlier)
+    return RawSeason(feeds.spark, earlier, skip=Skip.GATES | Skip.HALVES)
 
 
 def upsert_segments(table: KeyedTable, segments: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from gatebook.functions.arithmetic import MONEY, sum_money
 from gatebook.functions.calendar import in_window, utc_date
 from gatebook.operators import audiences
 from gatebook.operators.audiences import DEFAULT_TARGETING, Targeting
-from gatebook.operators.joins import lookup
+from gatebook.operators.joins import lookup, stack
 from gatebook.operators.ranking import running_total
 
 _FAN_DAY = ["fan_id", "purchase_date"]
@@ -63,18 +63,25 @@ def attribute_sales(
     by_priority = F.sort_array(F.collect_list(F.struct("priority", "campaign_id", *window)))
     id_type = windows.schema["campaign_id"].dataType.simpleString()
     claims = scratch.stage(
-        audiences.eligible_fans(fans, sales, windows, targeting)
-        .where(F.isnotnull("days") & audiences.bought_in_window())
+        audiences.eligible_fans(fans, sales, windows, targeting, buyers_only=True)
+        .where(audiences.bought_in_window())
         .groupBy("fan_id")
         .agg(by_priority.alias("campaigns"), F.first("days").alias("days"))
         .select("fan_id", F.inline(_claims(F.col("campaigns"), F.col("days"), id_type)))
     )
 
-    contested = lookup(sales, claims.where(F.col("sale_no") == 1), _FAN_DAY, "left_semi")
-    numbered = running_total(contested, _FAN_DAY, ["transaction_id"], F.lit(1), "sale_no")
-    return numbered.join(claims, [*_FAN_DAY, "sale_no"]).select(
-        "transaction_id", "campaign_id", *_FAN_DAY, "quantity"
+    # A day's first sale is a plain minimum. Only the days with a second claim need numbering.
+    sale_no = F.col("sale_no")
+    firsts = (
+        sales.groupBy(*_FAN_DAY)
+        .agg(F.min(F.struct("transaction_id", "quantity")).alias("first"))
+        .select(*_FAN_DAY, "first.*")
+        .join(claims.where(sale_no == 1), _FAN_DAY)
     )
+    contested = lookup(sales, claims.where(sale_no == 2), _FAN_DAY, "left_semi")
+    numbered = running_total(contested, _FAN_DAY, ["transaction_id"], F.lit(1), "sale_no")
+    later = numbered.join(claims.where(sale_no > 1), [*_FAN_DAY, "sale_no"])
+    return stack([firsts, later]).select("transaction_id", "campaign_id", *_FAN_DAY, "quantity")
 
 
 def last_touch_attribution(sales: DataFrame, responses: DataFrame, windows: DataFrame) -> DataFrame:
@@ -99,7 +106,7 @@ def last_touch_attribution(sales: DataFrame, responses: DataFrame, windows: Data
         "days.date", lambda date: in_window(date, F.col("first_day"), F.col("end_date"))
     )
     winners = (
-        spans.join(audiences.purchase_days(purchases), "fan_id")
+        lookup(spans, audiences.purchase_days(purchases), ["fan_id"], "inner")
         .withColumn("purchase_date", F.explode(covered))
         .groupBy(*_FAN_DAY)
         .agg(F.sum("touches").alias("touches"), F.max("latest").alias("latest"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook import labels, scratch
@@ -28,6 +28,9 @@ class Targeting:
 
 DEFAULT_TARGETING = Targeting()
 
+# Bands of waiting times are about 3% wide, so a group has at most a few thousand of them.
+_BANDS_PER_LOG_UNIT = 32
+
 
 def single_game(sales: DataFrame) -> DataFrame:
     """The sales that campaigns aim at: dated single-game purchases by an identified fan."""
@@ -54,10 +57,14 @@ def _days_before(date: Column) -> Column:
     return F.filter("days", lambda day: day["date"] < date)
 
 
+def _purchases(days: Column) -> Column:
+    none = F.lit(0).cast("bigint")
+    return F.zeroifnull(F.aggregate(days["sales"], none, lambda total, n: total + n))
+
+
 def purchases_before(date: Column) -> Column:
     """The number of sales among a fan's ``days`` strictly before a date."""
-    counts = _days_before(date)["sales"]
-    return F.zeroifnull(F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, n: total + n))
+    return _purchases(_days_before(date))
 
 
 def last_purchase_before(date: Column) -> Column:
@@ -72,25 +79,39 @@ def bought_in_window() -> Column:
 
 
 def eligible_fans(
-    fans: DataFrame, sales: DataFrame, windows: DataFrame, targeting: Targeting = DEFAULT_TARGETING
+    fans: DataFrame,
+    sales: DataFrame,
+    windows: DataFrame,
+    targeting: Targeting = DEFAULT_TARGETING,
+    *,
+    buyers_only: bool = False,
 ) -> DataFrame:
-    """One row per campaign and fan of its club who met its target on the day it started."""
+    """One row per campaign and fan of its club who met its target on the day it started.
+
+    A fan only meets the campaigns whose target their whole history could satisfy at some time.
+    ``buyers_only`` leaves out the fans who never bought a single game.
+    """
     histories = fans.select("fan_id", "club_id", "membership_status").join(
-        purchase_days(single_game(sales)), "fan_id", "left"
+        purchase_days(single_game(sales)), "fan_id", "inner" if buyers_only else "left"
     )
-    target, purchases = F.col("target_segment"), F.col("prior_purchases")
-    non_member = F.col("membership_status") == labels.NON_MEMBER
+    ever, purchases = _purchases(F.col("days")), F.col("prior_purchases")
     quiet_days = F.datediff("start_date", "last_purchase_date")
+    frequent = targeting.frequent_purchases
+    # For each target: whether a fan could ever meet it, and whether they do at a campaign's start.
+    targets = {
+        "Prospects": (F.col("membership_status") == labels.NON_MEMBER, purchases == 0),
+        "Past Buyers": (F.isnotnull("days"), purchases > 0),
+        "Lapsed Buyers": (F.isnotnull("days"), quiet_days > targeting.lapse_days),
+        "Frequent Buyers": (ever >= frequent, purchases >= frequent),
+    }
+    possible = F.array(*[F.when(could, name) for name, (could, _) in targets.items()])
+    met = [F.when(F.col("target_segment") == name, does) for name, (_, does) in targets.items()]
+    candidates = histories.withColumn("target_segment", F.explode(possible))
     return (
-        lookup(histories, windows, ["club_id"], "inner")
+        lookup(candidates, windows, ["club_id", "target_segment"], "inner")
         .withColumn("prior_purchases", purchases_before(F.col("start_date")))
         .withColumn("last_purchase_date", last_purchase_before(F.col("start_date")))
-        .where(
-            F.when(target == "Prospects", non_member & (purchases == 0))
-            .when(target == "Past Buyers", purchases > 0)
-            .when(target == "Lapsed Buyers", quiet_days > targeting.lapse_days)
-            .when(target == "Frequent Buyers", purchases >= targeting.frequent_purchases)
-        )
+        .where(F.coalesce(*met))
     )
 
 
@@ -111,15 +132,26 @@ def weighted_sample(
     Each row waits an exponential time at its weight's rate and the earliest are drawn, after
     Efraimidis and Spirakis (2006). The times come from a hash, so neither partitioning nor a
     retried task changes the draw. Adds ``draw_no`` and ``pool_size``.
+
+    Counting the times in bands shows where each group's draw ends, so only the rows up to that
+    band are sorted.
     """
-    pool = scratch.stage(pool.where(F.col(size) > 0))
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), group, key), 12)
     wait = -F.log((bits + 0.5) / 2.0**52) / F.col(weight)
-    queued = running_total(
-        pool.withColumn("_wait", wait), [group], ["_wait", key], F.lit(1), "draw_no"
+    timed = scratch.stage(pool.where(F.col(size) > 0)).withColumns(
+        {"_wait": wait, "_band": F.floor(F.log(wait) * _BANDS_PER_LOG_UNIT)}
+    )
+    earlier = F.sum("_rows").over(Window.partitionBy(group).orderBy("_band")) - F.col("_rows")
+    ends = (
+        timed.groupBy(group, "_band")
+        .agg(F.count("*").alias("_rows"), F.max(size).alias(size))
+        .withColumn("_reached", F.when(earlier < F.col(size), F.col("_band")))
+        .groupBy(group)
+        .agg(F.max("_reached").alias("_last_band"), F.sum("_rows").alias("pool_size"))
     )
-    drawn = queued.where(F.col("draw_no") <= F.col(size)).drop("_wait")
-    return lookup(drawn, pool.groupBy(group).agg(F.count("*").alias("pool_size")), [group])
+    early = lookup(timed, ends, [group], "inner").where(F.col("_band") <= F.col("_last_band"))
+    queued = running_total(early, [group], ["_wait", key], F.lit(1), "draw_no")
+    return queued.where(F.col("draw_no") <= F.col(size)).drop("_wait", "_band", "_last_band")
 
 
 def sample_audience(eligible: DataFrame, responses: DataFrame, seed: int = 0) -> DataFrame:

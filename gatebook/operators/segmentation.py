@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gatebook import labels, scratch
@@ -15,7 +17,7 @@ from gatebook.concurrency import together
 from gatebook.functions.arithmetic import cents, flag, quantile_score_start, ratio
 from gatebook.operators import summaries
 from gatebook.operators.joins import lookup, overall
-from gatebook.operators.quantiles import quantile
+from gatebook.operators.quantiles import band_of, quantile
 from gatebook.operators.ranking import number_rows
 from gatebook.sources import schemas
 
@@ -106,17 +108,18 @@ def with_engagement(
 
 
 def purchase_profiles(
-    fans: DataFrame, sales: DataFrame, schedule: DataFrame, rules: SegmentRules = DEFAULT_RULES
+    fans: DataFrame, sales: DataFrame, games: DataFrame, rules: SegmentRules = DEFAULT_RULES
 ) -> DataFrame:
     """Everything about each fan that follows from their own purchases, from one pass over sales.
 
-    ``schedule`` is the result of :func:`split_season`. Stage the profiles before reading
-    thresholds from them, which takes several passes.
+    The half-season flags are included if ``games`` is the result of :func:`split_season`. Stage
+    the profiles before reading thresholds from them, which takes several passes.
     """
     fans = fans.select("fan_id", "membership_status")
+    flags = _half_flags() if "first_half" in games.columns else []
     return (
-        summaries.with_purchases(fans, sales, schedule, *_half_flags())
-        .transform(with_recency, schedule)
+        summaries.with_purchases(fans, sales, games, *flags)
+        .transform(with_recency, games)
         .withColumn("plan_candidate", plan_candidate(rules))
     )
 
@@ -124,8 +127,8 @@ def purchase_profiles(
 def rfm_columns(profiles: DataFrame, scores: int = 5) -> dict[str, Column]:
     """Expressions for exact recency, frequency and spend scores; non-buyers score 0.
 
-    Buyers are ranked on each metric, ties by ``fan_id``. One distributed sort finds the buyer
-    at which each score starts; comparing with those few then scores everyone without a join.
+    Buyers are ranked on each metric, ties by ``fan_id``. Only the buyer at which each score
+    starts is looked for; comparing with those few then scores everyone without a join.
     """
     metrics = {
         "r_score": F.coalesce(F.unix_date("last_game_date"), F.lit(_BEFORE_ANY_DAY)),
@@ -133,25 +136,46 @@ def rfm_columns(profiles: DataFrame, scores: int = 5) -> dict[str, Column]:
         "m_score": cents("total_spend"),
     }
     values = F.posexplode(F.array(*metrics.values())).alias("metric", "value")
-    entries = profiles.where(is_buyer()).select(values, "fan_id")
-    numbered, size = number_rows(entries, ["metric", "value", "fan_id"])
-
-    buyers = size // len(metrics)
-    starts = [quantile_score_start(score, buyers, scores) for score in range(2, scores + 1)]
-    place = F.col("position") - F.col("metric").cast("bigint") * buyers
-    cuts = numbered.withColumn("place", place).where(F.col("place").isin(starts)).collect()
+    # The calendar bounds the number of dates, so each is a band of its own.
+    band = F.when(F.col("metric") == 0, F.col("value")).otherwise(band_of("value"))
+    entries = profiles.where(is_buyer()).select(values, "fan_id").withColumn("band", band)
+    cuts = _score_starts(entries, len(metrics), scores)
 
     columns = {}
     for index, (name, value) in enumerate(metrics.items()):
         score = F.lit(1)
         for cut in (cut for cut in cuts if cut.metric == index):
             tied_past = (value == cut.value) & (F.col("fan_id") >= cut.fan_id)
-            # With fewer buyers than scores, several scores start at the same buyer.
-            score += flag((value > cut.value) | tied_past) * starts.count(cut.place)
+            score += flag((value > cut.value) | tied_past)
         columns[name] = F.when(is_buyer(), score).otherwise(0)
     return {**columns, "rfm_score": sum(columns.values())}
 
 
+def _score_starts(entries: DataFrame, metrics: int, scores: int) -> list[Row]:
+    """The entry at which each score from 2 up starts; with few buyers, one may start several.
+
+    Counting entries by band shows which bands hold them, and only those bands are sorted.
+    """
+    bands = sorted(entries.groupBy("metric", "band").count().collect())
+    ends = list(accumulate(size for *_, size in bands))
+    buyers = ends[-1] // metrics if bands else 0
+    starts = [quantile_score_start(score, buyers, scores) for score in range(2, scores + 1)]
+    places = [n * buyers + start for n in range(metrics) for start in starts if start <= buyers]
+    if not places:
+        return []
+
+    sizes, positions = {}, []
+    for place in places:
+        index = bisect_left(ends, place)
+        metric, band, size = bands[index]
+        sizes[band * metrics + metric] = size
+        positions.append(sum(sizes.values()) - (ends[index] - place))
+    near = entries.where((F.col("band") * metrics + F.col("metric")).isin(*sizes))
+    numbered = number_rows(near, ["metric", "value", "fan_id"]).rows
+    found = numbered.where(F.col("position").isin(positions)).collect()
+    return [entry for entry in found for _ in range(positions.count(entry.position))]
+
+
 def is_non_member_buyer() -> Column:
     """Whether a fan is among those whose spend decides who is high-value."""
     return is_buyer() & ~is_member()
@@ -205,8 +229,10 @@ def fan_segments(
     attendance: DataFrame,
     responses: DataFrame,
     rules: SegmentRules = DEFAULT_RULES,
+    *,
+    with_rfm: bool = True,
 ) -> DataFrame:
-    """The full fan table: totals, scores, segment and flags.
+    """The fan table: totals, scores, segment and whichever flags the profiles have.
 
     All totals arrive partitioned by fan and meet in one stage. After that nothing is joined:
     the thresholds are read from the result and applied to it as constants.
@@ -215,10 +241,10 @@ def fan_segments(
         summaries.with_responses(summaries.with_attendance(profiles, attendance), responses)
     )
     segment, rfm = together(
-        fans.sparkSession, lambda: segment_column(fans, rules), lambda: rfm_columns(fans)
-    )
-    return (
-        with_engagement(fans)
-        .withColumns({"segment": segment, "attendance_rate": rounded_attendance_rate(), **rfm})
-        .select(*schemas.FAN_SEGMENTS.names)
+        fans.sparkSession,
+        lambda: segment_column(fans, rules),
+        lambda: rfm_columns(fans) if with_rfm else {},
     )
+    scores = {"segment": segment, "attendance_rate": rounded_attendance_rate(), **rfm}
+    scored = with_engagement(fans).withColumns(scores)
+    return scored.select(*[name for name in schemas.FAN_SEGMENTS.names if name in scored.columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from enum import Flag, auto
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,26 @@ from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
 
 
+class Skip(Flag):
+    """What a :class:`RawSeason` leaves out, for work that is known not to use it."""
+
+    NOTHING = 0
+    # The transaction ids in ``sales``, which only ``attendance`` needs.
+    GATES = auto()
+    # The fan ids in ``sales``, which only the tables of fans need.
+    BUYERS = auto()
+    # The half-season flags, which take a sort of all games.
+    HALVES = auto()
+    # The recency, frequency and spend scores in ``fan_segments``.
+    RFM = auto()
+
+
 class Season:
     """What every analysis starts from. Subclasses say where the clean tables come from.
 
     Costly tables are computed once and shared by everything that uses the same object. Assign
-    other ``assumptions`` to size the findings differently.
+    other ``assumptions`` to size the findings differently. Used in a ``with`` block, a season
+    removes everything that was staged inside the block when it ends.
     """
 
     spark: SparkSession
@@ -37,6 +53,14 @@ class Season:
 
     assumptions: Assumptions = DEFAULT_ASSUMPTIONS
 
+    def __enter__(self) -> Self:
+        self._scope = scratch.scope(self.spark)
+        self._scope.__enter__()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._scope.__exit__(None, None, None)
+
     @property
     def sales(self) -> DataFrame:
         """At least the ids, ticket type, section, quantity and revenue of ``ticket_sales``."""
@@ -100,15 +124,17 @@ class RawSeason(Season):
         spark: SparkSession,
         feeds: Feeds | Mapping[str, DataFrame],
         rules: SegmentRules = DEFAULT_RULES,
+        skip: Skip = Skip.NOTHING,
     ):
         self.spark = spark
         self.feeds = feeds
         self.rules = rules
+        self.skip = skip
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Self:
+    def open(cls, spark: SparkSession, folder: str, skip: Skip = Skip.NOTHING) -> Self:
         """The season whose raw feeds are in ``folder``."""
-        return cls(spark, Feeds(spark, folder))
+        return cls(spark, Feeds(spark, folder), skip=skip)
 
     @shared_property
     def fans(self) -> DataFrame:
@@ -139,18 +165,26 @@ class RawSeason(Season):
     def ticket_sales(self) -> DataFrame:
         return cleaning.clean_ticket_sales(self.feeds["ticket_sales"]).kept
 
+    def _sale_ids(self) -> list[str]:
+        optional = {Skip.GATES: "transaction_id", Skip.BUYERS: "fan_id"}
+        return ["campaign_id", *(name for part, name in optional.items() if part not in self.skip)]
+
     @shared_property
     def sales(self) -> DataFrame:
-        ids = ["transaction_id", "fan_id", "campaign_id"]
-        return cleaning.fill_revenue(self.valid_sales, keep=ids)
+        return cleaning.fill_revenue(self.valid_sales, keep=self._sale_ids())
 
     @shared_property
     def attendance(self) -> DataFrame:
         return cleaning.clean_attendance(self.feeds["attendance"], self.sales).kept
 
     def _purchase_profiles(self) -> DataFrame:
-        sales, schedule = together(self.spark, lambda: self.sales, lambda: self.schedule)
-        return segmentation.purchase_profiles(self.fans, sales, schedule, self.rules)
+        fans, sales, games = together(
+            self.spark,
+            lambda: self.fans,
+            lambda: self.sales,
+            lambda: self.games if Skip.HALVES in self.skip else self.schedule,
+        )
+        return segmentation.purchase_profiles(fans, sales, games, self.rules)
 
     @shared_property
     def profiles(self) -> DataFrame:
@@ -167,17 +201,25 @@ class RawSeason(Season):
 
     @shared_property
     def fan_segments(self) -> DataFrame:
-        return segmentation.fan_segments(
-            self._purchase_profiles(), self.attendance, self.campaign_responses, self.rules
+        totals = together(
+            self.spark,
+            self._purchase_profiles,
+            lambda: self.attendance,
+            lambda: self.campaign_responses,
         )
+        return segmentation.fan_segments(*totals, self.rules, with_rfm=Skip.RFM not in self.skip)
 
 
 class UnpricedSeason(RawSeason):
     """A raw season that leaves missing revenue unfilled: much cheaper when only tickets count."""
 
-    @property
+    @shared_property
     def sales(self) -> DataFrame:
-        return self.valid_sales
+        if Skip.GATES in self.skip:
+            return self.valid_sales
+        # Totals and gate records both read the sales, which should be deduplicated only once.
+        used = [*self._sale_ids(), "game_id", "ticket_type", "quantity", "ticket_revenue"]
+        return scratch.stage(self.valid_sales.select(*used))
 
 
 class FullSeason(RawSeason):

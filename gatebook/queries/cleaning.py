@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatebook import scratch
 from gatebook.operators import cleaning, quality
-from gatebook.plans.season import RawSeason, Tables, UnpricedSeason
+from gatebook.plans.season import RawSeason, Skip, Tables, UnpricedSeason
 from gatebook.sources import schemas
 from gatebook.sources.feeds import Feeds
 
@@ -29,7 +29,8 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate records that belong to a valid sale."""
-    return UnpricedSeason.open(spark, data_dir).attendance
+    season = RawSeason.open(spark, data_dir)
+    return cleaning.clean_attendance(season.feeds["attendance"], season.valid_sales).kept
 
 
 def orphan_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +62,14 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's number of rows before and after cleaning, without publishing anything."""
     feeds = Feeds(spark, data_dir).read(schemas.SEASON_FEEDS)
-    clean = Tables(UnpricedSeason(spark, feeds), ticket_sales="sales")
+    clean = Tables(UnpricedSeason(spark, feeds, skip=Skip.BUYERS), ticket_sales="sales")
     return quality.row_count_report(feeds, {name: clean[name] for name in feeds})
 
 
 def validation_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The sixteen checks that gate a load. With ``strict``, any failure is an error."""
-    tables = Tables(RawSeason.open(spark, data_dir), ticket_sales="sales", fan_segments="segments")
+    season = RawSeason.open(spark, data_dir, Skip.HALVES)
+    tables = Tables(season, ticket_sales="sales", fan_segments="segments")
     verdicts = quality.validation_checks(tables)
     if strict:
         verdicts = scratch.checkpoint(verdicts)
@@ -100,5 +102,5 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_bound_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that sold more than their capacity or scanned more than they sold."""
-    season = UnpricedSeason.open(spark, data_dir)
+    season = UnpricedSeason.open(spark, data_dir, Skip.BUYERS)
     return quality.game_bound_violations(season.games, season.sales, season.attendance)

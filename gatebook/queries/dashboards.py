@@ -11,17 +11,19 @@ from gatebook.jobs.dashboard import RETENTION_AGE_GROUPS
 from gatebook.operators import cleaning, dashboards, measures, segmentation
 from gatebook.operators.catalogue import MEASURES
 from gatebook.operators.measures import Filters
-from gatebook.plans.season import FullSeason, RawSeason, Tables, UnpricedSeason
+from gatebook.plans.season import FullSeason, RawSeason, Skip, Tables, UnpricedSeason
 
 _YOUNG_FANS_AT_WEEKENDS = {"games.day_type": [labels.WEEKEND], "fans.age_group": ["18-24", "25-34"]}
 
 
-def _tables(spark: SparkSession, data_dir: str, **lighter: str) -> Tables:
-    return Tables(RawSeason.open(spark, data_dir), ticket_sales="sales", **lighter)
+def _tables(
+    spark: SparkSession, data_dir: str, skip: Skip = Skip.NOTHING, **lighter: str
+) -> Tables:
+    return Tables(RawSeason.open(spark, data_dir, skip), ticket_sales="sales", **lighter)
 
 
-def _unpriced_tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(UnpricedSeason.open(spark, data_dir), ticket_sales="sales")
+def _unpriced_tables(spark: SparkSession, data_dir: str, skip: Skip) -> Tables:
+    return Tables(UnpricedSeason.open(spark, data_dir, skip), ticket_sales="sales")
 
 
 def measure_table(
@@ -52,7 +54,8 @@ def cross_filtered_measures(
     spark: SparkSession, data_dir: str, filters: Filters = _YOUNG_FANS_AT_WEEKENDS
 ) -> DataFrame:
     """Measures from every fact table by segment; by default for fans under 35 at weekend games."""
-    return dashboards.segment_overview(_tables(spark, data_dir, fan_segments="segments"), filters)
+    tables = _tables(spark, data_dir, Skip.HALVES, fan_segments="segments")
+    return dashboards.segment_overview(tables, filters)
 
 
 def executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +65,12 @@ def executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticketing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticketing measures for every choice of opponent tier, day type and month."""
-    return dashboards.ticketing_cards(_tables(spark, data_dir))
+    return dashboards.ticketing_cards(_tables(spark, data_dir, Skip.BUYERS))
 
 
 def fan_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fan measures for every choice of city and age group."""
-    return dashboards.fan_cards(_tables(spark, data_dir, fan_segments="segments"))
+    return dashboards.fan_cards(_tables(spark, data_dir, Skip.GATES, fan_segments="segments"))
 
 
 def marketing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,33 +85,33 @@ def sponsorship_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's sales, attendance and sponsor engagement side by side."""
-    return dashboards.game_board(_tables(spark, data_dir))
+    return dashboards.game_board(_tables(spark, data_dir, Skip.BUYERS))
 
 
 def sell_through_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seat-weighted sell-through by opponent tier and weekday."""
-    return dashboards.sell_through_matrix(_unpriced_tables(spark, data_dir))
+    return dashboards.sell_through_matrix(_unpriced_tables(spark, data_dir, Skip.GATES))
 
 
 def no_show_by_tier_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket-weighted no-show rate by opponent tier and day type."""
-    return dashboards.no_show_by_tier_day(_unpriced_tables(spark, data_dir))
+    return dashboards.no_show_by_tier_day(_unpriced_tables(spark, data_dir, Skip.BUYERS))
 
 
 def revenue_by_ticket_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket type's revenue and share."""
-    sales = cleaning.fill_revenue(RawSeason.open(spark, data_dir).valid_sales)
+    sales = cleaning.revenue_totals(RawSeason.open(spark, data_dir).valid_sales, ["ticket_type"])
     return dashboards.revenue_by_ticket_type({"ticket_sales": sales})
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's buyers by spend, games and engagement."""
-    return dashboards.segment_profile(_tables(spark, data_dir))
+    return dashboards.segment_profile(_tables(spark, data_dir, Skip.HALVES | Skip.RFM))
 
 
 def rfm_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers by recency score and frequency score."""
-    profiles = RawSeason.open(spark, data_dir).profiles
+    profiles = RawSeason.open(spark, data_dir, Skip.GATES | Skip.HALVES).profiles
     scored = profiles.withColumns(segmentation.rfm_columns(profiles))
     return dashboards.rfm_grid({"fan_segments": scored})
 
@@ -120,7 +123,7 @@ def retention_targets(
     age_groups: Sequence[str] | None = RETENTION_AGE_GROUPS,
 ) -> DataFrame:
     """The at-risk fans of some cities and age groups, highest spend first."""
-    tables = _tables(spark, data_dir, fan_segments="segments")
+    tables = _tables(spark, data_dir, Skip.GATES | Skip.HALVES, fan_segments="segments")
     return dashboards.retention_targets(tables, cities, age_groups)
 
 
@@ -136,7 +139,8 @@ def roi_by_campaign_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's conversion rate for every choice of campaign type and channel."""
-    return dashboards.segment_conversion(_tables(spark, data_dir, fan_segments="segments"))
+    tables = _tables(spark, data_dir, Skip.GATES | Skip.HALVES, fan_segments="segments")
+    return dashboards.segment_conversion(tables)
 
 
 def sponsor_activation_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,4 +155,4 @@ def sponsor_activation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_vs_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's crowd beside the sponsor engagements it produced."""
-    return dashboards.engagement_vs_attendance(_unpriced_tables(spark, data_dir))
+    return dashboards.engagement_vs_attendance(_unpriced_tables(spark, data_dir, Skip.BUYERS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.operators import estimates, lifecycle, segmentation, summaries
-from gatebook.plans.season import RawSeason, UnpricedSeason
+from gatebook.plans.season import RawSeason, Skip, UnpricedSeason
 
 
 def fan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def fan_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's exact recency, frequency and spend quintile; other fans score 0."""
-    profiles = RawSeason.open(spark, data_dir).profiles
+    profiles = RawSeason.open(spark, data_dir, Skip.GATES | Skip.HALVES).profiles
     scores = segmentation.rfm_columns(profiles)
     return profiles.withColumns(scores).select("fan_id", *scores)
 
@@ -40,7 +40,7 @@ def half_season_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact spend that puts a non-member buyer in the top fifth, and how many reach it."""
-    profiles = RawSeason.open(spark, data_dir).profiles
+    profiles = RawSeason.open(spark, data_dir, Skip.GATES | Skip.HALVES).profiles
     threshold = segmentation.spend_threshold(profiles)
     return profiles.where(segmentation.is_non_member_buyer()).agg(
         threshold.cast("double").alias("high_value_spend"),
@@ -79,6 +79,6 @@ def approx_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quintile boundaries of recency, frequency and spend, without ranking any fan."""
-    season = RawSeason.open(spark, data_dir)
+    season = RawSeason.open(spark, data_dir, Skip.GATES)
     buyers = summaries.with_purchases(season.fans, season.sales, season.games)
     return estimates.approx_rfm_cut_points(segmentation.with_recency(buyers, season.games))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.plans.season import RawSeason
+from gatebook.plans.season import RawSeason, Skip
 from gatebook.reports import standard
 
 
 def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets sold, tickets scanned and revenue for each game that has sales and gate records."""
-    return RawSeason.open(spark, data_dir).game_summary
+    return RawSeason.open(spark, data_dir, Skip.BUYERS).game_summary
 
 
 def season_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,22 +20,22 @@ def season_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game against the season's average, ranked by revenue."""
-    return standard.game_performance(RawSeason.open(spark, data_dir))
+    return standard.game_performance(RawSeason.open(spark, data_dir, Skip.BUYERS))
 
 
 def tier_day_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average game by opponent tier and day type."""
-    return standard.tier_day_performance(RawSeason.open(spark, data_dir))
+    return standard.tier_day_performance(RawSeason.open(spark, data_dir, Skip.BUYERS))
 
 
 def segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, revenue and engagement of each fan segment."""
-    return standard.segment_value(RawSeason.open(spark, data_dir))
+    return standard.segment_value(RawSeason.open(spark, data_dir, Skip.HALVES))
 
 
 def repeat_and_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat purchase and in-season retention among non-member buyers."""
-    return standard.repeat_and_retention(RawSeason.open(spark, data_dir))
+    return standard.repeat_and_retention(RawSeason.open(spark, data_dir, Skip.GATES))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def campaign_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign response and conversion by the recipient's end-of-season segment."""
-    return standard.conversion_by_segment(RawSeason.open(spark, data_dir))
+    return standard.conversion_by_segment(RawSeason.open(spark, data_dir, Skip.GATES | Skip.HALVES))
 
 
 def sponsor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def activation_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def at_risk_fans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeat buyer who went quiet, for a retention campaign."""
-    return standard.at_risk_fans(RawSeason.open(spark, data_dir))
+    return standard.at_risk_fans(RawSeason.open(spark, data_dir, Skip.HALVES))
 
 
 def upsell_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-member with five or more games, with spend deciles, for plan offers."""
-    return standard.upsell_candidates(RawSeason.open(spark, data_dir))
+    return standard.upsell_candidates(RawSeason.open(spark, data_dir, Skip.HALVES | Skip.RFM))

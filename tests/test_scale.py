@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from gatebook import scratch
 from gatebook.concurrency import for_each, shared_property
-from gatebook.operators import cleaning
+from gatebook.jobs import load
+from gatebook.operators import audiences, cleaning, segmentation
 from gatebook.operators.joins import lookup
+from gatebook.plans.season import RawSeason
 from gatebook.queries import fans, marketing
+from gatebook.queries.index import QUERIES
 from gatebook.sources import storage
 from gatebook.sources.feeds import Feeds
 from tests import plans
@@ -67,6 +70,81 @@ def test_filters_reach_the_scan(spark, awkward_dir):
     assert "EqualTo(clicked,1)" in plan
 
 
+def staged_folders(spark):
+    return set(storage.find(spark, scratch.root(spark), "staged-*"))
+
+
+def staged_columns(spark, work):
+    """The columns of every table that some work leaves in scratch."""
+    before = staged_folders(spark)
+    work()
+    made = staged_folders(spark) - before
+    return {name for folder in made for name in spark.read.parquet(folder).columns}
+
+
+@pytest.mark.parametrize("name", ["revenue_by_ticket_type", "campaign_rollup"])
+def test_revenue_totals_stage_counts_instead_of_sales(spark, awkward_dir, name):
+    staged = staged_columns(spark, lambda: QUERIES[name](spark, awkward_dir))
+    assert "count" in staged
+    assert not staged & {"transaction_id", "fan_id"}
+
+
+def test_a_load_writes_the_sales_only_to_their_table(spark, awkward_dir, tmp_path):
+    feeds = Feeds(spark, awkward_dir)
+    staged = staged_columns(spark, lambda: load.write_tables(feeds, str(tmp_path)))
+    assert not staged & {"transaction_id", "ticket_revenue"}
+
+
+@pytest.mark.parametrize(
+    ("name", "unused"),
+    [
+        ("upsell_candidates", ["rfm_columns", "split_season"]),
+        ("segment_profile", ["rfm_columns", "split_season"]),
+        ("win_back_opportunity", ["rfm_columns", "split_season"]),
+        ("segment_value", ["split_season"]),
+        ("rfm_scores", ["split_season"]),
+    ],
+)
+def test_a_query_runs_no_sort_that_it_has_no_use_for(spark, tidy_dir, monkeypatch, name, unused):
+    for step in unused:
+        monkeypatch.delattr(segmentation, step)
+    QUERIES[name](spark, tidy_dir)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_audit_reads_each_feed_once(spark, awkward_dir):
+    plan = plans.physical_plan(QUERIES["cleaning_audit"](spark, awkward_dir))
+    assert (plan.count("FileScan"), plan.count("hashpartitioning(transaction_id")) == (3, 1)
+
+
+@pytest.mark.parametrize("name", ["game_bound_violations", "fan_engagement"])
+def test_sales_that_are_read_several_times_are_deduplicated_beforehand(spark, tidy_dir, name):
+    assert "ticket_sales.parquet" not in plans.explained(QUERIES[name](spark, tidy_dir))
+
+
+def test_a_draw_sorts_little_more_than_it_keeps(spark, monkeypatch):
+    sorted_rows, running_total = [], audiences.running_total
+
+    def counting(rows, *arguments):
+        sorted_rows.append(rows.count())
+        return running_total(rows, *arguments)
+
+    monkeypatch.setattr(audiences, "running_total", counting)
+    pool = spark.range(100_000).selectExpr("id", "0 AS list", "1 AS weight", "200 AS size")
+    assert audiences.weighted_sample(pool, "list", "id", "weight", "size").count() == 200
+    assert 200 <= sum(sorted_rows) < 230
+
+
+def test_closing_a_season_removes_what_it_staged_and_nothing_else(spark, tidy_dir):
+    unrelated = scratch.stage(spark.range(3))
+    before = staged_folders(spark)
+    with RawSeason.open(spark, tidy_dir) as season:
+        assert season.fan_segments.count() == 2
+        assert staged_folders(spark) > before
+    assert staged_folders(spark) == before
+    assert unrelated.count() == 3
+
+
 def stand_in_session(master, settings):
     chosen = []
     context = SimpleNamespace(
