@@ -97,10 +97,14 @@ def _with_softness(games: DataFrame, margin: float) -> DataFrame:
     )
 
 
+def only_soft(games: DataFrame, assumed: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
+    """The games that sell more than a margin of points below the mean."""
+    return _with_softness(games, assumed.soft_margin).where("soft")
+
+
 def soft_games(games: DataFrame, assumed: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
-    """Games that sell more than a margin of points below the mean, numbered from the weakest."""
-    soft = _with_softness(games, assumed.soft_margin).where("soft")
-    return number_rows(soft, ["sell_through_pct", "game_id"]).rows.select(
+    """The soft games, numbered from the weakest."""
+    return number_rows(only_soft(games, assumed), ["sell_through_pct", "game_id"]).rows.select(
         "game_id",
         F.col("position").cast("int"),
         "game_date",

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook import scratch
-from gatebook.operators import findings
+from gatebook.operators import bundles, findings
 from gatebook.plans import figures
-from gatebook.plans.season import RawSeason, UnpricedSeason
+from gatebook.plans.season import RawSeason, Skip, UnpricedSeason
 from gatebook.reports.views import sponsor_totals
 
 
 def _game_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return findings.with_percentages(UnpricedSeason.open(spark, data_dir).game_summary)
+    return findings.with_percentages(UnpricedSeason.open(spark, data_dir, Skip.BUYERS).game_summary)
 
 
 def tier_day_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,16 @@ def soft_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.soft_games(_game_rates(spark, data_dir))
 
 
+def game_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games to bundle with each soft game, ranked by how strongly the same fans buy both."""
+    season = UnpricedSeason.open(spark, data_dir)
+    soft = findings.only_soft(findings.with_percentages(season.game_summary))
+    return bundles.game_bundles(soft, season.games, season.sales)
+
+
 def soft_game_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue from selling a quarter of the soft games' empty seats at a 20% discount."""
-    games = findings.with_percentages(RawSeason.open(spark, data_dir).game_summary)
+    games = findings.with_percentages(RawSeason.open(spark, data_dir, Skip.BUYERS).game_summary)
     return findings.soft_game_opportunity(games)
 
 
@@ -43,17 +50,19 @@ def no_show_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_and_worst(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best and worst game slots, campaigns, segments, activations and sponsor."""
-    return figures.best_and_worst(RawSeason.open(spark, data_dir))
+    return figures.best_and_worst(RawSeason.open(spark, data_dir, Skip.HALVES))
 
 
 def win_back_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue from winning back 15% of what the at-risk fans spent."""
-    return findings.win_back_opportunity(RawSeason.open(spark, data_dir).segments)
+    season = RawSeason.open(spark, data_dir, Skip.GATES | Skip.HALVES)
+    return findings.win_back_opportunity(season.segments)
 
 
 def upsell_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue if a tenth of the plan candidates add three games each."""
-    return findings.upsell_opportunity(RawSeason.open(spark, data_dir).profiles)
+    season = RawSeason.open(spark, data_dir, Skip.GATES | Skip.HALVES)
+    return findings.upsell_opportunity(season.profiles)
 
 
 def low_usage_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +83,4 @@ def weak_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six actions, each with a target, an audience size and a sizing figure."""
-    return figures.recommended_actions(RawSeason.open(spark, data_dir))
+    return figures.recommended_actions(RawSeason.open(spark, data_dir, Skip.HALVES))
