@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gatebook import scratch
 from gatebook.concurrency import for_each
-from gatebook.sources import exports
+from gatebook.sources import exports, storage
 from gatebook.sources.editions import Editions
 
 AXES = ("z_recency", "z_games", "z_spend")
+MEANS_FILE = "cluster_means.json"
+MAX_PASSES = 200
 
-Point = tuple[float, ...]
+Point = Sequence[float]
+# An axis's mean and standard deviation, and whether it varies at all.
+Spread = tuple[float, float, bool]
 
-# The search for good centres runs on a grid of this many cells per standard deviation.
-_CELLS_PER_DEVIATION = 8
-_GRID_PARTITIONS = 2
+_MODEL_FILE = "model.json"
 
 # Refinement ends when fewer than this share of fans would still change cluster.
 _SETTLED = 0.005
@@ -35,120 +36,118 @@ class _Clustering(NamedTuple):
     means: list[Point]
     sizes: list[int]
 
+    def explained(self) -> float:
+        """The squared distance to the origin that the means account for; more is tighter."""
+        return sum(size * at * at for size, mean in zip(self.sizes, self.means) for at in mean)
 
-def standardize(segments: DataFrame) -> DataFrame:
-    """Each buyer's recency, log games and log spend, in standard deviations from the mean."""
-    buyers = segments.where(F.isnotnull("recency_days"))
-    values = [
+
+def _raw_axes() -> list[Column]:
+    return [
         F.col("recency_days").cast("double"),
         F.log("games_purchased"),
         F.log1p(F.greatest(F.col("total_spend").cast("double"), F.lit(0.0))),
     ]
-    spreads = buyers.agg(
-        *[
-            F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value))
-            for value in values
-        ]
-    ).first()
+
+
+def _spreads(buyers: DataFrame) -> list[Spread]:
+    figures = [F.struct(F.avg(it), F.stddev_pop(it), F.min(it) < F.max(it)) for it in _raw_axes()]
+    return list(buyers.agg(*figures).first())
+
+
+def _standardize(buyers: DataFrame, spreads: Sequence[Spread]) -> DataFrame:
+    """Each buyer's recency, log games and log spend, in standard deviations from the mean."""
     scores = [
         ((value - mean) / deviation if varies else F.lit(0.0)).alias(axis)
-        for axis, value, (mean, deviation, varies) in zip(AXES, values, spreads, strict=True)
+        for axis, value, (mean, deviation, varies) in zip(AXES, _raw_axes(), spreads, strict=True)
     ]
     return buyers.select("fan_id", "segment", *scores)
 
 
+def _distances(centres: Sequence[Point]) -> Column:
+    """An array of a row's squared distance to each centre."""
+    squares = (
+        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(AXES, centre, strict=True))
+        for centre in centres
+    )
+    return F.expr(f"array({', '.join(squares)})").cast("array<double>")
+
+
 def _nearest(centres: Sequence[Point]) -> Column:
     """The index of the centre that is closest to a row."""
-    distances = F.array(
-        *[
-            sum(F.pow(F.col(axis) - at, 2) for axis, at in zip(AXES, centre, strict=True))
-            for centre in centres
-        ]
-    )
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _rounded(point: Sequence[float]) -> Point:
-    return tuple(round(float(value), _PLACES) for value in point)
+def _add_centre(points: DataFrame, attempts: dict[int, list[Point]]) -> dict[int, list[Point]]:
+    """Extend each seed's centres by a fan, drawn in proportion to squared distance (k-means++).
 
+    The draw is a race of hashed waiting times, so partitioning doesn't affect it. Centres that
+    already cover every point stay as they are.
+    """
 
-def _search(points: DataFrame, count: int, starts: int, seed: int) -> list[Point]:
-    """The best centres of several k-means runs on weighted grid cells.
+    def draw(seed: int, centres: list[Point]) -> Column:
+        weight = F.coalesce(F.array_min(_distances(centres)), F.lit(1.0))
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(len(centres)), "fan_id"), 12)
+        wait = -F.log((bits + 0.5) / 2.0**52) / F.when(weight > 10.0 ** (-2 * _PLACES), weight)
+        return F.min_by(F.array(*AXES), wait)
 
-    Many iterations then cost one pass over the fans, and the fixed layout of the cells makes the
-    outcome independent of how the fans were partitioned.
-    """
-    cell = [(F.rint(F.col(axis) * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION) for axis in AXES]
-    cells = scratch.checkpoint(
-        points.groupBy(*[at.alias(axis) for at, axis in zip(cell, AXES, strict=True)])
-        .count()
-        .repartition(_GRID_PARTITIONS, *AXES)
-        .sortWithinPartitions(*AXES)
-        .select(array_to_vector(F.array(*AXES)).alias("features"), "count")
-    )
-    if cells.count() < count:
-        return [(0.0,) * len(AXES)]
-
-    def run(start: int) -> KMeansModel:
-        search = KMeans(k=count, weightCol="count", initMode="random", seed=seed + start, tol=0.01)
-        return search.fit(cells)
-
-    runs = for_each(points.sparkSession, run, range(starts))
-    best = min(runs, key=lambda model: round(model.summary.trainingCost, 3))
-    return [_rounded(centre) for centre in best.clusterCenters()]
-
-
-def _split_one(points: DataFrame, centres: list[Point]) -> list[Point] | None:
-    """Replace a centre by two different points of its cluster; None if no cluster has two."""
-    point = F.struct(*AXES)
-    varied = (
-        points.groupBy(_nearest(centres).alias("cluster"))
-        .agg(F.min(point).alias("low"), F.max(point).alias("high"))
-        .where(F.col("low") != F.col("high"))
-        .orderBy("cluster")
-        .first()
-    )
-    if varied is None:
-        return None
-    others = centres[: varied.cluster] + centres[varied.cluster + 1 :]
-    return [*others, tuple(varied.low), tuple(varied.high)]
+    drawn = points.agg(*[draw(seed, centres) for seed, centres in attempts.items()]).first()
+    return {
+        seed: [*centres, point] if point else centres
+        for (seed, centres), point in zip(attempts.items(), drawn, strict=True)
+    }
 
 
-def _refine(points: DataFrame, centres: list[Point], count: int) -> _Clustering:
-    """Run Lloyd's iteration on the fans themselves until it settles with no cluster left empty."""
-    last = None
-    while True:
+def _refine(points: DataFrame, seed: int, centres: list[Point]) -> _Clustering:
+    """Run Lloyd's iteration on all the fans until it settles with no cluster left empty."""
+    count, last = len(centres), None
+    for _ in range(MAX_PASSES):
         cluster = _nearest(centres)
         moved = F.count_if(cluster != _nearest(last.centres)) if last else F.count("*")
-        groups = points.groupBy(cluster).agg(F.count("*"), moved, F.array(*map(F.avg, AXES)))
-        used, sizes, moves, means = zip(*sorted(groups.collect()), strict=True)
-        centres = [centres[index] for index in used]
-        found = _Clustering(centres, [_rounded(mean) for mean in means], list(sizes))
-        if len(centres) < count:
-            last, centres = None, _split_one(points, centres)
-            if centres is None:
-                return found
-        elif sum(moves) <= _SETTLED * sum(sizes):
+        mean = F.array(*[F.round(F.avg(axis), _PLACES) for axis in AXES])
+        groups = sorted(points.groupBy(cluster).agg(F.count("*"), moved, mean).collect())
+        used, sizes, moves, means = ([group[field] for group in groups] for field in range(4))
+        if len(used) < count:
+            last, centres = None, _add_centre(points, {seed: [centres[it] for it in used]})[seed]
+        elif last and sum(moves) <= _SETTLED * sum(sizes):
             return last
         else:
-            last, centres = found, found.means
+            last, centres = _Clustering(centres, means, sizes), means
+    raise ArithmeticError(f"The clusters did not settle in {MAX_PASSES} passes")
 
 
 def fan_clusters(
-    segments: DataFrame, output_dir: str, count: int = 5, starts: int = 4, seed: int = 0
+    segments: DataFrame, output_dir: str, count: int = 5, starts: int = 3, seed: int = 0
 ) -> DataFrame:
-    """Give every buyer a ``cluster``, numbered by mean spend, and store the clusters' means."""
-    points = standardize(segments)
-    cluster, described = F.lit(None).cast("int"), []
-    if not points.isEmpty():
-        centres, means, sizes = _refine(points, _search(points, count, starts, seed), count)
-        by_spend = sorted(range(len(means)), key=lambda index: means[index][::-1])
-        numbers = [by_spend.index(index) + 1 for index in range(len(means))]
-        cluster = F.lit(numbers)[_nearest(centres)]
-        described = [
-            Row("cluster", "fans", *AXES)(numbers[index], sizes[index], *means[index])
-            for index in by_spend
-        ]
-    with Editions(points.sparkSession, output_dir).draft() as folder:
-        exports.write_records(points.sparkSession, described, f"{folder}/cluster_means.json")
-    return points.withColumn("cluster", cluster)
+    """Give every buyer a ``cluster``, numbered by mean spend, and store the model and its means.
+
+    The tightest of several k-means runs wins. Each works on all the buyers' own points.
+    """
+    spark, buyers = segments.sparkSession, segments.where(F.isnotnull("recency_days"))
+    spreads = _spreads(buyers)
+    with scratch.staged(_standardize(buyers, spreads).drop("segment")) as points:
+        attempts: dict[int, list[Point]] = {seed + start: [] for start in range(starts)}
+        for _ in range(count):
+            attempts = _add_centre(points, attempts)
+        runs = for_each(spark, lambda attempt: _refine(points, *attempt), attempts.items())
+
+    centres, means, sizes = max(runs, key=_Clustering.explained)
+    by_spend = sorted(range(len(means)), key=lambda index: means[index][::-1])
+    numbers = [by_spend.index(index) + 1 for index in range(len(means))]
+    line = Row("cluster", "fans", *AXES)
+    described = [line(numbers[index], sizes[index], *means[index]) for index in by_spend]
+    model = {"spreads": spreads, "centres": centres, "numbers": numbers}
+    with Editions(spark, output_dir).draft() as folder:
+        exports.write_records(spark, described, f"{folder}/{MEANS_FILE}")
+        storage.write_text(spark, f"{folder}/{_MODEL_FILE}", json.dumps(model))
+    return assign_clusters(segments, output_dir)
+
+
+def assign_clusters(segments: DataFrame, model_dir: str) -> DataFrame:
+    """Give every buyer the nearest ``cluster`` of a stored model, on that model's scale."""
+    spark = segments.sparkSession
+    folder = Editions(spark, model_dir).current()
+    model = json.loads(storage.read_text(spark, f"{folder}/{_MODEL_FILE}"))
+    points = _standardize(segments.where(F.isnotnull("recency_days")), model["spreads"])
+    numbers = F.lit(model["numbers"]).cast("array<int>")
+    return points.withColumn("cluster", numbers[_nearest(model["centres"])])

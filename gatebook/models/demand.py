@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook import labels, scratch
 from gatebook.functions.arithmetic import ratio
-from gatebook.functions.calendar import is_theme_night
+from gatebook.functions.calendar import day_name, is_theme_night
 from gatebook.operators.joins import lookup
 from gatebook.operators.summaries import tickets_sold_per_game
 from gatebook.sources.editions import Editions
@@ -135,6 +135,27 @@ def fit_demand_factors(
     )
 
 
+def load_factors(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The stored factors, by ``dimension`` and ``level``."""
+    return spark.read.parquet(f"{Editions(spark, model_dir).current()}/factors.parquet")
+
+
+def expected_demand(games: DataFrame, model_dir: str) -> DataFrame:
+    """Apply stored factors to any games; null for a game with a level that was never fitted."""
+    factors = load_factors(games.sparkSession, model_dir)
+    levels = {
+        "opponent_tier": F.col("opponent_tier"),
+        "weekday": day_name("game_date"),
+        "theme": F.lit(list(THEME_LEVELS))[is_theme_night("game_type").cast("int")],
+    }
+    rated, fill = games.withColumn("fitted_fill", F.lit(1.0)), F.col("fitted_fill")
+    for dimension, level in levels.items():
+        table = factors.where(F.col("dimension") == dimension).drop("dimension")
+        beside = lookup(rated.withColumn("level", level), table, ["level"], match_nulls=True)
+        rated = beside.withColumn("fitted_fill", fill * F.col("factor")).drop("level", "factor")
+    return rated.select("game_id", (fill * F.col("capacity")).alias("fitted_tickets"), fill)
+
+
 def _store(tier_factors: DataFrame, level_factors: np.ndarray, output_dir: str) -> None:
     """Write one row per tier, weekday and theme level that had a game."""
     spark = tier_factors.sparkSession

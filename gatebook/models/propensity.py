@@ -101,10 +101,9 @@ def retention_model(
     examples = scratch.stage(
         examples.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "fan_id"), F.lit(folds)))
     )
-    terms = scorecard.choose_terms(examples, RETENTION)
     models = for_each(
         spark,
-        lambda held_out: scorecard.fit(examples.where(fold != held_out), "returned", terms),
+        lambda held_out: scorecard.fit(examples.where(fold != held_out), "returned", RETENTION),
         range(folds),
     )
     chance = F.coalesce(*[F.when(fold == n, model.probability()) for n, model in enumerate(models)])
@@ -131,22 +130,36 @@ def _fit_and_score(
 ) -> DataFrame:
     """Learn from the ``training`` rows, score the others, and store the model and its quality."""
     examples = scratch.stage(examples)
-    training = examples.where("training")
-    model = scorecard.fit(training, outcome, scorecard.choose_terms(training, features))
+    model = scorecard.fit(examples.where("training"), outcome, features)
     scored = examples.where(~F.col("training")).withColumn(score, model.probability())
     reached = scorecard.quality(scored, outcome, score)
     scorecard.save(examples.sparkSession, output_dir, [model], reached)
     return scored.drop("training", *features.numbers, *features.labels)
 
 
+def rescore(examples: DataFrame, features: Features, score: str, model_dir: str) -> DataFrame:
+    """Score examples with a stored model; the folds of a cross-fitted one are averaged."""
+    models = scorecard.load(examples.sparkSession, model_dir)
+    chance = sum(model.probability() for model in models) / len(models)
+    return examples.withColumn(score, chance).drop("training", *features.numbers, *features.labels)
+
+
 def no_show_examples(
-    fans: DataFrame, schedule: DataFrame, sales: DataFrame, attendance: DataFrame
+    fans: DataFrame,
+    schedule: DataFrame,
+    sales: DataFrame,
+    attendance: DataFrame,
+    *,
+    with_undecided: bool = False,
 ) -> DataFrame:
-    """Every sale with a known game and a gate count; those for first-half games are training."""
+    """Every sale with a known game and a gate count; those for first-half games are training.
+
+    ``with_undecided`` adds the sales that have no gate count yet, for a stored model to score.
+    """
     scans = attendance.groupBy("transaction_id").agg(F.sum("tickets_scanned").alias("scanned"))
     labelled = scratch.stage(
         lookup(sales, schedule, ["game_id"], "inner")
-        .join(scans.dropna(), "transaction_id")
+        .join(scans.dropna(), "transaction_id", "left" if with_undecided else "inner")
         .select(
             "transaction_id",
             "game_id",
@@ -154,8 +167,8 @@ def no_show_examples(
             "ticket_type",
             "seat_section",
             "opponent_tier",
-            flag(F.col("scanned") == 0).alias("no_show"),
-            F.col("first_half").alias("training"),
+            (F.col("scanned") == 0).cast("int").alias("no_show"),
+            (F.col("first_half") & F.isnotnull("scanned")).alias("training"),
             calendar.day_name("game_date").alias("day"),
             calendar.is_theme_night("game_type").alias("theme_night"),
             _log_count(F.col("quantity")).alias("log_quantity"),
@@ -174,15 +187,24 @@ def no_show_model(examples: DataFrame, output_dir: str) -> DataFrame:
 
 
 def conversion_examples(
-    fans: DataFrame, sales: DataFrame, campaigns: DataFrame, responses: DataFrame
+    fans: DataFrame,
+    sales: DataFrame,
+    campaigns: DataFrame,
+    responses: DataFrame,
+    *,
+    with_undecided: bool = False,
 ) -> DataFrame:
-    """Every message with a known outcome; those of the earlier half of campaigns are training."""
+    """Every message with a known outcome; those of the earlier half of campaigns are training.
+
+    ``with_undecided`` adds the messages that have no outcome yet, for a stored model to score.
+    """
     described = ["campaign_id", "send_date", "campaign_type", "channel", "target_segment"]
     sent = campaigns.where(F.isnotnull("send_date")).select(*described)
     sent = sent.withColumn("training", in_first_half(sent, ["send_date", "campaign_id"]))
-    decided = responses.where(F.col("converted").isin(0, 1))
+    decided = F.col("converted").isin(0, 1).eqNullSafe(True)
+    wanted = lookup(responses.where(decided | with_undecided), sent, ["campaign_id"], "inner")
     messages = _with_track_record(
-        lookup(decided, sent, ["campaign_id"], "inner"),
+        wanted.withColumn("training", F.col("training") & decided),
         fans,
         received=F.lit(1),
         **{name: F.col(name) for name in ("opened", "clicked", "converted")},

@@ -5,135 +5,148 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatebook.functions.arithmetic import ratio
+from gatebook.operators.joins import stack
+from gatebook.operators.ranking import running_total
 from gatebook.sources import storage
 from gatebook.sources.editions import Editions
 
-# The most frequent labels get a weight of their own; rarer and unseen ones share the baseline.
-MAX_LABEL_WEIGHTS = 200
+# Every level of every label is hashed to one of this many weights, which bounds the model.
+LEVEL_BUCKETS = 1 << 20
 
 # Coarser than the noise of summing in a different order, so that refitting gives equal scores.
 _WEIGHT_PLACES = 5
 
-# Quality is measured on scores at this many decimals, which bounds the rows that are fetched.
-_QUALITY_PLACES = 4
+_SHOWN_CHARACTERS = 80
 
 
 @dataclass(frozen=True)
 class Features:
-    """The columns that a model learns from. A null number counts as 0; a null label is a label."""
+    """The columns that a model learns from. A null number counts as 0; a null label is a level."""
 
     numbers: Sequence[str]
     labels: Sequence[str]
 
 
-@dataclass(frozen=True)
-class Term:
-    """A numeric column, or whether a column of labels holds ``level``."""
+class Level(NamedTuple):
+    """A bucket's weight and, for the reader, the first label and level that hash to it."""
+
+    bucket: int
+    shown_as: str
+    weight: float
+
 
-    column: str
-    is_label: bool = False
-    level: str | None = None
+def _number(column: str) -> Column:
+    return F.zeroifnull(column).cast("double")
 
-    def value(self) -> Column:
-        """The term's value for a row."""
-        if self.is_label:
-            return F.col(self.column).cast("string").eqNullSafe(self.level).cast("double")
-        return F.zeroifnull(self.column).cast("double")
+
+def _bucket(column: str) -> Column:
+    digest = F.xxhash64(F.lit(column), F.isnull(column), F.col(column).cast("string"))
+    return F.pmod(digest, F.lit(LEVEL_BUCKETS)).cast("int")
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A fitted model: the log-odds are the intercept plus the weighted terms."""
+    """A fitted model: the log-odds add up the intercept, the numbers and the labels' levels."""
 
     intercept: float
-    weights: Mapping[Term, float]
+    numbers: Mapping[str, float]
+    labels: Sequence[str]
+    levels: Sequence[Level]
 
     def probability(self) -> Column:
-        """The predicted chance for a row that has the model's feature columns; never null."""
-        points = [term.value() * weight for term, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *points])))
-
-    def to_dict(self) -> dict[str, Any]:
-        """The model as plain data."""
-        terms = [{**asdict(term), "weight": weight} for term, weight in self.weights.items()]
-        return {"intercept": self.intercept, "terms": terms}
-
-    @classmethod
-    def from_dict(cls, data: Mapping[str, Any]) -> Scorecard:
-        """The inverse of :meth:`to_dict`."""
-        weights = {
-            Term(term["column"], term["is_label"], term["level"]): term["weight"]
-            for term in data["terms"]
-        }
-        return cls(data["intercept"], weights)
-
-
-def _balanced_sum(values: Sequence[Column]) -> Column:
-    """Add as a shallow tree; a chain of hundreds of additions is slow to analyse."""
-    middle = len(values) // 2
-    return _balanced_sum(values[:middle]) + _balanced_sum(values[middle:]) if middle else values[0]
-
-
-def choose_terms(rows: DataFrame, features: Features) -> list[Term]:
-    """A term for every number and for the most frequent labels. Outcomes play no part."""
-    as_text = rows.select(*[F.col(name).cast("string") for name in features.labels])
-    frequent = (
-        as_text.unpivot([], list(features.labels), "column", "level")
-        .groupBy("column", "level")
-        .count()
-        .orderBy(F.desc("count"), "column", "level")
-        .take(MAX_LABEL_WEIGHTS)
+        """The predicted chance for a row; never null. An unseen level adds nothing."""
+        # Spark searches a map entry by entry, so the weights are dealt into many tiny maps.
+        pages: list[dict[int, float]] = [{} for _ in range(len(self.levels) + 1)]
+        for bucket, _, weight in self.levels:
+            pages[bucket % len(pages)][bucket] = weight
+        table = F.from_json(F.lit(json.dumps(pages)), "array<map<string, double>>")
+
+        def add_level(total: Column, bucket: Column) -> Column:
+            return total + F.coalesce(table[bucket % len(pages)][bucket.cast("string")], F.lit(0.0))
+
+        weighted = (_number(column) * weight for column, weight in self.numbers.items())
+        buckets = F.array(*map(_bucket, self.labels)).cast("array<int>")
+        log_odds = F.aggregate(buckets, sum(weighted, F.lit(self.intercept)), add_level)
+        return 1 / (1 + F.exp(-log_odds))
+
+
+def fit(rows: DataFrame, outcome: str, features: Features, penalty: float = 4.0) -> Scorecard:
+    """Fit a logistic regression of a 0/1 ``outcome`` on all the rows and all their levels.
+
+    The ridge ``penalty`` is one over a weight's prior variance. It doesn't grow with the data, so
+    a rare level counts as soon as its own rows speak for it.
+    """
+    described = [
+        F.struct(_bucket(name).alias("bucket"), F.format_string(f"{name} = %s", name).alias("text"))
+        for name in features.labels
+    ]
+    seen = sorted(
+        rows.select(F.inline(F.array(*described)))
+        .groupBy("bucket")
+        .agg(F.min(F.left("text", F.lit(_SHOWN_CHARACTERS))), F.count("*"))
+        .collect()
     )
-    labels = [Term(column, is_label=True, level=level) for column, level, _ in frequent]
-    return [*map(Term, features.numbers), *labels]
-
-
-def fit(rows: DataFrame, outcome: str, terms: Sequence[Term], penalty: float = 0.003) -> Scorecard:
-    """Fit a ridge-penalized logistic regression of a 0/1 ``outcome`` on all the rows."""
-    observed = rows.select(
-        F.col(outcome).cast("double").alias("label"),
-        F.array(*[term.value() for term in terms]).alias("values"),
+    if not seen:
+        return Scorecard(0.0, {}, features.labels, [])
+
+    buckets = F.array(*map(_bucket, features.labels)).cast("array<string>")
+    observed = rows.withColumns({"label": F.col(outcome), "buckets": buckets})
+    # One imagined row of each outcome keeps the fit finite when the data shows only one.
+    imagined = rows.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").alias("label"), F.array().alias("buckets")
+    )
+    examples = stack([observed, imagined]).select(
+        "label", "buckets", *[_number(name).alias(name) for name in features.numbers]
     )
-    # One imagined row of each outcome keeps the fit finite when the data shows only one, or none.
-    prior = rows.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(terms))
+    vocabulary = [str(bucket) for bucket, *_ in seen]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "buckets", "hot")
+    assembler = VectorAssembler(inputCols=[*features.numbers, "hot"], outputCol="features")
+
+    size = sum(count for *_, count in seen) / len(features.labels)
+    model = LogisticRegression(
+        regParam=penalty / size, standardization=False, tol=1e-6, family="binomial"
+    ).fit(assembler.transform(encoder.transform(examples)))
+    weights = (round(float(weight), _WEIGHT_PLACES) for weight in model.coefficients.toArray())
+    return Scorecard(
+        round(model.intercept, _WEIGHT_PLACES),
+        {name: next(weights) for name in features.numbers},
+        features.labels,
+        [Level(bucket, shown_as, next(weights)) for bucket, shown_as, _ in seen],
     )
-    examples = observed.union(prior).select("label", array_to_vector("values").alias("features"))
-    model = LogisticRegression(regParam=penalty, tol=1e-5, family="binomial").fit(examples)
-    weights = [round(float(weight), _WEIGHT_PLACES) for weight in model.coefficients.toArray()]
-    return Scorecard(round(model.intercept, _WEIGHT_PLACES), dict(zip(terms, weights, strict=True)))
 
 
 def quality(scored: DataFrame, outcome: str, score: str) -> dict[str, float | None]:
-    """How well scores rank outcomes (area under the ROC curve) and match their mean."""
-    steps = scored.groupBy(F.round(score, _QUALITY_PLACES)).agg(F.count("*"), F.sum(outcome))
-    positives = negatives = 0
-    ordered_pairs = predicted = 0.0
-    for level, count, hits in sorted(steps.collect()):
-        ordered_pairs += hits * (negatives + (count - hits) / 2)
-        positives, negatives = positives + hits, negatives + count - hits
-        predicted += level * count
-    rows = positives + negatives
-    return {
-        "rows": rows,
-        "auc": ordered_pairs / (positives * negatives) if positives and negatives else None,
-        "mean_predicted": predicted / rows if rows else None,
-        "mean_observed": positives / rows if rows else None,
-    }
+    """Exactly how well scores rank outcomes (area under the ROC curve) and match their mean."""
+    hits, misses = F.col("hits"), F.col("misses")
+    steps = scored.groupBy(score).agg(
+        F.lit("all").alias("scope"),
+        F.sum(outcome).alias("hits"),
+        F.sum(1 - F.col(outcome)).alias("misses"),
+    )
+    outranked = F.col("misses_so_far") - misses / 2
+    rows = F.zeroifnull(F.sum(hits + misses))
+    reached = running_total(steps, ["scope"], [score], misses, "misses_so_far").agg(
+        rows.alias("rows"),
+        ratio(ratio(F.sum(hits * outranked), F.sum(hits)), F.sum(misses)).alias("auc"),
+        ratio(F.sum(F.col(score) * (hits + misses)), rows).alias("mean_predicted"),
+        ratio(F.sum(hits), rows).alias("mean_observed"),
+    )
+    return reached.first().asDict()
 
 
 def save(
     spark: SparkSession, output_dir: str, models: Sequence[Scorecard], reached: Mapping[str, Any]
 ) -> None:
     """Store fitted models together with the quality they reached on unseen outcomes."""
-    documents = {"model": [model.to_dict() for model in models], "quality": reached}
+    documents = {"model": [asdict(model) for model in models], "quality": reached}
     with Editions(spark, output_dir).draft() as folder:
         for name, document in documents.items():
             storage.write_text(spark, f"{folder}/{name}.json", json.dumps(document, indent=2))
@@ -146,7 +159,10 @@ def _read(spark: SparkSession, output_dir: str, name: str) -> Any:
 
 def load(spark: SparkSession, output_dir: str) -> list[Scorecard]:
     """The stored models: one, or one per fold of a cross-fitted model."""
-    return [Scorecard.from_dict(data) for data in _read(spark, output_dir, "model")]
+    return [
+        Scorecard(**{**data, "levels": [Level(*level) for level in data["levels"]]})
+        for data in _read(spark, output_dir, "model")
+    ]
 
 
 def load_quality(spark: SparkSession, output_dir: str) -> dict[str, float | None]:

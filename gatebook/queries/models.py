@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook import scratch
-from gatebook.models import clusters, demand, propensity
-from gatebook.plans.season import RawSeason
+from gatebook.models import clusters, demand, forecast, propensity
+from gatebook.plans.season import RawSeason, Skip
 
 
 def _store(spark: SparkSession, output_dir: str | None) -> str:
@@ -21,9 +21,17 @@ def fit_demand_factors(
     return demand.fit_demand_factors(season.games, season.valid_sales, _store(spark, output_dir))
 
 
+def sell_through_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each second-half game's final sales as they could be forecast two weeks before it."""
+    season = RawSeason.open(spark, data_dir)
+    return forecast.backtest(season.schedule, season.valid_sales, _store(spark, output_dir))
+
+
 def fan_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Five learned groups of buyers, beside their rule-based segments."""
-    segments = RawSeason.open(spark, data_dir).segments
+    segments = RawSeason.open(spark, data_dir, Skip.GATES | Skip.HALVES).segments
     return clusters.fan_clusters(segments, _store(spark, output_dir))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatebook import scratch
-from gatebook.models import clusters, demand, propensity, scorecard
+from gatebook.models import clusters, demand, forecast, propensity, scorecard
 from gatebook.queries import expected, models
 from gatebook.sources.editions import Editions
 from tests import plans
@@ -69,7 +69,8 @@ def test_scores_rank_unseen_outcomes_and_match_their_mean(
     assert area >= lowest_area
     assert scores.mean() == pytest.approx(outcomes.mean(), abs=0.03)
     reported = scorecard.load_quality(spark, str(tmp_path))
-    assert (reported["rows"], reported["auc"]) == (len(scored), pytest.approx(area, abs=0.001))
+    assert (reported["rows"], reported["auc"]) == (len(scored), pytest.approx(area, abs=1e-12))
+    assert reported["mean_predicted"] == pytest.approx(scores.mean(), abs=1e-12)
 
 
 @pytest.mark.parametrize("season", ["awkward_dir", "tidy_dir", "empty_dir"])
@@ -146,6 +147,27 @@ def test_a_model_is_the_same_refitted_on_other_partitions_or_loaded(spark, sampl
     assert set(refitted.collect()) == set(scored.collect())
 
 
+def test_a_rare_level_among_hundreds_still_moves_the_score(spark):
+    rare = F.col("id") < 20
+    rows = spark.range(15_020).select(
+        F.when(rare, "rare").otherwise(F.format_string("c%d", F.col("id") % 300)).alias("channel"),
+        (rare | (F.floor(F.col("id") / 300) % 10 == 0)).cast("int").alias("bought"),
+    )
+    model = scorecard.fit(rows, "bought", scorecard.Features(numbers=(), labels=("channel",)))
+    assert len(model.levels) == 301
+    assert max(model.levels, key=lambda level: level.weight).shown_as == "channel = rare"
+    new = frame(spark, "channel string", [("rare",), ("c7",), ("unseen",), (None,)])
+    raised, *ordinary = (chance for (chance,) in new.select(model.probability()).collect())
+    assert raised > 0.4
+    assert ordinary == pytest.approx([0.1] * 3, abs=0.02)
+
+
+def test_clusters_that_do_not_settle_are_an_error(awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        clusters.fan_clusters(awkward.segments, str(tmp_path))
+
+
 def test_clusters_are_tight_settled_and_numbered_by_spend(spark, sample, tmp_path):
     found = as_pandas(clusters.fan_clusters(sample.segments, str(tmp_path)))
     points = found[list(clusters.AXES)].to_numpy()
@@ -235,3 +257,46 @@ def test_demand_fits_sparse_schedules_with_wildly_different_sales(spark, tmp_pat
 
 def test_demand_of_a_season_without_games(spark, empty_dir):
     assert models.fit_demand_factors(spark, empty_dir).collect() == []
+
+
+SOLD_SO_FAR = """
+    SELECT game_id,
+           coalesce(sum(quantity) FILTER (purchase_date <= games.game_date - 14), 0)::BIGINT
+               AS sold_by_cutoff,
+           coalesce(sum(quantity), 0)::BIGINT AS tickets_sold
+    FROM games JOIN game_halves USING (game_id) LEFT JOIN valid_sales USING (game_id)
+    WHERE NOT early
+    GROUP BY game_id
+"""
+
+
+def test_forecasts_are_close_and_their_errors_are_reported(spark, data_root, tmp_path):
+    found = as_pandas(models.sell_through_forecast(spark, str(data_root / "sf0.1"), str(tmp_path)))
+    errors = (found.forecast_tickets - found.tickets_sold) / found.tickets_sold.sum()
+    assert errors.abs().sum() <= 0.07
+    assert abs(errors.sum()) <= 0.02
+    reported = spark.read.json(f"{Editions(spark, str(tmp_path)).current()}/error.json").first()
+    assert reported.asDict() == pytest.approx(
+        {"games": len(found), "absolute_error": errors.abs().sum(), "bias": errors.sum()}
+    )
+
+
+@pytest.mark.parametrize("season", ["awkward_dir", "tidy_dir", "empty_dir"])
+def test_every_later_game_gets_a_forecast(spark, request, monkeypatch, season):
+    data_dir = request.getfixturevalue(season)
+    plans.check_every_plan(monkeypatch)
+    found = models.sell_through_forecast(spark, data_dir)
+    assert_matches_sql(found.select(*found.columns[:3]), expected.compose(SOLD_SO_FAR), data_dir)
+    assert all(row.sold_by_cutoff <= row.forecast_tickets < np.inf for row in found.collect())
+
+
+def test_a_forecast_knows_nothing_of_later_or_undated_sales(sample, tmp_path):
+    game = sample.schedule.where("NOT first_half").orderBy("game_date").first()
+    known = sample.valid_sales.where(F.datediff(F.lit(game.game_date), "purchase_date") >= 14)
+    full, blind = (
+        forecast.backtest(sample.schedule, sales, str(tmp_path))
+        .where(F.col("game_id") == game.game_id)
+        .first()
+        for sales in (sample.valid_sales, known.repartition(5))
+    )
+    assert full.forecast_tickets == blind.forecast_tickets > full.sold_by_cutoff
