@@ -6,6 +6,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,14 @@ from gatebook.jobs import (
     refresh,
     report,
     retention,
+    scoring,
     summary,
 )
 from gatebook.operators import measures
 from gatebook.operators.catalogue import MEASURES
 from gatebook.operators.quality import ValidationError
 from gatebook.plans.figures import season_figures
-from gatebook.plans.season import PublishedSeason, RawSeason, Tables
+from gatebook.plans.season import PublishedSeason, RawSeason, Skip, Tables
 from gatebook.queries.index import QUERIES
 from gatebook.reports import standard
 from gatebook.session import build_session
@@ -45,7 +47,10 @@ Command = Callable[[SparkSession, Namespace], None]
 
 _SHOWN_ROWS = 60
 
+_SLICERS = {f"--{field.name.replace('_', '-')}": field.name for field in fields(dashboard.Slicers)}
+
 _ARGUMENTS = {
+    **{flag: {"nargs": "+", "metavar": "LABEL", "help": "keep only these"} for flag in _SLICERS},
     "input": {"help": "folder of raw feeds"},
     "tables": {"help": "folder of published tables: a load's <output>/tables"},
     "results": {"help": "folder that query-pack exported to"},
@@ -53,6 +58,7 @@ _ARGUMENTS = {
     "folder": {"help": "folder that a job stored its results in"},
     "inbox": {"help": "folder with a subfolder of arriving Parquet files for each feed"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "model": {"choices": scoring.MODELS, "metavar": "model", "help": "one of: %(choices)s"},
     "measure": {"nargs": "+", "choices": MEASURES, "metavar": "measure", "help": "%(choices)s"},
     "--gate": {
         "type": load.Gate,
@@ -64,12 +70,6 @@ _ARGUMENTS = {
     "--sql": {"metavar": "FOLDER", "help": "folder of your own SQL reports"},
     "--stop-after": {"choices": refresh.STAGES, "default": refresh.STAGES[-1]},
     "--force": {"action": "store_true", "help": "also run the stages that are up to date"},
-    "--cities": {"nargs": "+", "help": "cities on the retention list (default: all)"},
-    "--age-groups": {
-        "nargs": "+",
-        "default": dashboard.RETENTION_AGE_GROUPS,
-        "help": "age groups on the retention list (default: %(default)s)",
-    },
     "--by": {"nargs": "+", "default": [], "metavar": "TABLE.COLUMN", "help": "columns to group by"},
     "--across": {"metavar": "TABLE.COLUMN", "help": "cross-tabulate one measure by this column"},
     "--filter": {
@@ -134,12 +134,20 @@ def _summary(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the datasets behind the dashboard."""
+    """Rebuild the dashboard's datasets. The options choose the fans on the retention list."""
     season = PublishedSeason.open(spark, args.tables)
-    dashboard.run(season, args.output, args.cities, args.age_groups)
+    age_groups = args.age_groups or dashboard.RETENTION_AGE_GROUPS
+    dashboard.run(season, args.output, args.cities, age_groups)
     _show(dashboard.manifest(spark, args.output))
 
 
+def _slice_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Store pages 2 to 5 of the dashboard under their slicers, in <output>/current."""
+    slicers = dashboard.Slicers(**{name: getattr(args, name) for name in _SLICERS.values()})
+    dashboard.run_sliced(PublishedSeason.open(spark, args.tables), args.output, slicers)
+    _show(dashboard.control_totals(spark, args.output))
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Cut the business report's tables from exported results."""
     report.run(spark, args.results, args.output)
@@ -164,6 +172,21 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.input), args.save)
 
 
+def _fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model to the raw feeds, store it, and show its quality or what it learned."""
+    model = scoring.MODELS[args.model]
+    fitted = model.fit(spark, args.input, args.output)
+    if args.save:
+        _deliver(fitted, args.save)
+    _show(model.report(spark, args.output))
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Apply the model that fit stored in a folder to the same or to newer raw feeds."""
+    season = RawSeason.open(spark, args.input, Skip.GATES | Skip.HALVES)
+    _deliver(scoring.MODELS[args.model].score(season, args.folder), args.save)
+
+
 def _box_office(spark: SparkSession, args: Namespace) -> None:
     """Store the tills' CSV lines as typed sales and quarantine the malformed ones."""
     box_office.run(Feeds(spark, args.input)["box_office_csv"], args.output)
@@ -181,7 +204,9 @@ def _upsert_segments(spark: SparkSession, args: Namespace) -> None:
     """Upsert fresh segments into the stored segment table and count the fans who moved."""
     table = incremental.segment_table(spark, args.output)
     feeds = Feeds(spark, args.input)
-    season = incremental.season_before(feeds, args.as_of) if args.as_of else RawSeason(spark, feeds)
+    season = RawSeason(spark, feeds, skip=Skip.GATES | Skip.HALVES)
+    if args.as_of:
+        season = incremental.season_before(feeds, args.as_of)
     moves = incremental.upsert_segments(table, season.segments)
     kinds = ["change", "old_segment", "segment"]
     _show(moves.groupBy(*kinds).count().orderBy(*kinds))
@@ -222,6 +247,11 @@ def _current(spark: SparkSession, args: Namespace) -> None:
     print(Editions(spark, args.folder).current())
 
 
+def _pin(spark: SparkSession, args: Namespace) -> None:
+    """Put a folder's newest edition at the fixed path <folder>/current, for outside readers."""
+    print(Editions(spark, args.folder).pin())
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the stored outputs under a folder that are no longer needed."""
     for path in retention.superseded(spark, args.folder):
@@ -240,9 +270,12 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "key-numbers": (_key_numbers, ("tables", "output")),
     "summary": (_summary, ("tables", "output")),
     "dashboard": (_dashboard, ("tables", "output", "--cities", "--age-groups")),
+    "slice-dashboard": (_slice_dashboard, ("tables", "output", *_SLICERS)),
     "report": (_report, ("results", "output")),
     "measures": (_measures, ("tables", "measure", "--by", "--across", "--filter", "--save")),
     "query": (_query, ("name", "input", "--save")),
+    "fit": (_fit, ("model", "input", "output", "--save")),
+    "score": (_score, ("model", "input", "folder", "--save")),
     "box-office": (_box_office, ("input", "output")),
     "merge-sales": (_merge_sales, ("input", "output")),
     "upsert-segments": (_upsert_segments, ("input", "output", "--as-of")),
@@ -251,6 +284,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "live-gates": (_live_gates, ("inbox", "output", *_STREAM_OPTIONS)),
     "live-funnel": (_live_funnel, ("inbox", "output", *_STREAM_OPTIONS)),
     "current": (_current, ("folder",)),
+    "pin": (_pin, ("folder",)),
     "superseded": (_superseded, ("folder",)),
 }
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from gatebook.concurrency import for_each
 from gatebook.functions.arithmetic import sum_money
 from gatebook.functions.text import by_label
 from gatebook.operators import dashboards
-from gatebook.operators.joins import row_counts
+from gatebook.operators.joins import row_counts, stack
+from gatebook.operators.measures import ROLLED_UP, Filters
 from gatebook.plans import figures
 from gatebook.plans.season import PublishedSeason, Tables
 from gatebook.sources.editions import Editions
@@ -37,10 +39,48 @@ PAGES = {
     "recommended_actions": 6,
 }
 
+# Further datasets, which are stored with the others but not listed in a manifest.
+EXTRAS = {"no_show_by_tier_day": 2, "roi_by_campaign_type": 4, "engagement_vs_attendance": 5}
+
+# The column whose sum ties the boards of each sliced page to its cards, and the exceptions.
+_CONTROL_BY_PAGE = {2: "ticket_revenue", 3: "buyers", 4: "messages_sent", 5: "engagements"}
+_CONTROL_BY_DATASET = {
+    "sell_through_matrix": "all_days",
+    "retention_targets": "total_spend",
+    "sponsor_activation_matrix": "all_activations",
+}
+
+SLICED = {name: page for name, page in PAGES.items() if page in _CONTROL_BY_PAGE}
+
 # The age groups that the retention list shows unless others are chosen.
 RETENTION_AGE_GROUPS = ("25-34", "35-44")
 
 
+@dataclass(frozen=True)
+class Slicers:
+    """The labels chosen on pages 2 to 5. A slicer without a list keeps everything."""
+
+    tiers: Sequence[str] | None = None
+    day_types: Sequence[str] | None = None
+    months: Sequence[str] | None = None
+    cities: Sequence[str] | None = None
+    age_groups: Sequence[str] | None = None
+    campaign_types: Sequence[str] | None = None
+    channels: Sequence[str] | None = None
+    sponsors: Sequence[str] | None = None
+    sponsor_tiers: Sequence[str] | None = None
+
+    def filters(self, page: int) -> Filters:
+        """The filters that apply to every dataset of a page."""
+        by_page = {
+            2: zip(dashboards.GAME_SLICERS, (self.tiers, self.day_types, self.months)),
+            3: zip(dashboards.FAN_SLICERS, (self.cities, self.age_groups)),
+            4: zip(dashboards.CAMPAIGN_SLICERS, (self.campaign_types, self.channels)),
+            5: zip(dashboards.SPONSOR_SLICERS, (self.sponsors, self.sponsor_tiers)),
+        }
+        return dict(by_page.get(page, ()))
+
+
 class _GameLevelSeason(PublishedSeason):
     """A load with its sales and scans summed per game, which is as fine as any dataset needs.
 
@@ -59,37 +99,79 @@ class _GameLevelSeason(PublishedSeason):
         self.ticket_sales, self.attendance = for_each(self.spark, scratch.stage, [sales, scans])
 
 
-def run(
-    season: PublishedSeason,
-    output_dir: str,
-    cities: Sequence[str] | None = None,
-    age_groups: Sequence[str] | None = RETENTION_AGE_GROUPS,
+def _store(
+    season: PublishedSeason, output_dir: str, slicers_by_dataset: Mapping[str, Slicers]
 ) -> None:
-    """Replace all datasets at once, from one load, so that their totals agree.
-
-    ``cities`` and ``age_groups`` choose the fans on the retention list.
-    """
     season = _GameLevelSeason(season)
     tables = Tables(season)
 
     def build(name: str) -> DataFrame:
+        slicers = slicers_by_dataset[name]
         if name == "recommended_actions":
             return figures.recommended_actions(season)
         if name == "retention_targets":
-            return dashboards.retention_targets(tables, cities, age_groups)
-        return getattr(dashboards, name)(tables)
+            return dashboards.retention_targets(tables, slicers.cities, slicers.age_groups)
+        return getattr(dashboards, name)(tables, slicers.filters((PAGES | EXTRAS)[name]))
 
     with Editions(season.spark, output_dir).draft() as folder:
         for_each(
-            season.spark, lambda name: build(name).write.parquet(f"{folder}/{name}.parquet"), PAGES
+            season.spark,
+            lambda name: build(name).write.parquet(f"{folder}/{name}.parquet"),
+            slicers_by_dataset,
         )
 
 
-def read(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+def run(
+    season: PublishedSeason,
+    output_dir: str,
+    cities: Sequence[str] | None = None,
+    age_groups: Sequence[str] | None = RETENTION_AGE_GROUPS,
+) -> None:
+    """Replace all datasets at once, from one load, so that their totals agree.
+
+    ``cities`` and ``age_groups`` choose the fans on the retention list.
+    """
+    listed = {"retention_targets": Slicers(cities=cities, age_groups=age_groups)}
+    _store(season, output_dir, dict.fromkeys(PAGES | EXTRAS, Slicers()) | listed)
+
+
+def run_sliced(season: PublishedSeason, output_dir: str, slicers: Slicers) -> None:
+    """Replace the cards and boards of pages 2 to 5, each under its own page's slicers.
+
+    Every dataset is always found at ``<output_dir>/current/<name>.parquet``.
+    """
+    _store(season, output_dir, dict.fromkeys(SLICED | EXTRAS, slicers))
+    Editions(season.spark, output_dir).pin()
+
+
+def read(
+    spark: SparkSession, output_dir: str, names: Collection[str] = PAGES
+) -> dict[str, DataFrame]:
     """The current datasets, by name."""
     folder = Editions(spark, output_dir).current()
-    stored = for_each(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), PAGES)
-    return dict(zip(PAGES, stored, strict=True))
+    stored = for_each(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), names)
+    return dict(zip(names, stored, strict=True))
+
+
+def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The size of each stored dataset of pages 2 to 5, and a total to reconcile it by."""
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        amount = F.col(_CONTROL_BY_DATASET.get(name, _CONTROL_BY_PAGE[SLICED[name]]))
+        # Of a dataset with subtotals, only one level may be added up.
+        if "grain" in rows.columns:
+            amount = F.when(F.col("grain") == "both", amount)
+        level = F.col(ROLLED_UP) if ROLLED_UP in rows.columns else F.lit("only")
+        levels = rows.groupBy(level.alias("level"))
+        total = F.zeroifnull(F.max_by("amount", "level")).cast("double")
+        return levels.agg(F.count("*").alias("rows"), F.sum(amount).alias("amount")).agg(
+            F.lit(name).alias("dataset"),
+            F.lit(SLICED[name]).alias("page"),
+            F.zeroifnull(F.sum("rows")).alias("row_count"),
+            total.alias("control_total"),
+        )
+
+    return stack(describe(name, rows) for name, rows in read(spark, output_dir, SLICED).items())
 
 
 def manifest(spark: SparkSession, output_dir: str) -> DataFrame:

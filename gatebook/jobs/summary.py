@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from gatebook import labels
 from gatebook.sources import exports, storage
 from gatebook.sources.editions import Editions
 from gatebook.sources.schemas import DOUBLE, INT, TEXT, columns
@@ -49,7 +50,8 @@ _INSIGHTS: Sequence[_Line] = (
         "Fans drifting away",
         "at_risk_revenue",
         "{at_risk_fans:,} fans bought several games and then stopped. They had spent "
-        "{at_risk_revenue:$,.0f}, or {at_risk_avg_spend:$,.0f} each.",
+        "{at_risk_revenue:$,.0f}, or {at_risk_avg_spend:$,.0f} each, against "
+        "{repeat_avg_spend:$,.0f} for a repeat attendee who still comes.",
     ),
     (
         "Regulars without a plan",
@@ -62,7 +64,8 @@ _INSIGHTS: Sequence[_Line] = (
         "owned_roi",
         "Net return per dollar is {owned_roi:.1f} in the clubs' own channels and {paid_roi:.1f} "
         "in paid media. Among campaign types, {best_campaign_type} leads with "
-        "{best_campaign_type_roi:.1f}.",
+        "{best_campaign_type_roi:.1f}. The best single campaign, {best_campaign}, reaches "
+        "{best_campaign_roi:.1f} at {best_campaign_cpa:$,.2f} for each conversion.",
     ),
 )
 
@@ -71,8 +74,9 @@ _ACTIONS: Sequence[_Line] = (
         "Win back at-risk fans",
         "at_risk_recover",
         "Work down the list of {at_risk_fans:,} at-risk fans, and invite the "
-        "{first_time_buyers:,} newest buyers to a second game. If {recovery:.0%} of the at-risk "
-        "spend returns: {at_risk_recover:$,.0f}.",
+        "{first_time_buyers:,} newest buyers to a second game: a repeat attendee spends "
+        "{repeat_avg_spend:$,.0f} and a first-time buyer {first_time_avg_spend:$,.0f}. "
+        "If {recovery:.0%} of the at-risk spend returns: {at_risk_recover:$,.0f}.",
     ),
     (
         "Discount the soft games",
@@ -131,7 +135,13 @@ class _Wording(string.Formatter):
 
 def compose(figures: Mapping[str, Any], segments: Sequence[Mapping[str, Any]]) -> list[Row]:
     """The summary's lines, from the season's figures and the rows of the segment report."""
-    season = {**figures, "weak_sponsor_names": " and ".join(figures["weak_sponsors"]) or None}
+    spend = {segment["segment"]: segment["avg_spend_per_fan"] for segment in segments}
+    season = {
+        **figures,
+        "weak_sponsor_names": " and ".join(figures["weak_sponsors"]) or None,
+        "repeat_avg_spend": spend.get(labels.REPEAT),
+        "first_time_avg_spend": spend.get(labels.FIRST_TIME),
+    }
     earning = [segment for segment in segments if segment["total_revenue"] > 0]
     sections = {
         "Headlines": [(line, season) for line in _HEADLINES],

@@ -10,17 +10,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook import scratch
+from gatebook import labels, scratch
 from gatebook.jobs import box_office, dashboard, load, query_pack, report, summary
 from gatebook.jobs import key_numbers as key_numbers_job
 from gatebook.jobs.load import Gate
 from gatebook.jobs.refresh import Refresh
 from gatebook.operators.joins import stack
 from gatebook.plans.figures import season_figures
-from gatebook.plans.season import FullSeason, PublishedSeason, RawSeason
+from gatebook.plans.season import FullSeason, PublishedSeason, RawSeason, Skip
 from gatebook.reports import standard
+from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
 
+_EXAMPLE_SLICERS = dashboard.Slicers(
+    tiers=("Standard", "Value"),
+    day_types=(labels.WEEKEND,),
+    age_groups=("18-24", "25-34"),
+    channels=labels.OWNED_CHANNELS,
+    sponsor_tiers=("Marquee",),
+)
+
 
 def _published(spark: SparkSession, data_dir: str) -> PublishedSeason:
     return load.write_tables(Feeds(spark, data_dir), scratch.new_folder(spark, "tables")).season
@@ -60,9 +69,22 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.manifest(spark, output_dir)
 
 
+def slice_dashboard(
+    spark: SparkSession, data_dir: str, slicers: dashboard.Slicers = _EXAMPLE_SLICERS
+) -> DataFrame:
+    """Store pages 2 to 5 under their slicers, at fixed paths; each dataset's control total."""
+    folder = scratch.new_folder(spark, "sliced-dashboard")
+    tables = Editions(spark, f"{folder}/{load.TABLES}")
+    with tables.draft() as edition:
+        load.write_tables(Feeds(spark, data_dir), edition)
+    dashboard.run_sliced(PublishedSeason(spark, tables.pin()), f"{folder}/dashboard", slicers)
+    return dashboard.control_totals(spark, f"{folder}/dashboard")
+
+
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export four reports and cut the business report's tables from them; the weakest games."""
-    season, folder = RawSeason.open(spark, data_dir), scratch.new_folder(spark, "report")
+    season = RawSeason.open(spark, data_dir, Skip.HALVES)
+    folder = scratch.new_folder(spark, "report")
     sources = {
         report.GAMES: partial(standard.game_performance, season),
         report.SEGMENTS: partial(standard.segment_value, season),

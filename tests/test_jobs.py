@@ -7,13 +7,17 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from gatebook import cli
+from gatebook import cli, scratch
+from gatebook.concurrency import for_each
 from gatebook.jobs import box_office, dashboard, incremental, load, query_pack, summary
 from gatebook.jobs.load import Gate
 from gatebook.jobs.refresh import STAGES, Refresh, StageError
+from gatebook.operators import dashboards
 from gatebook.plans.season import PublishedSeason, RawSeason, Tables
 from gatebook.queries import expected, jobs
+from gatebook.sources import schemas
 from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
 from tests import building
@@ -58,9 +62,11 @@ def test_a_refresh_stores_every_stages_outputs(spark, refreshed):
 
     brief = (current(spark, refreshed / "summary") / "summary.md").read_text()
     assert "$120 from 2 games" in brief
+    assert "a repeat attendee spends $80 and a first-time buyer n/a" in brief
+    assert "The best single campaign, Autumn, reaches 3.0 at $10.00" in brief
     assert "If 25% of them go at 20% off: $72." in brief
     assert len(list(current(spark, refreshed / "results").glob("*.csv"))) == 12
-    assert len(list(current(spark, refreshed / "dashboard").glob("*.parquet"))) == 16
+    assert len(list(current(spark, refreshed / "dashboard").glob("*.parquet"))) == 16 + 3
 
     weakest = csv_rows(current(spark, refreshed / "report") / "weakest_games.csv")
     assert [row["opponent"] for row in weakest] == [' Söder, "the Herons"', "Owls"]
@@ -136,6 +142,90 @@ def test_sql_files_become_exports_and_a_bad_one_is_named(spark, refreshed, tmp_p
     assert sorted(query_pack.manifest(spark, str(output)).collect()) == wanted
 
 
+def test_no_report_starts_after_one_has_failed(spark, refreshed, tmp_path):
+    statements = {
+        "03_later": "SELECT 1",
+        "02_bad": "SELECT string(raise_error(fan_id)) FROM fans",
+        "01_good": "SELECT game_id FROM v_game_summary",
+    }
+    season = PublishedSeason.open(spark, f"{refreshed}/tables")
+    with pytest.raises(query_pack.ReportError, match="02_bad.sql"):
+        query_pack.run_statements(season, statements, str(tmp_path))
+    assert [path.parent.name for path in tmp_path.glob("*/*/_SUCCESS")] == ["01_good.csv"]
+    assert not list(tmp_path.glob("*/03_later.csv"))
+
+
+def test_sliced_pages_equal_the_pages_of_the_kept_rows(spark, awkward_dir, tmp_path):
+    season = load.write_tables(Feeds(spark, awkward_dir), f"{tmp_path}/tables").season
+    slicers = dashboard.Slicers(
+        day_types=["Weekday"],
+        age_groups=["18-24", "65+"],
+        channels=["Email", "SMS"],
+        sponsor_tiers=["Marquee", "Standard"],
+    )
+    conditions = {
+        2: ("games", "day_type = 'Weekday'"),
+        3: ("fans", "age_group IN ('18-24', '65+')"),
+        4: ("campaigns", "channel IN ('Email', 'SMS')"),
+        5: ("games", "opponent_tier IN ('Marquee', 'Standard')"),
+    }
+    dashboard.run_sliced(season, f"{tmp_path}/out", slicers)
+
+    def compare(dataset):
+        name, page = dataset
+        (dimension, condition), tables = conditions[page], dict(Tables(season))
+        key = schemas.PRIMARY_KEYS[dimension]
+        kept = F.col(key).isin([row[key] for row in tables[dimension].where(condition).collect()])
+        tables |= {it: rows.where(kept) for it, rows in tables.items() if key in rows.columns}
+        stored = spark.read.parquet(f"{tmp_path}/out/current/{name}.parquet").collect()
+        assert stored
+        assert_same_rows(stored, getattr(dashboards, name)(tables).collect())
+
+    for_each(spark, compare, (dashboard.SLICED | dashboard.EXTRAS).items())
+    controls = dashboard.control_totals(spark, f"{tmp_path}/out").collect()
+    alike = [row for row in controls if row[0] not in ("sell_through_matrix", "retention_targets")]
+    assert len(controls) == 14
+    assert all(row.control_total > 0 for row in controls)
+    # Messages to unknown fans have no segment, so only page 4 has two different totals.
+    assert sorted(page for page, _ in {(it.page, it[-1]) for it in alike}) == [2, 3, 4, 4, 5]
+
+
+def test_slicers_that_keep_nothing_give_zero_totals(spark, refreshed, tmp_path):
+    nothing = ["--months", "May 1999", "--cities", "Nowhere", "--campaign-types", "None"]
+    arguments = [refreshed / "tables", tmp_path, *nothing, "--sponsors", "Nobody"]
+    assert command(spark, "slice-dashboard", *arguments) == 0
+    controls = dashboard.control_totals(spark, str(tmp_path)).collect()
+    assert sorted(controls) == sorted((*dataset, 0, 0) for dataset in dashboard.SLICED.items())
+
+
+@pytest.mark.parametrize(
+    ("model", "shown", "scored"),
+    [
+        ("retention", "auc", ["F1"]),
+        ("no-show", "auc", ["T1", "T2", "T3", "T4"]),
+        ("conversion", "auc", ["R1", "R2"]),
+        ("clusters", "z_spend", ["F1", "F2"]),
+        ("demand", "factor", ["G1", "G2"]),
+        ("forecast", "absolute_error", ["G1", "G2"]),
+    ],
+)
+def test_a_stored_model_outlives_scratch_and_scores_new_rows(
+    spark, sample_dir, tmp_path, capsys, model, shown, scored
+):
+    with scratch.scope(spark):
+        assert command(spark, "fit", model, sample_dir, tmp_path / "model") == 0
+    assert shown in capsys.readouterr().out
+
+    newer = building.tidy_season()
+    newer["ticket_sales"].append(sale("T4", game_id="G2"))
+    newer["campaign_responses"].append({"response_id": "R2", "campaign_id": "C1", "fan_id": "F2"})
+    folders = [building.write_feeds(tmp_path / "newer", newer), tmp_path / "model"]
+    assert command(spark, "score", model, *folders, "--save", tmp_path / "scores.parquet") == 0
+    rows = spark.read.parquet(str(tmp_path / "scores.parquet")).collect()
+    assert sorted(row[0] for row in rows) == scored
+    assert all(row[-1] > 0 for row in rows)
+
+
 def test_measures_and_queries_from_the_command_line(spark, refreshed, tidy_dir, tmp_path):
     sliced = ["--by", "games.day_type", "--filter", "fans.city", "Alder", "Elm"]
     arguments = ["measures", refreshed / "tables", "tickets_sold", *sliced]
