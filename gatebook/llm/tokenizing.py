@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +15,22 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gatebook.llm.ragged import bounds_of
-from gatebook.llm.words import cut_bytes, utf8
+from gatebook.llm.words import among, cut_bytes, utf8
 
 ID_BYTES = 4
 MEMO_BYTES = 96 << 20
 MEMO_ENTRY_OVERHEAD = 120
-ENCODE_BATCH = 2048
 
 # The first bytes in UTF-8 of every character that Unicode counts as white space, and a few more.
 MAY_BEGIN_WHITESPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# A run of Latin, Greek or Cyrillic letters, which a byte-level tokenizer hands its model whole.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+")
+
+# A byte-level model reads printable bytes as themselves and the others as code points from 256.
+_UNPRINTABLE = [code for code in range(256) if code == 32 or not chr(code).isprintable()]
+BYTE_ALPHABET = "".join(
+    chr(256 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code) for code in range(256)
+)
 
 
 def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -31,14 +41,18 @@ def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 class Encoder:
     """Gives the ids that the ``tokenizers`` library gives for whole texts, several times faster.
 
-    A byte-level tokenizer always starts a token at a space that comes before a visible character.
-    Texts are cut there, and the ids of each cut are remembered up to a fixed amount of memory.
-    Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer always starts a token at a space before a visible character, and at
+    punctuation after a letter. Texts are cut there, and the ids of each cut are remembered up to a
+    fixed amount of memory. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        self.definition = definition
-        self.cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
+        settings = json.loads(definition)
+        added = [token["content"].encode() for token in settings["added_tokens"]]
+        self.definition, self.is_byte_level = definition, _is_byte_level(settings)
+        # No cut is made inside an added token, or just before a space that leads up to one.
+        self.punctuation = string.punctuation.encode().translate(None, b"".join(added))
+        self.invisible = MAY_BEGIN_WHITESPACE + bytes(token[0] for token in added)
         self.tokenizer: Tokenizer | None = None
         self.memo: dict[bytes, bytes] = {}
         self.memo_bytes = 0
@@ -48,10 +62,10 @@ class Encoder:
         encoded = utf8(texts)
         data, text_bounds = b"".join(encoded), bounds_of([len(text) for text in encoded])
         begins = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_spaces:
-            visible = data.translate(bytes(b not in MAY_BEGIN_WHITESPACE for b in range(256)))
-            spaces = np.frombuffer(data, np.uint8) == ord(" ")
-            begins[:-2] = spaces[:-1] & np.frombuffer(visible, bool)[1:]
+        if self.is_byte_level:
+            letters = among(data, string.ascii_letters.encode())
+            begins[:-2] = among(data, b" ")[:-1] & ~among(data, self.invisible)[1:]
+            begins[1:-1] |= letters[:-1] & among(data, self.punctuation)[1:]
         begins[text_bounds] = True
         bounds = np.flatnonzero(begins)
 
@@ -63,35 +77,36 @@ class Encoder:
 
     def _ids(self, cuts: list[bytes]) -> list[bytes]:
         if self.tokenizer is None:
-            # Spark already runs one task on each core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             self.tokenizer = Tokenizer.from_str(self.definition)
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
         if self.memo_bytes > MEMO_BYTES:
             self.memo, self.memo_bytes = {}, 0
+        memo, merge = self.memo, self.tokenizer.model.tokenize
+
+        def learn(cut: bytes) -> bytes:
+            text = cut.decode(errors="replace")
+            if self.is_byte_level and PLAIN_WORD.fullmatch(text):
+                ids = [token.id for token in merge(cut.decode("latin-1").translate(BYTE_ALPHABET))]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            memo[cut] = packed = struct.pack(f"<{len(ids)}I", *ids)
+            self.memo_bytes += len(cut) + len(packed) + MEMO_ENTRY_OVERHEAD
+            return packed
 
-        known = list(map(self.memo.get, cuts))
-        missing = [index for index, ids in enumerate(known) if ids is None]
-        for first in range(0, len(missing), ENCODE_BATCH):
-            batch = missing[first : first + ENCODE_BATCH]
-            inputs = [cuts[index].decode(errors="replace") for index in batch]
-            encodings = self.tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
-            for index, encoding in zip(batch, encodings):
-                known[index] = self.memo[cuts[index]] = np.array(encoding.ids, "<u4").tobytes()
-                self.memo_bytes += len(cuts[index]) + len(known[index]) + MEMO_ENTRY_OVERHEAD
-        return known
+        return [ids or learn(cut) for cut, ids in zip(cuts, list(map(memo.get, cuts)))]
 
 
-def _cuts_at_spaces(settings: dict) -> bool:
-    splitter = settings.get("pre_tokenizer") or {}
+def _is_byte_level(settings: dict) -> bool:
+    """Whether only the standard byte-level pattern decides where words and spaces are split."""
+    splitter = settings["pre_tokenizer"] or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not settings.get("normalizer")
+        and not splitter["add_prefix_space"]
+        and not settings["normalizer"]
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in settings.get("added_tokens", ())
+            token["lstrip"] or token["rstrip"] or re.search(r"^\w| ", token["content"])
+            for token in settings["added_tokens"]
         )
     )

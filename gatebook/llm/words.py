@@ -47,6 +47,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def among(data: bytes, members: bytes) -> np.ndarray:
+    """Whether each byte of ``data`` is one of ``members``."""
+    return np.frombuffer(data.translate(bytes(code in members for code in range(256))), bool)
+
+
 def cut_bytes(data: bytes, bounds: np.ndarray) -> pa.LargeBinaryArray:
     """View consecutive stretches of ``data`` as an Arrow array."""
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
@@ -57,8 +62,8 @@ def split_words(texts: pa.Array, separators: bytes, *, lower: bool = True) -> Wo
     """Cut texts at runs of ``separators``, lower-casing A to Z unless told not to."""
     encoded = utf8(texts)
     data = b" ".join([b"", *encoded, b""])
-    inside = np.frombuffer(data.translate(bytes(b not in separators for b in range(256))), bool)
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    between = among(data, separators)
+    edges = np.flatnonzero(between[1:] != between[:-1])
     starts, ends = edges[::2], edges[1::2]
     packed = data.translate(bytes(range(256)).lower() if lower else None, separators)
     text_starts = bounds_of([len(text) + 1 for text in encoded])
