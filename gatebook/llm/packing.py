@@ -24,7 +24,7 @@ def pack_documents(
     *,
     window: int = 2048,
     end_id: int = 1,
-    pool_pieces: int = 8192,
+    pool_pieces: int = 4096,
 ) -> DataFrame:
     """Tokenize the documents and place every id in a sequence of at most ``window`` ids.
 
