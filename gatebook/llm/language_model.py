@@ -25,6 +25,7 @@ from gatebook import scratch
 from gatebook.llm import gru
 from gatebook.llm.columns import text_or_empty
 from gatebook.llm.ragged import bounds_of, grouped, owners, sums
+from gatebook.llm.skew import id_salt
 from gatebook.llm.subwords import mix, to_bucket
 from gatebook.llm.words import (
     BLOCK_BYTES,
@@ -216,8 +217,8 @@ def train(
     """
     weights = network.initial(vocabulary.unit_mass, settings.seed)
     shards = math.ceil(vocabulary.tokens / settings.shard_tokens)
-    drawn = encoded.select("units", F.xxhash64("doc_id", "n_tokens").alias("draw"))
-    sharded = drawn.withColumn("shard", F.pmod("draw", F.lit(shards)))
+    draw = F.xxhash64("doc_id", "n_tokens", id_salt(encoded)).alias("draw")
+    sharded = encoded.select("units", draw).withColumn("shard", F.pmod("draw", F.lit(shards)))
     first, size = 0, 1
     while first < shards:
         wave = sharded.where(F.col("shard").between(first, first + size - 1))

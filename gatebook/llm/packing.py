@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.llm.skew import id_salt
 from gatebook.llm.tokenizing import ID_BYTES, Encoder
 from gatebook.llm.words import annotate
 
@@ -38,11 +39,12 @@ def pack_documents(
 
     Pieces are hashed into pools of at most about ``pool_pieces``, which are packed independently.
     That bounds a task's memory and wastes about one window for each pool. Equally long pieces are
-    taken in the order of id and start, so the result does not depend on the input's partitions.
+    taken in the order of id and start, so the same documents always give the same sequences.
 
     A null or empty text is the one id ``end_id``. Repeated rows are each packed, null ids are
     kept, and other columns are left out.
     """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     # No text has more tokens than bytes.
     most_pieces = F.sum(F.floor(F.zeroifnull(F.octet_length("text")) / window) + 1)
     pools = (docs.agg(most_pieces).first()[0] or 0) // pool_pieces + 1
@@ -57,7 +59,7 @@ def pack_documents(
         return numbered.append_column("offset", pa.array(offsets, pa.int64()))
 
     pieces = cut_documents(docs, tokenizer, window, end_id)
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools))
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", id_salt(docs)), F.lit(pools))
     return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, PLACED)
 
 
@@ -74,7 +76,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int, end_id: int) ->
     tokenized = annotate(docs, "doc_tokens long, pieces array<binary>", cut)
     pieces = tokenized.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("piece", "ids"))
     return pieces.select(
-        F.col("doc_id").cast("long"),
+        "doc_id",
         (F.col("piece").cast("long") * window).alias("start"),
         (F.octet_length("ids") / ID_BYTES).cast("long").alias("length"),
         "ids",

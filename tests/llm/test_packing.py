@@ -1,5 +1,6 @@
 import random
 import zlib
+from functools import partial
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -42,11 +43,11 @@ def sequence_lengths(placed):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_word_equals_encoding_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 10_000)
-    parts = [*"     \n\t\r\x1c\x85\xa0   　.1é東😀", "the", "'s", "<|endoftext|>"]
+    parts = [*"     \n\t\r\x1c\x85\xa0   　.,|'1éßжλ×東😀", "the", "'s", "<|endoftext|>"]
     draw, encoder = random.Random(0), Encoder(read_tokenizer(name))
     whole = Tokenizer.from_str(read_tokenizer(name))
-    for size in (1, 1000, 1000):
-        texts = ["", *("".join(draw.choices(parts, k=draw.randint(0, 20))) for _ in range(size - 1))]
+    for size in (0, 1000, 1000):
+        texts = ["", *("".join(draw.choices(parts, k=draw.randint(0, 20))) for _ in range(size))]
         expected = [as_bytes(whole.encode(text, add_special_tokens=False).ids) for text in texts]
         assert encoder.encode(pa.array(texts)) == expected
 
@@ -63,9 +64,11 @@ def test_each_length_takes_the_tightest_open_window(window):
 
 def test_every_id_lands_in_exactly_one_place(spark, tokenizer):
     rows = [*odd_rows(), *((n, prose(n % 37, n)) for n in range(200))]
-    packed = pack_documents(frame(spark, rows), read_tokenizer(), window=100, pool_pieces=500)
+    pack = partial(pack_documents, tokenizer=read_tokenizer(), window=100, pool_pieces=500)
+    packed = pack(frame(spark, rows))
     placed = packed.collect()
-    assert in_order(piece[:5] for piece in placed) == in_order(expected_pieces(tokenizer, rows, 100))
+    expected = expected_pieces(tokenizer, rows, 100)
+    assert in_order(piece[:5] for piece in placed) == in_order(expected)
     assert max(sequence_lengths(placed)) == 100
 
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, window=100).collect()}
@@ -74,8 +77,15 @@ def test_every_id_lands_in_exactly_one_place(spark, tokenizer):
     for row in sequences.values():
         assert len(row.ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 100)
 
-    again = pack_documents(frame(spark, rows[::-1], 5), read_tokenizer(), window=100, pool_pieces=500)
-    assert in_order(again.collect()) == in_order(placed)
+    assert in_order(pack(frame(spark, rows[::-1], 5)).collect()) == in_order(placed)
+
+
+def test_a_row_repeated_thousands_of_times_is_shared_among_pools(spark):
+    docs = frame(spark, [(1, "again and again")] * 4000, partitions=8)
+    placed = pack_documents(docs, read_tokenizer(), pool_pieces=100).collect()
+    assert len(placed) == 4000
+    assert len({piece.sequence_id >> 32 for piece in placed}) > 4
+    assert max(sequence_lengths(placed)) <= 2048
 
 
 def test_the_sample_is_packed_with_little_padding(spark, sample_dir, tokenizer):
