@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatebook import scratch
 from gatebook.operators.joins import lookup
 
-MAX_ROUNDS = 200
+MAX_PASSES = 200
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,23 +16,23 @@ def components(links: DataFrame) -> DataFrame:
 
     Returns each linked ``node`` with its ``root``, the one member that stands for its component.
 
-    In each round every node moves to the first of itself and its neighbours in a fresh
+    In each pass every node moves to the first of itself and its neighbours in a fresh
     pseudo-random order. That shrinks any graph, long chains included, by a constant factor on
-    average. Each round is stored, and a hub's links are combined before they are shuffled.
+    average. Each pass is stored, and a hub's links are combined before they are shuffled.
     """
-    rounds = []
+    passes = []
     links = scratch.stage(_tidy(links))
     while not links.isEmpty():
-        if len(rounds) == MAX_ROUNDS:
-            raise RuntimeError(f"Components did not settle in {MAX_ROUNDS} rounds")
-        moves = scratch.stage(_moves(links, seed=len(rounds)))
-        rounds.append(moves)
+        if len(passes) == MAX_PASSES:
+            raise RuntimeError(f"Components did not settle in {MAX_PASSES} passes")
+        moves = scratch.stage(_moves(links, seed=len(passes)))
+        passes.append(moves)
         links = scratch.stage(_tidy(relabel(relabel(links, "a", moves), "b", moves)))
 
-    if not rounds:
+    if not passes:
         return links.toDF("node", "root")
-    ends = rounds.pop()
-    for moves in reversed(rounds):
+    ends = passes.pop()
+    for moves in reversed(passes):
         ends = relabel(moves, "root", ends)
     return scratch.stage(ends)
 

@@ -97,7 +97,7 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def broken_rule(line: Column, rules: Rules) -> Column:
     """The first of ``navigation``, ``boilerplate`` and ``punctuation`` that a line breaks."""
 
-    def judge(n_words: Column) -> Column:
+    def first_broken(n_words: Column) -> Column:
         separators = _count(line, MENU_SEPARATOR)
         menu = (separators >= rules.menu_separators) & (
             n_words - separators <= (separators + 1) * rules.menu_entry_words
@@ -114,7 +114,7 @@ def broken_rule(line: Column, rules: Rules) -> Column:
             .when((n_words > 0) & (fragment | noisy | loud), "punctuation")
         )
 
-    return let(_count(line, r"\S+"), judge)
+    return let(_count(line, r"\S+"), first_broken)
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:

@@ -1,5 +1,3 @@
-import random
-
 import duckdb
 import numpy as np
 import pytest

@@ -28,7 +28,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     for first, end in pairwise(bounds):
         places = list(range(first, end))
         paths = [list(path) for path in product(range(3), repeat=end - first)]
-        odds = np.exp([emissions[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        odds = np.exp([emissions[places, path].sum() for path in paths])
+        odds *= np.exp([transitions[path[:-1], path[1:]].sum() for path in paths])
         for path, chance in zip(paths, odds / odds.sum()):
             chances[places, path] += chance
             for before, after in pairwise(path):

@@ -93,4 +93,5 @@ def test_exactly_one_row_of_a_group_stays(spark):
 def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir).select("doc_id", "text").collect()
     expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in brute_force(rows)]
-    assert in_order(queries.near_duplicate_groups(spark, sample_dir).collect()) == in_order(expected)
+    found = queries.near_duplicate_groups(spark, sample_dir).collect()
+    assert in_order(found) == in_order(expected)

@@ -41,7 +41,8 @@ def test_versions_are_stored_and_keep_their_slots(spark, tmp_path):
     first = sharding.rebalance(docs, folder, 4, slots=2000)
     second = sharding.rebalance(docs, folder, 5)
     assert (first.version, second.version, len(second.shard_of_slot)) == (1, 2, 2000)
-    assert (sharding.load_map(spark, folder, 1), sharding.load_map(spark, folder)) == (first, second)
+    assert sharding.load_map(spark, folder, version=1) == first
+    assert sharding.load_map(spark, folder) == second
     with pytest.raises(ValueError, match="between 1 and 2000"):
         sharding.rebalance(docs, folder, 0)
 
