@@ -24,7 +24,7 @@ def _fill_from_middle_rows(gaps: DataFrame, amount: str, units: str) -> DataFram
         "_denominator": lower_units * upper_units * 2,
     }
     fill = divide_half_even(F.col("_numerator"), F.col("_denominator")) / 100
-    return gaps.withColumns(fraction).withColumn(amount, F.coalesce(amount, fill.try_cast(MONEY)))
+    return gaps.withColumns(fraction).withColumn(amount, fill.try_cast(MONEY))
 
 
 def fill_gaps(
@@ -44,24 +44,29 @@ def fill_gaps(
     ``priced`` is read once for all levels, and medians are only found for groups with a gap. Its
     column ``copies`` may say how many rows each one stands for.
     """
-    keys = list(dict.fromkeys(name for level in levels for name in level))
-
-    def group(level: Sequence[str]) -> Column:
-        """A level's columns beside nulls for the others; null for a row that lacks one."""
-        cells = [F.when(F.lit(name in level), F.col(name)).alias(name) for name in keys]
-        return F.when(reduce(and_, map(F.isnotnull, level)), F.struct(*cells))
-
-    each_group = F.explode(F.array(*map(group, levels)))
-    wanted = gaps.select(each_group.alias("_group")).distinct()
-    similar = lookup(priced.withColumn("_group", each_group), wanted, ["_group"], "left_semi")
-    unit_price = cents(amount) / F.col(units)
-    middle = middle_rows(similar, ["_group"], unit_price, [amount, units], copies)
-
-    filled = gaps
-    for level in levels:
-        beside = lookup(filled.withColumn("_group", group(level)), middle, ["_group"])
-        filled = _fill_from_middle_rows(beside, amount, units).select(*gaps.columns)
-    return filled
+    width = max(map(len, levels))
+    keys = ["_level", *(f"_part{index}" for index in range(width))]
+
+    def group(number: int) -> Column:
+        """A row's group at one level, in a shape that all the levels share."""
+        parts = [F.col(name).cast("string") for name in levels[number]]
+        cells = [F.lit(number), *parts, *[F.lit("")] * (width - len(parts))]
+        return F.struct(*[cell.alias(key) for cell, key in zip(cells, keys, strict=True)])
+
+    groups = [group(number) for number in range(len(levels))]
+    each_group = F.inline(F.array(*groups))
+    wanted = gaps.select(each_group).distinct()
+    similar = lookup(priced.select("*", each_group), wanted, keys, "left_semi")
+    middle = middle_rows(similar, keys, cents(amount) / F.col(units), [amount, units], copies)
+    found = F.struct(*middle.columns[len(keys) :])
+    middle = scratch.stage(middle.select(F.struct(*keys).alias("_group"), found.alias("_middle")))
+
+    beside, by_level = gaps, [f"_middle{number}" for number in range(len(levels))]
+    for own_group, name in zip(groups, by_level, strict=True):
+        table = middle.withColumnRenamed("_middle", name)
+        beside = lookup(beside.withColumn("_group", own_group), table, ["_group"])
+    closest = beside.withColumn("_middle", F.coalesce(*by_level)).select(*gaps.columns, "_middle.*")
+    return _fill_from_middle_rows(closest, amount, units).select(*gaps.columns)
 
 
 def impute_by_group_median(

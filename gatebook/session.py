@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan to its listeners after every stage; the default form is slow to write.
+    "spark.sql.ui.explainMode": "simple",
     # A refresh generates far more than the default 100 classes and uses many of them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }

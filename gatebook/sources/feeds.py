@@ -62,7 +62,7 @@ class Feeds:
         if path.endswith(".csv"):
             present = self._csv_reader().csv(path).columns
         else:
-            present = self.spark.read.parquet(path).columns
+            present = storage.parquet_columns(self.spark, path)
             needed += [schemas.LOADED_AT] if name in schemas.REDELIVERED else []
         if lacking := [column for column in needed if column not in present]:
             raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")

@@ -27,6 +27,24 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def parquet_columns(spark: SparkSession, location: str) -> list[str]:
+    """The columns of a Parquet file or folder, from one footer and its partition folders' names.
+
+    Letting Spark infer the schema would list every file and then start a job.
+    """
+    filesystem, path = resolve(spark, location)
+    root, files = filesystem.makeQualified(path).toString(), filesystem.listFiles(path, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        below = file.toString().removeprefix(root)
+        if not re.search("/[._]", below):
+            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+            schema = reader.readFooter(filesystem.getConf(), file).getFileMetaData().getSchema()
+            stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+            return stored + re.findall("/([^/=]+)=", below)
+    raise FileNotFoundError(f"There is no Parquet file in {location}")
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder within its file system. The target must not exist yet."""
     filesystem, path = resolve(spark, source)

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": QUICK_JVM,
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
     }
     with build_session("local[*]", settings) as session:

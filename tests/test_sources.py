@@ -69,6 +69,13 @@ def test_a_parquet_feed_that_lacks_a_column_stops_any_query(spark, tmp_path, nam
         QUERIES[name](spark, data_dir)
 
 
+def test_a_partitioned_feed_has_its_folders_column(spark, tmp_path):
+    games = feed(spark, "games", tidy_season()["games"])
+    games.write.partitionBy("opponent_tier").parquet(str(tmp_path / "games.parquet"))
+    tiers = Feeds(spark, str(tmp_path))["games"].select("game_id", "opponent_tier")
+    assert dict(tiers.collect()) == {"G1": "Value", "G2": "Marquee"}
+
+
 def test_csv_exports_round_trip(spark, tmp_path):
     texts = ["a,b", ' "quoted" ', "back\\slash\\", "two\r\nlines\n", "霧町", "#", "NA", "", None]
     rows = [(text, n, n / 7, Decimal("0.10")) for n, text in enumerate(texts)]
