@@ -41,7 +41,9 @@ def find_contamination(
       but is not listed;
     - ``contaminated``: some word, and at least ``min_hit_percent`` of the words, are hit.
 
-    A null text has no words. Texts are searched whole, and repeated items count once.
+    A null text has no words. Texts are searched whole, and repeated items count once. Repeated
+    rows and null ids each get their result, an empty table stays empty, and input columns named
+    like the added ones are replaced.
 
     The benchmark travels to the tasks in parts of about ``part_bytes`` of text, and the corpus is
     read once for each part. Texts are only shuffled to meet the hits of an earlier part.

@@ -115,7 +115,8 @@ def identify(docs: DataFrame, model: LanguageField) -> DataFrame:
     - ``lang_spans``: half-open ranges of word positions with their likeliest language.
 
     A null text, a text without letters, and any text under a model that had nothing to learn
-    from is ``und`` with score 0. Each row is labelled alone.
+    from is ``und`` with score 0. Each row is labelled alone, whatever its id. Input columns named
+    like the added ones are replaced, and an empty table stays empty.
     """
     # A block's arrays have a column for each language.
     block_bytes = 4 * BLOCK_BYTES // max(len(model.languages), 4)

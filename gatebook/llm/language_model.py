@@ -117,7 +117,7 @@ def score_corpus(docs: DataFrame, held_out: Column, settings: Settings = Setting
 
     A null or empty text is one end token. Repeated rows are each counted and scored, and words of
     equal count are ranked by their bytes. Without training rows every base score is 0. Other
-    columns are left out.
+    columns are left out, null ids are kept, and an empty table gives an empty result.
     """
     flagged = docs.select(
         "doc_id", text_or_empty().alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")

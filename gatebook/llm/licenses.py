@@ -80,7 +80,9 @@ def scan(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
       ``base`` always stands;
     - ``score``: the confidence of the surest one, or 0 without any.
 
-    A null text counts as empty, and each row is scanned alone.
+    A null text counts as empty and has no labels. Each row is scanned alone, whatever its id and
+    however often it repeats. Input columns named like the added ones are replaced, and an empty
+    table stays empty.
     """
     scanner = _Scanner(standard_rules() if rules is None else rules)
     standing = F.filter("detections", lambda found: ~found.suppressed | (found.kind == "base"))

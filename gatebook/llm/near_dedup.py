@@ -53,7 +53,7 @@ def find_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
 
     ``component_id`` is the smallest id reachable over links, or null if all of them are null.
     ``is_first`` marks the document that stands for the component; rows that repeat its id and
-    text are marked too. Texts are read whole, and other columns are left out.
+    text are marked too. Texts are read whole, other columns are left out, and no rows give none.
     """
     shingle = simhash.shingle
     hashed = annotate(docs, "fingerprint long", lambda texts: [fingerprints(texts, shingle)])

@@ -42,7 +42,7 @@ def pack_documents(
     taken in the order of id and start, so the same documents always give the same sequences.
 
     A null or empty text is the one id ``end_id``. Repeated rows are each packed, null ids are
-    kept, and other columns are left out.
+    kept, other columns are left out, and an empty table gives no pieces.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     # No text has more tokens than bytes.

@@ -76,7 +76,7 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     A null text counts as empty: all counts are 0 and the document is not kept. Its ``clean_text``
     is empty. Texts of any length are read whole, each row is judged alone, and a value exactly at
-    a threshold passes.
+    a threshold passes. Input columns named like the added ones are replaced; no rows give none.
     """
     text = text_or_empty()
     words = F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")

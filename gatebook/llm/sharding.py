@@ -121,7 +121,8 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add ``virtual_slot`` and ``shard``, without a shuffle.
 
     A null text goes where an empty one does, and repeated rows go to the same slot. A text is
-    never cut, so one that exceeds a fair share makes its shard that much larger.
+    never cut, so one that exceeds a fair share makes its shard that much larger. A null id is an
+    id like any other, and input columns with either of the two names are replaced.
     """
     slot = _slot(*_hashed_slots(len(slot_map.shard_of_slot)), slot_map.salted)
     shard = F.from_json(F.lit(json.dumps(slot_map.shard_of_slot)), "array<int>")[slot]
