@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns that they were given.
+corpus tables. All but the last return the columns that they were given, whatever their names and
+nulls. Every stage reads texts whole, and gives an empty result for an empty table.
 """
 
 from __future__ import annotations
@@ -18,30 +19,45 @@ OTHERS = "other_columns"
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, and the failing lines of the rest."""
+    """Drop the documents that the quality rules reject, and the failing lines of the rest.
+
+    Null and empty texts are rejected. Repeated rows share one verdict.
+    """
     judged = quality_rules.apply_rules(_set_aside(docs))
     return _restored(judged.where("kept"), docs, text=F.col("clean_text"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each group of similar lines. A document may end up empty."""
+    """Keep one occurrence of each group of similar lines: the one under the lowest id.
+
+    No row goes, but a text may end up empty. A null text stays null, and repeated rows stay equal.
+    """
     return _restored(line_dedup.dedup_lines(_set_aside(docs)), docs, text=F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and empty texts form one group, and of repeated rows only one stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which passages of the benchmark make up 5% of the words or more."""
+    """Drop the documents in which passages of the benchmark make up 5% of the words or more.
+
+    Null and empty texts stay. Repeated rows share one verdict.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     searched = decontamination.find_contamination(_set_aside(docs), benchmark)
     return _restored(searched.where(~F.col("contaminated")), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 ids."""
+    """Tokenize the documents and place their pieces in sequences of 2,048 ids.
+
+    A null or empty text is just the end-of-document id. Repeated rows are each packed.
+    """
     return packing.pack_documents(docs, read_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
