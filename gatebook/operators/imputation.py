@@ -53,9 +53,9 @@ def fill_gaps(
 
     groups = [group(number) for number in range(len(levels))]
     each_group = F.inline(F.array(*groups))
-    wanted = gaps.select(each_group).distinct()
-    similar = lookup(priced.select("*", each_group), wanted, keys, "left_semi")
-    middle = middle_rows(similar, keys, cents(amount) / F.col(units), [amount, units], copies)
+    grouped, wanted = priced.select("*", each_group), gaps.select(each_group).distinct()
+    unit_price = cents(amount) / F.col(units)
+    middle = middle_rows(grouped, keys, unit_price, [amount, units], copies, among=wanted)
     found = F.struct(*middle.columns[len(keys) :])
     middle = scratch.stage(middle.select(F.struct(*keys).alias("_group"), found.alias("_middle")))
 

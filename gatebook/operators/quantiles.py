@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.functions.arithmetic import ratio
+from gatebook.operators.joins import lookup
 
 # Bands are about 0.4% wide, so the whole range of the money type spans about 20,000 of them.
 _BANDS_PER_LOG_UNIT = 256
@@ -66,18 +67,22 @@ def middle_rows(
     value: Column,
     carry: Sequence[str],
     copies: str | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Find the two middle rows of each group by ``value``; with an odd count they are the same.
 
     ``value`` is computed from the ``carry`` columns, which come back as ``lower_<name>`` and
     ``upper_<name>``. Rows with a null in those or in ``by`` are ignored. The column ``copies``
-    says how many rows each one stands for. Equal rows are counted before the shuffle.
+    says how many rows each one stands for, and ``among`` may list the only groups that matter.
+    Equal rows are counted before anything is shuffled.
     """
     counts = (
         rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*by, *carry]))
         .groupBy(*by, *carry)
         .agg((F.sum(copies) if copies else F.count("*")).alias("_copies"), value.alias("_value"))
     )
+    if among is not None:
+        counts = lookup(counts, among, by, "left_semi")
     return (
         _line_up_middle_bands(counts, by, ["_value", *carry])
         .where(_in_the_middle())
