@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from gatebook.llm.ragged import bounds_of, ranges, sums
 from gatebook.llm.sampling import training_sample
 from gatebook.llm.subwords import Spellings, to_bucket, totals_by_word
-from gatebook.llm.words import BLOCK_BYTES, WHITESPACE, annotate, blocks, split_words
+from gatebook.llm.words import WHITESPACE, annotate, blocks, split_words
 
 NEGLIGIBLE_ERROR = 1e-3
+TRAINING_BLOCK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
 
 def train(texts: pa.Array, classes: list[int], settings: Settings) -> QualityModel:
     """Step through the texts in shuffled passes, at a rate that falls linearly to zero."""
-    described = (_Features(block, settings) for block in blocks(texts, BLOCK_BYTES))
+    described = (_Features(block, settings) for block in blocks(texts, TRAINING_BLOCK_BYTES))
     bags = [bag for features in described for bag in features.bags()]
     random, size = np.random.default_rng(settings.seed), settings.dimensions
     embeddings = np.zeros(((1 << settings.bucket_bits) + 1, size), np.float32)
