@@ -27,19 +27,21 @@ from gatebook.operators.joins import lookup
 
 SEED = 42
 ENTRIES_AT_ONCE = 1 << 17
+# Shuffling a bucket entry is taken to cost as much as this many comparisons on bit planes.
+ENTRY_COST = 256
 
 
 @dataclass(frozen=True)
 class SimHash:
     """The shingle length in words, and the number of bits by which linked documents may differ.
 
-    The other two only affect cost: ``blocks`` is explained in :mod:`.pigeonhole`, and a bucket
-    with more than ``tile`` fingerprints is split over several tasks.
+    The other two only affect cost. ``blocks`` is explained in :mod:`.pigeonhole` and by default
+    suits the number of fingerprints. A bucket with more than ``tile`` of them is split over tasks.
     """
 
     shingle: int = 4
     radius: int = 4
-    blocks: int = 6
+    blocks: int | None = None
     tile: int = 8192
 
 
@@ -116,7 +118,8 @@ def _spanning_links(distinct: DataFrame, simhash: SimHash) -> DataFrame:
 
     A crowded bucket is hashed into parts, and every two parts meet in a tile of their own.
     """
-    keys = pigeonhole.buckets(F.col("fingerprint"), simhash.radius, simhash.blocks)
+    blocks = simhash.blocks or pigeonhole.blocks_for(distinct.count(), simhash.radius, ENTRY_COST)
+    keys = pigeonhole.buckets(F.col("fingerprint"), simhash.radius, blocks)
     entries = distinct.withColumn("bucket", F.explode(keys))
     parts = entries.groupBy("bucket").agg(F.ceil(F.count("*") / simhash.tile).alias("parts"))
     crowded = scratch.stage(parts.where(F.col("parts") > 1))

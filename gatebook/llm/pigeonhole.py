@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations, pairwise
+from math import comb
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,21 @@ def masks(radius: int, blocks: int) -> list[int]:
     return [mask - (mask >> 63 << 64) for mask in unsigned]
 
 
+def blocks_for(fingerprints: int, radius: int, entry_cost: int) -> int:
+    """The number of blocks at which a search among this many fingerprints costs least.
+
+    With a fixed number, chance meetings would grow with the square of the corpus. ``entry_cost``
+    is the cost of shuffling one entry of a bucket, counted in comparisons. A key has at least two
+    blocks, because the fingerprints of real text crowd together more than random ones do.
+    """
+
+    def cost(blocks: int) -> float:
+        keys = 2 ** (64 * (blocks - radius) / blocks)
+        return comb(blocks, radius) * (entry_cost + fingerprints / keys)
+
+    return min(range(radius + 2, 65), key=cost, default=64)
+
+
 def buckets(fingerprint: Column, radius: int, blocks: int) -> Column:
     """An array with the fingerprint's bucket under each mask.
 

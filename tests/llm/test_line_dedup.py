@@ -56,7 +56,9 @@ def drifting_lines(count, seed):
     return [" ".join(line) for line in draw.sample(lines, len(lines))]
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(radius=7, min_similarity=0.9, blocks=8)])
+@pytest.mark.parametrize(
+    "likeness", [Likeness(), Likeness(blocks=8), Likeness(radius=7, min_similarity=0.9, blocks=8)]
+)
 def test_groups_equal_those_from_all_pairs(spark, like_a_cluster, likeness):
     lines = drifting_lines(300, seed=likeness.radius)
     rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]

@@ -55,6 +55,17 @@ def test_some_mask_avoids_any_bits_within_the_radius():
         pigeonhole.masks(4, 4)
 
 
+@pytest.mark.parametrize("radius", [0, 3, 4])
+def test_chance_meetings_stay_few_however_large_the_corpus(radius):
+    sizes = [0, *(10**power for power in range(13))]
+    chosen = [pigeonhole.blocks_for(size, radius, entry_cost=32) for size in sizes]
+    assert chosen == sorted(chosen)
+    assert chosen[0] == radius + 2
+    for size, blocks in zip(sizes, chosen):
+        key_bits = [(mask % 2**64).bit_count() for mask in pigeonhole.masks(radius, blocks)]
+        assert np.mean([size / 2**bits for bits in key_bits]) < 64
+
+
 def test_components_follow_chains_and_hubs(spark):
     links = [(n, n + 1) for n in range(200)] + [(-1, n) for n in range(1000, 1300)] + [(7, 7)]
     roots = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
@@ -63,7 +74,7 @@ def test_components_follow_chains_and_hubs(spark):
     assert {roots[n] for n in range(1000, 1300)} == {roots[-1]} != {roots[0]}
 
 
-@pytest.mark.parametrize("settings", [SimHash(), SimHash(blocks=5, tile=4)])
+@pytest.mark.parametrize("settings", [SimHash(), SimHash(blocks=5, tile=4), SimHash(blocks=9)])
 def test_groups_equal_those_from_all_pairs(spark, like_a_cluster, monkeypatch, settings):
     monkeypatch.setattr(near_dedup, "ENTRIES_AT_ONCE", 10)
     draw, texts = random.Random(1), [words(400, seed) for seed in range(3)]
