@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from gatebook import scratch
 from gatebook.llm import decontamination, line_dedup, near_dedup, packing, quality_rules
 from gatebook.llm.queries import read_table
+from gatebook.llm.stages import files_digest, run_stages
 from gatebook.llm.tokenizing import read_tokenizer
 
+INPUTS = ("documents", "benchmark")
 OTHERS = "other_columns"
 
 
@@ -70,16 +72,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet in scratch.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result as Parquet.
+
+    Results go to scratch, or to ``output_dir``. There, a later run over unchanged input files
+    skips the stages that finished, so take a new folder after changing a stage or the tokenizer.
 
     Null and empty texts go in the first stage, and repeated rows in the third. Nulls in other
     columns are passed on, and an empty table gives an empty result.
     """
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch.stage(stage(spark, docs, sf_dir))
-    return docs
+    if output_dir:
+        digest = files_digest(spark, [f"{sf_dir}/{name}.parquet" for name in INPUTS])
+        folder = f"{output_dir}/input-{digest}"
+    else:
+        folder = scratch.new_folder(spark, "pipeline")
+    return run_stages(STAGES, read_table(spark, sf_dir), sf_dir, folder)
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
