@@ -39,7 +39,8 @@ def pack_documents(
 
     Pieces are hashed into pools of at most about ``pool_pieces``, which are packed independently.
     That bounds a task's memory and wastes about one window for each pool. Equally long pieces are
-    taken in the order of id and start, so the same documents always give the same sequences.
+    taken in the order of id and start, so the same documents always give the same sequences,
+    unless one id is so common that its rows are dealt to pools by their input partition.
 
     A null or empty text is the one id ``end_id``. Repeated rows are each packed, null ids are
     kept, other columns are left out, and an empty table gives no pieces.
