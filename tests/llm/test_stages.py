@@ -66,3 +66,10 @@ def test_working_tables_go_when_their_stage_ends(spark, stages, run):
     assert run() == ["ONE"]
     assert stages.working_files
     assert not any(storage.exists(spark, file) for file in stages.working_files)
+
+
+def test_a_stage_that_keeps_nothing_hands_on_an_empty_table(spark, tmp_path, stages):
+    docs = frame(spark, [(1, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert (result.dtypes, result.collect()) == (docs.dtypes, [])
