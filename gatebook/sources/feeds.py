@@ -54,7 +54,8 @@ class Feeds:
     def require_columns(self, name: str) -> list[str]:
         """The columns that a feed's files have; an error if a needed one isn't among them.
 
-        Reading Parquet under a declared schema would silently fill such a column with nulls.
+        Reading Parquet under a declared schema would silently fill such a column with nulls, so
+        every Parquet file must have it.
         """
         path = self.location(name)
         declared = schemas.RAW[name].names

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gatebook.concurrency import for_each
+
+FOOTERS_AT_ONCE = 1024
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system and path of a local path or a URI."""
@@ -28,21 +34,35 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def parquet_columns(spark: SparkSession, location: str) -> list[str]:
-    """The columns of a Parquet file or folder, from one footer and its partition folders' names.
+    """The columns that every Parquet file at a location has, in its footer or its folders' names.
 
-    Letting Spark infer the schema would list every file and then start a job.
+    Spark's own inference gives the columns of one file or of any, and so hides a missing one.
     """
     filesystem, path = resolve(spark, location)
-    root, files = filesystem.makeQualified(path).toString(), filesystem.listFiles(path, True)
-    while files.hasNext():
-        file = files.next().getPath()
-        below = file.toString().removeprefix(root)
-        if not re.search("/[._]", below):
-            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-            schema = reader.readFooter(filesystem.getConf(), file).getFileMetaData().getSchema()
-            stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-            return stored + re.findall("/([^/=]+)=", below)
-    raise FileNotFoundError(f"There is no Parquet file in {location}")
+    root, listing = filesystem.makeQualified(path).toString(), filesystem.listFiles(path, True)
+    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    settings = filesystem.getConf()
+
+    def data_files() -> Iterator[tuple[JavaObject, str]]:
+        while listing.hasNext():
+            file = listing.next().getPath()
+            below = file.toString().removeprefix(root)
+            if not re.search(r"/(\.|_[^/=]*(/|$))|\._COPYING_$", below):
+                yield file, below
+
+    def columns_of(found: tuple[JavaObject, str]) -> list[str]:
+        file, below = found
+        schema = read_footer(settings, file).getFileMetaData().getSchema()
+        stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+        return stored + re.findall("/([^/=]+)=", below)
+
+    files, common = data_files(), None
+    while batch := list(islice(files, FOOTERS_AT_ONCE)):
+        for columns in for_each(spark, columns_of, batch):
+            common = columns if common is None else [name for name in common if name in columns]
+    if common is None:
+        raise FileNotFoundError(f"There is no Parquet file in {location}")
+    return common
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

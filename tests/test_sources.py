@@ -69,6 +69,21 @@ def test_a_parquet_feed_that_lacks_a_column_stops_any_query(spark, tmp_path, nam
         QUERIES[name](spark, data_dir)
 
 
+@pytest.mark.parametrize("faulty", range(3))
+def test_a_column_missing_from_any_one_file_stops_a_query(spark, tmp_path, faulty):
+    (tmp_path / "whole").mkdir()
+    whole = write_feeds(tmp_path / "whole", tidy_season())
+    sales, parts = pq.read_table(f"{whole}/ticket_sales.parquet"), tmp_path / "ticket_sales.parquet"
+    parts.mkdir()
+    for part in range(3):
+        pq.write_table(sales, parts / f"{part}.parquet")
+    assert Feeds(spark, str(tmp_path))["ticket_sales"].count() == 3 * len(sales)
+
+    pq.write_table(sales.rename_columns({"quantity": "seats"}), parts / f"{faulty}.parquet")
+    with pytest.raises(ValueError, match="lacks the columns quantity"):
+        Feeds(spark, str(tmp_path))["ticket_sales"]
+
+
 def test_a_partitioned_feed_has_its_folders_column(spark, tmp_path):
     games = feed(spark, "games", tidy_season()["games"])
     games.write.partitionBy("opponent_tier").parquet(str(tmp_path / "games.parquet"))
