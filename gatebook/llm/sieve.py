@@ -21,28 +21,28 @@ def matching(docs: DataFrame, table: DataFrame, value: str, name: str) -> DataFr
 
     ``table`` is read twice and has at most one row for each :func:`identity`.
     """
-    return _join(_sift(docs, table)[0], table, value, name, "inner")
+    return _join(sift(docs, table, "doc_id")[0], table, value, name, "inner")
 
 
 def attach(docs: DataFrame, table: DataFrame, value: str, name: str) -> DataFrame:
     """Like :func:`matching`, but keeps the other documents too, with a null."""
-    likely, others = _sift(docs, table)
+    likely, others = sift(docs, table, "doc_id")
     return _join(likely, table, value, name, "left").union(others.withColumn(name, F.lit(None)))
 
 
-def _sift(docs: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part documents into those whose ``doc_id`` may be in ``table`` and those whose id isn't.
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part rows into those whose integer ``key`` may be in ``table`` and those whose key isn't.
 
-    The ids are hashed into a bitmap of fixed size. The fuller it gets, the more documents land
+    The keys are hashed into a bitmap of fixed size. The fuller it gets, the more rows land
     on the first side, so its size affects cost and never a result.
     """
-    digest = F.xxhash64(F.col("doc_id").cast("long"))
+    digest = F.xxhash64(F.col(key).cast("long"))
     word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
 
-    index, bits = unused_name(docs, "word"), unused_name(docs, "bits")
+    index, bits = unused_name(rows, "word"), unused_name(rows, "bits")
     bitmap = table.groupBy(word.alias(index)).agg(F.bit_or(bit).alias(bits))
-    probed = docs.join(F.broadcast(bitmap), word == F.col(index), "left")
+    probed = rows.join(F.broadcast(bitmap), word == F.col(index), "left")
     marked = F.col(bits).bitwiseAND(bit) != 0
     likely, others = probed.where(marked), probed.where(F.isnull(bits) | ~marked)
     return likely.drop(index, bits), others.drop(index, bits)

@@ -1,10 +1,12 @@
 import random
+from fractions import Fraction
 
 import pytest
 import regex
 from xxhash import xxh64_intdigest
 
-from gatebook.llm.line_dedup import Likeness, dedup_lines, fingerprint_lines
+from gatebook.llm import line_dedup
+from gatebook.llm.line_dedup import Likeness, dedup_lines
 from tests.llm.corpus import frame, groups_of, in_order, odd_rows, prose, words
 
 
@@ -12,11 +14,6 @@ def normalised(line):
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhash(form):
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(form)]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
-
-
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for done, word in enumerate(one, start=1):
@@ -27,14 +24,15 @@ def edit_distance(one, other):
 
 
 def brute_force(rows, likeness):
-    prints = {form: simhash(form) for _, text in rows for form in map(normalised, text.split("\n"))}
+    forms = {normalised(line) for _, text in rows for line in text.split("\n")}
+    least = Fraction(str(likeness.min_similarity))
 
     def linked(one, other):
         longer = max(len(one), len(other))
-        near = (prints[one] ^ prints[other]).bit_count() <= likeness.radius
-        return near and (longer - edit_distance(one, other)) / longer >= likeness.min_similarity
+        needed = least * longer
+        return min(len(one), len(other)) >= needed and longer - edit_distance(one, other) >= needed
 
-    groups, seen, result = groups_of(filter(None, prints), linked), set(), []
+    groups, seen, result = groups_of(filter(None, forms), linked), set(), []
     for doc_id, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
@@ -57,10 +55,13 @@ def drifting_lines(count, seed):
 
 
 @pytest.mark.parametrize(
-    "likeness", [Likeness(), Likeness(blocks=8), Likeness(radius=7, min_similarity=0.9, blocks=8)]
+    ("likeness", "seed", "stride"), [(Likeness(), 3, 32), (Likeness(), 3, 1), (Likeness(0.9), 7, 2)]
 )
-def test_groups_equal_those_from_all_pairs(spark, like_a_cluster, likeness):
-    lines = drifting_lines(300, seed=likeness.radius)
+def test_groups_equal_those_from_all_pairs(
+    spark, like_a_cluster, monkeypatch, likeness, seed, stride
+):
+    monkeypatch.setattr(line_dedup, "RANKING_STRIDE", stride)
+    lines = drifting_lines(300, seed)
     rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
     expected = brute_force(rows, likeness)
     found = dedup_lines(frame(spark, rows), likeness).select("doc_id", "text").collect()
@@ -69,10 +70,37 @@ def test_groups_equal_those_from_all_pairs(spark, like_a_cluster, likeness):
     assert 20 < kept < 0.9 * len(set(map(normalised, lines)))
 
 
-def test_fingerprints_follow_the_definition(spark):
+def test_every_line_at_the_edit_limit_goes_and_none_beyond_it(spark):
+    rows, expected = [], []
+    for length in (4, 5, 8, 9, 10, 14, 23, 50, 120):
+        for kind in ("change", "drop", "add"):
+            for beyond in (0, 1):
+                line = [f"w{len(rows)}n{at}" for at in range(length)]
+                copy, edits = list(line), length // (4 if kind == "add" else 5) + beyond
+                for at in reversed(range(1, 2 * edits, 2)):
+                    swaps = {"change": [f"other{at}"], "drop": [], "add": [f"other{at}", line[at]]}
+                    copy[at : at + 1] = swaps[kind]
+                expected.append((len(rows), [] if beyond else [1]))
+                rows.append((len(rows), f"{' '.join(line)}\n{' '.join(copy)}"))
+    found = dedup_lines(frame(spark, rows)).select("doc_id", "removed_lines").collect()
+    assert in_order(found) == in_order(expected)
+
+
+@pytest.mark.parametrize(("least", "vocabulary"), [(0.8, "ab"), (0.4, "abcdefghijklmnop")])
+def test_lines_of_few_repeated_words(spark, least, vocabulary):
+    draw = random.Random(1)
+    rows = [(at, " ".join(draw.choices(vocabulary, k=draw.randint(1, 16)))) for at in range(120)]
+    found = dedup_lines(frame(spark, rows), Likeness(min_similarity=least))
+    expected = brute_force(rows, Likeness(min_similarity=least))
+    assert in_order(found.select("doc_id", "text").collect()) == in_order(expected)
+
+
+def test_forms_follow_the_definition(spark):
     lines = ["One", "two TWO, two three", "Größe, naïve 東京 42", prose(70_000, 1)]
-    found = fingerprint_lines(frame(spark, [(1, "\n".join(lines))])).orderBy("line").collect()
-    assert [row.fingerprint % 2**64 for row in found] == [simhash(normalised(x)) for x in lines]
+    found = line_dedup.normalise_lines(frame(spark, [(1, "\n".join(lines))])).orderBy("line")
+    assert [(tuple(row.words), row.form % 2**64) for row in found.collect()] == [
+        (form, xxh64_intdigest(" ".join(form).encode(), 42)) for form in map(normalised, lines)
+    ]
 
 
 def test_odd_rows_and_the_order_of_occurrences(spark):
