@@ -99,6 +99,20 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         _discard(rows.sparkSession, folder)
 
 
+class Succession:
+    """Staged tables of which each replaces the one before, such as the passes of an iteration."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`stage`, and then remove the table that this succession staged last."""
+        earlier, self._folder = self._folder, _write(rows)
+        if earlier:
+            _discard(rows.sparkSession, earlier)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._folder)
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the scratch folders that were made inside it."""
