@@ -22,6 +22,7 @@ from gatebook.llm.bit_slices import close_pairs, from_bits
 from gatebook.llm.columns import unused_name
 from gatebook.llm.components import components
 from gatebook.llm.ragged import bounds_of, ranges, sums
+from gatebook.llm.tiles import in_tiles, unite, whole_tiles
 from gatebook.llm.words import WHITESPACE, annotate, spaced, split_words
 from gatebook.operators.joins import lookup
 
@@ -114,58 +115,21 @@ def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
 
 
 def _spanning_links(distinct: DataFrame, simhash: SimHash) -> DataFrame:
-    """Links ``a`` to ``b`` that connect the fingerprints exactly as all close pairs would.
-
-    A crowded bucket is hashed into parts, and every two parts meet in a tile of their own.
-    """
+    """Links ``a`` to ``b`` that connect the fingerprints exactly as all close pairs would."""
     blocks = simhash.blocks or pigeonhole.blocks_for(distinct.count(), simhash.radius, ENTRY_COST)
     keys = pigeonhole.buckets(F.col("fingerprint"), simhash.radius, blocks)
     entries = distinct.withColumn("bucket", F.explode(keys))
     parts = entries.groupBy("bucket").agg(F.ceil(F.count("*") / simhash.tile).alias("parts"))
     crowded = scratch.stage(parts.where(F.col("parts") > 1))
 
-    count = F.coalesce("parts", F.lit(1)).cast("int")
-    own, other = F.pmod(F.hash("fingerprint"), count), F.col("other")
-    tiled = (
-        lookup(entries, crowded, ["bucket"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
-        .select(
-            "bucket",
-            F.least(own, other).alias("row"),
-            F.greatest(own, other).alias("column"),
-            (own > other).alias("across"),
-            "fingerprint",
-        )
-    )
-    tile, radius = ["bucket", "row", "column"], simhash.radius
+    sized = lookup(entries, crowded, ["bucket"]).fillna(1, "parts")
+    radius = simhash.radius
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in _whole_groups(batches, tile):
+        for table, bounds in whole_tiles(batches, ["bucket"], ENTRIES_AT_ONCE):
             yield _forest(table, bounds, radius)
 
-    ordered = tiled.repartition(*tile).sortWithinPartitions(*tile, "across")
-    return ordered.mapInArrow(link, "a long, b long")
-
-
-def _whole_groups(
-    batches: Iterator[pa.RecordBatch], keys: list[str]
-) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Regroup sorted batches into tables that cut no group, each with its groups' bounds."""
-
-    def starts(table: pa.Table) -> np.ndarray:
-        changed = np.any([np.diff(table[key].to_numpy()) != 0 for key in keys], axis=0)
-        return np.flatnonzero(np.concatenate([[True], changed]))
-
-    waiting = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        waiting = table if waiting is None else pa.concat_tables([waiting, table])
-        if len(waiting) >= ENTRIES_AT_ONCE:
-            bounds = starts(waiting)
-            yield waiting[: bounds[-1]], bounds
-            waiting = waiting[bounds[-1] :]
-    if waiting is not None:
-        yield waiting, np.append(starts(waiting), len(waiting))
+    return in_tiles(sized, ["bucket"], "fingerprint").mapInArrow(link, "a long, b long")
 
 
 def _forest(tiles: pa.Table, bounds: np.ndarray, radius: int) -> pa.RecordBatch:
@@ -180,16 +144,6 @@ def _forest(tiles: pa.Table, bounds: np.ndarray, radius: int) -> pa.RecordBatch:
     nodes, node_of = np.unique(values, return_inverse=True)
     roots = np.arange(len(nodes))
     for one, other in close_pairs(values.view(np.uint64), starts, ends, radius):
-        roots = _unite(roots, node_of[one], node_of[other])
+        roots = unite(roots, node_of[one], node_of[other])
     linked = roots != np.arange(len(nodes))
     return pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]]})
-
-
-def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Merge the trees of linked nodes, leaving every node pointing straight at its root."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while ((higher := roots[roots]) != roots).any():
-            roots = higher
-    return roots

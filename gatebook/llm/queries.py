@@ -1,4 +1,4 @@
-"""Each corpus operator over the whole ``documents`` table of a folder, with flat results."""
+"""Each corpus operator over a whole table of a folder, with flat results."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatebook import scratch
 from gatebook.llm import (
     decontamination,
+    embedding_dedup,
     language_id,
     language_model,
     licenses,
@@ -17,9 +18,11 @@ from gatebook.llm import (
     quality_classifier,
     quality_rules,
     sharding,
+    vector_codes,
 )
 from gatebook.llm.columns import in_fold
 from gatebook.llm.tokenizing import read_tokenizer
+from gatebook.operators.joins import lookup
 
 SHARDS = 40
 
@@ -68,7 +71,7 @@ WHERE NOT is_item
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the corpus tables ``documents``, ``benchmark`` and ``labels``."""
+    """A table of the corpus: documents, benchmark, labels, embeddings or conversations."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -187,3 +190,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.size("lang_spans").cast("long").alias("n_spans"),
     )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's 16-byte code and its error, beside the error of its whole label."""
+    compressed = vector_codes.compress(read_table(spark, data_dir, "embeddings"), keep=["label"])
+    codes = scratch.stage(compressed.codes)
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup(codes, by_label, ["label"], match_nulls=True).select(
+        "vec_id",
+        F.translate(F.hex("code"), "ABCDEF", "abcdef").alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.digest()).alias("codebooks_sha256"),
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links within its label, and the first vector of its group."""
+    return embedding_dedup.find_groups(read_table(spark, data_dir, "embeddings"))
