@@ -1,12 +1,16 @@
+import hashlib
 import random
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gatebook.llm import line_dedup
-from gatebook.llm.line_dedup import Likeness, dedup_lines
+from gatebook.llm import line_dedup, line_signatures
+from gatebook.llm.line_dedup import EXHAUSTIVE, Likeness, Search, dedup_lines
+from gatebook.llm.queries import read_table
 from tests.llm.corpus import frame, groups_of, in_order, odd_rows, prose, words
 
 
@@ -23,14 +27,38 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def brute_force(rows, likeness):
+def fingerprint(form):
+    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(form)]
+    votes = [sum(digest >> bit & 1 for digest in hashes) for bit in range(64)]
+    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
+
+
+def anchors(form):
+    encoded = [word.encode() for word in form]
+    keys = {
+        min(len(word), len(then), 255) << 48 | xxh64_intdigest(then, xxh64_intdigest(word, 42)) >> 16
+        for word, then in zip(encoded, encoded[1:] + encoded[:1])
+    }
+    return sorted(keys, reverse=True)[: min(4, len(form) * 2 // 5 + 1) if len(form) > 3 else 0]
+
+
+def are_candidates(one, other):
+    """Whether the default search compares two lines."""
+    differing = fingerprint(one) ^ fingerprint(other)
+    blocks = [range(64 * at // 10, 64 * (at + 1) // 10) for at in range(10)]
+    intact = any(not any(differing >> bit & 1 for bit in block) for block in blocks)
+    return intact and differing.bit_count() <= 22 and set(anchors(one)) & set(anchors(other))
+
+
+def brute_force(rows, likeness, compared=lambda one, other: True):
     forms = {normalised(line) for _, text in rows for line in text.split("\n")}
     least = Fraction(str(likeness.min_similarity))
 
     def linked(one, other):
         longer = max(len(one), len(other))
         needed = least * longer
-        return min(len(one), len(other)) >= needed and longer - edit_distance(one, other) >= needed
+        alike = min(len(one), len(other)) >= needed and longer - edit_distance(one, other) >= needed
+        return alike and compared(one, other)
 
     groups, seen, result = groups_of(filter(None, forms), linked), set(), []
     for doc_id, text in sorted(rows):
@@ -55,17 +83,14 @@ def drifting_lines(count, seed):
 
 
 @pytest.mark.parametrize(
-    ("likeness", "seed", "stride"), [(Likeness(), 3, 32), (Likeness(), 3, 1), (Likeness(0.9), 7, 2)]
+    ("likeness", "seed", "crowd"), [(Likeness(), 3, 16), (Likeness(), 3, 1), (Likeness(0.9), 7, 2)]
 )
-def test_groups_equal_those_from_all_pairs(
-    spark, like_a_cluster, monkeypatch, likeness, seed, stride
-):
-    monkeypatch.setattr(line_dedup, "RANKING_STRIDE", stride)
+def test_exhaustive_groups_equal_those_from_all_pairs(spark, like_a_cluster, likeness, seed, crowd):
     lines = drifting_lines(300, seed)
     rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
     expected = brute_force(rows, likeness)
-    found = dedup_lines(frame(spark, rows), likeness).select("doc_id", "text").collect()
-    assert in_order(found) == in_order(expected)
+    found = dedup_lines(frame(spark, rows), likeness, replace(EXHAUSTIVE, crowd=crowd))
+    assert in_order(found.select("doc_id", "text").collect()) == in_order(expected)
     kept = sum(len(text.split("\n")) for _, text in expected if text)
     assert 20 < kept < 0.9 * len(set(map(normalised, lines)))
 
@@ -82,29 +107,87 @@ def test_every_line_at_the_edit_limit_goes_and_none_beyond_it(spark):
                     copy[at : at + 1] = swaps[kind]
                 expected.append((len(rows), [] if beyond else [1]))
                 rows.append((len(rows), f"{' '.join(line)}\n{' '.join(copy)}"))
-    found = dedup_lines(frame(spark, rows)).select("doc_id", "removed_lines").collect()
-    assert in_order(found) == in_order(expected)
+    found = dedup_lines(frame(spark, rows), search=EXHAUSTIVE).select("doc_id", "removed_lines")
+    assert in_order(found.collect()) == in_order(expected)
 
 
 @pytest.mark.parametrize(("least", "vocabulary"), [(0.8, "ab"), (0.4, "abcdefghijklmnop")])
 def test_lines_of_few_repeated_words(spark, least, vocabulary):
     draw = random.Random(1)
     rows = [(at, " ".join(draw.choices(vocabulary, k=draw.randint(1, 16)))) for at in range(120)]
-    found = dedup_lines(frame(spark, rows), Likeness(min_similarity=least))
+    found = dedup_lines(frame(spark, rows), Likeness(min_similarity=least), EXHAUSTIVE)
     expected = brute_force(rows, Likeness(min_similarity=least))
     assert in_order(found.select("doc_id", "text").collect()) == in_order(expected)
 
 
-def test_forms_follow_the_definition(spark):
+def test_the_default_search_links_all_similar_lines_that_share_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "STRETCH", 8)
+    lines = drifting_lines(300, 5)
+    rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
+    found = dedup_lines(frame(spark, rows)).select("doc_id", "text").collect()
+    assert in_order(found) == in_order(brute_force(rows, Likeness(), are_candidates))
+
+
+def test_the_default_search_finds_nine_in_ten_near_copies_of_the_sample(spark, sample_dir):
+    docs = read_table(spark, sample_dir)
+
+    def removed(search):
+        cleaned = dedup_lines(docs, search=search)
+        return set(cleaned.select("doc_id", F.explode("removed_lines")).collect())
+
+    firsts = {}
+    for doc_id, text in sorted(docs.select("doc_id", "text").collect()):
+        for number, line in enumerate(text.split("\n")):
+            firsts.setdefault(normalised(line), (doc_id, number))
+    found, wanted = removed(Search()), removed(EXHAUSTIVE)
+    near_copies = wanted & set(firsts.values())
+    assert wanted - near_copies <= found <= wanted
+    assert len(found & near_copies) >= 0.9 * len(near_copies) > 100
+
+
+def test_lines_of_one_template_and_dense_clusters_take_linear_work(spark, monkeypatch):
+    verified, met = line_dedup._Linker._verified, line_dedup._Linker._meetings
+    compared, joined = [], []
+
+    def counting_pairs(linker, pairs, spelled):
+        compared.append(pairs.select("node", "other_node").distinct().count())
+        return verified(linker, pairs, spelled)
+
+    def counting_entries(linker, entries, others):
+        joined.append(entries.select("anchor").join(others.select("anchor"), "anchor").count())
+        return met(linker, entries, others)
+
+    monkeypatch.setattr(line_dedup._Linker, "_verified", counting_pairs)
+    monkeypatch.setattr(line_dedup._Linker, "_meetings", counting_entries)
+    shared = " ".join(words(13, "template"))
+    template = [f"{shared} a{at} b{at} c{at} d{at}" for at in range(1000)]
+    cluster = [" ".join([*words(30, "cluster"), f"own{at}"]) for at in range(1000)]
+    cleaned = dedup_lines(frame(spark, enumerate(template + cluster)))
+    assert {row.doc_id for row in cleaned.where("text != ''").collect()} == set(range(1001))
+    assert sum(compared) < 3000 and sum(joined) < 20_000
+
+
+def test_long_near_copies_are_settled_piece_by_piece(spark, monkeypatch):
+    line = words(40_000, "long")
+    copy = ["added", *line[:20_000], "changed", *line[20_001:-1]]
+    table = spark.createDataFrame([(line, copy)], "one array<string>, other array<string>")
+    spelled = [line_signatures.spelling(F.col(name), 0) for name in table.columns]
+    monkeypatch.setattr(F, "call_function", lambda *_: F.raise_error("compared whole").cast("int"))
+    assert table.select(line_signatures.within_edits(*spelled, F.lit(8000))).first()[0]
+
+
+def test_signatures_follow_their_definitions(spark):
     lines = ["One", "two TWO, two three", "Größe, naïve 東京 42", prose(70_000, 1)]
-    found = line_dedup.normalise_lines(frame(spark, [(1, "\n".join(lines))])).orderBy("line")
-    assert [(tuple(row.words), row.form % 2**64) for row in found.collect()] == [
-        (form, xxh64_intdigest(" ".join(form).encode(), 42)) for form in map(normalised, lines)
+    lines += [prose(count, count) for count in (2, 5, 15, 16, 255, 256)]
+    found = line_dedup.sign_lines(frame(spark, [(1, "\n".join(lines))])).orderBy("line")
+    assert [(row.form, row.fingerprint % 2**64, row.anchors) for row in found.collect()] == [
+        (hashlib.md5(" ".join(form).encode()).digest(), fingerprint(form), anchors(form))
+        for form in map(normalised, lines)
     ]
 
 
 def test_odd_rows_and_the_order_of_occurrences(spark):
-    long_line = words(5000, "long")
+    long_line = words(40_000, "long")
     rows = [
         (1, "Hello, world!\n\n---\nhello world\nsecond\n---"),
         (2, "HELLO WORLD"),
