@@ -9,16 +9,18 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
 
+from gatebook import scratch
 from gatebook.concurrency import for_each, together
 from gatebook.operators import cleaning, quality, segmentation
+from gatebook.operators.joins import stack
 from gatebook.operators.segmentation import DEFAULT_RULES, SegmentRules
-from gatebook.plans.season import PublishedSeason, Tables, read_published
+from gatebook.plans.season import PublishedSeason, Tables
 from gatebook.reports.views import Views
 from gatebook.sources import exports, schemas, storage
 from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
+from gatebook.sources.published import Accounts, Layout
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,7 @@ QUALITY = "quality"
 _ROW_COUNTS = schemas.columns(
     table_name=schemas.TEXT, raw_rows=schemas.BIGINT, clean_rows=schemas.BIGINT
 )
+_PASSED_THROUGH = ("campaign_responses", "campaigns", "sponsorship")
 _EXPORT_ORDER = {"ticket_sales": ["transaction_id"]}
 
 
@@ -45,50 +48,76 @@ class Written(NamedTuple):
     audits: tuple[Observation, ...]
 
 
-def _write_sales(valid: DataFrame, folder: str) -> None:
-    """Write the priced sales once, straight into their table, and then append the filled ones.
+def _write(layout: Layout, name: str, rows: DataFrame) -> None:
+    layout.append(name, layout.gather(name, rows))
+
+
+def _write_fans(layout: Layout, fans: DataFrame) -> Observation:
+    """Rows are counted by the tasks that write them, which Spark never counts twice."""
+    audit, first = Observation(), layout.gather("fans", cleaning.first_delivered(fans, "fan_id"))
+    layout.append("fans", cleaning.standardize_fans(first, audit))
+    return audit
+
+
+def _write_tickets(layout: Layout, sales: DataFrame, attendance: DataFrame) -> Observation:
+    """Write the priced sales straight into their table, then the filled ones and the gate records.
 
     The sales that came without revenue stay beside the table, as they were, in ``unpriced_sales``.
     """
-    spark, schema = valid.sparkSession, schemas.PUBLISHED["ticket_sales"]
-    table, lacks_revenue = f"{folder}/ticket_sales.parquet", F.isnull("ticket_revenue")
-    in_order = valid.select(*schema.names)
-    unpriced, priced = storage.write_split(in_order, lacks_revenue, f"{folder}/unpriced_sales")
-    storage.move(spark, priced, table)
-    gaps, others = (spark.read.schema(schema).parquet(path) for path in (unpriced, table))
-    cleaning.price_like(gaps, others).write.mode("append").parquet(table)
+    spark, name, audit = layout.spark, "ticket_sales", Observation()
+    first = layout.gather(name, cleaning.first_delivered(sales, "transaction_id"))
+    aside = f"{layout.folder}/unpriced_sales"
+    together(
+        spark,
+        lambda: layout.append(name, _priced(cleaning.standardize_sales(first, audit).kept)),
+        lambda: cleaning.unpriced_sales(sales).write.parquet(aside),
+    )
+    priced, unpriced = layout.read(name), spark.read.schema(schemas.PUBLISHED[name]).parquet(aside)
+    admitted = cleaning.clean_attendance(attendance, priced.union(unpriced)).kept
+    together(
+        spark,
+        lambda: _write(layout, name, cleaning.price_like(unpriced, priced)),
+        lambda: _write(layout, "attendance", admitted),
+    )
+    return audit
 
 
-def write_tables(feeds: Feeds, folder: str, rules: SegmentRules = DEFAULT_RULES) -> Written:
-    """Write the eight tables to a new folder. Each is computed once; later ones read it back."""
-    spark, fan_audit, sale_audit = feeds.spark, Observation(), Observation()
+def _priced(sales: DataFrame) -> DataFrame:
+    return sales.dropna(subset="ticket_revenue")
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        rows.select(*schemas.PUBLISHED[name].names).write.parquet(f"{folder}/{name}.parquet")
-        return read_published(spark, folder, name)
 
-    def write_sales() -> DataFrame:
-        _write_sales(cleaning.standardize_sales(feeds["ticket_sales"], sale_audit).kept, folder)
-        return read_published(spark, folder, "ticket_sales")
+def _write_segments(layout: Layout, schedule: DataFrame, rules: SegmentRules) -> None:
+    """Total each fan's facts in the buckets that they were just written to, and score the fans."""
 
-    def pass_through(name: str) -> DataFrame:
-        return write(name, feeds[name])
+    def totals(accounts: Accounts) -> DataFrame:
+        names = ("fans", "ticket_sales", "attendance", "campaign_responses")
+        fans, sales, *activity = for_each(layout.spark, lambda it: layout.read(it, accounts), names)
+        profiles = segmentation.purchase_profiles(fans, sales, schedule, rules)
+        return segmentation.with_activity(profiles, *activity)
 
-    sales, fans, schedule, responses, *_ = together(
-        spark,
-        write_sales,
-        lambda: write("fans", cleaning.clean_fans(feeds["fans"], fan_audit)),
-        lambda: segmentation.split_season(write("games", cleaning.clean_games(feeds["games"]))),
-        partial(pass_through, "campaign_responses"),
-        partial(pass_through, "campaigns"),
-        partial(pass_through, "sponsorship"),
-    )
-    attendance, profiles = together(
+    fans = scratch.stage(stack(map(totals, layout.account_kinds)))
+    scored = segmentation.score_fans(fans, segmentation.standings(fans, rules))
+    _write(layout, "fan_segments", scored)
+
+
+def write_tables(feeds: Feeds, folder: str, rules: SegmentRules = DEFAULT_RULES) -> Written:
+    """Write the eight tables to a new folder. Each is computed once; later ones read it back."""
+    spark = feeds.spark
+    raw = feeds.read(schemas.SEASON_FEEDS)
+    layout = Layout.create(feeds, folder)
+
+    def write_games() -> DataFrame:
+        _write(layout, "games", cleaning.clean_games(raw["games"]))
+        return segmentation.split_season(layout.read("games"))
+
+    sale_audit, fan_audit, schedule, *_ = together(
         spark,
-        lambda: write("attendance", cleaning.clean_attendance(feeds["attendance"], sales).kept),
-        lambda: segmentation.purchase_profiles(fans, sales, schedule, rules),
+        lambda: _write_tickets(layout, raw["ticket_sales"], raw["attendance"]),
+        lambda: _write_fans(layout, raw["fans"]),
+        write_games,
+        *[partial(_write, layout, name, raw[name]) for name in _PASSED_THROUGH],
     )
-    write("fan_segments", segmentation.fan_segments(profiles, attendance, responses, rules))
+    _write_segments(layout, schedule, rules)
     return Written(PublishedSeason(spark, folder), (fan_audit, sale_audit))
 
 

@@ -8,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gatebook import scratch
 from gatebook.functions import calendar
 from gatebook.functions.arithmetic import flag, sum_money
 from gatebook.functions.text import canonicalize_labels, standardize_case
-from gatebook.operators.imputation import fill_gaps, impute_by_group_median
-from gatebook.operators.joins import lookup, side_by_side, stack
+from gatebook.operators.imputation import fill_gaps, fill_staged, impute_by_group_median
+from gatebook.operators.joins import lookup, side_by_side, sift, stack
 from gatebook.operators.ranking import keep_first
 from gatebook.sources import schemas
 
@@ -41,13 +42,14 @@ class Split(NamedTuple):
     rejected: DataFrame
 
 
-def _arrival(rows: DataFrame) -> Column:
+def arrival(rows: DataFrame) -> Column:
+    """A feed's load time or, if it gives none, a row's place in its files."""
     return F.col(schemas.FILE_ORDER if schemas.FILE_ORDER in rows.columns else schemas.LOADED_AT)
 
 
 def arrival_order(rows: DataFrame) -> Column:
-    """Orders a feed's rows by load time or, if it gives none, by their place in its files."""
-    return _arrival(rows).asc_nulls_last()
+    """Orders a feed's rows from the first to arrive."""
+    return arrival(rows).asc_nulls_last()
 
 
 def first_delivered(rows: DataFrame, key: str, *, for_join: bool = False) -> DataFrame:
@@ -105,13 +107,17 @@ def _observed(rows: DataFrame, audit: Observation | None, traits: dict[str, Colu
     return rows.observe(audit, *[F.count_if(trait).alias(name) for name, trait in traits.items()])
 
 
-def clean_fans(fans: DataFrame, audit: Observation | None = None) -> DataFrame:
-    """Keep each fan's first record and standardize the city; see :func:`observed_audit`."""
-    first = _with_standard_city(first_delivered(fans, "fan_id", for_join=True))
-    counted = _observed(first, audit, _fan_traits())
+def standardize_fans(first: DataFrame, audit: Observation | None = None) -> DataFrame:
+    """Standardize the city of the fans' first records; see :func:`observed_audit`."""
+    counted = _observed(_with_standard_city(first), audit, _fan_traits())
     return counted.withColumn("city", F.col("standard")).drop("standard")
 
 
+def clean_fans(fans: DataFrame) -> DataFrame:
+    """Keep each fan's first record and standardize the city."""
+    return standardize_fans(first_delivered(fans, "fan_id", for_join=True))
+
+
 def clean_games(games: DataFrame) -> DataFrame:
     """Add each game's day type."""
     return games.withColumn("day_type", calendar.day_type("weekday"))
@@ -130,25 +136,53 @@ def with_calendar(games: DataFrame) -> DataFrame:
     )
 
 
-def screen_sales(sales: DataFrame) -> Split:
+def screen_sales(sales: DataFrame, *, for_join: bool = False) -> Split:
     """Split the first version of each transaction into valid sales and rejected ones."""
-    return reject_invalid(first_delivered(sales, "transaction_id"), is_valid_sale())
+    first = first_delivered(sales, "transaction_id", for_join=for_join)
+    return reject_invalid(first, is_valid_sale())
 
 
-def _pricing_columns(sales: DataFrame, also: Sequence[str]) -> list[str]:
+def pricing_columns(sales: DataFrame, also: Sequence[str] = ()) -> list[str]:
+    """The columns of sales that filling their revenue takes, and some others, in table order."""
     needed = {"quantity", "ticket_revenue", *also}.union(*PRICE_LEVELS)
     return [name for name in sales.columns if name in needed]
 
 
 def fill_revenue(valid_sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Stage sales with missing revenue filled: the columns that pricing uses, and ``keep``."""
-    narrow = valid_sales.select(*_pricing_columns(valid_sales, keep))
+    narrow = valid_sales.select(*pricing_columns(valid_sales, keep))
     return impute_by_group_median(narrow, "ticket_revenue", "quantity", PRICE_LEVELS)
 
 
+def stage_by_transaction(valid_sales: DataFrame) -> scratch.Sides:
+    """Stage sales that were screened ``for_join`` as they are partitioned, unpriced ones apart."""
+    return scratch.stage_split(valid_sales, F.isnull("ticket_revenue"), "transaction_id")
+
+
+def fill_staged_revenue(staged: scratch.Sides) -> DataFrame:
+    """All the sales of :func:`stage_by_transaction`, with missing revenue filled."""
+    return fill_staged(staged, "ticket_revenue", "quantity", PRICE_LEVELS)
+
+
 def price_like(unpriced: DataFrame, priced: DataFrame) -> DataFrame:
     """Fill the revenue of the valid sales that lack it, from those that have it."""
-    return fill_gaps(unpriced, priced, "ticket_revenue", "quantity", PRICE_LEVELS)
+    everything = priced.unionByName(unpriced)
+    return fill_gaps(unpriced, everything, "ticket_revenue", "quantity", PRICE_LEVELS)
+
+
+def fill_counted_revenue(counts: DataFrame) -> DataFrame:
+    """Fill the revenue of stored rows that each stand for a ``count`` of sales priced alike."""
+    priced, gaps = reject_invalid(counts, F.isnotnull("ticket_revenue"))
+    filled = fill_gaps(gaps, counts, "ticket_revenue", "quantity", PRICE_LEVELS, "count")
+    return priced.unionByName(filled)
+
+
+def counted_totals() -> list[Column]:
+    """Aggregates for the ``quantity`` and ``ticket_revenue`` of counted sales."""
+    return [
+        F.sum(F.col("quantity") * F.col("count")).alias("quantity"),
+        sum_money(F.col("ticket_revenue") * F.col("count")).alias("ticket_revenue"),
+    ]
 
 
 def revenue_totals(valid_sales: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -156,25 +190,33 @@ def revenue_totals(valid_sales: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Sales that are priced alike are counted first. Medians and totals both follow from the counts.
     """
-    counts = valid_sales.groupBy(*_pricing_columns(valid_sales, by)).count()
-    filled = impute_by_group_median(counts, "ticket_revenue", "quantity", PRICE_LEVELS, "count")
-    return filled.groupBy(*by).agg(
-        F.sum(F.col("quantity") * F.col("count")).alias("quantity"),
-        sum_money(F.col("ticket_revenue") * F.col("count")).alias("ticket_revenue"),
-    )
+    counts = scratch.stage(valid_sales.groupBy(*pricing_columns(valid_sales, by)).count())
+    return fill_counted_revenue(counts).groupBy(*by).agg(*counted_totals())
 
 
-def standardize_sales(sales: DataFrame, audit: Observation | None = None) -> Split:
-    """Valid sales with standard channels but revenue as delivered, and the rejected sales."""
-    first = _with_standard_channel(first_delivered(sales, "transaction_id"))
-    valid, rejected = reject_invalid(_observed(first, audit, _sale_traits()), is_valid_sale())
+def standardize_sales(first: DataFrame, audit: Observation | None = None) -> Split:
+    """Split first versions into valid sales, which get standard channels, and rejected ones."""
+    counted = _observed(_with_standard_channel(first), audit, _sale_traits())
+    valid, rejected = reject_invalid(counted, is_valid_sale())
     labelled = valid.withColumn("purchase_channel", F.col("standard"))
     return Split(labelled.drop("standard"), rejected.drop("standard"))
 
 
+def unpriced_sales(sales: DataFrame) -> DataFrame:
+    """The valid sales that came without revenue, found without deduplicating all the others.
+
+    A priced delivery matters only if it may precede an unpriced one, and then only by its time.
+    """
+    key, lacks_revenue = "transaction_id", F.isnull("ticket_revenue")
+    unpriced = sales.where(lacks_revenue)
+    times = [name for name in (schemas.LOADED_AT, schemas.FILE_ORDER) if name in sales.columns]
+    rivals = sift(sales.where(~lacks_revenue).select(key, *times), unpriced, key)
+    return standardize_sales(first_delivered(stack([unpriced, rivals]), key)).kept
+
+
 def clean_ticket_sales(sales: DataFrame) -> Split:
     """Valid sales with standard channels and filled revenue, and the rejected sales."""
-    valid, rejected = standardize_sales(sales)
+    valid, rejected = standardize_sales(first_delivered(sales, "transaction_id"))
     return Split(fill_revenue(valid, keep=valid.columns), rejected)
 
 
@@ -201,7 +243,7 @@ def _audit_lines(counts: DataFrame) -> DataFrame:
 def _deliveries(rows: DataFrame, key: str, traits: dict[str, Column]) -> DataFrame:
     """Each delivery's key and arrival, and its traits as the bits of one number."""
     bits = sum(flag(trait) * (1 << bit) for bit, trait in enumerate(traits.values()))
-    return rows.select(key, _arrival(rows).alias("arrival"), bits.alias("traits"))
+    return rows.select(key, arrival(rows).alias("arrival"), bits.alias("traits"))
 
 
 def _per_key(deliveries: DataFrame, key: str, names: Iterable[str]) -> DataFrame:

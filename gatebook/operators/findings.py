@@ -83,7 +83,8 @@ def no_show_by_day_type(games: DataFrame) -> DataFrame:
     )
 
 
-def _with_softness(games: DataFrame, margin: float) -> DataFrame:
+def with_softness(games: DataFrame, margin: float = DEFAULT_ASSUMPTIONS.soft_margin) -> DataFrame:
+    """Add each game's ``points_below_mean``, and whether they exceed the margin: it is ``soft``."""
     tenths = _tenths("sell_through_pct")
     season = overall(games, F.struct(F.sum(tenths).alias("tenths"), F.count(tenths).alias("games")))
     # The distance to the mean as a fraction, so that a game exactly on the margin is not soft.
@@ -99,7 +100,7 @@ def _with_softness(games: DataFrame, margin: float) -> DataFrame:
 
 def only_soft(games: DataFrame, assumed: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
     """The games that sell more than a margin of points below the mean."""
-    return _with_softness(games, assumed.soft_margin).where("soft")
+    return with_softness(games, assumed.soft_margin).where("soft")
 
 
 def soft_games(games: DataFrame, assumed: Assumptions = DEFAULT_ASSUMPTIONS) -> DataFrame:
@@ -127,7 +128,7 @@ def soft_game_opportunity(
     )
     price = ratio(revenue, sold)
     on_weekdays = F.count_if(soft & (F.col("day_type") == labels.WEEKDAY))
-    return _with_softness(games, assumed.soft_margin).agg(
+    return with_softness(games, assumed.soft_margin).agg(
         F.count_if(soft).alias("soft_games"),
         unsold.alias("soft_unsold_seats"),
         ratio(unsold * 100, F.sum("unsold_seats")).alias("soft_unsold_share_pct"),

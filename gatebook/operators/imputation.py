@@ -27,7 +27,7 @@ def _fill_from_middle_rows(gaps: DataFrame, amount: str, units: str) -> DataFram
 
 def fill_gaps(
     gaps: DataFrame,
-    priced: DataFrame,
+    rows: DataFrame,
     amount: str,
     units: str,
     levels: Sequence[Sequence[str]],
@@ -39,8 +39,8 @@ def fill_gaps(
     is used. ``units`` must be positive. The median is exact, and so is its rounding to cents,
     halves to even. An amount too large for the money type stays missing.
 
-    ``priced`` is read once for all levels, and medians are only found for groups with a gap. Its
-    column ``copies`` may say how many rows each one stands for.
+    ``rows`` holds both the gaps and the priced rows. It is read once for all levels, and medians are
+    only found for groups with a gap. Its column ``copies`` may say how many rows each stands for.
     """
     width = max(map(len, levels))
     keys = ["_level", *(f"_part{index}" for index in range(width))]
@@ -52,10 +52,9 @@ def fill_gaps(
         return F.struct(*[cell.alias(key) for cell, key in zip(cells, keys, strict=True)])
 
     groups = [group(number) for number in range(len(levels))]
-    each_group = F.inline(F.array(*groups))
-    grouped, wanted = priced.select("*", each_group), gaps.select(each_group).distinct()
+    grouped = rows.select("*", F.inline(F.array(*groups)))
     unit_price = cents(amount) / F.col(units)
-    middle = middle_rows(grouped, keys, unit_price, [amount, units], copies, among=wanted)
+    middle = middle_rows(grouped, keys, unit_price, [amount, units], copies, only_with_gaps=True)
     found = F.struct(*middle.columns[len(keys) :])
     middle = scratch.stage(middle.select(F.struct(*keys).alias("_group"), found.alias("_middle")))
 
@@ -78,5 +77,17 @@ def impute_by_group_median(
 
     Rows that have an amount are written once and never joined to anything.
     """
-    gaps, priced = scratch.stage_split(rows, F.isnull(amount))
-    return priced.unionByName(scratch.stage(fill_gaps(gaps, priced, amount, units, levels, copies)))
+    return fill_staged(scratch.stage_split(rows, F.isnull(amount)), amount, units, levels, copies)
+
+
+def fill_staged(
+    staged: scratch.Sides,
+    amount: str,
+    units: str,
+    levels: Sequence[Sequence[str]],
+    copies: str | None = None,
+) -> DataFrame:
+    """:func:`impute_by_group_median` for rows that are staged with their gaps set apart."""
+    gaps, priced, _ = staged
+    filled = fill_gaps(gaps, priced.union(gaps), amount, units, levels, copies)
+    return priced.unionByName(scratch.stage(filled))

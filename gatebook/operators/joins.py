@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from about this many rows, and at most so many of the hottest are set apart.
+HOT_ROWS = 2_000_000
+MOST_HOT_KEYS = 1000
+# A bitmap of keys is broadcast as at most this many rows of one int and one long.
+BITMAP_WORDS = 1 << 21
+
+_HITS_WHEN_HOT = 50
 _HASH = "_key_hash"
 _KEY = "_key"
 
@@ -36,6 +44,55 @@ def lookup(
     return left.join(right, [_HASH, *keys], how).drop(*helpers)
 
 
+def range_join(
+    spans: DataFrame, points: DataFrame, keys: Sequence[str], *, first: str, last: str, day: str
+) -> DataFrame:
+    """Pair each span with the points of equal ``keys`` whose ``day`` lies from its first to its last.
+
+    A null end is open. Time is cut into bins at the days on which a key's points lie, and a span
+    enters only the bins inside it, so every pair that the join makes is part of the result. The
+    calendar bounds a key's list of bins, however many points and spans it has.
+    """
+
+    def inside(bin_: Column) -> Column:
+        return (F.isnull(first) | (bin_ >= F.col(first))) & (F.isnull(last) | (bin_ <= F.col(last)))
+
+    bins = points.groupBy(*keys).agg(F.collect_set(day).alias("_bins"))
+    real = spans.where(F.coalesce(F.col(first) <= F.col(last), F.lit(True)))
+    binned = lookup(real, bins, keys, "inner").withColumn(day, F.explode(F.filter("_bins", inside)))
+    return lookup(binned.drop("_bins"), points, [*keys, day], "inner")
+
+
+def sift(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose ``key`` isn't in ``table``, and no others.
+
+    The table's keys are hashed into a bitmap of bounded size. The fuller that gets, the more rows
+    pass for nothing, so an exact join must follow.
+    """
+    digest = F.xxhash64(F.col(key).cast("string"))
+    word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+
+
+def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The values of ``key``, null included, with too many rows for one task, hottest first.
+
+    They are found on a thin sample. Callers only give them another route, never another result.
+    """
+    drawn = rows.select(key).sample(min(1.0, _HITS_WHEN_HOT / HOT_ROWS), seed=0)
+    hits = drawn.groupBy(key).count().where(F.col("count") >= min(_HITS_WHEN_HOT, HOT_ROWS))
+    return [value for value, _ in hits.orderBy(F.desc("count"), key).take(MOST_HOT_KEYS)]
+
+
+def among(key: str, values: Sequence[Any]) -> Column:
+    """Whether a column holds one of the values, among which ``None`` stands for null. Never null."""
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return (F.isnull(key) | listed) if None in values else (F.isnotnull(key) & listed)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, padding columns that some of them lack with nulls."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

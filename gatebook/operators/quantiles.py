@@ -45,15 +45,22 @@ def _line_up(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> Data
 
 def _in_the_middle() -> Column:
     """Whether a lined-up row covers its group's middle position, or one of the middle two."""
-    before = F.col("_before")
-    return F.col("_total").between(before * 2, (before + F.col("_copies")) * 2)
+    before, copies = F.col("_before"), F.col("_copies")
+    return (copies > 0) & F.col("_total").between(before * 2, (before + copies) * 2)
 
 
 def _line_up_middle_bands(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Like :func:`_line_up`, but only for the rows in the bands around each group's middle."""
+    """Like :func:`_line_up`, but only for the bands around the middle of the ``_wanted`` groups."""
     banded = counts.withColumn("_band", band_of("_value"))
-    sizes = banded.groupBy(*by, "_band").agg(F.sum("_copies").alias("_copies"))
-    wanted = _line_up(sizes, by, ["_band"]).where(_in_the_middle()).drop("_copies")
+    sizes = banded.groupBy(*by, "_band").agg(
+        F.sum("_copies").alias("_copies"), F.bool_or("_wanted").alias("_wanted")
+    )
+    wanted = (
+        _line_up(sizes, by, ["_band"])
+        .withColumn("_wanted", F.bool_or("_wanted").over(Window.partitionBy(*by)))
+        .where(F.col("_wanted") & _in_the_middle())
+        .drop("_copies", "_wanted")
+    )
     in_band = Window.partitionBy(*by, "_band").orderBy(*order)
     earlier = F.sum("_copies").over(in_band.rowsBetween(Window.unboundedPreceding, -1))
     return banded.join(wanted, [*by, "_band"]).withColumn(
@@ -67,22 +74,26 @@ def middle_rows(
     value: Column,
     carry: Sequence[str],
     copies: str | None = None,
-    among: DataFrame | None = None,
+    *,
+    only_with_gaps: bool = False,
 ) -> DataFrame:
     """Find the two middle rows of each group by ``value``; with an odd count they are the same.
 
     ``value`` is computed from the ``carry`` columns, which come back as ``lower_<name>`` and
     ``upper_<name>``. Rows with a null in those or in ``by`` are ignored. The column ``copies``
-    says how many rows each one stands for, and ``among`` may list the only groups that matter.
-    Equal rows are counted before anything is shuffled.
+    says how many rows each one stands for. ``only_with_gaps`` skips the groups in which no row has
+    such a null. Equal rows are counted before anything is shuffled.
     """
+    is_gap = F.expr(" OR ".join(f"`{name}` IS NULL" for name in carry))
     counts = (
-        rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in [*by, *carry]))
+        rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in by))
         .groupBy(*by, *carry)
-        .agg((F.sum(copies) if copies else F.count("*")).alias("_copies"), value.alias("_value"))
+        .agg(
+            F.when(is_gap, 0).otherwise(F.sum(copies) if copies else F.count("*")).alias("_copies"),
+            (is_gap if only_with_gaps else F.lit(True)).alias("_wanted"),
+            value.alias("_value"),
+        )
     )
-    if among is not None:
-        counts = lookup(counts, among, by, "left_semi")
     return (
         _line_up_middle_bands(counts, by, ["_value", *carry])
         .where(_in_the_middle())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
@@ -237,14 +237,29 @@ def fan_segments(
     All totals arrive partitioned by fan and meet in one stage. After that nothing is joined:
     the thresholds are read from the result and applied to it as constants.
     """
-    fans = scratch.stage(
-        summaries.with_responses(summaries.with_attendance(profiles, attendance), responses)
-    )
+    fans = scratch.stage(with_activity(profiles, attendance, responses))
+    return score_fans(fans, standings(fans, rules, with_rfm=with_rfm))
+
+
+def with_activity(profiles: DataFrame, attendance: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the tickets that each fan used and the messages that they got."""
+    return summaries.with_responses(summaries.with_attendance(profiles, attendance), responses)
+
+
+def standings(
+    profiles: DataFrame, rules: SegmentRules = DEFAULT_RULES, *, with_rfm: bool = True
+) -> dict[str, Column]:
+    """Expressions for what depends on all the staged profiles: the segment and the RFM scores."""
     segment, rfm = together(
-        fans.sparkSession,
-        lambda: segment_column(fans, rules),
-        lambda: rfm_columns(fans) if with_rfm else {},
+        profiles.sparkSession,
+        lambda: segment_column(profiles, rules),
+        lambda: rfm_columns(profiles) if with_rfm else {},
     )
-    scores = {"segment": segment, "attendance_rate": rounded_attendance_rate(), **rfm}
+    return {"segment": segment, **rfm}
+
+
+def score_fans(fans: DataFrame, standing: Mapping[str, Column]) -> DataFrame:
+    """The fan table's rows for any profiles :func:`with_activity`, given the :func:`standings`."""
+    scores = {"attendance_rate": rounded_attendance_rate(), **standing}
     scored = with_engagement(fans).withColumns(scores)
     return scored.select(*[name for name in schemas.FAN_SEGMENTS.names if name in scored.columns])

@@ -1,15 +1,16 @@
-"""Valuing sponsor activations at rate-card prices."""
+"""Valuing sponsor activations at rate-card prices, and sizing what empty seats cost them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.functions.arithmetic import MONEY
+from gatebook.functions.arithmetic import MONEY, ratio
 from gatebook.functions.text import by_label
+from gatebook.operators.joins import lookup
 
 # The rate card: each activation's price per thousand impressions, and the price of an engagement.
 CPM = {
@@ -22,6 +23,9 @@ CPM = {
 }
 PER_ENGAGEMENT = Decimal("0.35")
 
+# The activations that reach only the people in the arena, and so deliver in proportion to the crowd.
+IN_ARENA = ("Halftime Contest", "Concourse Display", "Fan Zone Sampling")
+
 
 def value_sponsorship(
     sponsorship: DataFrame,
@@ -38,3 +42,37 @@ def value_sponsorship(
         value.alias("card_value"),
         (value - F.col("estimated_value")).cast(MONEY).alias("value_gap"),
     )
+
+
+def no_show_losses(
+    sponsorship: DataFrame, games: DataFrame, activations: Sequence[str] = IN_ARENA
+) -> DataFrame:
+    """What each sponsor's in-arena activations would have added had every sold ticket been used.
+
+    ``games`` are game summaries that say whether each is ``soft``. An activation loses its results
+    times its game's unused tickets over the scanned ones: with 100 sold and 80 scanned, 40
+    engagements mean 10 lost. It is unmeasured if its game is unknown or scanned nothing.
+    """
+    sold, scanned = F.col("tickets_sold"), F.col("tickets_scanned")
+    shortfall = F.greatest(ratio(sold - scanned, scanned), F.lit(0.0)).alias("shortfall")
+    crowds = games.where(scanned > 0).select("game_id", "soft", shortfall)
+    measured = F.isnotnull("shortfall")
+    delivered = F.sum(F.when(measured, F.col("engagements")))
+
+    def lost(result: str, where: Column = measured) -> Column:
+        return F.zeroifnull(F.sum(F.when(where, F.col(result).cast("double") * F.col("shortfall"))))
+
+    return (
+        lookup(sponsorship.where(F.col("activation_name").isin(*activations)), crowds, ["game_id"])
+        .groupBy("sponsor_id", "sponsor_name")
+        .agg(
+            F.count_if(measured).alias("measured_rows"),
+            F.count_if(~measured).alias("unmeasured_rows"),
+            F.zeroifnull(delivered).alias("delivered_engagements"),
+            lost("impressions").alias("lost_impressions"),
+            lost("engagements").alias("lost_engagements"),
+            lost("estimated_value").alias("lost_value"),
+            lost("engagements", F.col("soft")).alias("soft_lost_engagements"),
+            lost("estimated_value", F.col("soft")).alias("soft_lost_value"),
+        )
+    )

@@ -22,30 +22,31 @@ def tickets_sold_per_game(sales: DataFrame, *more: Column) -> DataFrame:
 
 def game_summary(games: DataFrame, sales: DataFrame, attendance: DataFrame) -> DataFrame:
     """Sales, scans and their rates for every game that has both sales and gate records."""
-    sold, scanned = F.col("tickets_sold"), F.col("tickets_scanned")
     takings = tickets_sold_per_game(sales, sum_money("ticket_revenue").alias("ticket_revenue"))
-    scans = attendance.groupBy("game_id").agg(F.sum(scanned).alias("tickets_scanned"))
-    return (
-        games.join(takings, "game_id")
-        .join(scans, "game_id")
-        .select(
-            "game_id",
-            "game_date",
-            "opponent",
-            "opponent_tier",
-            "weekday",
-            "day_type",
-            "game_type",
-            "capacity",
-            sold,
-            scanned,
-            "ticket_revenue",
-            round_ratio("ticket_revenue", sold, 2).alias("avg_ticket_price"),
-            round_ratio(sold, "capacity", 4).alias("sell_through"),
-            round_ratio(scanned, sold, 4).alias("attendance_rate"),
-            round_ratio(sold - scanned, sold, 4).alias("no_show_rate"),
-            (F.col("capacity") - sold).alias("unsold_seats"),
-        )
+    scans = attendance.groupBy("game_id").agg(F.sum("tickets_scanned").alias("tickets_scanned"))
+    return rate_games(games, takings.join(scans, "game_id"))
+
+
+def rate_games(games: DataFrame, totals: DataFrame) -> DataFrame:
+    """Describe games by their ``tickets_sold``, ``tickets_scanned`` and ``ticket_revenue``."""
+    sold, scanned = F.col("tickets_sold"), F.col("tickets_scanned")
+    return games.join(totals, "game_id").select(
+        "game_id",
+        "game_date",
+        "opponent",
+        "opponent_tier",
+        "weekday",
+        "day_type",
+        "game_type",
+        "capacity",
+        sold,
+        scanned,
+        "ticket_revenue",
+        round_ratio("ticket_revenue", sold, 2).alias("avg_ticket_price"),
+        round_ratio(sold, "capacity", 4).alias("sell_through"),
+        round_ratio(scanned, sold, 4).alias("attendance_rate"),
+        round_ratio(sold - scanned, sold, 4).alias("no_show_rate"),
+        (F.col("capacity") - sold).alias("unsold_seats"),
     )
 
 

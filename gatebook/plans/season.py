@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from enum import Flag, auto
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook import labels, scratch
-from gatebook.concurrency import shared_property, together
-from gatebook.operators import cleaning, segmentation, summaries
+from gatebook.concurrency import for_each, shared_property, together
+from gatebook.operators import admission, cleaning, segmentation, summaries
 from gatebook.operators.findings import DEFAULT_ASSUMPTIONS, Assumptions
+from gatebook.operators.joins import sift, stack
 from gatebook.operators.segmentation import DEFAULT_RULES, SegmentRules
 from gatebook.sources import schemas
 from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
+from gatebook.sources.published import Accounts, Layout
 
 
 class Skip(Flag):
@@ -31,6 +33,8 @@ class Skip(Flag):
     HALVES = auto()
     # The recency, frequency and spend scores in ``fan_segments``.
     RFM = auto()
+    # The filling of missing revenue in a :class:`GameSeason`.
+    PRICES = auto()
 
 
 class Season:
@@ -89,10 +93,20 @@ class Season:
     @shared_property
     def fan_summary(self) -> DataFrame:
         """Purchases, attendance and responses per fan."""
-        return summaries.fan_summary(
-            self.fans, self.games, self.sales, self.attendance, self.campaign_responses
+        return self.per_fan(
+            lambda own: summaries.fan_summary(
+                own.fans, self.games, own.sales, own.attendance, own.campaign_responses
+            )
         )
 
+    def per_fan(self, work: Callable[[Season], DataFrame]) -> DataFrame:
+        """The rows of some work in which no fan affects another, however the fans are stored."""
+        return work(self)
+
+    def chosen_fans(self, condition: Column) -> DataFrame:
+        """The rows of ``fan_segments`` that meet a condition on the columns of ``segments``."""
+        return self.fan_segments.where(condition)
+
 
 class Tables(Mapping[str, DataFrame]):
     """A season's eight tables by name, built when looked up, with calendar labels on games.
@@ -169,13 +183,22 @@ class RawSeason(Season):
         optional = {Skip.GATES: "transaction_id", Skip.BUYERS: "fan_id"}
         return ["campaign_id", *(name for part, name in optional.items() if part not in self.skip)]
 
+    @shared_property
+    def _staged_sales(self) -> scratch.Sides:
+        """Valid sales, still partitioned by transaction so that gate records can join them."""
+        valid = cleaning.screen_sales(self.feeds["ticket_sales"], for_join=True).kept
+        used = cleaning.pricing_columns(valid, ["transaction_id", *self._sale_ids()])
+        return cleaning.stage_by_transaction(valid.select(*used))
+
     @shared_property
     def sales(self) -> DataFrame:
-        return cleaning.fill_revenue(self.valid_sales, keep=self._sale_ids())
+        if Skip.GATES in self.skip:
+            return cleaning.fill_revenue(self.valid_sales, keep=self._sale_ids())
+        return cleaning.fill_staged_revenue(self._staged_sales)
 
     @shared_property
     def attendance(self) -> DataFrame:
-        return cleaning.clean_attendance(self.feeds["attendance"], self.sales).kept
+        return admission.admit_to_staged(self.feeds["attendance"], self._staged_sales.together)
 
     def _purchase_profiles(self) -> DataFrame:
         fans, sales, games = together(
@@ -209,17 +232,58 @@ class RawSeason(Season):
         )
         return segmentation.fan_segments(*totals, self.rules, with_rfm=Skip.RFM not in self.skip)
 
+    def chosen_fans(self, condition: Column) -> DataFrame:
+        """Thresholds come from all buyers, but only the chosen fans' activity is shuffled."""
+        with_rfm = Skip.RFM not in self.skip
+        standing, gates, responses = together(
+            self.spark,
+            lambda: segmentation.standings(self.profiles, self.rules, with_rfm=with_rfm),
+            lambda: self.feeds["attendance"],
+            lambda: self.campaign_responses,
+        )
+        chosen = self.profiles.withColumns(standing).where(condition)
+        attendance = admission.admit_to_staged(gates, self._staged_sales.together, holders=chosen)
+        active = segmentation.with_activity(chosen, attendance, sift(responses, chosen, "fan_id"))
+        return segmentation.score_fans(active, standing)
+
 
 class UnpricedSeason(RawSeason):
     """A raw season that leaves missing revenue unfilled: much cheaper when only tickets count."""
 
     @shared_property
     def sales(self) -> DataFrame:
-        if Skip.GATES in self.skip:
-            return self.valid_sales
-        # Totals and gate records both read the sales, which should be deduplicated only once.
-        used = [*self._sale_ids(), "game_id", "ticket_type", "quantity", "ticket_revenue"]
-        return scratch.stage(self.valid_sales.select(*used))
+        return self.valid_sales if Skip.GATES in self.skip else self._staged_sales.together
+
+
+class GameSeason(RawSeason):
+    """A raw season for work by game, whose ``sales`` and ``attendance`` are each game's totals.
+
+    Both come from one pass over the two feeds, in which no sale is stored.
+    """
+
+    def _game_totals(self) -> DataFrame:
+        feeds = for_each(self.spark, self.feeds.__getitem__, ["ticket_sales", "attendance"])
+        return admission.game_totals(*feeds, fill_revenue=Skip.PRICES not in self.skip)
+
+    @shared_property
+    def _totals(self) -> DataFrame:
+        return scratch.stage(self._game_totals())
+
+    @property
+    def sales(self) -> DataFrame:
+        sold = self._totals.where(F.isnotnull("quantity"))
+        return sold.select("game_id", "quantity", "ticket_revenue")
+
+    @property
+    def attendance(self) -> DataFrame:
+        return self._totals.where("has_records").select("game_id", "tickets_scanned")
+
+    @shared_property
+    def game_summary(self) -> DataFrame:
+        totals, games = together(self.spark, self._game_totals, lambda: self.games)
+        played = totals.where(F.isnotnull("quantity") & F.col("has_records"))
+        rated = summaries.rate_games(games, played.withColumnRenamed("quantity", "tickets_sold"))
+        return scratch.checkpoint(rated)
 
 
 class FullSeason(RawSeason):
@@ -228,23 +292,36 @@ class FullSeason(RawSeason):
     sales = Season.sales
     segments = Season.segments
     members = Season.members
+    chosen_fans = Season.chosen_fans
+
+    @shared_property
+    def _staged_sales(self) -> scratch.Sides:
+        first = cleaning.first_delivered(self.feeds["ticket_sales"], admission.KEY, for_join=True)
+        return cleaning.stage_by_transaction(cleaning.standardize_sales(first).kept)
+
+    @shared_property
+    def ticket_sales(self) -> DataFrame:
+        return cleaning.fill_staged_revenue(self._staged_sales)
 
 
 class PublishedSeason(Season):
     """The tables of one load, read under their declared types. Later loads don't affect it."""
 
-    def __init__(self, spark: SparkSession, edition: str):
+    def __init__(self, spark: SparkSession, edition: str, accounts: Accounts | None = None):
         self.spark = spark
         self.edition = edition
-        for name in schemas.PUBLISHED:
-            setattr(self, name, read_published(spark, edition, name))
+        self.layout = Layout.open(spark, edition)
+        self._accounts = accounts
+        tables = for_each(spark, lambda name: self.layout.read(name, accounts), schemas.PUBLISHED)
+        vars(self).update(zip(schemas.PUBLISHED, tables, strict=True))
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str) -> PublishedSeason:
         """The latest complete load in ``tables_dir``."""
         return cls(spark, Editions(spark, tables_dir).current())
 
-
-def read_published(spark: SparkSession, edition: str, name: str) -> DataFrame:
-    """Read one table of a load."""
-    return spark.read.schema(schemas.PUBLISHED[name]).parquet(f"{edition}/{name}.parquet")
+    def per_fan(self, work: Callable[[Season], DataFrame]) -> DataFrame:
+        """Ordinary accounts are worked on in their buckets, and any heavy ones apart from them."""
+        if self._accounts or not self.layout.heavy_accounts:
+            return work(self)
+        return stack(work(PublishedSeason(self.spark, self.edition, kind)) for kind in Accounts)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook import scratch
-from gatebook.operators import cleaning, quality
-from gatebook.plans.season import RawSeason, Skip, Tables, UnpricedSeason
+from gatebook.operators import admission, cleaning, quality
+from gatebook.plans.season import FullSeason, GameSeason, RawSeason, Skip, Tables, UnpricedSeason
 from gatebook.sources import schemas
 from gatebook.sources.feeds import Feeds
 
@@ -29,8 +29,8 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate records that belong to a valid sale."""
-    season = RawSeason.open(spark, data_dir)
-    return cleaning.clean_attendance(season.feeds["attendance"], season.valid_sales).kept
+    feeds = Feeds(spark, data_dir)
+    return admission.admitted_records(feeds["ticket_sales"], feeds["attendance"])
 
 
 def orphan_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +90,10 @@ def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cleaned rows still break each not-null and positive-value rule."""
-    feeds = Feeds(spark, data_dir).read(schemas.SEASON_FEEDS)
-    sales = cleaning.clean_ticket_sales(feeds["ticket_sales"]).kept
-    cleaned = {
-        "fans": cleaning.clean_fans(feeds["fans"]),
-        "ticket_sales": sales,
-        "attendance": cleaning.clean_attendance(feeds["attendance"], sales).kept,
-    }
-    return quality.constraint_violations({**feeds, **cleaned})
+    return quality.constraint_violations(Tables(FullSeason.open(spark, data_dir)))
 
 
 def game_bound_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that sold more than their capacity or scanned more than they sold."""
-    season = UnpricedSeason.open(spark, data_dir, Skip.BUYERS)
+    season = GameSeason.open(spark, data_dir, Skip.PRICES)
     return quality.game_bound_violations(season.games, season.sales, season.attendance)

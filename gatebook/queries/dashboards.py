@@ -11,7 +11,7 @@ from gatebook.jobs.dashboard import RETENTION_AGE_GROUPS
 from gatebook.operators import cleaning, dashboards, measures, segmentation
 from gatebook.operators.catalogue import MEASURES
 from gatebook.operators.measures import Filters
-from gatebook.plans.season import FullSeason, RawSeason, Skip, Tables, UnpricedSeason
+from gatebook.plans.season import FullSeason, GameSeason, RawSeason, Skip, Tables, UnpricedSeason
 
 _YOUNG_FANS_AT_WEEKENDS = {"games.day_type": [labels.WEEKEND], "fans.age_group": ["18-24", "25-34"]}
 
@@ -22,8 +22,8 @@ def _tables(
     return Tables(RawSeason.open(spark, data_dir, skip), ticket_sales="sales", **lighter)
 
 
-def _unpriced_tables(spark: SparkSession, data_dir: str, skip: Skip) -> Tables:
-    return Tables(UnpricedSeason.open(spark, data_dir, skip), ticket_sales="sales")
+def _game_tables(spark: SparkSession, data_dir: str, skip: Skip = Skip.NOTHING) -> Tables:
+    return Tables(GameSeason.open(spark, data_dir, skip), ticket_sales="sales")
 
 
 def measure_table(
@@ -65,7 +65,7 @@ def executive_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticketing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticketing measures for every choice of opponent tier, day type and month."""
-    return dashboards.ticketing_cards(_tables(spark, data_dir, Skip.BUYERS))
+    return dashboards.ticketing_cards(_game_tables(spark, data_dir))
 
 
 def fan_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +85,18 @@ def sponsorship_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's sales, attendance and sponsor engagement side by side."""
-    return dashboards.game_board(_tables(spark, data_dir, Skip.BUYERS))
+    return dashboards.game_board(_game_tables(spark, data_dir))
 
 
 def sell_through_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seat-weighted sell-through by opponent tier and weekday."""
-    return dashboards.sell_through_matrix(_unpriced_tables(spark, data_dir, Skip.GATES))
+    season = UnpricedSeason.open(spark, data_dir, Skip.GATES)
+    return dashboards.sell_through_matrix(Tables(season, ticket_sales="sales"))
 
 
 def no_show_by_tier_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket-weighted no-show rate by opponent tier and day type."""
-    return dashboards.no_show_by_tier_day(_unpriced_tables(spark, data_dir, Skip.BUYERS))
+    return dashboards.no_show_by_tier_day(_game_tables(spark, data_dir, Skip.PRICES))
 
 
 def revenue_by_ticket_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,4 +156,4 @@ def sponsor_activation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_vs_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's crowd beside the sponsor engagements it produced."""
-    return dashboards.engagement_vs_attendance(_unpriced_tables(spark, data_dir, Skip.BUYERS))
+    return dashboards.engagement_vs_attendance(_game_tables(spark, data_dir, Skip.PRICES))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook import scratch
-from gatebook.operators import bundles, findings
+from gatebook.operators import bundles, findings, sponsorship
 from gatebook.plans import figures
-from gatebook.plans.season import RawSeason, Skip, UnpricedSeason
+from gatebook.plans.season import GameSeason, RawSeason, Skip, UnpricedSeason
 from gatebook.reports.views import sponsor_totals
 
 
 def _game_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return findings.with_percentages(UnpricedSeason.open(spark, data_dir, Skip.BUYERS).game_summary)
+    return findings.with_percentages(GameSeason.open(spark, data_dir, Skip.PRICES).game_summary)
 
 
 def tier_day_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def game_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soft_game_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue from selling a quarter of the soft games' empty seats at a 20% discount."""
-    games = findings.with_percentages(RawSeason.open(spark, data_dir, Skip.BUYERS).game_summary)
+    games = findings.with_percentages(GameSeason.open(spark, data_dir).game_summary)
     return findings.soft_game_opportunity(games)
 
 
@@ -81,6 +81,13 @@ def weak_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.weak_sponsors(sponsor_totals(RawSeason.open(spark, data_dir).sponsorship))
 
 
+def sponsor_no_show_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sponsor's in-arena activations lose to no-shows, in all and at soft games."""
+    season = GameSeason.open(spark, data_dir, Skip.PRICES)
+    games = findings.with_softness(findings.with_percentages(season.game_summary))
+    return sponsorship.no_show_losses(season.sponsorship, games)
+
+
 def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six actions, each with a target, an audience size and a sizing figure."""
     return figures.recommended_actions(RawSeason.open(spark, data_dir, Skip.HALVES))

@@ -5,16 +5,18 @@ They show what a job would publish from a set of feeds without touching any live
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook import labels, scratch
-from gatebook.jobs import box_office, dashboard, load, query_pack, report, summary
+from gatebook.jobs import box_office, catalog, dashboard, load, query_pack, records, report, summary
 from gatebook.jobs import key_numbers as key_numbers_job
 from gatebook.jobs.load import Gate
 from gatebook.jobs.refresh import Refresh
+from gatebook.operators import findings
 from gatebook.operators.joins import stack
 from gatebook.plans.figures import season_figures
 from gatebook.plans.season import FullSeason, PublishedSeason, RawSeason, Skip
@@ -40,6 +42,22 @@ def clean_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.run(Feeds(spark, data_dir), scratch.new_folder(spark, "load"), Gate.WARN)
 
 
+def publish_catalog(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the tables and views in a database; what a fresh session finds under each name."""
+    database = database or f"trial_{uuid.uuid4().hex}"
+    catalog.run(_published(spark, data_dir), scratch.new_folder(spark, "names"), database)
+    return catalog.control_totals(spark.newSession(), database)
+
+
+def fan_game_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables; the records of each segment's top spender and of the weakest games."""
+    season = _published(spark, data_dir)
+    top_spender = F.min(F.struct(-F.col("total_spend"), "fan_id"))["fan_id"].alias("fan_id")
+    fans = season.fan_segments.groupBy("segment").agg(top_spender).collect()
+    games = findings.lowest_sell_through(findings.with_percentages(season.game_summary)).collect()
+    return records.fetch(season, [fan.fan_id for fan in fans], [game.game_id for game in games])
+
+
 def run_query_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables and export the standard reports; each export's size."""
     output_dir = scratch.new_folder(spark, "results")

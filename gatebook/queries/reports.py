@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.plans.season import RawSeason, Skip
+from gatebook.plans.season import GameSeason, RawSeason, Skip
 from gatebook.reports import standard
 
 
 def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets sold, tickets scanned and revenue for each game that has sales and gate records."""
-    return RawSeason.open(spark, data_dir, Skip.BUYERS).game_summary
+    return GameSeason.open(spark, data_dir).game_summary
 
 
 def season_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +20,12 @@ def season_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game against the season's average, ranked by revenue."""
-    return standard.game_performance(RawSeason.open(spark, data_dir, Skip.BUYERS))
+    return standard.game_performance(GameSeason.open(spark, data_dir))
 
 
 def tier_day_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average game by opponent tier and day type."""
-    return standard.tier_day_performance(RawSeason.open(spark, data_dir, Skip.BUYERS))
+    return standard.tier_day_performance(GameSeason.open(spark, data_dir))
 
 
 def segment_value(spark: SparkSession, data_dir: str) -> DataFrame:

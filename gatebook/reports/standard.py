@@ -11,8 +11,11 @@ from importlib import resources
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatebook.plans.season import Season
+from gatebook import labels
+from gatebook.concurrency import for_each
+from gatebook.plans.season import Season, Tables
 from gatebook.reports import views
 
 _PACK = resources.files(__package__) / "pack"
@@ -47,15 +50,10 @@ def _run(season: Season, name: str, **tables: DataFrame) -> DataFrame:
 
 def season_kpis(season: Season) -> DataFrame:
     """One row of headline ticketing, campaign and sponsor figures."""
-    return _run(
-        season,
-        "01_season_kpis",
-        games=season.games,
-        ticket_sales=season.sales,
-        attendance=season.attendance,
-        campaigns=season.campaigns,
-        sponsorship=season.sponsorship,
-    )
+    sources = Tables(season, ticket_sales="sales")
+    names = ("ticket_sales", "attendance", "games", "campaigns", "sponsorship")
+    tables = for_each(season.spark, lambda name: (name, sources[name]), names)
+    return _run(season, "01_season_kpis", **dict(tables))
 
 
 def game_performance(season: Season) -> DataFrame:
@@ -113,10 +111,11 @@ def activation_performance(season: Season) -> DataFrame:
 
 def at_risk_fans(season: Season) -> DataFrame:
     """Every repeat buyer who went quiet, highest spend first."""
-    return _run(season, "11_at_risk_fans", fans=season.fans, fan_segments=season.fan_segments)
+    at_risk = season.chosen_fans(F.col("segment") == labels.AT_RISK)
+    return _run(season, "11_at_risk_fans", fans=season.fans, fan_segments=at_risk)
 
 
 def upsell_candidates(season: Season) -> DataFrame:
     """Every plan candidate with their spend decile, highest spend first."""
-    candidates = views.ranked_candidates(season.fan_segments)
+    candidates = views.ranked_candidates(season.chosen_fans(F.col("plan_candidate") == 1))
     return _run(season, "12_upsell_candidates", fans=season.fans, v_ranked_candidates=candidates)

@@ -11,11 +11,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from posixpath import normpath
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gatebook.sources import storage
+from gatebook.sources.buckets import Buckets
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -82,11 +84,35 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows))
 
 
-def stage_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
-    """Stage the rows that meet a condition and the others as two tables, in one pass."""
-    sides = storage.write_split(rows, condition, new_folder(rows.sparkSession, "staged"))
-    met, others = (rows.sparkSession.read.schema(rows.schema).parquet(side) for side in sides)
-    return met, others
+class Sides(NamedTuple):
+    """Staged rows: those that ``met`` a condition, the ``others``, and all of them ``together``."""
+
+    met: DataFrame
+    others: DataFrame
+    together: DataFrame
+
+
+def stage_split(rows: DataFrame, condition: Column, shuffled_on: str | None = None) -> Sides:
+    """Stage the rows that meet a condition and the others as two tables, in one pass.
+
+    If the rows have just been ``shuffled_on`` a column, each partition is stored as a bucket, and
+    together they can be joined or grouped on that column again without another shuffle.
+    """
+    spark = rows.sparkSession
+    folder, marked = new_folder(spark, "staged"), rows.withColumn("met", condition.eqNullSafe(True))
+    buckets = shuffled_on and Buckets.like_a_shuffle(spark, shuffled_on)
+    if buckets:
+        buckets.append(marked, folder, partition="met")
+    else:
+        marked.write.partitionBy("met").parquet(folder)
+
+    def side(name: str) -> DataFrame:
+        storage.make_folder(spark, f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    met, others = side("met=true"), side("met=false")
+    together = buckets.read(spark, folder, rows.schema) if buckets else met.union(others)
+    return Sides(met, others, together)
 
 
 @contextmanager
@@ -126,6 +152,14 @@ def scope(spark: SparkSession) -> Iterator[None]:
             _discard(spark, folder)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now, and not within half an hour.
+
+    It does so once its driver has collected the garbage that still refers to them.
+    """
+    spark._jvm.System.gc()
+
+
 def release(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames built on them stop working."""
     for folder in list(_own_folders):

@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gatebook.sources import schemas, storage
+from gatebook.concurrency import for_each
+from gatebook.sources import footers, schemas, storage
 from gatebook.sources.exports import CSV_DIALECT
 
 FORMATS = ("parquet", "csv")
@@ -46,34 +48,35 @@ class Feeds:
 
     def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several feeds, by name."""
-        return {name: self[name] for name in names}
+        return dict(for_each(self.spark, lambda name: (name, self[name]), names))
 
     def _csv_reader(self) -> DataFrameReader:
         return self.spark.read.options(**CSV_DIALECT, multiLine=self.multiline)
 
-    def require_columns(self, name: str) -> list[str]:
-        """The columns that a feed's files have; an error if a needed one isn't among them.
+    def require_columns(self, name: str) -> None:
+        """Raise an error unless a feed has the columns that it needs.
 
         Reading Parquet under a declared schema would silently fill such a column with nulls, so
         every Parquet file must have it.
         """
         path = self.location(name)
-        declared = schemas.RAW[name].names
-        needed = [column for column in declared if column not in schemas.OPTIONAL_COLUMNS]
         if path.endswith(".csv"):
-            present = self._csv_reader().csv(path).columns
-        else:
-            present = storage.parquet_columns(self.spark, path)
-            needed += [schemas.LOADED_AT] if name in schemas.REDELIVERED else []
-        if lacking := [column for column in needed if column not in present]:
-            raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+            self._csv_header(name, path)
+            return
+        arrival = [schemas.LOADED_AT] if name in schemas.REDELIVERED else []
+        needed = StructType([schemas.RAW[name][column] for column in [*_needed(name), *arrival]])
+        _refuse(path, footers.lacking_columns(self.spark, path, needed))
         self._checked.add(name)
-        return present
+
+    def _csv_header(self, name: str, path: str) -> list[str]:
+        header = self._csv_reader().csv(path).columns
+        _refuse(path, [column for column in _needed(name) if column not in header])
+        return header
 
     def _read_csv(self, name: str, path: str) -> DataFrame:
         """Match columns by their header. Empty cells are null; a malformed row is an error."""
         declared = {column.name: column.dataType for column in schemas.RAW[name]}
-        header = self.require_columns(name)
+        header = self._csv_header(name, path)
         missing = [column for column in declared if column not in header]
         layout = schemas.columns(**{cell: declared.get(cell, schemas.TEXT) for cell in header})
         rows = self._csv_reader().schema(layout).csv(path)
@@ -91,9 +94,24 @@ class Feeds:
             selected.append(place.alias(schemas.FILE_ORDER))
         return rows.select(*selected)
 
+    def _files(self, names: Iterable[str]) -> DataFrame:
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return listing.load([self.location(name) for name in names])
+
     def fingerprint(self, names: Iterable[str]) -> str:
         """A value that changes when a file of these feeds is added, removed or rewritten."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = listing.load([self.location(name) for name in names])
         combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return str(files.agg(combined).first()[0])
+        return str(self._files(names).agg(combined).first()[0])
+
+    def stored_bytes(self, name: str) -> int:
+        """The size of a feed's files."""
+        return self._files([name]).agg(F.zeroifnull(F.sum("length"))).first()[0]
+
+
+def _needed(name: str) -> list[str]:
+    return [column for column in schemas.RAW[name].names if column not in schemas.OPTIONAL_COLUMNS]
+
+
+def _refuse(path: str, lacking: list[str]) -> None:
+    if lacking:
+        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")

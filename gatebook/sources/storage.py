@@ -3,15 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import islice
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from gatebook.concurrency import for_each
-
-FOOTERS_AT_ONCE = 1024
+from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -33,36 +27,22 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
-def parquet_columns(spark: SparkSession, location: str) -> list[str]:
-    """The columns that every Parquet file at a location has, in its footer or its folders' names.
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location is one file, and not a folder."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.getFileStatus(path).isFile()
 
-    Spark's own inference gives the columns of one file or of any, and so hides a missing one.
-    """
+
+def qualify(spark: SparkSession, location: str) -> str:
+    """A location with its file system, so that it means the same in any process."""
     filesystem, path = resolve(spark, location)
-    root, listing = filesystem.makeQualified(path).toString(), filesystem.listFiles(path, True)
-    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
-    settings = filesystem.getConf()
-
-    def data_files() -> Iterator[tuple[JavaObject, str]]:
-        while listing.hasNext():
-            file = listing.next().getPath()
-            below = file.toString().removeprefix(root)
-            if not re.search(r"/(\.|_[^/=]*(/|$))|\._COPYING_$", below):
-                yield file, below
-
-    def columns_of(found: tuple[JavaObject, str]) -> list[str]:
-        file, below = found
-        schema = read_footer(settings, file).getFileMetaData().getSchema()
-        stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-        return stored + re.findall("/([^/=]+)=", below)
-
-    files, common = data_files(), None
-    while batch := list(islice(files, FOOTERS_AT_ONCE)):
-        for columns in for_each(spark, columns_of, batch):
-            common = columns if common is None else [name for name in common if name in columns]
-    if common is None:
-        raise FileNotFoundError(f"There is no Parquet file in {location}")
-    return common
+    return filesystem.makeQualified(path).toString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make sure that a folder exists."""
+    filesystem, path = resolve(spark, location)
+    filesystem.mkdirs(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -74,16 +54,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_split(rows: DataFrame, condition: Column, folder: str) -> tuple[str, str]:
-    """Write the rows that meet a condition and the others in one pass; the two Parquet folders."""
-    rows.withColumn("met", condition.eqNullSafe(True)).write.partitionBy("met").parquet(folder)
-    sides = f"{folder}/met=true", f"{folder}/met=false"
-    for side in sides:
-        filesystem, path = resolve(rows.sparkSession, side)
-        filesystem.mkdirs(path)
-    return sides
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small UTF-8 file."""
     filesystem, path = resolve(spark, location)

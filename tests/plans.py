@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import re
+from collections.abc import Callable, Iterator
 from contextlib import redirect_stdout
 
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
@@ -30,6 +32,31 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _steps(step: JavaObject) -> Iterator[JavaObject]:
+    yield step
+    name = step.nodeName()
+    if name == "AdaptiveSparkPlan":
+        inner = [step.executedPlan()]
+    elif name.endswith("QueryStage"):
+        inner = [step.plan()]
+    else:
+        inner = [step.children().apply(index) for index in range(step.children().size())]
+    for child in inner:
+        yield from _steps(child)
+
+
+def measured(rows: DataFrame, step_name: str, metric: str = "numOutputRows") -> list[int]:
+    """A metric of each step whose name matches, in the plan of a DataFrame that was collected."""
+    steps = _steps(rows._jdf.queryExecution().executedPlan())
+    named = [step for step in steps if re.search(step_name, step.nodeName())]
+    return [step.metrics().apply(metric).value() for step in named]
+
+
+def scanned(rows: DataFrame, metric: str = "numOutputRows") -> int:
+    """How many rows, or other things, a DataFrame that was collected has read from Parquet."""
+    return sum(measured(rows, "Scan parquet", metric))
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """A plan must be free of the steps that stop working on large data."""
     plan = physical_plan(rows)
@@ -37,13 +64,15 @@ def assert_scalable(rows: DataFrame) -> None:
         assert not re.search(pattern, plan), f"The plan has {step}:\n{plan}"
 
 
-def check_every_plan(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Apply :func:`assert_scalable` to whatever is collected, checkpointed or written from now."""
+def check_every_plan(
+    monkeypatch: pytest.MonkeyPatch, check: Callable[[DataFrame], object] = assert_scalable
+) -> None:
+    """Apply a check to whatever is collected, checkpointed or written from now."""
 
     def checked(action):
         def run(rows, *args, **kwargs):
             if not rows.isStreaming:
-                assert_scalable(rows)
+                check(rows)
             return action(rows, *args, **kwargs)
 
         return run
