@@ -1,6 +1,7 @@
 """Checks that gate a load, and the listings that help to trace a failure to its rows.
 
-Every ``check_*`` function returns one row with the number of ``violations``.
+Every ``check_*`` function runs one check on its own and returns one row with the number of
+``violations``. To run several in shared passes, give them to :func:`.checks.evaluate`.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from gatebook import scratch
 from gatebook.concurrency import for_each
-from gatebook.functions.arithmetic import round_ratio
-from gatebook.operators.joins import lookup, row_counts, side_by_side, stack
+from gatebook.operators import checks
+from gatebook.operators.checks import Check, Tables
+from gatebook.operators.joins import lookup, row_counts, stack
 from gatebook.sources import schemas
 
-Tables = Mapping[str, DataFrame]
+REVENUE_TOLERANCE = Decimal("0.01")
 
 # The value that should occur once in each raw feed. A sale should have one gate record.
 DELIVERY_KEYS = {"fans": "fan_id", "ticket_sales": "transaction_id", "attendance": "transaction_id"}
@@ -36,53 +38,50 @@ class ValidationError(Exception):
         self.failed = failed
 
 
-def _violations(count: Column) -> Column:
-    return F.zeroifnull(count).cast("bigint").alias("violations")
+def _alone(check: Check, **tables: DataFrame) -> DataFrame:
+    return checks.evaluate(tables, {"": check}).select("violations")
 
 
 def check_unique(rows: DataFrame, key: str) -> DataFrame:
     """Count the key values that occur more than once."""
-    return rows.groupBy(key).count().agg(_violations(F.count_if(F.col("count") > 1)))
+    return _alone(checks.unique("rows", key), rows=rows)
 
 
 def check_references(child: DataFrame, parents: Tables) -> DataFrame:
     """Count the rows with a null or unknown value in any key; ``parents`` maps key to table."""
-    known = child.select(*parents)
-    for key, parent in parents.items():
-        known = lookup(known, parent.select(key), [key], "left_semi")
-    return check_same_size(child, known)
+    return _alone(checks.references("_child", {key: key for key in parents}), _child=child, **parents)
 
 
 def check_same_size(left: DataFrame, right: DataFrame) -> DataFrame:
     """Count the rows that one table has more than the other."""
-    signs = stack([left.select(F.lit(1).alias("sign")), right.select(F.lit(-1).alias("sign"))])
-    return signs.agg(_violations(F.abs(F.sum("sign"))))
+    return _alone(checks.same_size("left", "right"), left=left, right=right)
 
 
 def check_one_to_one(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     """Count the rows that don't have exactly one partner."""
-    matched = rows.select(key).join(partners.groupBy(key).count(), key, "left")
-    return check_rows(matched, F.col("count") == 1)
+    return _alone(checks.one_to_one("rows", "partners", key), rows=rows, partners=partners)
 
 
 def check_rows(rows: DataFrame, rule: Column) -> DataFrame:
     """Count the rows for which a rule is false or null."""
-    return rows.agg(_violations(F.count("*") - F.count_if(rule)))
+    return _alone(checks.every_row("rows", "holds"), rows=rows.select(rule.alias("holds")))
 
 
-def check_group_bound(amounts: DataFrame, measure: str) -> DataFrame:
-    """Count the groups above their bound or without one, and name the highest ratio reached."""
-    highest = F.max(round_ratio(F.col("amount") * 100, "bound", 1)).cast("decimal(20,1)")
-    detail = F.concat(F.lit(f"highest {measure} "), highest, F.lit("%"))
-    return amounts.agg(_violations(F.count_if(_out_of_bound())), detail.alias("detail"))
+def check_group_bound(
+    rows: DataFrame, limits: DataFrame, key: str, value: str, limit: str, measure: str = "share"
+) -> DataFrame:
+    """Count the groups above their limit or without one; ``detail`` names the highest ratio."""
+    check = checks.within_limit("rows", value, key, "limits", limit, measure)
+    verdict = checks.evaluate({"rows": rows, "limits": limits}, {"": check})
+    return verdict.select("violations", "detail")
 
 
 def check_group_totals(
     details: DataFrame, summary: DataFrame, key: str, value: str, stored: str
 ) -> DataFrame:
     """Count the summary rows whose stored total is null or isn't the sum of their details."""
-    totals = details.groupBy(key).agg(F.sum(value).alias("_total"))
-    return check_rows(summary.join(totals, key, "left"), F.col(stored) == F.zeroifnull("_total"))
+    check = checks.totals_agree("details", value, key, "summary", stored)
+    return _alone(check, details=details, summary=summary)
 
 
 def check_total_within(
@@ -90,15 +89,11 @@ def check_total_within(
     summary: DataFrame,
     value: str,
     stored: str,
-    tolerance: Decimal = Decimal("0.01"),
+    tolerance: Decimal = REVENUE_TOLERANCE,
 ) -> DataFrame:
     """1 unless two grand totals differ by strictly less than a fraction of the stored one."""
-    totals = side_by_side(
-        details.agg(F.zeroifnull(F.sum(value)).alias("found")),
-        summary.agg(F.zeroifnull(F.sum(stored)).alias("stored")),
-    )
-    gap = F.abs(F.col("found") - F.col("stored"))
-    return check_rows(totals, gap < F.col("stored") * F.lit(tolerance))
+    check = checks.total_near("details", value, "summary", stored, tolerance)
+    return _alone(check, details=details, summary=summary)
 
 
 def _out_of_bound() -> Column:
@@ -123,45 +118,44 @@ def _game_bounds(games: DataFrame, sales: DataFrame, attendance: DataFrame) -> T
     }
 
 
-def validation_checks(tables: Tables) -> DataFrame:
-    """Evaluate the sixteen checks on the eight clean tables; one failure never hides another."""
-    sales, attendance = tables["ticket_sales"], tables["attendance"]
-    fans, games, campaigns = tables["fans"], tables["games"], tables["campaigns"]
-    bounds = _game_bounds(games, sales, attendance)
-    tagged = sales.where(F.isnotnull("campaign_id"))
-    checks = {
+def load_checks() -> dict[str, Check]:
+    """The sixteen checks that gate a load, by name."""
+    sales, gates = "ticket_sales", "attendance"
+    tagged_revenue = "if(campaign_id IS NULL, NULL, ticket_revenue)"
+    return {
         **{
-            f"{key} identifies a row of {table}": check_unique(tables[table], key)
+            f"{key} identifies a row of {table}": checks.unique(table, key)
             for table, key in schemas.PRIMARY_KEYS.items()
         },
-        "Sales point to known fans and games": check_references(
-            sales, {"fan_id": fans, "game_id": games}
-        ),
-        "Gate records point to known sales": check_references(
-            attendance, {"transaction_id": sales}
+        "Sales point to known fans and games": checks.references(
+            sales, {"game_id": "games", "fan_id": "fans"}
         ),
-        "Gate records and sales are equal in number": check_same_size(attendance, sales),
-        "Games sell within capacity": check_group_bound(
-            bounds["sold_over_capacity"], "sell-through"
+        "Gate records point to known sales": checks.references(gates, {"transaction_id": sales}),
+        "Gate records and sales are equal in number": checks.same_size(gates, sales),
+        "Games sell within capacity": checks.within_limit(
+            sales, "quantity", "game_id", "games", "capacity", "sell-through"
         ),
-        "Games scan no more than they sell": check_group_bound(
-            bounds["scanned_over_sold"], "attendance rate"
+        "Games scan no more than they sell": checks.within_total(
+            gates, "tickets_scanned", "game_id", sales, "quantity", "attendance rate"
         ),
-        "Sales carry positive revenue": check_rows(sales, F.col("ticket_revenue") > 0),
-        "Stored conversions agree with responses": check_group_totals(
-            tables["campaign_responses"], campaigns, "campaign_id", "converted", "conversions"
+        "Sales carry positive revenue": checks.every_row(sales, "ticket_revenue > 0"),
+        "Stored conversions agree with responses": checks.totals_agree(
+            "campaign_responses", "converted", "campaign_id", "campaigns", "conversions"
         ),
-        "Stored campaign revenue is within 1% of tagged sales": check_total_within(
-            tagged, campaigns, "ticket_revenue", "revenue_generated"
+        "Stored campaign revenue is within 1% of tagged sales": checks.total_near(
+            sales, tagged_revenue, "campaigns", "revenue_generated", REVENUE_TOLERANCE
         ),
-        "Fans have exactly one segment": check_one_to_one(fans, tables["fan_segments"], "fan_id"),
+        "Fans have exactly one segment": checks.one_to_one("fans", "fan_segments", "fan_id"),
     }
-    outcomes = stack(
-        outcome.withColumns({"check_no": F.lit(number), "check_name": F.lit(name)})
-        for number, (name, outcome) in enumerate(checks.items(), start=1)
-    )
-    result = F.when(F.col("violations") == 0, "PASS").otherwise("FAIL").alias("result")
-    return outcomes.select("check_no", "check_name", result, "violations", "detail")
+
+
+def validation_checks(tables: Tables, extra: Mapping[str, Check] | None = None) -> DataFrame:
+    """Evaluate the sixteen checks on the eight clean tables; one failure never hides another.
+
+    Sales and gate records are each read three times, once for each key. ``extra`` checks are
+    numbered from 17, and add no pass unless they use another key.
+    """
+    return checks.evaluate(tables, {**load_checks(), **(extra or {})})
 
 
 def enforce(verdicts: Iterable[Row]) -> None:

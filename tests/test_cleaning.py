@@ -1,7 +1,8 @@
 """The cleaning rules at their boundaries, and each check's ability to fail."""
 
+import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
 
@@ -9,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatebook import scratch
-from gatebook.operators import cleaning, quality
+from gatebook.operators import checks, cleaning, quality
 from gatebook.plans.season import RawSeason, Tables
 from gatebook.queries.cleaning import validation_checks
 from gatebook.sources import schemas
-from tests.building import feed, hour, sale
+from gatebook.sources.feeds import Feeds
+from tests import plans
+from tests.building import feed, frame, hour, sale
 
 
 def revenue(spark, sales):
@@ -151,3 +154,33 @@ def test_the_revenue_tolerance_is_strict(spark, found, violations):
     campaigns = feed(spark, "campaigns", [{"revenue_generated": 100}])
     verdict = quality.check_total_within(sales, campaigns, "ticket_revenue", "revenue_generated")
     assert verdict.collect() == [(violations,)]
+
+
+def test_the_checks_and_extra_ones_share_three_scans_of_each_large_table(spark, tidy_dir):
+    tables = Feeds(spark, tidy_dir).read(schemas.SEASON_FEEDS)
+    tables["fan_segments"] = frame(spark, "fan_id string", [("F1",), ("F2",)])
+    extra = {
+        "Orders are small": checks.every_row("ticket_sales", "quantity < 2"),
+        "Holders are known": checks.references("attendance", {"game_id": "games"}),
+        "One record a sale": checks.unique("attendance", "transaction_id"),
+    }
+    verdicts = quality.validation_checks(tables, extra)
+    scans = Counter(re.findall(r"Location:.*/(\w+)\.parquet", plans.explained(verdicts)))
+    assert (scans["ticket_sales"], scans["attendance"], scans["fans"]) == (3, 3, 1)
+    assert [verdict.violations for verdict in verdicts.collect()] == [0] * 16 + [1, 0, 0]
+
+
+def test_each_check_runs_alone_and_never_matches_null_keys(spark):
+    rows = frame(spark, "key string, value int", [("a", 2), ("a", 3), ("b", None), (None, 9)])
+    limits = frame(spark, "key string, most int", [("a", 4), ("c", 0), (None, 9)])
+    verdicts = [
+        quality.check_unique(rows, "key"),
+        quality.check_references(rows, {"key": limits}),
+        quality.check_same_size(limits, rows),
+        quality.check_one_to_one(limits, rows, "key"),
+        quality.check_rows(rows, F.col("value") > 2),
+        quality.check_group_totals(rows, limits, "key", "value", "most"),
+        quality.check_group_bound(rows, limits, "key", "value", "most"),
+    ]
+    wanted = [(1,), (2,), (1,), (3,), (2,), (2,), (2, "highest share 125.0%")]
+    assert [verdict.first() for verdict in verdicts] == wanted
