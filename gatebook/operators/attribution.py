@@ -54,7 +54,8 @@ def attribute_sales(
     """Let campaigns, in priority order, each claim an eligible fan's earliest unclaimed sale.
 
     Fans are independent of each other, and a fan's claims are settled from their purchase days
-    and the campaigns they qualify for. Sales themselves are never gathered per fan.
+    and the campaigns that they qualify for and bought during. Sales themselves are never gathered
+    per fan.
     """
     sales = scratch.stage(
         audiences.single_game(sales).select("transaction_id", *_FAN_DAY, "quantity", "ticket_type")
@@ -62,11 +63,12 @@ def attribute_sales(
     window = [F.col("start_date").alias("start"), F.col("end_date").alias("end")]
     by_priority = F.sort_array(F.collect_list(F.struct("priority", "campaign_id", *window)))
     id_type = windows.schema["campaign_id"].dataType.simpleString()
+    histories = scratch.stage(audiences.fan_histories(fans, sales, "inner"))
     claims = scratch.stage(
-        audiences.eligible_fans(fans, sales, windows, targeting, buyers_only=True)
-        .where(audiences.bought_in_window())
+        audiences.eligible_buyers(histories, windows, targeting)
         .groupBy("fan_id")
-        .agg(by_priority.alias("campaigns"), F.first("days").alias("days"))
+        .agg(by_priority.alias("campaigns"))
+        .join(histories, "fan_id")
         .select("fan_id", F.inline(_claims(F.col("campaigns"), F.col("days"), id_type)))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatebook import labels, scratch
 from gatebook.functions.arithmetic import ratio
 from gatebook.functions.calendar import in_window
-from gatebook.operators.joins import lookup
+from gatebook.operators.joins import lookup, range_join
 from gatebook.operators.ranking import running_total
 
 
@@ -28,6 +28,9 @@ class Targeting:
 
 DEFAULT_TARGETING = Targeting()
 
+# The columns that say whom a campaign is for.
+AUDIENCE = ("club_id", "target_segment")
+
 # Bands of waiting times are about 3% wide, so a group has at most a few thousand of them.
 _BANDS_PER_LOG_UNIT = 32
 
@@ -72,47 +75,89 @@ def last_purchase_before(date: Column) -> Column:
     return F.array_max(_days_before(date)["date"])
 
 
+def fan_histories(fans: DataFrame, sales: DataFrame, how: str = "left") -> DataFrame:
+    """Each fan's club, status and single-game ``days``; with ``how="inner"``, only of buyers."""
+    people = fans.select("fan_id", "club_id", "membership_status")
+    return people.join(purchase_days(single_game(sales)), "fan_id", how)
+
+
+def eligibility(histories: DataFrame, targeting: Targeting = DEFAULT_TARGETING) -> DataFrame:
+    """The spans of start dates for which each fan meets each target, with their history then.
+
+    A fan's purchase days cut time into stretches. A campaign that starts after one such day, and no
+    later than the next, sees the same ``prior_purchases`` and ``last_purchase_date``. Within a
+    stretch, a target is met from ``eligible_from`` to the ``next_purchase_date``; null is open.
+    """
+
+    def stretch(days_past: Column) -> Column:
+        return F.struct(
+            _purchases(F.slice("days", 1, days_past)).alias("prior_purchases"),
+            F.get("days.date", days_past - 1).alias("last_purchase_date"),
+            F.get("days.date", days_past).alias("next_purchase_date"),
+        )
+
+    purchases, may_join = F.col("prior_purchases"), F.col("membership_status") == labels.NON_MEMBER
+    # For each target: whether a stretch meets it, and after how many days without a purchase.
+    targets = {
+        "Prospects": (may_join & (purchases == 0), 0),
+        "Past Buyers": (purchases > 0, 0),
+        "Lapsed Buyers": (purchases > 0, targeting.lapse_days),
+        "Frequent Buyers": (purchases >= targeting.frequent_purchases, 0),
+    }
+    spans = [
+        F.struct(
+            met.alias("met"),
+            F.lit(name).alias("target_segment"),
+            F.date_add("last_purchase_date", quiet_days + 1).alias("eligible_from"),
+        )
+        for name, (met, quiet_days) in targets.items()
+    ]
+    stretches = F.transform(F.sequence(F.lit(0), F.zeroifnull(F.array_size("days"))), stretch)
+    return (
+        histories.select("fan_id", "club_id", "membership_status", F.inline(stretches))
+        .select("*", F.inline(F.array(*spans)))
+        .where("met")
+        .drop("membership_status", "met")
+    )
+
+
 def bought_in_window() -> Column:
-    """Whether any of a fan's ``days`` falls in the campaign's window."""
-    start, end = F.col("start_date"), F.col("end_date")
-    return F.exists("days", lambda day: in_window(day["date"], start, end))
+    """Whether one of the :func:`eligible_fans` bought during the campaign."""
+    bought = in_window(F.col("next_purchase_date"), F.col("start_date"), F.col("end_date"))
+    return bought.eqNullSafe(True)
 
 
 def eligible_fans(
-    fans: DataFrame,
-    sales: DataFrame,
-    windows: DataFrame,
-    targeting: Targeting = DEFAULT_TARGETING,
-    *,
-    buyers_only: bool = False,
+    fans: DataFrame, sales: DataFrame, windows: DataFrame, targeting: Targeting = DEFAULT_TARGETING
 ) -> DataFrame:
     """One row per campaign and fan of its club who met its target on the day it started.
 
-    A fan only meets the campaigns whose target their whole history could satisfy at some time.
-    ``buyers_only`` leaves out the fans who never bought a single game.
+    A fan meets no campaign for which they aren't eligible.
     """
-    histories = fans.select("fan_id", "club_id", "membership_status").join(
-        purchase_days(single_game(sales)), "fan_id", "inner" if buyers_only else "left"
+    return range_join(
+        eligibility(fan_histories(fans, sales), targeting),
+        windows,
+        AUDIENCE,
+        first="eligible_from",
+        last="next_purchase_date",
+        day="start_date",
     )
-    ever, purchases = _purchases(F.col("days")), F.col("prior_purchases")
-    quiet_days = F.datediff("start_date", "last_purchase_date")
-    frequent = targeting.frequent_purchases
-    # For each target: whether a fan could ever meet it, and whether they do at a campaign's start.
-    targets = {
-        "Prospects": (F.col("membership_status") == labels.NON_MEMBER, purchases == 0),
-        "Past Buyers": (F.isnotnull("days"), purchases > 0),
-        "Lapsed Buyers": (F.isnotnull("days"), quiet_days > targeting.lapse_days),
-        "Frequent Buyers": (ever >= frequent, purchases >= frequent),
-    }
-    possible = F.array(*[F.when(could, name) for name, (could, _) in targets.items()])
-    met = [F.when(F.col("target_segment") == name, does) for name, (_, does) in targets.items()]
-    candidates = histories.withColumn("target_segment", F.explode(possible))
-    return (
-        lookup(candidates, windows, ["club_id", "target_segment"], "inner")
-        .withColumn("prior_purchases", purchases_before(F.col("start_date")))
-        .withColumn("last_purchase_date", last_purchase_before(F.col("start_date")))
-        .where(F.coalesce(*met))
+
+
+def eligible_buyers(
+    histories: DataFrame, windows: DataFrame, targeting: Targeting = DEFAULT_TARGETING
+) -> DataFrame:
+    """The :func:`eligible_fans` who bought during the campaign, from staged ``histories``.
+
+    Each purchase day meets the windows that are open on it, so a campaign never meets a fan who
+    bought nothing while it ran. The stretch that ends on a fan's first such day holds its start.
+    """
+    buying = eligibility(histories, targeting).where(F.isnotnull("next_purchase_date"))
+    dated = windows.where(F.isnotnull("start_date"))
+    met = range_join(
+        dated, buying, AUDIENCE, first="start_date", last="end_date", day="next_purchase_date"
     )
+    return met.where(F.isnull("eligible_from") | (F.col("start_date") >= F.col("eligible_from")))
 
 
 def campaign_audiences(

@@ -1,6 +1,7 @@
 """Audiences, attribution and sampling against brute force and at their boundaries."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -53,6 +54,38 @@ def test_a_later_campaign_falls_back_to_the_next_sale_in_its_own_window(spark):
     assert sorted(row[:2] for row in claims) == [("T1", "C4"), ("T2", "C3"), ("T3", "C1")]
 
 
+def busy_club(spark):
+    """A campaign of three days for each target on each of 200 days, and 50 fans who buy twice."""
+    targets = ("Prospects", "Past Buyers", "Lapsed Buyers", "Frequent Buyers")
+    windows = [window(f"{it} {on}", it, on, on + 2) for it in targets for on in range(200)]
+    fans = [f"F{number}" for number in range(50)]
+    sales = [sale(f"{it}-{on}", fan_id=it, purchase_date=day(on)) for it in fans for on in (190, 195)]
+    fans, sales, windows = inputs(spark, fans, sales, windows)
+    return fans.withColumn("membership_status", F.lit(labels.MEMBER)), sales, windows
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_among_many_campaigns_a_fan_meets_only_those_they_are_eligible_for(spark):
+    eligible = audiences.campaign_audiences(*busy_club(spark))
+    assert len(eligible.collect()) == 50 * 9
+    assert max(plans.measured(eligible, "Join")) == 50 * 9
+    assert not re.search(r"Join \[.*Inner, [^B]", plans.physical_plan(eligible))
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_campaign_never_meets_a_fan_who_bought_nothing_while_it_ran(spark, monkeypatch):
+    met, range_join = [], audiences.range_join
+
+    def recording(*arguments, **columns):
+        met.append(range_join(*arguments, **columns))
+        return met[-1]
+
+    monkeypatch.setattr(audiences, "range_join", recording)
+    claims = attribution.attribute_sales(*busy_club(spark)).collect()
+    assert Counter(claim.campaign_id for claim in claims) == {"Past Buyers 193": 50}
+    assert {pair.start_date for pair in met[0].collect()} == {day(193), day(194), day(195)}
+
+
 def claims_one_campaign_at_a_time(data_dir):
     with connect(data_dir) as duck:
         eligible = duck.sql(expected.sql("campaign_audiences")).fetchall()
