@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gatebook import scratch
 from gatebook.jobs import (
     box_office,
+    catalog,
     dashboard,
     incremental,
     key_numbers,
     load,
     query_pack,
+    records,
     refresh,
     report,
     retention,
@@ -36,6 +38,7 @@ from gatebook.session import build_session
 from gatebook.sources import exports
 from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
+from gatebook.sources.keyed_table import Partitioning
 from gatebook.streaming.base import LiveTable, read_feed
 from gatebook.streaming.campaigns import CampaignFunnel
 from gatebook.streaming.gates import SoldVsScanned
@@ -56,6 +59,9 @@ _ARGUMENTS = {
     "results": {"help": "folder that query-pack exported to"},
     "output": {"help": "folder to store the results in"},
     "folder": {"help": "folder that a job stored its results in"},
+    "database": {"help": "name under which SQL finds the tables and views"},
+    "--fans": {"nargs": "+", "default": [], "metavar": "ID", "help": "fans to fetch"},
+    "--games": {"nargs": "+", "default": [], "metavar": "ID", "help": "games to fetch"},
     "inbox": {"help": "folder with a subfolder of arriving Parquet files for each feed"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "model": {"choices": scoring.MODELS, "metavar": "model", "help": "one of: %(choices)s"},
@@ -85,6 +91,12 @@ _ARGUMENTS = {
         "help": "backfill: use only what was known when this UTC day began",
     },
     "--save": {"metavar": "PATH", "help": "write to a new .parquet, .csv or .json folder"},
+    "--buckets": {
+        "type": int,
+        "default": Partitioning.buckets,
+        "help": "hash the stored table into this many partitions (default: %(default)s)",
+    },
+    "--id-prefix": {"type": int, "help": "partition by this many leading characters of ids instead"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
     "--files-per-batch": {"type": int, "help": "most files of each feed to take in one batch"},
 }
@@ -116,6 +128,26 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     _show(load.run(Feeds(spark, args.input, args.multiline), args.output, args.gate))
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Load the season, and publish its tables and summary views in a database."""
+    _load(spark, args)
+    _catalog(spark, args)
+
+
+def _catalog(spark: SparkSession, args: Namespace) -> None:
+    """Point a database's names at the newest load in an output folder."""
+    season = PublishedSeason.open(spark, f"{args.output}/{load.TABLES}")
+    script = catalog.run(season, args.output, args.database)
+    log.info("A process without a shared metastore restores the names from %s", script)
+    _show(catalog.control_totals(spark.newSession(), args.database))
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Fetch all sales, gate records and messages of some fans and games."""
+    season = PublishedSeason.open(spark, args.tables)
+    _deliver(records.fetch(season, args.fans, args.games), args.save)
+
+
 def _query_pack(spark: SparkSession, args: Namespace) -> None:
     """Run the standard SQL reports, or a folder of your own, and export them as CSV."""
     query_pack.run(PublishedSeason.open(spark, args.tables), args.output, args.sql)
@@ -193,16 +225,20 @@ def _box_office(spark: SparkSession, args: Namespace) -> None:
     _show(box_office.read(spark, args.output).rejected.groupBy("status").count())
 
 
+def _parts(args: Namespace) -> Partitioning:
+    return Partitioning(args.buckets, args.id_prefix)
+
+
 def _merge_sales(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of ticket_sales into the stored table of first-seen transactions."""
-    table = incremental.sales_table(spark, args.output)
+    table = incremental.sales_table(spark, args.output, _parts(args))
     changed = incremental.merge_first_seen(table, Feeds(spark, args.input)["ticket_sales"])
     log.info("%d transactions inserted or replaced", changed.count())
 
 
 def _upsert_segments(spark: SparkSession, args: Namespace) -> None:
     """Upsert fresh segments into the stored segment table and count the fans who moved."""
-    table = incremental.segment_table(spark, args.output)
+    table = incremental.segment_table(spark, args.output, _parts(args))
     feeds = Feeds(spark, args.input)
     season = RawSeason(spark, feeds, skip=Skip.GATES | Skip.HALVES)
     if args.as_of:
@@ -223,23 +259,24 @@ def _follow(job: LiveTable, args: Namespace, *names: str) -> None:
 def _live_games(spark: SparkSession, args: Namespace) -> None:
     """Keep each game's sales current as ticket_sales files arrive."""
     games = PublishedSeason.open(spark, args.tables).games
-    _follow(GameSales(spark, args.output, games), args, "ticket_sales")
+    _follow(GameSales(spark, args.output, games, _parts(args)), args, "ticket_sales")
 
 
 def _live_fans(spark: SparkSession, args: Namespace) -> None:
     """Keep each buyer's profile current as ticket_sales files arrive."""
     season = PublishedSeason.open(spark, args.tables)
-    _follow(FanProfiles(spark, args.output, season.fans, season.games), args, "ticket_sales")
+    job = FanProfiles(spark, args.output, season.fans, season.games, _parts(args))
+    _follow(job, args, "ticket_sales")
 
 
 def _live_gates(spark: SparkSession, args: Namespace) -> None:
     """Keep each game's gap between sold and scanned current as both feeds arrive."""
-    _follow(SoldVsScanned(spark, args.output), args, "ticket_sales", "attendance")
+    _follow(SoldVsScanned(spark, args.output, _parts(args)), args, "ticket_sales", "attendance")
 
 
 def _live_funnel(spark: SparkSession, args: Namespace) -> None:
     """Keep each campaign's daily funnel current as campaign_responses files arrive."""
-    _follow(CampaignFunnel(spark, args.output), args, "campaign_responses")
+    _follow(CampaignFunnel(spark, args.output, _parts(args)), args, "campaign_responses")
 
 
 def _current(spark: SparkSession, args: Namespace) -> None:
@@ -258,7 +295,8 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
-_STREAM_OPTIONS = ("--every", "--files-per-batch")
+_PARTITIONING = ("--buckets", "--id-prefix")
+_STREAM_OPTIONS = ("--every", "--files-per-batch", *_PARTITIONING)
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "refresh": (
@@ -266,6 +304,9 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
         ("input", "output", "--gate", "--multiline", "--sql", "--stop-after", "--force"),
     ),
     "load": (_load, ("input", "output", "--gate", "--multiline")),
+    "publish": (_publish, ("input", "output", "database", "--gate", "--multiline")),
+    "catalog": (_catalog, ("output", "database")),
+    "lookup": (_lookup, ("tables", "--fans", "--games", "--save")),
     "query-pack": (_query_pack, ("tables", "output", "--sql")),
     "key-numbers": (_key_numbers, ("tables", "output")),
     "summary": (_summary, ("tables", "output")),
@@ -277,8 +318,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "fit": (_fit, ("model", "input", "output", "--save")),
     "score": (_score, ("model", "input", "folder", "--save")),
     "box-office": (_box_office, ("input", "output")),
-    "merge-sales": (_merge_sales, ("input", "output")),
-    "upsert-segments": (_upsert_segments, ("input", "output", "--as-of")),
+    "merge-sales": (_merge_sales, ("input", "output", *_PARTITIONING)),
+    "upsert-segments": (_upsert_segments, ("input", "output", "--as-of", *_PARTITIONING)),
     "live-games": (_live_games, ("inbox", "tables", "output", *_STREAM_OPTIONS)),
     "live-fans": (_live_fans, ("inbox", "tables", "output", *_STREAM_OPTIONS)),
     "live-gates": (_live_gates, ("inbox", "output", *_STREAM_OPTIONS)),

@@ -13,15 +13,15 @@ from gatebook.operators.ranking import keep_first
 from gatebook.plans.season import RawSeason, Skip
 from gatebook.sources import schemas
 from gatebook.sources.feeds import Feeds
-from gatebook.sources.keyed_table import PREVIOUS, KeyedTable
+from gatebook.sources.keyed_table import PREVIOUS, KeyedTable, Partitioning
 from gatebook.sources.schemas import INT, LOADED_AT, TEXT
 
 SEGMENTS = schemas.columns(fan_id=TEXT, segment=TEXT, plan_candidate=INT)
 
 
-def sales_table(spark: SparkSession, folder: str) -> KeyedTable:
+def sales_table(spark: SparkSession, folder: str, parts: Partitioning = Partitioning()) -> KeyedTable:
     """The earliest loaded version of every transaction seen so far, uncleaned."""
-    return KeyedTable(spark, folder, schemas.RAW["ticket_sales"], ["transaction_id"])
+    return KeyedTable(spark, folder, schemas.RAW["ticket_sales"], ["transaction_id"], parts)
 
 
 def _earlier_loaded(stored: Column, update: Column) -> Column:
@@ -37,9 +37,11 @@ def merge_first_seen(table: KeyedTable, batch: DataFrame, commit: int | None = N
     return table.merge(earliest, _earlier_loaded, commit)
 
 
-def segment_table(spark: SparkSession, folder: str) -> KeyedTable:
+def segment_table(
+    spark: SparkSession, folder: str, parts: Partitioning = Partitioning()
+) -> KeyedTable:
     """Every fan's latest segment and plan-candidate flag."""
-    return KeyedTable(spark, folder, SEGMENTS, ["fan_id"])
+    return KeyedTable(spark, folder, SEGMENTS, ["fan_id"], parts)
 
 
 def season_before(feeds: Feeds, cutoff: date) -> RawSeason:

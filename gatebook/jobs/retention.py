@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from gatebook.sources import storage
 from gatebook.sources.editions import Editions
-from gatebook.sources.keyed_table import COMMITS, live_files
+from gatebook.sources.keyed_table import COMMITS, ROWS, current_partitions
 
 
 def _unneeded(editions: Editions) -> list[str]:
@@ -17,16 +17,16 @@ def _unneeded(editions: Editions) -> list[str]:
         return editions.before(max(numbers, default=0))
 
     # A keyed table's newest commit may be run again, and then starts from the one before it.
-    needed = {file.path for number in numbers[-2:] for file in live_files(editions, number)}
-    unneeded = []
-    for edition in editions.before(min(numbers[-2:], default=0)):
-        files = storage.find(editions.spark, edition, "*/*.parquet")
-        dead = [path for path in files if path.removeprefix(f"{dirname(edition)}/") not in needed]
-        unneeded += [edition] if dead == files else dead
+    spark, table, restart = editions.spark, dirname(editions.folder), min(numbers[-2:], default=0)
+    in_use, unneeded = set(current_partitions(spark, table, restart)), []
+    for commit in editions.before(restart):
+        partitions = storage.find(spark, f"{table}/{ROWS}/commit={basename(commit)}", "*=*")
+        unneeded += [path for path in partitions if path not in in_use]
+        unneeded += [] if in_use.intersection(partitions) else [commit]
     return unneeded
 
 
 def superseded(spark: SparkSession, output_dir: str) -> list[str]:
-    """The replaced editions, abandoned drafts and compacted files under a job's output folder."""
+    """The replaced editions and partitions, and abandoned drafts, under a job's output folder."""
     folders = set(map(dirname, storage.find(spark, output_dir, "{,*/,*/*/}edition-*")))
     return [path for folder in sorted(folders) for path in _unneeded(Editions(spark, folder))]

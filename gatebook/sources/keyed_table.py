@@ -1,21 +1,18 @@
-"""A Parquet table that takes upserts, for storage without a transactional table format."""
+"""A partitioned Parquet table that takes upserts by rewriting the partitions they change."""
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
-from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from gatebook import scratch
 from gatebook.operators.joins import lookup
-from gatebook.operators.ranking import keep_first, occupied_ranges
 from gatebook.sources import schemas, storage
 from gatebook.sources.editions import Editions
 
@@ -23,26 +20,31 @@ from gatebook.sources.editions import Editions
 Resolver = Callable[[Column, Column], Column]
 
 COMMITS = "commits"
+ROWS = "rows"
 PREVIOUS = "previous"
 
-_COMMIT = "commit_no"
-_LISTING = "files.json"
 
+@dataclass(frozen=True)
+class Partitioning:
+    """The partition of a key: one of so many ``buckets``, or its first ``prefix`` characters.
 
-class DataFile(NamedTuple):
-    """A Parquet file under a table's commits, and the range of its first key column."""
+    Buckets suit any key, but a large batch touches all of them. A prefix suits ids that rise over
+    time, of which a batch touches only the latest ranges. It is fixed for the life of a table.
+    """
 
-    path: str
-    low: Any
-    high: Any
-    rows: int
+    buckets: int = 16
+    prefix: int | None = None
 
+    @property
+    def column(self) -> str:
+        """The name of the partition column."""
+        return f"prefix_of_{self.prefix}" if self.prefix else f"bucket_of_{self.buckets}"
 
-def live_files(commits: Editions, as_of: float = math.inf) -> list[DataFile]:
-    """The files that make up a table after a commit."""
-    done = {number: path for number, path in commits.complete().items() if number <= as_of}
-    listing = storage.read_text(commits.spark, f"{done[max(done)]}/{_LISTING}") if done else "[]"
-    return [DataFile(*entry) for entry in json.loads(listing)]
+    def of(self, key: str) -> Column:
+        """A key's partition, as text that any file system takes for a folder's name."""
+        if self.prefix:
+            return F.concat(F.lit("x"), F.hex(F.left(F.col(key).cast("string"), F.lit(self.prefix))))
+        return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(self.buckets)).cast("string")
 
 
 def take_update(stored: Column, update: Column) -> Column:
@@ -50,76 +52,59 @@ def take_update(stored: Column, update: Column) -> Column:
     return update
 
 
+def current_partitions(spark: SparkSession, folder: str, as_of: float = math.inf) -> list[str]:
+    """The folder of each of a table's partitions, from the last complete commit that wrote it."""
+    commits = Editions(spark, f"{folder}/{COMMITS}").complete()
+    numbers = {f"commit={basename(path)}": it for it, path in commits.items() if it <= as_of}
+    written = [
+        (numbers[commit], path)
+        for path in storage.find(spark, f"{folder}/{ROWS}", "commit=*/*=*")
+        if (commit := basename(dirname(path))) in numbers
+    ]
+    return list({basename(path): path for _, path in sorted(written)}.values())
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per non-null key, changed by numbered commits from a single writer.
 
-    A commit stores only the rows it changes and appears all at once. It is always computed from
-    the commits before it, so running it again after a stop gives the same table.
-
-    Files are written in key order, and a merge opens only those whose range of the first key
-    column, text or a number, holds one of its keys. When those files and the undersized ones stem
-    from ``compact_every`` writes, it rewrites them as files of about ``file_rows`` rows. Full
-    files that it doesn't touch stay as they are.
+    The table is partitioned by its first key column. A commit writes the partitions that it changes
+    anew, beside their earlier versions, and they appear all at once. It is always computed from the
+    commits before it, so running it again after a stop gives the same table.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    compact_every: int = 20
-    file_rows: int = 2_000_000
-
-    @property
-    def _commits(self) -> Editions:
-        return Editions(self.spark, f"{self.folder}/{COMMITS}")
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        bookkeeping = schemas.columns(**{_COMMIT: schemas.BIGINT, PREVIOUS: self.schema})
-        reader = self.spark.read.schema(StructType([*self.schema, *bookkeeping]))
-        return reader.parquet(*[f"{self._commits.folder}/{path}" for path in paths])
-
-    def _touched(self, files: Sequence[DataFile], keys: DataFrame) -> list[DataFile]:
-        spans = [(file.low, file.high) for file in files]
-        return [files[index] for index in occupied_ranges(keys, self.keys[0], spans)]
-
-    def _latest(self, files: Sequence[DataFile], among: DataFrame | None = None) -> DataFrame:
-        """Each key's newest row within some files, with the number of its commit."""
-        rows = self._scan([file.path for file in files]).drop(PREVIOUS)
-        if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
-        return keep_first(rows, self.keys, [F.desc(_COMMIT)]) if _writes(files) > 1 else rows
+    partitioning: Partitioning = Partitioning()
+
+    def _rows(self, as_of: float, partitions: Iterable[str] | None = None) -> DataFrame:
+        column, paths = self.partitioning.column, current_partitions(self.spark, self.folder, as_of)
+        if other := {basename(path).partition("=")[0] for path in paths} - {column}:
+            raise ValueError(f"{self.folder} is partitioned by {other.pop()}, not by {column}")
+        schema = StructType([*self.schema, *schemas.columns(**{column: schemas.TEXT})])
+        rows = self.spark.read.schema(schema)
+        rows = (rows.option("basePath", f"{self.folder}/{ROWS}") if paths else rows).parquet(*paths)
+        if partitions is not None:
+            rows = rows.where(F.col(column).isin(*partitions))
+        return rows.select(*self.schema.names)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [it for (it,) in rows.select(self.partitioning.of(self.keys[0])).distinct().collect()]
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows now or after a commit; with ``among``, only those with its leading keys."""
-        files = live_files(self._commits, math.inf if as_of is None else as_of)
-        if among is not None:
-            files = self._touched(files, among)
-        return self._latest(files, among).select(*self.schema.names)
+        as_of = math.inf if as_of is None else as_of
+        if among is None:
+            return self._rows(as_of)
+        return lookup(self._rows(as_of, self._partitions_of(among)), among, among.columns, "semi")
 
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         """The keys beside the whole row as one struct of the table's types."""
         typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
         return rows.select(*self.keys, F.struct(*typed).alias(name))
 
-    def _write(self, rows: DataFrame, path: str, at_most: int) -> list[DataFile]:
-        """Store up to ``at_most`` rows as files of consecutive keys."""
-        ranged = rows.repartitionByRange(math.ceil(max(at_most, 1) / self.file_rows), *self.keys)
-        ranged.sortWithinPartitions(*self.keys).write.parquet(f"{self._commits.folder}/{path}")
-        by_file = self._scan([path]).groupBy("_metadata.file_name")
-        spans = by_file.agg(F.min(self.keys[0]), F.max(self.keys[0]), F.count("*"))
-        return [DataFile(f"{path}/{name}", *span) for name, *span in sorted(spans.collect())]
-
-    def _compact(
-        self, files: Sequence[DataFile], touched: Sequence[DataFile], path: str
-    ) -> list[DataFile]:
-        crowded = {*touched, *(file for file in files if file.rows < self.file_rows / 4)}
-        if _writes(crowded) < self.compact_every:
-            return list(files)
-        rows = self._latest(sorted(crowded))
-        rewritten = self._write(rows, path, at_most=sum(file.rows for file in crowded))
-        return [*(file for file in files if file not in crowded), *rewritten]
-
     def merge(
         self, updates: DataFrame, resolve: Resolver = take_update, commit: int | None = None
     ) -> DataFrame:
@@ -128,28 +113,34 @@ class KeyedTable:
         Returns the rows that changed, each with the ``previous`` row as a struct, null if it is
         new. A stream passes its batch number as ``commit``; by default the next number is used.
         """
-        commit = self._commits.next_number() if commit is None else commit
-        earlier, seen = live_files(self._commits, commit - 1), Observation()
+        commits = Editions(self.spark, f"{self.folder}/{COMMITS}")
+        commit = commits.next_number() if commit is None else commit
         update, previous = F.col("update"), F.col(PREVIOUS)
         merged = F.when(previous.isNull(), update).otherwise(resolve(previous, update))
+        with_previous = StructType([*self.schema, StructField(PREVIOUS, self.schema)])
 
-        # Staging shows Spark how small a batch is, so that stored rows are filtered unshuffled.
-        counted = self._packed(updates, "update").observe(seen, F.count("*").alias("rows"))
-        with scratch.staged(counted) as batch, self._commits.draft(commit) as edition:
-            touched, changes = self._touched(earlier, batch), f"{basename(edition)}/changes"
-            stored = self._packed(self._latest(touched, batch.select(*self.keys)), PREVIOUS)
-            changed = (
+        with scratch.staged(self._packed(updates, "update")) as batch, commits.draft(commit) as path:
+            stored = self._packed(self.read(commit - 1, batch.select(*self.keys)), PREVIOUS)
+            (
                 batch.join(stored, [*self.keys], "left")
                 .withColumn("merged", merged)
                 .where(~F.col("merged").eqNullSafe(previous))
-                .select("merged.*", F.lit(commit).cast("bigint").alias(_COMMIT), PREVIOUS)
+                .select("merged.*", PREVIOUS)
+                .write.parquet(f"{path}/changes")
             )
-            files = [*earlier, *self._write(changed, changes, at_most=seen.get["rows"])]
-            files = self._compact(files, touched, f"{basename(edition)}/compacted")
-            storage.write_text(self.spark, f"{edition}/{_LISTING}", json.dumps(files))
-        return self._scan([changes]).drop(_COMMIT)
-
-
-def _writes(files: Iterable[DataFile]) -> int:
-    """The number of writes that files stem from. One write holds no key twice."""
-    return len({dirname(file.path) for file in files})
+            changes = self.spark.read.schema(with_previous).parquet(f"{path}/changes")
+            self._rewrite(changes.drop(PREVIOUS), commit, basename(path))
+        return changes
+
+    def _rewrite(self, changed: DataFrame, commit: int, name: str) -> None:
+        """Write, under a commit's name, the partitions that hold a changed row."""
+        column = self.partitioning.column
+        earlier = self._rows(commit - 1, self._partitions_of(changed))
+        (
+            earlier.join(changed, [*self.keys], "left_anti")
+            .unionByName(changed)
+            .withColumn(column, self.partitioning.of(self.keys[0]))
+            .hint("rebalance", column)
+            .write.partitionBy(column)
+            .parquet(f"{self.folder}/{ROWS}/commit={name}")
+        )

@@ -7,9 +7,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gatebook.sources import schemas
-from gatebook.sources.keyed_table import PREVIOUS, KeyedTable
+from gatebook.sources.keyed_table import PREVIOUS, KeyedTable, Partitioning
 
 
 def read_feed(
@@ -30,9 +31,14 @@ class LiveTable(ABC):
     twice, whichever of the tables it had reached.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, parts: Partitioning = Partitioning()):
         self.spark = spark
         self.folder = folder
+        self.parts = parts
+
+    def table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
+        """One of the job's stored tables."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, self.parts)
 
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:

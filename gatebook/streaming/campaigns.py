@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.arithmetic import ratio
 from gatebook.functions.calendar import utc_date
-from gatebook.sources.keyed_table import KeyedTable
+from gatebook.sources.keyed_table import Partitioning
 from gatebook.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, columns
 from gatebook.streaming.base import LiveTable
 
@@ -29,9 +29,9 @@ class CampaignFunnel(LiveTable):
         conversion_rate=DOUBLE,
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.days = KeyedTable(spark, f"{folder}/days", self.DAYS, ["campaign_id", "send_day"])
+    def __init__(self, spark: SparkSession, folder: str, parts: Partitioning = Partitioning()):
+        super().__init__(spark, folder, parts)
+        self.days = self.table("days", self.DAYS, "campaign_id", "send_day")
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         """Total the response feed by campaign and day."""

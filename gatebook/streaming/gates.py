@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatebook.functions.arithmetic import flag
 from gatebook.operators.cleaning import is_valid_sale
 from gatebook.operators.joins import stack
-from gatebook.sources.keyed_table import KeyedTable
+from gatebook.sources.keyed_table import Partitioning
 from gatebook.sources.schemas import BIGINT, TEXT, TIMESTAMP, columns
 from gatebook.streaming.base import LiveTable, accumulate, signed
 
@@ -42,10 +42,10 @@ class SoldVsScanned(LiveTable):
         overscanned_sales=BIGINT,
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.matches = KeyedTable(spark, f"{folder}/matches", _MATCHES, ["transaction_id"])
-        self.totals = KeyedTable(spark, f"{folder}/games", self.TOTALS, ["game_id"])
+    def __init__(self, spark: SparkSession, folder: str, parts: Partitioning = Partitioning()):
+        super().__init__(spark, folder, parts)
+        self.matches = self.table("matches", _MATCHES, "transaction_id")
+        self.totals = self.table("games", self.TOTALS, "game_id")
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         """Merge the sales feed and the attendance feed, given in that order."""

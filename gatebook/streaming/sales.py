@@ -18,15 +18,15 @@ from gatebook.operators.cleaning import is_valid_sale
 from gatebook.operators.joins import lookup
 from gatebook.operators.segmentation import plan_candidate
 from gatebook.sources import schemas
-from gatebook.sources.keyed_table import KeyedTable
+from gatebook.sources.keyed_table import KeyedTable, Partitioning
 from gatebook.sources.schemas import BIGINT, DATE, INT, MONEY, TEXT, columns
 from gatebook.streaming.base import LiveTable, accumulate, signed
 
 
-def _first_versions(spark: SparkSession, folder: str, *needed: str) -> KeyedTable:
+def _first_versions(job: LiveTable, *needed: str) -> KeyedTable:
     names = ["transaction_id", *needed, "quantity", "ticket_revenue", schemas.LOADED_AT]
     schema = StructType([schemas.RAW["ticket_sales"][name] for name in names])
-    return KeyedTable(spark, f"{folder}/sales", schema, ["transaction_id"])
+    return job.table("sales", schema, "transaction_id")
 
 
 class GameSales(LiveTable):
@@ -40,11 +40,13 @@ class GameSales(LiveTable):
         unpriced_sales=BIGINT,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, games: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, games: DataFrame, parts: Partitioning = Partitioning()
+    ):
+        super().__init__(spark, folder, parts)
         self.games = games
-        self.sales = _first_versions(spark, folder, "game_id")
-        self.totals = KeyedTable(spark, f"{folder}/games", self.TOTALS, ["game_id"])
+        self.sales = _first_versions(self, "game_id")
+        self.totals = self.table("games", self.TOTALS, "game_id")
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         changes = signed(merge_first_seen(self.sales, batch, batch_no))
@@ -85,16 +87,21 @@ class FanProfiles(LiveTable):
         plan_candidate=INT,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, fans: DataFrame, games: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        fans: DataFrame,
+        games: DataFrame,
+        parts: Partitioning = Partitioning(),
+    ):
         """``fans`` has one row per fan."""
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, parts)
         self.fans = fans
         self.games = games
-        self.sales = _first_versions(spark, folder, "fan_id", "game_id")
-        self.purchases = KeyedTable(
-            spark, f"{folder}/purchases", self.PURCHASES, ["fan_id", "game"]
-        )
-        self.profiles = KeyedTable(spark, f"{folder}/fans", self.PROFILES, ["fan_id"])
+        self.sales = _first_versions(self, "fan_id", "game_id")
+        self.purchases = self.table("purchases", self.PURCHASES, "fan_id", "game")
+        self.profiles = self.table("fans", self.PROFILES, "fan_id")
 
     @shared_property
     def _statuses(self) -> DataFrame:

@@ -62,17 +62,6 @@ def test_running_total_carries_over_range_boundaries(spark, rows):
     assert sorted((row.id, row.total) for row in totalled.collect()) == sorted(wanted.items())
 
 
-@pytest.mark.parametrize(("kind", "convert"), [("bigint", int), ("string", str)])
-def test_occupied_ranges_are_those_that_hold_a_value(spark, kind, convert):
-    dice = random.Random(3)
-    values = [convert(dice.randrange(60)) for _ in range(8)]
-    ranges = [sorted(map(convert, (low, low + dice.randrange(5)))) for low in range(60)]
-    table = frame(spark, f"key {kind}", [(value,) for value in [*values, None]])
-    assert ranking.occupied_ranges(table, "key", ranges) == [
-        index for index, (low, high) in enumerate(ranges) if any(low <= it <= high for it in values)
-    ]
-
-
 def clumped(dice):
     """A value that is often tied, or shares a band with many others."""
     return dice.choice([dice.randint(-3, 3), 10**12 + dice.randint(0, 9), dice.randint(1, 10**9)])

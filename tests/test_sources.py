@@ -1,20 +1,25 @@
 """Reading feeds, exporting results, and storing tables safely."""
 
+import re
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatebook.jobs.retention import superseded
 from gatebook.operators import cleaning
 from gatebook.queries.index import QUERIES
-from gatebook.sources import exports, schemas, storage
+from gatebook.sources import exports, footers, schemas, storage
 from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
-from gatebook.sources.keyed_table import KeyedTable
+from gatebook.sources.keyed_table import KeyedTable, Partitioning
+from tests import plans
 from tests.building import feed, frame, tidy_season, write_feeds
 
 FAN_HEADER = "city,fan_id,age_group,acquisition_channel,membership_status,join_date,note\n"
@@ -84,6 +89,29 @@ def test_a_column_missing_from_any_one_file_stops_a_query(spark, tmp_path, fault
         Feeds(spark, str(tmp_path))["ticket_sales"]
 
 
+@pytest.mark.parametrize("name", ["ticket_sales", "campaign_responses"])
+def test_tasks_find_any_missing_column_from_the_footers_of_the_other_files(spark, tmp_path, name):
+    rows, schema = feed(spark, name, tidy_season()[name]), schemas.RAW[name]
+    rows.repartition(3).write.partitionBy("fan_id").parquet(str(tmp_path / "sound"))
+    untimed = StructType([field for field in schema if field.dataType != schemas.TIMESTAMP])
+    faulty = footers.rows_of_faulty_files(spark, str(tmp_path / "sound"), untimed)
+    assert faulty.collect() == [] and plans.scanned(faulty) == 0
+    assert footers.lacking_columns(spark, str(tmp_path / "sound"), schema) == []
+
+    (tmp_path / "faulty").mkdir()
+    one_row = rows.limit(1).toArrow()
+    for column in schema.names:
+        pq.write_table(one_row.drop_columns(column), tmp_path / f"faulty/{column}.parquet")
+    faulty = footers.rows_of_faulty_files(spark, str(tmp_path / "faulty"), schema)
+    assert sorted(row.lacking for row in faulty.collect()) == sorted([it] for it in schema.names)
+
+
+def test_a_folder_without_parquet_files_is_no_feed(spark, tmp_path):
+    (tmp_path / "games.parquet").mkdir()
+    with pytest.raises(FileNotFoundError, match="no Parquet file"):
+        Feeds(spark, str(tmp_path))["games"]
+
+
 def test_a_partitioned_feed_has_its_folders_column(spark, tmp_path):
     games = feed(spark, "games", tidy_season()["games"])
     games.write.partitionBy("opponent_tier").parquet(str(tmp_path / "games.parquet"))
@@ -175,43 +203,39 @@ def test_a_merge_that_fails_leaves_the_table_readable(spark, tmp_path):
     assert dict(table.read().collect()) == {"cap": 2, "pin": 5}
 
 
-def file_names(rows):
-    return {Path(file).name for file in rows.inputFiles()}
+def folders(rows):
+    return {Path(urlparse(file).path).parent for file in rows.inputFiles()}
 
 
-def test_compaction_bounds_what_must_be_read_and_kept(spark, tmp_path):
-    table, wanted = stock_table(spark, tmp_path, compact_every=3), {}
+def test_replaced_partitions_can_go_and_one_version_of_each_is_read(spark, tmp_path):
+    table, wanted = stock_table(spark, tmp_path, partitioning=Partitioning(prefix=1)), {}
     for number in range(6):
         levels = {"cap": number, f"item{number}": 1}
         table.merge(stock(spark, **levels))
         wanted |= levels
-        assert len(file_names(table.read())) <= 2
+        assert len(folders(table.read())) == 2
         assert sorted(table.read().collect()) == sorted(wanted.items())
 
-        in_use = table.read().inputFiles() + table.read(as_of=number).inputFiles()
-        removable = {Path(path).name for path in superseded(spark, str(tmp_path))}
-        assert not removable & {part for file in in_use for part in Path(file).parts}
-    assert len(removable) == 4
+        removable = {Path(urlparse(path).path) for path in superseded(spark, str(tmp_path))}
+        assert not removable & (folders(table.read()) | folders(table.read(as_of=number)))
+    assert Counter(path.parent.name == "commits" for path in removable) == {True: 4, False: 8}
 
 
-def test_a_merge_reads_and_rewrites_only_the_files_that_it_touches(spark, tmp_path, monkeypatch):
-    table = stock_table(spark, tmp_path, compact_every=3, file_rows=20)
-    wanted = {f"item{number:03d}": 0 for number in range(100)}
+def test_a_merge_reads_and_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    table = stock_table(spark, tmp_path, partitioning=Partitioning(prefix=6))
+    wanted = {f"item{number:03d}": 0 for number in range(50)}
     table.merge(stock(spark, **wanted))
-    original, opened, latest = file_names(table.read()), set(), KeyedTable._latest
+    original = folders(table.read())
     assert len(original) == 5
 
-    def recording(self, files, among=None):
-        opened.update(Path(file.path).name for file in files)
-        return latest(self, files, among)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "_latest", recording)
-        for number in (1, 2):
-            very_late_and_new = {"item005": number, f"item{number}00": 1}
-            table.merge(stock(spark, **very_late_and_new))
-            wanted |= very_late_and_new
-    assert len(opened & original) == 1
-    left_alone = {Path(file).name for file in table.read().inputFiles() if "/changes/" in file}
-    assert left_alone == original - opened
-    assert sorted(table.read().collect()) == sorted(wanted.items())
+    late_new_and_unchanged = {"item005": 1, "item900": 1, "item020": 0}
+    batch = stock(spark, **late_new_and_unchanged)
+    asked = table.read(among=batch.select("item"))
+    assert re.search(r"PartitionFilters: \[prefix_of_6\S* IN", plans.explained(asked))
+    assert len(asked.collect()) == 2 and plans.scanned(asked, "numPartitions") == 2
+
+    table.merge(batch)
+    assert len(folders(table.read()) & original) == 4
+    assert sorted(table.read().collect()) == sorted((wanted | late_new_and_unchanged).items())
+    with pytest.raises(ValueError, match="partitioned by prefix_of_6"):
+        stock_table(spark, tmp_path).read()
