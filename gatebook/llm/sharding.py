@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook import scratch
-from gatebook.llm.columns import text_or_empty
+from gatebook.llm.columns import text_or_empty, unused_name
 from gatebook.operators.ranking import number_rows
 from gatebook.sources import storage
 from gatebook.sources.editions import Editions
@@ -28,14 +28,14 @@ MAP_FILE = "slot_map.json"
 class SlotMap:
     """The shard of every virtual slot.
 
-    The records that hash to a slot in ``salted`` are too many for one shard, and are spread over
-    all slots by ``doc_id`` instead.
+    A text whose hash is in ``oversized`` has too many copies for one shard. Those alone are spread
+    over all slots, by ``doc_id``.
     """
 
     version: int
     shards: int
     shard_of_slot: list[int]
-    salted: list[int]
+    oversized: list[int]
 
 
 def record_size() -> Column:
@@ -66,17 +66,15 @@ def rebalance(
     if not 0 < shards <= slots:
         raise ValueError(f"Expected between 1 and {slots} shards, got {shards}")
 
-    home, spread = _hashed_slots(slots)
-    sized = docs.select(home.alias("home"), spread.alias("spread"), record_size().alias("size"))
+    sized = docs.select("doc_id", _text_hash().alias("text_hash"), record_size().alias("size"))
     with scratch.staged(sized) as records:
-        sizes, counts = _slot_totals(records, F.col("home"), slots)
-        salted = sorted({*previous.salted, *_overfull(sizes, counts, shards)})
-        slot = _slot(F.col("home"), F.col("spread"), salted)
-        sizes, _ = _slot_totals(records, slot, slots)
+        sizes = _slot_sizes(records, slots, [])
+        if oversized := _oversized_texts(records, sizes, shards):
+            sizes = _slot_sizes(records, slots, oversized)
 
     editions = Editions(spark, folder)
     dealt = deal(sizes, previous.shard_of_slot, shards, tolerance)
-    slot_map = SlotMap(editions.next_number(), shards, dealt, salted)
+    slot_map = SlotMap(editions.next_number(), shards, dealt, oversized)
     with editions.draft(slot_map.version) as path:
         storage.write_text(spark, f"{path}/{MAP_FILE}", json.dumps(asdict(slot_map)))
     return slot_map
@@ -124,7 +122,7 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     never cut, so one that exceeds a fair share makes its shard that much larger. A null id is an
     id like any other, and input columns with either of the two names are replaced.
     """
-    slot = _slot(*_hashed_slots(len(slot_map.shard_of_slot)), slot_map.salted)
+    slot = _slot(_text_hash(), len(slot_map.shard_of_slot), slot_map.oversized)
     shard = F.from_json(F.lit(json.dumps(slot_map.shard_of_slot)), "array<int>")[slot]
     return docs.withColumns({"virtual_slot": slot, "shard": shard})
 
@@ -132,12 +130,14 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> DataFrame:
     """Write the records to one new Parquet folder for each shard, and return them as stored.
 
-    Tasks write ranges of slots, so a shard can be far larger than a task.
+    Tasks write ranges of slots and ids, so a shard can be far larger than a task. Rows that are
+    equal in both are parted by where they come from.
     """
     placed = assign_shards(docs, slot_map)
     order = ["shard", "virtual_slot", "doc_id"]
-    ranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged.write.partitionBy("shard").parquet(path)
+    source = unused_name(placed, "source")
+    ranged = placed.withColumn(source, F.spark_partition_id()).repartitionByRange(*order, source)
+    ranged.drop(source).sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
@@ -155,32 +155,37 @@ def manifest(sharded: DataFrame) -> DataFrame:
             "shard",
         )
     )
-    order = ["shard", "virtual_slot", "doc_id", "text_crc32", "size"]
-    numbered = number_rows(records, order, "position").rows
+    order = ["shard", "virtual_slot", "doc_id", "text_crc32", "size", "source"]
+    sourced = records.withColumn("source", F.spark_partition_id())
+    numbered = number_rows(sourced, order, "position").rows.drop("source")
     # A map has no more shards than slots.
     firsts = F.broadcast(numbered.groupBy("shard").agg(F.min("position").alias("first")))
     within = F.col("position") - F.col("first")
     return numbered.join(firsts, "shard").withColumn("position", within).drop("first")
 
 
-def _hashed_slots(slots: int) -> tuple[Column, Column]:
-    by_text = F.xxhash64(text_or_empty())
-    by_id = F.xxhash64(F.col("doc_id").cast("long"), by_text)
-    return F.pmod(by_text, F.lit(slots)).cast("int"), F.pmod(by_id, F.lit(slots)).cast("int")
+def _text_hash() -> Column:
+    return F.xxhash64(text_or_empty())
 
 
-def _slot(home: Column, spread: Column, salted: list[int]) -> Column:
-    return F.when(home.isin(salted), spread).otherwise(home)
+def _slot(text_hash: Column, slots: int, oversized: list[int]) -> Column:
+    salted = F.xxhash64(F.col("doc_id").cast("long"), text_hash)
+    digest = F.when(text_hash.isin(oversized), salted).otherwise(text_hash)
+    return F.pmod(digest, F.lit(slots)).cast("int")
 
 
-def _slot_totals(records: DataFrame, slot: Column, slots: int) -> tuple[list[int], list[int]]:
-    sizes, counts = [0] * slots, [0] * slots
-    for index, size, count in records.groupBy(slot).agg(F.sum("size"), F.count("*")).collect():
-        sizes[index], counts[index] = size, count
-    return sizes, counts
+def _slot_sizes(records: DataFrame, slots: int, oversized: list[int]) -> list[int]:
+    found = dict(records.groupBy(_slot(F.col("text_hash"), slots, oversized)).sum("size").collect())
+    return [found.get(slot, 0) for slot in range(slots)]
 
 
-def _overfull(sizes: list[int], counts: list[int], shards: int) -> list[int]:
-    """The slots of several records that together exceed a shard's share of the bytes."""
+def _oversized_texts(records: DataFrame, sizes: list[int], shards: int) -> list[int]:
+    """The hashes of the texts whose copies exceed a shard's share. They are fewer than the shards."""
     fair = sum(sizes) / shards
-    return [slot for slot, size in enumerate(sizes) if size > fair and counts[slot] > 1]
+    overfull = [slot for slot, size in enumerate(sizes) if size > fair]
+    groups = (
+        records.where(_slot(F.col("text_hash"), len(sizes), []).isin(overfull))
+        .groupBy("text_hash")
+        .agg(((F.sum("size") > fair) & (F.count("*") > 1)).alias("oversized"))
+    )
+    return sorted(group.text_hash for group in groups.where("oversized").collect())

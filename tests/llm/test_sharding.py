@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from gatebook.llm import queries, sharding
 from tests.llm.corpus import frame, in_order, odd_rows, prose
@@ -60,6 +61,39 @@ def test_copies_stay_together_unless_they_would_swamp_a_shard(spark, tmp_path):
     assert max(totals.values()) < 1.02 * min(totals.values())
 
 
+def home_slot(text, slots):
+    return xxh64_intdigest((text or "").encode(), 42) % slots
+
+
+def test_small_groups_stay_whole_in_the_slot_of_an_oversized_one(spark, tmp_path):
+    swamping = prose(20, "everywhere")
+    small = [(n, prose(20, n // 3)) for n in range(1200)]
+    assert sum(home_slot(text, 64) == home_slot(swamping, 64) for _, text in small) >= 6
+    docs = frame(spark, small + [(n, swamping) for n in range(1200, 1800)])
+    slot_map = sharding.rebalance(docs, str(tmp_path), 10, slots=64)
+    placed = sharding.assign_shards(docs, slot_map).where("doc_id < 1200")
+    assert in_order(placed.select("doc_id", "virtual_slot", "shard").collect()) == in_order(
+        (n, home_slot(text, 64), slot_map.shard_of_slot[home_slot(text, 64)]) for n, text in small
+    )
+    assert len(slot_map.oversized) == 1
+    assert sharding.rebalance(frame(spark, small), str(tmp_path), 10).oversized == []
+
+
+def test_a_first_map_gives_each_slot_from_the_largest_down_to_the_lightest_shard(spark, tmp_path):
+    rows = [(n, prose(n % 40, n)) for n in range(400)] + [(400, None)]
+    sizes, totals, wanted = Counter(), [0] * 7, {}
+    for _, text in rows:
+        sizes[home_slot(text, 128)] += len((text or "").encode()) + 16
+    for slot in sorted(sizes, key=lambda slot: (-sizes[slot], slot)):
+        wanted[slot] = totals.index(min(totals))
+        totals[wanted[slot]] += sizes[slot]
+    docs = frame(spark, rows)
+    placed = sharding.assign_shards(docs, sharding.rebalance(docs, str(tmp_path), 7, slots=128))
+    assert dict(placed.select("doc_id", "shard").collect()) == {
+        n: wanted[home_slot(text, 128)] for n, text in rows
+    }
+
+
 def test_the_files_give_back_every_odd_row(spark, tmp_path):
     docs = frame(spark, odd_rows())
     slot_map = sharding.rebalance(docs, f"{tmp_path}/map", 3)
