@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,6 +19,10 @@ END = 0
 # Logits are held within this size before they are exponentiated, far beyond what training reaches.
 MAX_LOGIT = 60
 TOKENS_AT_ONCE = 8192
+# The weight of the latest slope in a row's running mean of squared slopes.
+FORGETTING = 0.1
+# Damps the steps of the rows that only a token or two bear on.
+DAMPING = 0.05
 
 
 class Weights(NamedTuple):
@@ -31,6 +36,14 @@ class Weights(NamedTuple):
     unit_output: np.ndarray
 
 
+class Slope(NamedTuple):
+    """Part of a gradient: its ``values`` for some distinct ``rows`` of one of the matrices."""
+
+    matrix: str
+    rows: slice | np.ndarray
+    values: np.ndarray
+
+
 class Trace(NamedTuple):
     """What the forward pass over a window leaves for the backward pass, by step."""
 
@@ -63,7 +76,7 @@ class Network:
             matrix[:] = random.normal(0, 0.5 * self.hidden**-0.5, matrix.shape)
         class_mass = np.add.reduceat(unit_mass, self.class_bounds[:-1])
         weights.class_output[:, -1] = np.log(class_mass / class_mass.sum())
-        weights.unit_output[:, -1] = np.log(unit_mass / class_mass[self._class_of_unit()])
+        weights.unit_output[:, -1] = np.log(unit_mass / class_mass[self._class_of_unit])
         return flat
 
     def forward(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> Trace:
@@ -92,14 +105,16 @@ class Network:
 
     def gradient(
         self, flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of a window's negative log-likelihood, and the state at its end."""
-        weights, total = self.view(flat), np.zeros_like(flat)
+    ) -> tuple[list[Slope], np.ndarray]:
+        """The gradient of a window's negative log-likelihood, and the state at its end.
+
+        Of the two large matrices it holds only the units that were read, and the targets' classes.
+        """
+        weights = self.view(flat)
         trace = self.forward(weights, inputs, state)
-        by_token = self._output_backward(weights, self.view(total), trace.states, targets.ravel())
+        slopes, by_token = self._output_backward(weights, trace.states, targets.ravel())
         by_step = by_token[:, :-1].reshape(*inputs.shape, self.hidden).transpose(0, 2, 1)
-        self._recurrent_backward(weights, self.view(total), trace, by_step)
-        return total, trace.states[-1]
+        return slopes + self._recurrent_backward(weights, trace, by_step), trace.states[-1]
 
     def log_likelihoods(
         self, flat: np.ndarray, units: np.ndarray, bounds: np.ndarray
@@ -127,9 +142,10 @@ class Network:
         gates = [(3 * size, size), (3 * size, size), (3 * size, 1)]
         return [(units, size), *gates, (classes, size + 1), (units, size + 1)]
 
+    @cached_property
     def _class_of_unit(self) -> np.ndarray:
         sizes = np.diff(self.class_bounds)
-        return np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+        return np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
 
     def _by_class(
         self, states: np.ndarray, targets: np.ndarray
@@ -139,7 +155,7 @@ class Network:
         Returns the order, the sorted states with a final 1 for the bias, and for each softmax its
         matrix's name and rows, its tokens, and their answers among those rows.
         """
-        classes = self._class_of_unit()[targets]
+        classes = self._class_of_unit[targets]
         order = np.argsort(classes, kind="stable")
         classes, targets = classes[order], targets[order]
         padded = np.ones((len(states), states.shape[2], self.hidden + 1), states.dtype)
@@ -163,31 +179,32 @@ class Network:
         chances = np.ones(len(targets))
         for name, choices, tokens, answers in softmaxes:
             odds = _odds(getattr(weights, name)[choices], rows[tokens])
-            chances[tokens] *= odds[answers, np.arange(len(answers))] / odds.sum(axis=0)
+            chances[tokens] *= odds[answers, np.arange(len(answers))] / _column_sums(odds)
         logs = np.empty(len(targets))
         logs[order] = np.log(np.maximum(chances, np.finfo(float).tiny))
         return logs
 
     def _output_backward(
-        self, weights: Weights, total: Weights, states: np.ndarray, targets: np.ndarray
-    ) -> np.ndarray:
+        self, weights: Weights, states: np.ndarray, targets: np.ndarray
+    ) -> tuple[list[Slope], np.ndarray]:
         order, rows, softmaxes = self._by_class(states, targets)
-        by_row = np.zeros_like(rows)
+        slopes, by_row = [], np.zeros_like(rows)
         for name, choices, tokens, answers in softmaxes:
             matrix = getattr(weights, name)[choices]
+            # Dividing by the totals is left to the narrow matrices on either side of this wide one.
             errors = _odds(matrix, rows[tokens])
-            errors *= 1 / errors.sum(axis=0)
-            errors[answers, np.arange(len(answers))] -= 1
-            getattr(total, name)[choices] = errors @ rows[tokens]
-            by_row[tokens] += errors.T @ matrix
+            totals = _column_sums(errors)
+            errors[answers, np.arange(len(answers))] -= totals
+            slopes.append(Slope(name, choices, errors @ (rows[tokens] / totals[:, None])))
+            by_row[tokens] += errors.T @ matrix / totals[:, None]
         restored = np.empty_like(order)
         restored[order] = np.arange(len(order))
-        return by_row.take(restored, axis=0)
+        return slopes, by_row.take(restored, axis=0)
 
     def _recurrent_backward(
-        self, weights: Weights, total: Weights, trace: Trace, by_state: np.ndarray
-    ) -> None:
-        size = self.hidden
+        self, weights: Weights, trace: Trace, by_state: np.ndarray
+    ) -> list[Slope]:
+        size, from_state = self.hidden, np.zeros_like(weights.from_state)
         by_gates, onward = np.empty_like(trace.gates), np.zeros_like(trace.states[0])
         for step in reversed(range(len(by_state))):
             gates, by_gate, before = trace.gates[step], by_gates[step], trace.earlier[step]
@@ -202,15 +219,24 @@ class Network:
 
             # The state reaches the candidate through the reset gate, and the input directly.
             np.multiply(by_candidate, reset, out=by_gate[2 * size :])
-            total.from_state[:] += by_gate @ before.T
+            from_state += by_gate @ before.T
             onward = (kept + weights.from_state.T @ by_gate) * (trace.inputs[step] != END)
             by_gate[2 * size :] = by_candidate
 
-        total.from_input[:] = (by_gates @ trace.vectors).sum(axis=0)
-        total.gate_bias[:, 0] = by_gates.sum(axis=0).sum(axis=1)
-        by_vector, inputs = weights.from_input.T @ by_gates, trace.inputs.ravel().astype(np.intp)
-        for column, values in zip(total.embeddings.T, by_vector.transpose(1, 0, 2)):
-            column[:] = np.bincount(inputs, values.ravel(), len(column))
+        read, place = np.unique(trace.inputs.ravel(), return_inverse=True)
+        by_vector = (weights.from_input.T @ by_gates).transpose(1, 0, 2).reshape(size, -1)
+        by_unit = np.stack([np.bincount(place, values) for values in by_vector], axis=1)
+        return [
+            Slope("embeddings", read, by_unit.astype(by_gates.dtype)),
+            Slope("from_input", slice(None), (by_gates @ trace.vectors).sum(axis=0)),
+            Slope("from_state", slice(None), from_state),
+            Slope("gate_bias", slice(None), by_gates.sum(axis=0).sum(axis=1, keepdims=True)),
+        ]
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    """A product with ones, which is several times quicker than ``sum`` over short rows."""
+    return np.ones(len(matrix), matrix.dtype) @ matrix
 
 
 def _odds(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -228,23 +254,27 @@ def descend(
     steps: int,
     learning_rate: float,
 ) -> np.ndarray:
-    """Train once through ``units`` by truncated backpropagation with Adam; return new weights.
+    """Train once through ``units`` by truncated backpropagation; return new weights.
 
     The units are cut into parallel streams that take about ``steps`` windows, and the last stream
     wraps around to the start. The state is carried from window to window; the gradient is not.
+    A step touches only the rows in its gradient, and scales each by that row's recent slopes.
     """
     streams = min(-(-len(units) // (window * steps)), TOKENS_AT_ONCE // window)
     shape = (streams, -(-len(units) // streams))
     inputs, targets = (np.resize(stream, shape).T for stream in (np.roll(units, 1), units))
 
-    flat, mean, square = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
+    flat = flat.copy()
+    matrices = network.view(flat)._asdict()
+    squares = {name: np.zeros(len(matrix), flat.dtype) for name, matrix in matrices.items()}
     state = np.zeros((network.hidden, streams), flat.dtype)
-    for step, first in enumerate(range(0, len(inputs), window), start=1):
-        now = slice(first, first + window)
-        gradient, state = network.gradient(flat, inputs[now], targets[now], state)
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
-        rate = learning_rate * (1 - first / len(inputs)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        # The constant damps the steps of weights that only a token or two bear on.
-        flat -= rate * mean / (np.sqrt(square) + 1)
+    for first in range(0, len(inputs), window):
+        now, rate = slice(first, first + window), learning_rate * (1 - first / len(inputs))
+        slopes, state = network.gradient(flat, inputs[now], targets[now], state)
+        for name, rows, values in slopes:
+            square = np.einsum("ij,ij->i", values, values) * (FORGETTING / values.shape[1])
+            square += (1 - FORGETTING) * squares[name][rows]
+            squares[name][rows] = square
+            values *= (rate / (np.sqrt(square) + DAMPING))[:, None]
+            matrices[name][rows] -= values
     return flat

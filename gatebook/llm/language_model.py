@@ -1,17 +1,20 @@
 """Scoring documents with a gated recurrent language model trained on the corpus itself.
 
 A text's tokens are its words (A to Z lower-cased, separated by ASCII white space) and then one
-end. The network predicts *units*: the commonest words are one each, and the others share a few
-by their last bytes. Such a word's probability is its unit's, times its smoothed share of the
-unit's training tokens. So the model covers every word of the corpus, and unseen ones.
+end. The network predicts *units*. Every word that occurs often enough to be learned is one, so the
+network grows with the corpus. Rarer words share a few units by their last bytes, and such a word's
+probability is its unit's times its smoothed share of the unit's training tokens. So the model
+covers every word of the corpus, and unseen ones.
 
-Counts, training and scores each cover all their documents. Only a bounded list of frequent words
-and the weights are sent to tasks; other words meet their counts in a join.
+Counts, training and scores each cover all their documents. Only a list of frequent words and the
+weights are sent to tasks; other words meet their counts in a join.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +28,7 @@ from gatebook import scratch
 from gatebook.llm import gru
 from gatebook.llm.columns import text_or_empty
 from gatebook.llm.ragged import bounds_of, grouped, owners, sums
-from gatebook.llm.skew import id_salt
+from gatebook.llm.skew import number_copies
 from gatebook.llm.subwords import mix, to_bucket
 from gatebook.llm.words import (
     BLOCK_BYTES,
@@ -38,9 +41,12 @@ from gatebook.llm.words import (
 )
 from gatebook.operators.joins import lookup
 
-UNIT = np.dtype("<u2")
+UNIT = np.dtype("<u4")
 SHAPE_BITS = 8
-MAX_LISTED_BYTES = 48
+# A longer word is counted and listed under its digest.
+LONG_WORD_BYTES = 48
+# Trained weights are averaged in blocks of this many.
+BLOCK_WEIGHTS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -48,21 +54,30 @@ class Settings:
     """The model's shape and training."""
 
     smoothing: float = 0.1
-    word_units: int = 1024
-    classes: int = 32
+    # The count from which a word has a unit of its own; see :meth:`least_count` for the default.
+    min_count: int | None = None
     hidden: int = 16
     # Backpropagation is truncated to this many tokens.
     window: int = 16
-    learning_rate: float = 0.03
-    # One task trains on a shard of about this many tokens, in about this many steps.
+    learning_rate: float = 0.1
+    # One task trains on a shard of this many tokens, or of one for each weight if that is more, so
+    # that averaging the shards never costs more than reading them. It takes at least so many steps.
     shard_tokens: int = 1 << 20
     shard_steps: int = 128
     # Each wave of training has this many times the shards of the one before.
     wave_growth: int = 12
-    # At most this many words and their counts are sent to every task.
+    # Tasks get the counts of this many words, and of all that have a unit. It only affects cost.
     listed_words: int = 1 << 19
     seed: int = 0
 
+    def least_count(self, tokens: int) -> int:
+        """``min_count``, or else the root of the training tokens over 256, and at least 2.
+
+        That is 4 for a million tokens and 124 for a billion. The units keep growing with the
+        corpus, but can never outnumber 256 times that root.
+        """
+        return self.min_count or max(2, math.ceil(math.sqrt(tokens) / 256))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -85,7 +100,8 @@ class Vocabulary:
         """Each text's units, and what its listed words add to the scores; the rest are named."""
         words = split_words(texts, WHITESPACE)
         distinct, codes = words.distinct()
-        listed = positions_in(distinct, self.words)
+        names = _shortened(distinct)
+        listed = positions_in(names, self.words)
         units = self.unit_of_shape[_shapes(distinct)]
         own = (listed >= 0) & (listed < len(self.unit_of_word))
         units[own] = self.unit_of_word[listed[own]]
@@ -99,7 +115,7 @@ class Vocabulary:
             words.counts + 1,
             sums(log_counts[codes], words.bounds) + log_end,
             sums(np.log10(self.unit_mass)[units][codes], words.bounds) + log_end,
-            grouped(words.values.take(unlisted), owners(words.bounds)[unlisted], len(texts)),
+            grouped(names.take(codes[unlisted]), owners(words.bounds)[unlisted], len(texts)),
         ]
 
 
@@ -115,9 +131,10 @@ def score_corpus(docs: DataFrame, held_out: Column, settings: Settings = Setting
     - ``base_score``: the log10 probability of the text under smoothed token counts alone;
     - ``score``: its log10 probability under the recurrent model, reading it from start to end.
 
-    A null or empty text is one end token. Repeated rows are each counted and scored, and words of
-    equal count are ranked by their bytes. Without training rows every base score is 0. Other
-    columns are left out, null ids are kept, and an empty table gives an empty result.
+    A null or empty text is one end token. Repeated rows are each counted and scored, however many
+    they are, and no score depends on the table's partitions. Words of equal count are ranked by
+    their bytes. Without training rows every base score is 0. Other columns are left out, null ids
+    are kept, and an empty table gives an empty result.
     """
     flagged = docs.select(
         "doc_id", text_or_empty().alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")
@@ -126,12 +143,12 @@ def score_corpus(docs: DataFrame, held_out: Column, settings: Settings = Setting
     counts = scratch.stage(count_words(training))
     vocabulary = build_vocabulary(counts, training.count(), settings)
     encoded = scratch.stage(
-        annotate(flagged, ENCODED, vocabulary.encode, 2 * BLOCK_BYTES)
+        annotate(number_copies(flagged), ENCODED, vocabulary.encode, 2 * BLOCK_BYTES)
         .drop("text")
         .withColumn("row", F.monotonically_increasing_id())
     )
 
-    network = gru.Network(settings.hidden, _class_bounds(vocabulary.unit_mass, settings.classes))
+    network = gru.Network(settings.hidden, _class_bounds(vocabulary.unit_mass))
     weights = train(encoded.where(~F.col("held_out")), network, vocabulary, settings)
 
     rare = lookup(encoded.select("row", F.explode("rare").alias("word")), counts, ["word"])
@@ -162,7 +179,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for block in blocks(batch["text"], 2 * BLOCK_BYTES):
                 words, codes = split_words(block, WHITESPACE).distinct()
-                columns = [words.cast(pa.binary()), _shapes(words), np.bincount(codes)]
+                columns = [_shortened(words).cast(pa.binary()), _shapes(words), np.bincount(codes)]
                 yield pa.record_batch(columns, ["word", "shape", "count"])
 
     counted = docs.select("text").mapInArrow(count, "word binary, shape long, count long")
@@ -171,25 +188,23 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def build_vocabulary(counts: DataFrame, documents: int, settings: Settings) -> Vocabulary:
     """List the frequent words, and number the units from the most frequent down, after the end."""
-    if settings.word_units + (1 << SHAPE_BITS) > np.iinfo(UNIT).max:
-        raise ValueError("Too many word units for 16-bit codes")
-    short = counts.where(F.octet_length("word") <= MAX_LISTED_BYTES)
-    tiers = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
+    shape_mass, tokens = np.full(1 << SHAPE_BITS, settings.smoothing / (1 << SHAPE_BITS)), documents
+    for shape, total, words in counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
+        shape_mass[shape] += total + settings.smoothing * words
+        tokens += total
+    with_unit = settings.least_count(tokens)
+
+    tiers = counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
     room, least = settings.listed_words, 0
     for count, words in tiers.take(settings.listed_words + 1):
         room -= words
         if room < 0:
             least = count + 1
             break
-    listed = short.where(F.col("count") >= least).toArrow()
+    listed = counts.where(F.col("count") >= min(least, with_unit)).toArrow()
     listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
     listed_counts = listed["count"].to_numpy()
-
-    shape_mass, tokens = np.full(1 << SHAPE_BITS, settings.smoothing / (1 << SHAPE_BITS)), documents
-    for shape, total, words in counts.groupBy("shape").agg(F.sum("count"), F.count("*")).collect():
-        shape_mass[shape] += total + settings.smoothing * words
-        tokens += total
-    word_mass = listed_counts[: settings.word_units] + settings.smoothing
+    word_mass = listed_counts[listed_counts >= with_unit] + settings.smoothing
     np.subtract.at(shape_mass, listed["shape"].to_numpy()[: len(word_mass)], word_mass)
 
     mass = np.concatenate([word_mass, shape_mass])
@@ -216,8 +231,8 @@ def train(
     Spark averages the outcomes by tokens. A task that is lost simply trains its shard again.
     """
     weights = network.initial(vocabulary.unit_mass, settings.seed)
-    shards = math.ceil(vocabulary.tokens / settings.shard_tokens)
-    draw = F.xxhash64("doc_id", "n_tokens", id_salt(encoded)).alias("draw")
+    shards = math.ceil(vocabulary.tokens / max(settings.shard_tokens, len(weights)))
+    draw = F.xxhash64("doc_id", "units", "copy").alias("draw")
     sharded = encoded.select("units", draw).withColumn("shard", F.pmod("draw", F.lit(shards)))
     first, size = 0, 1
     while first < shards:
@@ -241,19 +256,24 @@ def _train_wave(
             steps=settings.shard_steps,
             learning_rate=settings.learning_rate,
         )
-        return pa.table({"tokens": [len(units)], "weights": [weights]})
-
-    trained = wave.groupBy("shard").applyInArrow(train_shard, "tokens long, weights array<float>")
-    weighted = F.col("weight").cast("double") * F.col("tokens")
-    averages = (
-        trained.select("tokens", F.posexplode("weights").alias("index", "weight"))
-        .groupBy("index")
-        .agg((F.sum(weighted) / F.sum("tokens")).alias("mean"))
-        .toArrow()
-    )
-    weights = start.copy()
-    weights[averages["index"].to_numpy()] = averages["mean"].to_numpy()
-    return weights
+        cut = np.split(weights, range(BLOCK_WEIGHTS, len(weights), BLOCK_WEIGHTS))
+        columns = [range(len(cut)), [len(units)] * len(cut), [block.tobytes() for block in cut]]
+        return pa.table(list(map(pa.array, columns)), ["block", "tokens", "weights"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, tokens = defaultdict(float), defaultdict(int)
+        for batch in batches:
+            for block, count, weights in zip(*batch.to_pydict().values()):
+                sums[block] += np.frombuffer(weights, start.dtype).astype(np.float64) * count
+                tokens[block] += count
+        for block, count in tokens.items():
+            mean = (sums[block] / count).astype(start.dtype).tobytes()
+            yield pa.record_batch({"block": [block], "tokens": [count], "weights": [mean]})
+
+    schema = "block long, tokens long, weights binary"
+    trained = wave.groupBy("shard").applyInArrow(train_shard, schema)
+    means = trained.repartition("block").mapInArrow(average, schema).toArrow().sort_by("block")
+    return np.frombuffer(b"".join(means["weights"].to_pylist()), start.dtype) if means else start
 
 
 def _log_likelihood(network: gru.Network, weights: np.ndarray) -> Column:
@@ -273,8 +293,17 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return to_bucket(mix(second_last << np.uint64(8) | last), SHAPE_BITS)
 
 
-def _class_bounds(unit_mass: np.ndarray, classes: int) -> np.ndarray:
-    """Cut the units into classes of equal root mass, which makes frequent units cheap to score."""
-    roots = np.cumsum(np.sqrt(unit_mass))
-    cuts = roots.searchsorted(roots[-1] * np.arange(1, classes) / classes)
-    return np.unique([0, *cuts, len(unit_mass)])
+def _shortened(words: pa.Array) -> pa.Array:
+    """The words, with each long one replaced by a space, which no word has, and its SHA-256."""
+    long = pc.greater(pc.binary_length(words), LONG_WORD_BYTES)
+    digests = [b" " + hashlib.sha256(word).digest() for word in words.filter(long).to_pylist()]
+    return pc.replace_with_mask(words, long, pa.array(digests, words.type)) if digests else words
+
+
+def _class_bounds(unit_mass: np.ndarray) -> np.ndarray:
+    """Cut the units into classes of equal root mass, which makes frequent units cheap to score.
+
+    Their number is the one at which the two softmaxes cost least: at most the root of the units.
+    """
+    roots = np.cumsum(np.sqrt(unit_mass / unit_mass.sum()))
+    return np.unique([0, *roots.searchsorted(np.arange(1, roots[-1])), len(unit_mass)])

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.llm.skew import id_salt
+from gatebook.llm.skew import number_copies
 from gatebook.llm.tokenizing import ID_BYTES, Encoder
 from gatebook.llm.words import annotate
 
@@ -39,8 +39,7 @@ def pack_documents(
 
     Pieces are hashed into pools of at most about ``pool_pieces``, which are packed independently.
     That bounds a task's memory and wastes about one window for each pool. Equally long pieces are
-    taken in the order of id and start, so the same documents always give the same sequences,
-    unless one id is so common that its rows are dealt to pools by their input partition.
+    taken in the order of id and start, so the same documents always give the same sequences.
 
     A null or empty text is the one id ``end_id``. Repeated rows are each packed, null ids are
     kept, other columns are left out, and an empty table gives no pieces.
@@ -59,9 +58,10 @@ def pack_documents(
         numbered = pool.append_column("sequence_id", pa.array(first_id + np.array(sequences)))
         return numbered.append_column("offset", pa.array(offsets, pa.int64()))
 
-    pieces = cut_documents(docs, tokenizer, window, end_id)
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", id_salt(docs)), F.lit(pools))
-    return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, PLACED)
+    pieces = cut_documents(number_copies(docs), tokenizer, window, end_id)
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(pools))
+    pooled = pieces.withColumn("pool", pool).drop("copy")
+    return pooled.groupBy("pool").applyInArrow(pack_pool, PLACED)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
@@ -75,9 +75,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, window: int, end_id: int) ->
         return [len(ids) // ID_BYTES for ids in documents], pieces
 
     tokenized = annotate(docs, "doc_tokens long, pieces array<binary>", cut)
-    pieces = tokenized.select("doc_id", "doc_tokens", F.posexplode("pieces").alias("piece", "ids"))
+    others = docs.drop("text").columns
+    pieces = tokenized.select(*others, "doc_tokens", F.posexplode("pieces").alias("piece", "ids"))
     return pieces.select(
-        "doc_id",
+        *others,
         (F.col("piece").cast("long") * window).alias("start"),
         (F.octet_length("ids") / ID_BYTES).cast("long").alias("length"),
         "ids",

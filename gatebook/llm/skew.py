@@ -1,23 +1,31 @@
-"""Dealing rows out by a hash of their id, even when one id is very common."""
+"""Telling repeated rows apart, so that a hash can deal them out however many there are."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ID_BUCKETS = 1024
-# A bucket is crowded once it has this many rows more than twice its share.
-CROWD = 256
+from gatebook import scratch
+from gatebook.llm import sieve
 
+# The copies of one row are handed to tasks in runs of this many.
+RUN = 1024
 
-def id_salt(docs: DataFrame) -> Column:
-    """A value to hash along with ``doc_id``: 0, or the row's partition where that id is crowded.
 
-    Hashing alone cannot part repeated rows. Their input partition can, and a retried task sees the
-    same one. Tables without a crowded id get results that don't depend on their partitions.
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts from 0 among equal rows, whatever the table's partitions.
+
+    Only rows whose ``doc_id`` may occur twice are moved: they are counted in the map tasks, and
+    spelled out again in runs.
     """
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS))
-    sizes = dict(docs.groupBy(bucket).count().collect())
-    most = 2 * sum(sizes.values()) / ID_BUCKETS + CROWD
-    crowded = [index for index, size in sizes.items() if size > most]
-    return F.when(bucket.isin(crowded), F.spark_partition_id()).otherwise(0)
+    repeated = scratch.stage(rows.groupBy("doc_id").count().where(F.col("count") > 1))
+    likely, single = sieve.sift(rows, repeated, "doc_id")
+    run, count = F.col("run"), F.col("count")
+    numbered = (
+        likely.groupBy(*rows.columns)
+        .count()
+        .withColumn("run", F.explode(F.sequence(F.lit(0), count - 1, F.lit(RUN))))
+        .repartition(F.xxhash64(*rows.columns, "run"))
+        .withColumn("copy", F.explode(F.sequence(run, F.least(run + RUN, count) - 1)))
+    )
+    return numbered.drop("run", "count").union(single.withColumn("copy", F.lit(0)))

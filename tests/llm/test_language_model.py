@@ -4,10 +4,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gatebook.llm import gru, queries
+from gatebook.llm import gru, language_model, queries
 from gatebook.llm.columns import in_fold
 from gatebook.llm.language_model import Settings, score_corpus
 from gatebook.llm.ragged import bounds_of
@@ -25,8 +26,8 @@ def softmax(logits):
     return np.exp(logits) / np.exp(logits).sum()
 
 
-def one_token_at_a_time(flat, units):
-    weights, previous, total = NETWORK.view(flat), gru.END, 0.0
+def one_token_at_a_time(flat, units, network=NETWORK):
+    weights, previous, total = network.view(flat), gru.END, 0.0
     for unit in units:
         if previous == gru.END:
             state = np.zeros(3)
@@ -34,8 +35,8 @@ def one_token_at_a_time(flat, units):
         recalled = weights.from_state @ state
         update, reset = np.split(1 / (1 + np.exp(-2 * (given[:6] + recalled[:6]))), 2)
         state = update * state + (1 - update) * np.tanh(given[6:] + reset * recalled[6:])
-        group = NETWORK.class_bounds.searchsorted(unit, "right") - 1
-        low, high = NETWORK.class_bounds[group : group + 2]
+        group = network.class_bounds.searchsorted(unit, "right") - 1
+        low, high = network.class_bounds[group : group + 2]
         total += math.log(softmax(weights.class_output @ [*state, 1])[group])
         total += math.log(softmax(weights.unit_output[low:high] @ [*state, 1])[unit - low])
         previous = unit
@@ -73,7 +74,9 @@ def test_the_state_is_carried_across_windows(monkeypatch, flat):
 def test_the_gradient_equals_finite_differences(flat):
     targets = np.array([[3, 1, 0, 6, 2], [4, 4, 5, 2, 0]]).T
     inputs = np.vstack([[gru.END, gru.END], targets[:-1]])
-    gradient, _ = NETWORK.gradient(flat, inputs, targets, np.zeros((3, 2)))
+    gradient = np.zeros_like(flat)
+    for matrix, rows, values in NETWORK.gradient(flat, inputs, targets, np.zeros((3, 2)))[0]:
+        getattr(NETWORK.view(gradient), matrix)[rows] += values
 
     def loss(weights):
         return -sum(one_token_at_a_time(weights, stream) for stream in targets.T)
@@ -87,7 +90,7 @@ def test_counts_are_exact_whichever_words_are_listed(spark):
     rows = [(n, " ".join(draw.choices(vocabulary, range(300), k=n))) for n in range(100)]
     rows += odd_rows()
     few, many = (
-        score_corpus(docs, in_fold(0, 10), Settings(word_units=20, listed_words=listed)).collect()
+        score_corpus(docs, in_fold(0, 10), Settings(min_count=20, listed_words=listed)).collect()
         for docs, listed in [(frame(spark, rows), 60), (frame(spark, rows[::-1], 5), 100_000)]
     )
     assert_base_scores(few, rows)
@@ -107,6 +110,59 @@ def test_word_order_is_learned_from_several_shards(spark):
     assert shuffled.score < shuffled.base_score
 
 
+def test_context_separates_two_like_words_beyond_a_thousand_commoner_ones(spark):
+    draw, common = random.Random(0), [f"common{at}" for at in range(1100)]
+    phrases = [*common, "red apple-x", "blue grape-x"]
+    rows = [(at, " ".join(draw.sample(phrases, len(phrases)))) for at in range(300)]
+    rows += [(300, " ".join(common)), (-2, "red apple-x blue grape-x")]
+    rows += [(-1, "red grape-x blue apple-x")]
+    scored = score_corpus(frame(spark, rows), F.col("doc_id") < 0)
+    fitting, swapped = scored.where("held_out").orderBy("doc_id").collect()
+    assert fitting.base_score == pytest.approx(swapped.base_score)
+    assert fitting.score > swapped.score + 0.3
+
+
+def test_scores_follow_from_the_trained_weights_word_by_word(spark, monkeypatch):
+    trained, train = [], language_model.train
+
+    def recording(encoded, network, vocabulary, settings):
+        trained.extend([network, vocabulary, train(encoded, network, vocabulary, settings)])
+        return trained[-1]
+
+    monkeypatch.setattr(language_model, "train", recording)
+    draw, long_word = random.Random(0), "long" * 20
+    rows = [(at, " ".join(draw.choices(words(60, 0), k=9))) for at in range(20)]
+    rows += [(20, f"{long_word} {long_word} {long_word}"), (-1, f"unseen {rows[0][1]}")]
+    scored = score_corpus(frame(spark, rows), F.col("doc_id") < 0, Settings(min_count=3, hidden=3))
+    found, (network, vocabulary, flat) = dict(scored.select("doc_id", "score").collect()), trained
+    counts = Counter(word for doc_id, text in rows if doc_id >= 0 for word in text.split())
+
+    def unit(word):
+        return np.frombuffer(vocabulary.encode(pa.array([word]))[0][0], language_model.UNIT)[0]
+
+    def share(word):
+        if counts[word] >= 3:
+            return 1
+        alike = [counts[other] + 0.1 for other in counts if unit(other) == unit(word)]
+        return (counts[word] + 0.1) / (sum(alike) + 0.1 / 256)
+
+    frequent = [word for word in counts if counts[word] >= 3]
+    assert long_word in frequent and set(map(unit, frequent)) == set(vocabulary.unit_of_word)
+    for doc_id, text in rows:
+        by_network = one_token_at_a_time(flat, [*map(unit, text.split()), gru.END], network)
+        within_units = sum(math.log(share(word)) for word in text.split())
+        assert found[doc_id] == pytest.approx((by_network + within_units) / math.log(10), 1e-5)
+
+
+def test_thousands_of_repeated_rows_score_alike_in_any_partitions(spark):
+    rows = [(1, "again and again")] * 4000 + [(at, " ".join(words(9, at % 7))) for at in range(90)]
+    one, other = (
+        score_corpus(docs, F.lit(False), Settings(shard_tokens=1)).select("doc_id", "score")
+        for docs in (frame(spark, rows, 1), frame(spark, rows[::-1], 7))
+    )
+    assert dict(one.collect()) == pytest.approx(dict(other.collect()))
+
+
 def test_nothing_to_learn_from_gives_defined_scores(spark):
     for row in score_corpus(frame(spark, [(1, "a b"), (2, None)]), F.lit(True)).collect():
         assert (row.n_known, row.train_tokens) == (0, 0)

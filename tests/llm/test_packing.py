@@ -81,8 +81,12 @@ def test_every_id_lands_in_exactly_one_place(spark, tokenizer):
 
 
 def test_a_row_repeated_thousands_of_times_is_shared_among_pools(spark):
-    docs = frame(spark, [(1, "again and again")] * 4000, partitions=8)
-    placed = pack_documents(docs, read_tokenizer(), pool_pieces=100).collect()
+    rows = [(1, "again and again")] * 4000
+    placed, from_one_partition = (
+        pack_documents(frame(spark, rows, parts), read_tokenizer(), pool_pieces=100).collect()
+        for parts in (8, 1)
+    )
+    assert in_order(placed) == in_order(from_one_partition)
     assert len(placed) == 4000
     assert len({piece.sequence_id >> 32 for piece in placed}) > 4
     assert max(sequence_lengths(placed)) <= 2048
