@@ -1,6 +1,8 @@
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from gatebook.llm.chain import forward_backward
 from gatebook.llm.columns import in_fold
 from gatebook.llm.ragged import bounds_of
 from tests.llm.corpus import frame, in_order, odd_rows, prose
+from tests.llm.features import gram_hash, grams
 
 # Made-up languages with overlapping alphabets.
 ALPHABETS = {"aa": "aeiklmn", "bb": "aourstv", "cc": "eäöüßzk"}
@@ -75,3 +78,56 @@ def test_held_out_languages_are_predicted_and_never_read(spark, sample_dir, tmp_
     masked = docs.withColumn("lang", F.when(in_fold(1, 3), "xx").otherwise(F.col("lang")))
     masked.write.parquet(f"{tmp_path}/documents.parquet")
     assert in_order(queries.document_languages(spark, str(tmp_path)).collect()) == in_order(found)
+
+
+def chances_of_labellings(model, text):
+    """Every way to label a short text's words, with its probability."""
+    lexicon = dict(zip(model.lexicon.to_pylist(), model.lexicon_hashes.tolist()))
+    emissions = []
+    for word in text.split():
+        used = [gram for gram in grams(word, 4) if len(gram) <= 3 or " " in gram]
+        hashes = [lexicon.get(word.encode(), 0), *map(gram_hash, used)]
+        rows = [digest >> 64 - model.settings.bucket_bits for digest in hashes]
+        emissions.append(model.weights[rows].astype(float).sum(axis=0))
+    odds = {
+        path: np.exp(
+            sum(scores[label] for scores, label in zip(emissions, path))
+            + sum(float(model.transitions[step]) for step in pairwise(path))
+        )
+        for path in product(range(len(model.languages)), repeat=len(emissions))
+    }
+    return {path: odd / sum(odds.values()) for path, odd in odds.items()}
+
+
+def test_predictions_equal_a_plain_loop_over_words_and_labellings(spark, model):
+    texts = ["a", "ake eak", "kea aes ek zak", "tao kek ea"]
+    for row in language_id.identify(frame(spark, enumerate(texts)), model).collect():
+        chances = chances_of_labellings(model, row.text).items()
+        shares = [sum(it * path.count(at) / len(path) for path, it in chances) for at in range(3)]
+        assert row.lang_pred == model.languages[np.argmax(shares)]
+        assert row.score == pytest.approx(max(shares), abs=1e-5)
+
+
+def test_a_training_step_follows_finite_differences_of_the_likelihood(monkeypatch):
+    monkeypatch.setattr(language_id, "_splice", lambda *_: np.arange(4))
+    settings, truth = language_id.Settings(bucket_bits=4, lexicon_count=2), (0, 0, 1, 1)
+    before, after = (
+        language_id.train(pa.array(["ab ab", "cd abe"]), ["x", "y"], replace(settings, steps=steps))
+        for steps in (0, 1)
+    )
+
+    def likelihood(**changed):
+        return np.log(chances_of_labellings(replace(before, **changed), "ab ab cd abe")[truth])
+
+    for name in ("weights", "transitions"):
+        start = getattr(before, name).astype(float)
+        nudges = np.eye(start.size).reshape(-1, *start.shape) * 1e-6
+        slopes = (np.array([likelihood(**{name: start + it}) for it in nudges]) - likelihood()) / 1e-6
+        step = settings.learning_rate * slopes / np.sqrt(1 + slopes**2)
+        assert getattr(after, name).ravel() == pytest.approx(step, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    untrained = language_id.train(pa.array(["b", "a"]), ["zz", "mm"], language_id.Settings(steps=0))
+    row = language_id.identify(frame(spark, [(1, "any words")]), untrained).first()
+    assert (row.lang_pred, row.score) == ("mm", 0.5)

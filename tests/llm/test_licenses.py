@@ -1,10 +1,11 @@
+import random
 import re
 from re import _parser
 
 import pytest
 
 from gatebook.llm import queries
-from gatebook.llm.licenses import Detection, Rule, resolve, scan, standard_rules
+from gatebook.llm.licenses import CONFIDENCE, Detection, Rule, resolve, scan, standard_rules
 from tests.llm.corpus import frame, in_order, odd_rows, plain_words, prose
 
 PHRASES = {
@@ -107,3 +108,31 @@ def test_the_report_counts_every_base_phrase(spark, sample_dir, tmp_path):
     for row in report:
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
         assert (row.score > 0) == bool(row.labels)
+
+
+def labels_by_trying_every_rule(text, rules):
+    normalised, found = f" {' '.join(plain_words(text))} ", []
+    for index, rule in enumerate(rules):
+        for match in re.finditer(f" (?:{rule.pattern})(?= )", normalised):
+            start, end = (normalised.count(" ", 0, at) for at in match.span())
+            found.append(((CONFIDENCE[rule.kind], end - start, -index, -start), set(range(start, end))))
+    outermost = [
+        (merit, span)
+        for merit, span in found
+        if not any(span <= wider and merit < better for better, wider in found)
+    ]
+    standing = []
+    for merit, span in sorted(outermost, reverse=True):
+        standing += [] if any(span & taken for _, taken in standing) else [(merit, span)]
+    kept = [rules[-merit[2]] for merit, span in found if (merit, span) in standing]
+    kept += [rules[-merit[2]] for merit, _ in found if rules[-merit[2]].kind == "base"]
+    return sorted({rule.label for rule in kept})
+
+
+def test_labels_equal_those_from_trying_every_rule_and_pair(spark):
+    rules, draw = standard_rules(), random.Random(0)
+    phrases = [draw.choice(phrases_matching(_parser.parse(rule.pattern))) for rule in rules]
+    rows = [(at, " ".join([phrase, *draw.sample(phrases, 3)])) for at, phrase in enumerate(phrases)]
+    assert dict(scan(frame(spark, rows)).select("doc_id", "labels").collect()) == {
+        doc_id: labels_by_trying_every_rule(text, rules) for doc_id, text in rows
+    }

@@ -150,7 +150,7 @@ def test_lines_of_one_template_and_dense_clusters_take_linear_work(spark, monkey
     compared, joined = [], []
 
     def counting_pairs(linker, pairs, spelled):
-        compared.append(pairs.select("node", "other_node").distinct().count())
+        compared.append(pairs.count())
         return verified(linker, pairs, spelled)
 
     def counting_entries(linker, entries, others):

@@ -1,4 +1,6 @@
 import zlib
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +9,8 @@ import pytest
 from gatebook.llm import quality_classifier, queries
 from gatebook.llm.sampling import training_sample
 from gatebook.llm.subwords import Spellings
-from tests.llm.corpus import frame, odd_rows, prose, words
+from tests.llm.corpus import frame, odd_rows, prose, spaced_words, words
+from tests.llm.features import gram_hash, grams, word_hash
 
 
 def labelled(spark, rows, name="quality"):
@@ -77,3 +80,46 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_pat
     queries.read_table(spark, sample_dir).write.parquet(f"{tmp_path}/documents.parquet")
     again = queries.quality_scores(spark, str(tmp_path)).collect()
     assert {row.doc_id: row for row in again} == scored
+
+
+SMALL = quality_classifier.Settings(bucket_bits=6, dimensions=3)
+
+
+def feature_rows(text):
+    found = spaced_words(text)
+    hashes = [digest for it in found for digest in [word_hash(it), *map(gram_hash, grams(it, 4))]]
+    return [digest >> 58 for digest in hashes] + [64 for one, then in pairwise(found) if one == then]
+
+
+def plain_score(model, text):
+    rows = feature_rows(text)
+    average = model.embeddings[rows].astype(float).sum(axis=0) / max(len(rows), 1)
+    odds = np.exp(average @ model.output + model.bias)
+    return odds[1] / odds.sum()
+
+
+def test_scores_equal_a_plain_loop_over_words_and_grams(spark):
+    draw = np.random.default_rng(0)
+    model = quality_classifier.QualityModel(SMALL, *map(draw.standard_normal, [(65, 3), (3, 2), 2]))
+    rows = [row for row in odd_rows() if row[0] != 905]
+    for row in quality_classifier.score(frame(spark, rows), model).collect():
+        assert row.score == pytest.approx(plain_score(model, row.text))
+
+
+def test_a_training_step_follows_finite_differences_of_the_loss():
+    text = "so so good, naïvely"
+    before, after = (
+        quality_classifier.train(pa.array([text]), [1], replace(SMALL, steps=steps))
+        for steps in (0, 1)
+    )
+
+    def slopes(name):
+        start = getattr(before, name).astype(float)
+        nudges = np.eye(start.size).reshape(-1, *start.shape) * 1e-6
+        scores = [plain_score(replace(before, **{name: start + it}), text) for it in nudges]
+        return np.log(np.reshape(scores, start.shape) / plain_score(before, text)) / 1e-6
+
+    shares = np.bincount(feature_rows(text)) / len(feature_rows(text))
+    rate = SMALL.embedding_rate / (shares @ shares)
+    assert after.embeddings == pytest.approx(rate * slopes("embeddings"), abs=1e-4)
+    assert after.bias == pytest.approx(SMALL.output_rate * slopes("bias"), abs=1e-7)

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from gatebook.llm import queries
@@ -97,3 +98,27 @@ def test_the_sample_is_counted_exactly_and_judged_as_labelled(spark, sample_dir)
     judged = [label for label in labels if verdicts[label.doc_id].n_words >= 50]
     agreed = sum(verdicts[label.doc_id].kept == label.quality for label in judged)
     assert agreed >= 0.98 * len(judged)
+
+
+def line_fails(line):
+    count, rules = len(spaced_words(line)), Rules()
+    separators = len(regex.findall(r"[|•·›→]|[ \t-\r][/>][ \t-\r]", line))
+    bare = regex.sub(r"^[ \t-\r\p{P}]+|[ \t-\r\p{P}]+$", "", line).lower()
+    last = regex.sub(r"[\p{Pe}\p{Pf}\p{Pi}\"']*[ \t-\r]*$", "", line[-40:])[-1:]
+    noticed = any(regex.search(rf"\b{phrase}\b", bare) for phrase in rules.boilerplate_phrases)
+    return count > 0 and (
+        (separators >= 2 and count - separators <= 4 * (separators + 1))
+        or (count < 12 and (bare in rules.navigation_labels or last not in [*".!?:;…。！？।؟"]))
+        or (count <= 40 and noticed)
+        or sum(map(line.count, "#*$%&|<>")) > 0.1 * len(line)
+        or len(regex.findall("[!?]{2,}", line)) > 0.3 * count
+    )
+
+
+def test_verdicts_on_the_sample_equal_a_plain_loop_over_lines(spark, sample_dir):
+    judged = apply_rules(queries.read_table(spark, sample_dir)).collect()
+    for row in judged:
+        cleaned = "\n".join(line for line in row.text.split("\n") if not line_fails(line))
+        loses_little = (len(row.text) - len(cleaned)) / len(row.text) <= 0.3
+        assert (row.clean_text, row.kept) == (cleaned, loses_little and not base_counts(row.text)[-1])
+    assert {row.kept for row in judged if not row.base_failed} == {True, False}
