@@ -12,6 +12,15 @@ from gatebook.functions.arithmetic import MONEY, WHOLE, cents, divide_half_even
 from gatebook.operators.joins import lookup
 from gatebook.operators.quantiles import middle_rows
 
+_GROUP = ("_high", "_low")
+
+
+def _group(level: Sequence[str]) -> Column:
+    """128 bits that stand for a row's group at one level; null if one of its columns is."""
+    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in level))
+    halves = [F.xxhash64(F.lit(f"{half} {level}"), *level).alias(half) for half in _GROUP]
+    return F.when(complete, F.struct(*halves))
+
 
 def _fill_from_middle_rows(gaps: DataFrame, amount: str, units: str) -> DataFrame:
     """Price a row's units at the mean of two middle rows' unit prices, as one exact fraction."""
@@ -42,26 +51,17 @@ def fill_gaps(
     ``rows`` holds both the gaps and the priced rows. It is read once for all levels, and medians are
     only found for groups with a gap. Its column ``copies`` may say how many rows each stands for.
     """
-    width = max(map(len, levels))
-    keys = ["_level", *(f"_part{index}" for index in range(width))]
-
-    def group(number: int) -> Column:
-        """A row's group at one level, in a shape that all the levels share."""
-        parts = [F.col(name).cast("string") for name in levels[number]]
-        cells = [F.lit(number), *parts, *[F.lit("")] * (width - len(parts))]
-        return F.struct(*[cell.alias(key) for cell, key in zip(cells, keys, strict=True)])
-
-    groups = [group(number) for number in range(len(levels))]
+    groups = [_group(level) for level in levels]
     grouped = rows.select("*", F.inline(F.array(*groups)))
     unit_price = cents(amount) / F.col(units)
-    middle = middle_rows(grouped, keys, unit_price, [amount, units], copies, only_with_gaps=True)
-    found = F.struct(*middle.columns[len(keys) :])
-    middle = scratch.stage(middle.select(F.struct(*keys).alias("_group"), found.alias("_middle")))
+    middle = middle_rows(grouped, _GROUP, unit_price, [amount, units], copies, only_with_gaps=True)
+    found = F.struct(*middle.columns[len(_GROUP) :])
+    middle = scratch.stage(middle.select(*_GROUP, found.alias("_middle")))
 
     beside, by_level = gaps, [f"_middle{number}" for number in range(len(levels))]
     for own_group, name in zip(groups, by_level, strict=True):
-        table = middle.withColumnRenamed("_middle", name)
-        beside = lookup(beside.withColumn("_group", own_group), table, ["_group"])
+        keyed = beside.withColumns({half: own_group[half] for half in _GROUP})
+        beside = lookup(keyed, middle.withColumnRenamed("_middle", name), _GROUP)
     closest = beside.withColumn("_middle", F.coalesce(*by_level)).select(*gaps.columns, "_middle.*")
     return _fill_from_middle_rows(closest, amount, units).select(*gaps.columns)
 

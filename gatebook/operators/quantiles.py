@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.functions.arithmetic import ratio
-from gatebook.operators.joins import lookup
 
 # Bands are about 0.4% wide, so the whole range of the money type spans about 20,000 of them.
 _BANDS_PER_LOG_UNIT = 256
@@ -33,13 +32,17 @@ def band_of(value: Column | str) -> Column:
 
 
 def _line_up(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the copies that come ``_before`` each row in its group, and the group's ``_total``."""
+    """Add the copies ``_before`` each row in its group, their ``_total``, and if any is ``_wanted``."""
     ordered = Window.partitionBy(*by).orderBy(*order)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     copies = F.sum("_copies")
     return counts.withColumns(
-        {"_before": F.zeroifnull(copies.over(earlier)), "_total": copies.over(whole)}
+        {
+            "_before": F.zeroifnull(copies.over(earlier)),
+            "_total": copies.over(whole),
+            "_wanted": F.bool_or("_wanted").over(whole),
+        }
     )
 
 
@@ -55,12 +58,8 @@ def _line_up_middle_bands(counts: DataFrame, by: Sequence[str], order: Sequence[
     sizes = banded.groupBy(*by, "_band").agg(
         F.sum("_copies").alias("_copies"), F.bool_or("_wanted").alias("_wanted")
     )
-    wanted = (
-        _line_up(sizes, by, ["_band"])
-        .withColumn("_wanted", F.bool_or("_wanted").over(Window.partitionBy(*by)))
-        .where(F.col("_wanted") & _in_the_middle())
-        .drop("_copies", "_wanted")
-    )
+    lined_up = _line_up(sizes, by, ["_band"])
+    wanted = lined_up.where(F.col("_wanted") & _in_the_middle()).drop("_copies", "_wanted")
     in_band = Window.partitionBy(*by, "_band").orderBy(*order)
     earlier = F.sum("_copies").over(in_band.rowsBetween(Window.unboundedPreceding, -1))
     return banded.join(wanted, [*by, "_band"]).withColumn(
