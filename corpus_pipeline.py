@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns that they were given, whatever their names and
-nulls. Every stage reads texts whole, and gives an empty result for an empty table.
+nulls; the first two shorten ``text`` and set ``n_chars`` to its new length. Every stage reads texts
+whole, and gives an empty result for an empty table.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
-"""Operators that prepare a text corpus for training language models.
+"""Operators that prepare texts, embeddings and conversations for training language models.
 
-Every operator takes a DataFrame with a long ``doc_id`` and a string ``text``. Unless its
+An operator on texts takes a DataFrame with a long ``doc_id`` and a string ``text``. Unless its
 docstring says otherwise it returns one row for each input row, repeated rows included, passes
 other columns through, and replaces any input column that has the name of one of its own. An
 empty table gives an empty result with the usual columns, and no text is too long to be read whole.

@@ -85,14 +85,14 @@ class Repair:
 
 
 def repair(turns: DataFrame, chunk_turns: int = CHUNK_TURNS) -> Repair:
-    """Find the cheapest edits of every conversation, from ``conv_id``, ``turn``, ``role``, ``text``.
+    """Find each conversation's cheapest edits, from ``conv_id``, ``turn``, ``role``, ``text``.
 
     Rows are taken by turn, nulls first, and equal turns by role and text. A row's first fault
     counts: *blank* if it has only white space, *duplicate* if its role and text came earlier, and
     *truncated* if it doesn't end in one of ``.!?``. Keeping a row is free, giving it the role user
-    or assistant costs 2, deleting it 3, and inserting an empty turn 2. Blank and duplicate rows must
-    go, and a truncated row that stays costs 1 more. Roles are judged by their first letter. Of equally
-    cheap repairs, the one whose initials sort first is taken.
+    or assistant costs 2, deleting it 3, and inserting an empty turn 2. Blank and duplicate rows
+    must go, and a truncated row that stays costs 1 more. Roles are judged by their first letter. Of
+    equally cheap repairs, the one whose initials sort first is taken.
 
     A null role or text is an empty one, and null ids form one conversation. A repeated row is a
     duplicate. Texts and conversations of any length are read whole, and ``chunk_turns`` changes no
@@ -247,7 +247,7 @@ def _summary() -> list[Column]:
 
 
 def _digests(parts: DataFrame) -> DataFrame:
-    """Each conversation's ``audit`` and ``repaired_sha256``, holding one batch of text at a time."""
+    """Each conversation's ``audit`` and ``repaired_sha256``, from one batch of text at a time."""
     schema = parts.select("conv_id", "audit", F.lit("").alias("repaired_sha256")).schema
     layout = to_arrow_schema(schema.toNullable())
 

@@ -144,7 +144,7 @@ def _filters_of(designs: Mapping[int, CapFilters]) -> Column:
 
 
 def _compare(entries: DataFrame, min_cosine: float) -> DataFrame:
-    """For each tile, every linked ``node`` with its ``links`` there and the ``root`` of its tree."""
+    """Each ``node`` that a task links, with its ``links`` there and the ``root`` of its tree."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_tiles(batches, BUCKET, ENTRIES_AT_ONCE):
@@ -171,7 +171,7 @@ def _forest(tiles: pa.Table, bounds: np.ndarray, min_cosine: float) -> pa.Record
 def _linked_blocks(
     tiles: pa.Table, bounds: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of bounded size: two lists of entries, and which of their pairs count as links here."""
+    """Blocks of bounded size: two lists of entries, and which pairs count as links here."""
     components_of, filters_of = _Lists(tiles["embedding"]), _Lists(tiles["filters"])
     own_filter, across = tiles["filter"].to_numpy(), tiles["across"].to_numpy()
     one_part = tiles["row"].to_numpy() == tiles["column"].to_numpy()

@@ -1,4 +1,4 @@
-"""Built-in expressions that reduce a line's words to what is needed to find and verify its copies."""
+"""Built-in expressions that reduce a line to what is needed to find and verify its copies."""
 
 from __future__ import annotations
 
@@ -83,10 +83,10 @@ def within_edits(one: Column, other: Column, allowed: Column) -> Column:
     copies in linear time, and leaves the quadratic comparison to the doubtful ones.
     """
 
-    def edits(*pieces: Column) -> Column:
-        return F.levenshtein(*[F.coalesce(piece, F.lit("")) for piece in pieces])
+    def edits(piece: Column, other_piece: Column) -> Column:
+        return F.levenshtein(F.coalesce(piece, F.lit("")), F.coalesce(other_piece, F.lit("")))
 
     cut = [F.regexp_extract_all(side, F.lit(f".{{1,{PIECE_WORDS}}}"), 0) for side in (one, other)]
-    piecewise = F.aggregate(F.zip_with(*cut, lambda a, b: edits(a, b)), F.lit(0), lambda a, b: a + b)
+    piecewise = F.aggregate(F.zip_with(*cut, edits), F.lit(0), lambda a, b: a + b)
     surely = (F.length(one) > PIECE_WORDS) & (piecewise <= allowed)
     return F.when(surely, True).otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)

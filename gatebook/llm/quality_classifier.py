@@ -136,7 +136,8 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of class 1 given the whole text, and ``predicted``.
 
     ``predicted`` is 1 from a score of exactly 0.5 up. A null or wordless text is scored by the
-    output layer's bias alone. Equal texts get equal scores.
+    output layer's bias alone. Equal texts get equal scores. Input columns named like the added ones
+    are replaced, and an empty table stays empty.
     """
     # The output layer is linear, so it can be applied to the vectors before they are averaged.
     logits, bias, settings = model.embeddings @ model.output, model.bias, model.settings

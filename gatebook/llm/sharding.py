@@ -180,7 +180,7 @@ def _slot_sizes(records: DataFrame, slots: int, oversized: list[int]) -> list[in
 
 
 def _oversized_texts(records: DataFrame, sizes: list[int], shards: int) -> list[int]:
-    """The hashes of the texts whose copies exceed a shard's share. They are fewer than the shards."""
+    """The hashes of the texts whose copies exceed a shard's share: fewer than the shards."""
     fair = sum(sizes) / shards
     overfull = [slot for slot, size in enumerate(sizes) if size > fair]
     groups = (

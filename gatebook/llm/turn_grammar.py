@@ -1,7 +1,7 @@
 """The cheapest edits that give a stretch of turns the roles ``(system? (user assistant)+)?``.
 
 A stretch is a string with one *symbol* for each turn: ``s``, ``u`` or ``a`` for a role with that
-initial and ``o`` for any other, as a capital if the text is truncated, or ``x`` if the turn must go.
+initial and ``o`` for any other, as a capital if the text is truncated, or ``x`` if it must go.
 A *cost vector* gives, for each state of the grammar, the least cost of everything that follows.
 Adding a constant to it changes no decision, so vectors are kept with their least entry at 0.
 """
@@ -95,7 +95,7 @@ def trace(symbols: str, after: Costs, state: int, closes: bool) -> tuple[list[Ed
     """The cheapest edits of a stretch from ``state``, and the state in which they end.
 
     A letter decides the next state, so taking the least letter that stays on a cheapest path gives
-    the least audit of the whole conversation. The stretch that ``closes`` it completes its last pair.
+    the least audit of the whole conversation. A stretch that ``closes`` it ends the last pair.
     """
     costs, edits, at = backward(symbols, after), [], 0
     while at < len(symbols):

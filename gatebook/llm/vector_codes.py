@@ -107,7 +107,9 @@ def encode(
     return _codes(_usable(vectors, keep).where(fits), codebooks[None], quantizer)
 
 
-def decode(codes: DataFrame, codebooks: np.ndarray, quantizer: Quantizer = Quantizer()) -> DataFrame:
+def decode(
+    codes: DataFrame, codebooks: np.ndarray, quantizer: Quantizer = Quantizer()
+) -> DataFrame:
     """Add the ``embedding`` that each ``code`` stands for: the middle of its entries' steps."""
     middles, parts = (codebooks + 0.5) / quantizer.scale, np.arange(len(codebooks))
 

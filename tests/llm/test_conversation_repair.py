@@ -35,8 +35,8 @@ def test_every_short_conversation_gets_the_cheapest_and_least_audit():
     for length in range(5):
         for symbols in map("".join, product("suaoSUAx", repeat=length)):
             turns = [
-                (ROLES.get(symbol.lower(), "user"), f"{at}{'.' * symbol.islower()}" * (symbol != "x"))
-                for at, symbol in enumerate(symbols)
+                ("user", "") if it == "x" else (ROLES[it.lower()], f"{at}{'.' * it.islower()}")
+                for at, it in enumerate(symbols)
             ]
             edits, _ = grammar.trace(symbols, grammar.CLOSING, grammar.START, closes=True)
             found = sum(edit.cost for edit in edits), "".join(edit.letter for edit in edits)

@@ -122,7 +122,8 @@ def test_a_training_step_follows_finite_differences_of_the_likelihood(monkeypatc
     for name in ("weights", "transitions"):
         start = getattr(before, name).astype(float)
         nudges = np.eye(start.size).reshape(-1, *start.shape) * 1e-6
-        slopes = (np.array([likelihood(**{name: start + it}) for it in nudges]) - likelihood()) / 1e-6
+        nudged = np.array([likelihood(**{name: start + nudge}) for nudge in nudges])
+        slopes = (nudged - likelihood()) / 1e-6
         step = settings.learning_rate * slopes / np.sqrt(1 + slopes**2)
         assert getattr(after, name).ravel() == pytest.approx(step, abs=1e-4)
 

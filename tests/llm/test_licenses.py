@@ -115,7 +115,8 @@ def labels_by_trying_every_rule(text, rules):
     for index, rule in enumerate(rules):
         for match in re.finditer(f" (?:{rule.pattern})(?= )", normalised):
             start, end = (normalised.count(" ", 0, at) for at in match.span())
-            found.append(((CONFIDENCE[rule.kind], end - start, -index, -start), set(range(start, end))))
+            merit = CONFIDENCE[rule.kind], end - start, -index, -start
+            found.append((merit, set(range(start, end))))
     outermost = [
         (merit, span)
         for merit, span in found

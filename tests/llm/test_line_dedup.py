@@ -36,8 +36,8 @@ def fingerprint(form):
 def anchors(form):
     encoded = [word.encode() for word in form]
     keys = {
-        min(len(word), len(then), 255) << 48 | xxh64_intdigest(then, xxh64_intdigest(word, 42)) >> 16
-        for word, then in zip(encoded, encoded[1:] + encoded[:1])
+        min(len(one), len(then), 255) << 48 | xxh64_intdigest(then, xxh64_intdigest(one, 42)) >> 16
+        for one, then in zip(encoded, encoded[1:] + encoded[:1])
     }
     return sorted(keys, reverse=True)[: min(4, len(form) * 2 // 5 + 1) if len(form) > 3 else 0]
 

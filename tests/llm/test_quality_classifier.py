@@ -88,7 +88,8 @@ SMALL = quality_classifier.Settings(bucket_bits=6, dimensions=3)
 def feature_rows(text):
     found = spaced_words(text)
     hashes = [digest for it in found for digest in [word_hash(it), *map(gram_hash, grams(it, 4))]]
-    return [digest >> 58 for digest in hashes] + [64 for one, then in pairwise(found) if one == then]
+    echoes = sum(one == then for one, then in pairwise(found))
+    return [digest >> 58 for digest in hashes] + [64] * echoes
 
 
 def plain_score(model, text):

@@ -120,5 +120,6 @@ def test_verdicts_on_the_sample_equal_a_plain_loop_over_lines(spark, sample_dir)
     for row in judged:
         cleaned = "\n".join(line for line in row.text.split("\n") if not line_fails(line))
         loses_little = (len(row.text) - len(cleaned)) / len(row.text) <= 0.3
-        assert (row.clean_text, row.kept) == (cleaned, loses_little and not base_counts(row.text)[-1])
+        assert row.clean_text == cleaned
+        assert row.kept == (loses_little and not base_counts(row.text)[-1])
     assert {row.kept for row in judged if not row.base_failed} == {True, False}

@@ -14,7 +14,7 @@ from tests.llm.embeddings import frame, stored, unusable_rows
 
 
 def brute_force(rows, quantizer):
-    """Each row's id, code and error, and the codebooks, by comparing every part with every entry."""
+    """Each row's id, code and error, and the codebooks, from trying every entry for every part."""
 
     def parts_of(vector):
         steps, width = [math.floor(quantizer.scale * x) for x in vector], len(vector) // parts
