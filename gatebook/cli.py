@@ -96,7 +96,7 @@ _ARGUMENTS = {
         "default": Partitioning.buckets,
         "help": "hash the stored table into this many partitions (default: %(default)s)",
     },
-    "--id-prefix": {"type": int, "help": "partition by this many leading characters of ids instead"},
+    "--id-prefix": {"type": int, "help": "or partition by so many leading characters of ids"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute', say"},
     "--files-per-batch": {"type": int, "help": "most files of each feed to take in one batch"},
 }

@@ -48,7 +48,7 @@ _END_OF_STATEMENT = ";\n\n"
 
 
 def statements(season: PublishedSeason, database: str, home: str) -> list[str]:
-    """The SQL that points a database's names at a load. A new database gets ``home`` as its folder."""
+    """The SQL that points a database's names at a load. ``home`` is a new database's folder."""
     prefix, summaries = _identifier(database), resources.files("gatebook.reports") / "summaries"
     views = {name: (summaries / f"{name}.sql").read_text("utf-8").strip() for name in VIEWS}
     return [
@@ -119,7 +119,8 @@ def _kind(spark: SparkSession, database: str, name: str) -> str | None:
 
 def _execute(spark: SparkSession, database: str, script: list[str]) -> None:
     """Run a script, unless it would drop a managed table, whose files Spark would delete."""
-    if taken := [name for name in _TABLES if _kind(spark, database, name) not in (None, "EXTERNAL")]:
+    taken = [name for name in _TABLES if _kind(spark, database, name) not in (None, "EXTERNAL")]
+    if taken:
         raise ValueError(f"{database} already has its own {', '.join(taken)}")
     for statement in script:
         spark.sql(statement)

@@ -19,7 +19,9 @@ from gatebook.sources.schemas import INT, LOADED_AT, TEXT
 SEGMENTS = schemas.columns(fan_id=TEXT, segment=TEXT, plan_candidate=INT)
 
 
-def sales_table(spark: SparkSession, folder: str, parts: Partitioning = Partitioning()) -> KeyedTable:
+def sales_table(
+    spark: SparkSession, folder: str, parts: Partitioning = Partitioning()
+) -> KeyedTable:
     """The earliest loaded version of every transaction seen so far, uncleaned."""
     return KeyedTable(spark, folder, schemas.RAW["ticket_sales"], ["transaction_id"], parts)
 

@@ -131,7 +131,8 @@ def within_limit(table: str, value: str, key: str, limits: str, limit: str, meas
     """
 
     def weight(amount: Column, lowest: Column, rows: Column, unlimited: Column) -> Column:
-        return F.when(lowest.isNull() | (unlimited > 0) | (amount > lowest), F.ifnull(rows, F.lit(1)))
+        broken = lowest.isNull() | (unlimited > 0) | (amount > lowest)
+        return F.when(broken, F.ifnull(rows, F.lit(1)))
 
     own = _tally(table), _tally(table, value)
     theirs = _tally(limits, limit, F.min), _tally(limits), _tally(limits, f"int({limit} IS NULL)")
@@ -160,7 +161,7 @@ def totals_agree(details: str, value: str, key: str, summary: str, stored: str)
 
 
 def total_near(details: str, value: str, summary: str, stored: str, tolerance: Decimal) -> Check:
-    """Counts 1 unless two grand totals differ by strictly less than a fraction of the stored one."""
+    """Counts 1 unless two totals differ by strictly less than a fraction of the stored one."""
 
     def too_far(found: Column, wanted: Column) -> Column:
         return 1 - flag(F.abs(found - wanted) < wanted * F.lit(tolerance))

@@ -48,8 +48,8 @@ def fill_gaps(
     is used. ``units`` must be positive. The median is exact, and so is its rounding to cents,
     halves to even. An amount too large for the money type stays missing.
 
-    ``rows`` holds both the gaps and the priced rows. It is read once for all levels, and medians are
-    only found for groups with a gap. Its column ``copies`` may say how many rows each stands for.
+    ``rows`` holds both the gaps and the priced rows. It is read once for all levels, and only
+    groups with a gap get a median. Its column ``copies`` may say how many rows each stands for.
     """
     groups = [_group(level) for level in levels]
     grouped = rows.select("*", F.inline(F.array(*groups)))

@@ -47,15 +47,15 @@ def lookup(
 def range_join(
     spans: DataFrame, points: DataFrame, keys: Sequence[str], *, first: str, last: str, day: str
 ) -> DataFrame:
-    """Pair each span with the points of equal ``keys`` whose ``day`` lies from its first to its last.
+    """Pair each span with the points of equal ``keys`` whose ``day`` lies within it.
 
-    A null end is open. Time is cut into bins at the days on which a key's points lie, and a span
-    enters only the bins inside it, so every pair that the join makes is part of the result. The
-    calendar bounds a key's list of bins, however many points and spans it has.
+    Both ends are included, and a null one is open. Time is cut into bins at the days on which a
+    key's points lie, and a span enters only the bins inside it, so every pair that the join makes
+    is part of the result. The calendar bounds a key's list of bins, however many points it has.
     """
 
     def inside(bin_: Column) -> Column:
-        return (F.isnull(first) | (bin_ >= F.col(first))) & (F.isnull(last) | (bin_ <= F.col(last)))
+        return bin_.between(F.coalesce(first, bin_), F.coalesce(last, bin_))
 
     bins = points.groupBy(*keys).agg(F.collect_set(day).alias("_bins"))
     real = spans.where(F.coalesce(F.col(first) <= F.col(last), F.lit(True)))
@@ -88,7 +88,7 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
 
 def among(key: str, values: Sequence[Any]) -> Column:
-    """Whether a column holds one of the values, among which ``None`` stands for null. Never null."""
+    """Whether a column holds one of the values, where ``None`` stands for null. Never null."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return (F.isnull(key) | listed) if None in values else (F.isnotnull(key) & listed)
 

@@ -49,7 +49,8 @@ def check_unique(rows: DataFrame, key: str) -> DataFrame:
 
 def check_references(child: DataFrame, parents: Tables) -> DataFrame:
     """Count the rows with a null or unknown value in any key; ``parents`` maps key to table."""
-    return _alone(checks.references("_child", {key: key for key in parents}), _child=child, **parents)
+    check = checks.references("_child", {key: key for key in parents})
+    return _alone(check, _child=child, **parents)
 
 
 def check_same_size(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def band_of(value: Column | str) -> Column:
 
 
 def _line_up(counts: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the copies ``_before`` each row in its group, their ``_total``, and if any is ``_wanted``."""
+    """Add the copies ``_before`` each row, and its group's ``_total`` and ``_wanted``."""
     ordered = Window.partitionBy(*by).orderBy(*order)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -23,7 +23,7 @@ CPM = {
 }
 PER_ENGAGEMENT = Decimal("0.35")
 
-# The activations that reach only the people in the arena, and so deliver in proportion to the crowd.
+# The activations that reach only those in the arena, and so deliver in proportion to the crowd.
 IN_ARENA = ("Halftime Contest", "Concourse Display", "Fan Zone Sampling")
 
 

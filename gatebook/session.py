@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Hash instead of sorting in a join whose partitions all turn out to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte of shuffled totals is many rows, and windows over them would get too few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Every sort and aggregate of every task starts by clearing a page, of up to 64 MB by default.
+    "spark.buffer.pageSize": "2m",
     # Streaming state is kept for the whole season, so it should not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

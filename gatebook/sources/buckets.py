@@ -1,7 +1,7 @@
 """Parquet folders in Spark's bucketed layout, which spares their readers a shuffle.
 
-Spark keeps a layout in its catalog, not in the files. To write or read a folder, it is entered there
-as an external table for a moment. Dropping such a table leaves its files alone.
+Spark keeps a layout in its catalog, not in the files. To write or read a folder, it is entered
+there as an external table for a moment. Dropping such a table leaves its files alone.
 """
 
 from __future__ import annotations
@@ -75,10 +75,10 @@ class Buckets:
         return numbered.hint("rebalance", "_bucket").drop("_bucket")
 
     def append(self, rows: DataFrame, location: str, partition: str | None = None) -> None:
-        """Add rows to a folder. With ``partition``, their last column, each value has a subfolder."""
-        spark = rows.sparkSession
+        """Add rows to a folder. A ``partition`` column, their last, gets subfolders."""
+        spark, location = rows.sparkSession, storage.qualify(rows.sparkSession, location)
         storage.make_folder(spark, location)
-        definition = table_definition(rows.schema, storage.qualify(spark, location), self, partition)
+        definition = table_definition(rows.schema, location, self, partition)
         with _catalogued(spark, definition) as name:
             rows.write.insertInto(name)
 

@@ -63,6 +63,6 @@ def rows_of_faulty_files(spark: SparkSession, location: str, needed: StructType)
         found = rows.where(" OR ".join(["false", *absent.values()]))
         return found.select(F.array_compact(names.cast("array<string>")).alias("lacking"))
 
-    # Timestamps in the old 96-bit form have no statistics, and would keep all columns from using any.
+    # 96-bit timestamps have no statistics, and would keep the other columns from using theirs.
     times = [it for it in stored if it.dataType == schemas.TIMESTAMP]
     return probe([it for it in stored if it not in times]).union(probe(times))

@@ -42,9 +42,10 @@ class Partitioning:
 
     def of(self, key: str) -> Column:
         """A key's partition, as text that any file system takes for a folder's name."""
+        text = F.col(key).cast("string")
         if self.prefix:
-            return F.concat(F.lit("x"), F.hex(F.left(F.col(key).cast("string"), F.lit(self.prefix))))
-        return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(self.buckets)).cast("string")
+            return F.concat(F.lit("x"), F.hex(F.left(text, F.lit(self.prefix))))
+        return F.pmod(F.xxhash64(text), F.lit(self.buckets)).cast("string")
 
 
 def take_update(stored: Column, update: Column) -> Column:
@@ -91,7 +92,8 @@ class KeyedTable:
         return rows.select(*self.schema.names)
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [it for (it,) in rows.select(self.partitioning.of(self.keys[0])).distinct().collect()]
+        partitions = rows.select(self.partitioning.of(self.keys[0])).distinct()
+        return [partition for (partition,) in partitions.collect()]
 
     def read(self, as_of: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows now or after a commit; with ``among``, only those with its leading keys."""
@@ -119,7 +121,8 @@ class KeyedTable:
         merged = F.when(previous.isNull(), update).otherwise(resolve(previous, update))
         with_previous = StructType([*self.schema, StructField(PREVIOUS, self.schema)])
 
-        with scratch.staged(self._packed(updates, "update")) as batch, commits.draft(commit) as path:
+        packed = self._packed(updates, "update")
+        with scratch.staged(packed) as batch, commits.draft(commit) as path:
             stored = self._packed(self.read(commit - 1, batch.select(*self.keys)), PREVIOUS)
             (
                 batch.join(stored, [*self.keys], "left")

@@ -86,7 +86,7 @@ class Layout:
         return None
 
     def _place(self, name: str, accounts: Accounts | None) -> tuple[str, Buckets | None]:
-        """Where some accounts' rows of a table lie, and their buckets unless one may be too large."""
+        """Where some accounts' rows lie, and their buckets unless one may be too large."""
         path = f"{self.folder}/{name}.parquet"
         if not (self.heavy_accounts and name in FILE_ORDER):
             return path, self._buckets(name)

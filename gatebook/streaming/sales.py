@@ -41,7 +41,11 @@ class GameSales(LiveTable):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, games: DataFrame, parts: Partitioning = Partitioning()
+        self,
+        spark: SparkSession,
+        folder: str,
+        games: DataFrame,
+        parts: Partitioning = Partitioning(),
     ):
         super().__init__(spark, folder, parts)
         self.games = games

@@ -17,7 +17,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def sources_of_shuffles(plan, key):
-    """The columns of the scans that feed each shuffle on a key, if no other shuffle lies between."""
+    """The columns of the scans that feed a shuffle on a key, with no other shuffle between."""
     sources, exchanges = [], []
     for line in plan.splitlines():
         depth = re.match(r"[ :+-]*", line).end()
@@ -31,7 +31,9 @@ def sources_of_shuffles(plan, key):
 
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize(("kind", "exchanges"), [(RawSeason, 2), (FullSeason, 2), (GameSeason, 1)])
-def test_each_feed_is_shuffled_on_the_transaction_once(spark, tidy_dir, monkeypatch, kind, exchanges):
+def test_each_feed_is_shuffled_on_the_transaction_once(
+    spark, tidy_dir, monkeypatch, kind, exchanges
+):
     seen, season = [], kind.open(spark, tidy_dir)
     plans.check_every_plan(monkeypatch, lambda rows: seen.append(plans.physical_plan(rows)))
     assert season.sales.collect() and season.attendance.collect()
@@ -46,7 +48,7 @@ def test_each_feed_is_shuffled_on_the_transaction_once(spark, tidy_dir, monkeypa
 @pytest.mark.parametrize("name", ["game_summary", "game_performance", "ticketing_cards"])
 def test_game_reports_stage_counts_and_no_single_sales(spark, tmp_path, name):
     sales = [sale(f"T{at}", ticket_revenue=[40, 50, None][at % 3]) for at in range(300)]
-    scans = [{"transaction_id": f"T{at}", "game_id": "G1", "tickets_scanned": 1} for at in range(300)]
+    scans = [{**row, "tickets_scanned": 1} for row in sales]
     games = [{"game_id": "G1", "game_date": day(1)}]
     data_dir = write_feeds(tmp_path, {"ticket_sales": sales, "attendance": scans, "games": games})
     before = set(storage.find(spark, scratch.root(spark), "staged-*"))
@@ -61,7 +63,7 @@ def test_hot_transactions_take_another_route_to_the_same_result(
     spark, awkward_dir, monkeypatch, name
 ):
     monkeypatch.setattr(joins, "HOT_ROWS", 3)
-    assert len(joins.hot_keys(spark.read.parquet(f"{awkward_dir}/attendance.parquet"), admission.KEY))
+    assert joins.hot_keys(spark.read.parquet(f"{awkward_dir}/attendance.parquet"), admission.KEY)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), expected.sql(name), awkward_dir)
 
 

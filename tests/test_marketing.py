@@ -59,7 +59,9 @@ def busy_club(spark):
     targets = ("Prospects", "Past Buyers", "Lapsed Buyers", "Frequent Buyers")
     windows = [window(f"{it} {on}", it, on, on + 2) for it in targets for on in range(200)]
     fans = [f"F{number}" for number in range(50)]
-    sales = [sale(f"{it}-{on}", fan_id=it, purchase_date=day(on)) for it in fans for on in (190, 195)]
+    sales = [
+        sale(f"{fan}-{on}", fan_id=fan, purchase_date=day(on)) for fan in fans for on in (190, 195)
+    ]
     fans, sales, windows = inputs(spark, fans, sales, windows)
     return fans.withColumn("membership_status", F.lit(labels.MEMBER)), sales, windows
 

@@ -1,4 +1,4 @@
-"""Reports over a few made-up rows, worked out by hand. Each has a null and a tie or an exact half."""
+"""Reports over a few made-up rows, worked out by hand. Each has a null, and a tie or a half."""
 
 from decimal import Decimal
 from types import SimpleNamespace
@@ -92,7 +92,11 @@ def test_conversion_by_segment_counts_messages_with_null_flags_but_no_strangers(
         spark,
         segments=("fan_id string, segment string", fans),
         campaign_responses=("fan_id string, clicked int, converted int", messages),
-    ) == [("First", 3, 33.3, 1, 33.33), ("Repeat", 3, 66.7, 1, 33.33), ("Blank", 1, None, None, None)]
+    ) == [
+        ("First", 3, 33.3, 1, 33.33),
+        ("Repeat", 3, 66.7, 1, 33.33),
+        ("Blank", 1, None, None, None),
+    ]
 
 
 def test_sponsors_with_equal_engagements_share_a_rank(spark):
