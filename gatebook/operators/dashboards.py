@@ -18,7 +18,7 @@ from gatebook.functions.arithmetic import ratio
 from gatebook.functions.text import by_label
 from gatebook.operators import catalogue
 from gatebook.operators.catalogue import MEASURES, Measure
-from gatebook.operators.joins import overall
+from gatebook.operators.joins import among, overall
 from gatebook.operators.measures import (
     ROLLED_UP,
     Field,
@@ -27,7 +27,6 @@ from gatebook.operators.measures import (
     every_subset,
     measure_matrix,
     measure_table,
-    one_of,
 )
 from gatebook.operators.ranking import number_rows
 from gatebook.operators.sponsorship import CPM
@@ -208,7 +207,7 @@ def retention_targets(
     fans = tables["fans"]
     for column, chosen in {"city": cities, "age_group": age_groups}.items():
         if chosen is not None:
-            fans = fans.where(one_of(column, chosen))
+            fans = fans.where(among(column, chosen))
     shown = ["city", "games_purchased", "total_spend", "recency_days"]
     at_risk = tables["fan_segments"].where(F.col("segment") == labels.AT_RISK)
     targets = at_risk.join(fans.select("fan_id", "city"), "fan_id").select("fan_id", *shown)

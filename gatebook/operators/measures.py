@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gatebook import labels, scratch
 from gatebook.concurrency import for_each
 from gatebook.operators.catalogue import MEASURES, Measure, Total
-from gatebook.operators.joins import lookup, stack
+from gatebook.operators.joins import among, lookup, stack
 from gatebook.sources import schemas
 
 Tables = Mapping[str, DataFrame]
@@ -73,12 +73,6 @@ def every_subset(by: Sequence[str]) -> list[tuple[str, ...]]:
     return [subset for size in range(len(by) + 1) for subset in combinations(by, size)]
 
 
-def one_of(column: str, values: Sequence[Any]) -> Column:
-    """Whether a column holds one of the values, among which ``None`` selects nulls."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.isnull(column) if None in values else listed
-
-
 @dataclass(frozen=True)
 class _Slice:
     """One request's tables, grouping, filters and totals."""
@@ -106,7 +100,7 @@ class _Slice:
     def _filtered(self, rows: DataFrame, table: str) -> DataFrame:
         for field, values in self.filters.items():
             if field.table == table:
-                rows = rows.where(one_of(field.alias, values))
+                rows = rows.where(among(field.alias, values))
         return rows
 
     def labelled_rows(self, table: str) -> DataFrame:

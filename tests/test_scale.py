@@ -173,6 +173,13 @@ def test_a_table_staged_for_a_block_is_gone_after_it(spark):
     assert not any(storage.exists(spark, file) for file in files)
 
 
+def test_each_table_of_a_succession_replaces_the_one_before(spark):
+    passes, rows, before = scratch.Succession(), spark.range(3), staged_folders(spark)
+    for _ in range(3):
+        rows = passes.stage(rows.union(rows))
+    assert (rows.count(), len(staged_folders(spark) - before)) == (24, 1)
+
+
 def test_a_shared_property_is_built_once_across_threads(spark):
     everyone = threading.Barrier(4)
 
