@@ -7,14 +7,14 @@ come from a sample and could differ if they were drawn again, so the ranges are
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook import scratch
-from gatebook.operators.joins import lookup
 
 Order = Sequence[Column | str]
 
@@ -45,30 +45,64 @@ def keep_first(
     )
 
 
-def number_rows(rows: DataFrame, order: Order, name: str = "position") -> Numbered:
-    """Number all rows from 1 without gaps. End ``order`` with a key, so that ties can be split."""
-    placed = scratch.checkpoint(
+def _place(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort rows for good, and give each its ``_range`` and a ``_serial`` that counts up in it."""
+    return scratch.checkpoint(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+
+
+def _of_range(numbers: Mapping[int, int]) -> Column:
+    """The number that is given for a row's range."""
+    listed = [numbers.get(index, 0) for index in range(1 + max(numbers, default=0))]
+    return F.from_json(F.lit(str(listed)), "array<bigint>")[F.col("_range")]
+
+
+def number_rows(rows: DataFrame, order: Order, name: str = "position") -> Numbered:
+    """Number all rows from 1 without gaps. End ``order`` with a key, so that ties can be split."""
+    placed = _place(rows, order)
     ranges = placed.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
 
-    shifts, size = [0] * (1 + max((index for index, _, _ in ranges), default=0)), 0
+    shifts, size = {}, 0
     for index, first_serial, count in sorted(ranges):
         shifts[index] = size + 1 - first_serial
         size += count
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
-    numbered = placed.withColumn(name, F.col("_serial") + shift).drop("_range", "_serial")
-    return Numbered(numbered, size)
+    numbered = placed.withColumn(name, F.col("_serial") + _of_range(shifts))
+    return Numbered(numbered.drop("_range", "_serial"), size)
 
 
 def rank_descending(rows: DataFrame, value: Column, keys: Sequence[str], name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a higher ``value``; nulls rank below every value."""
-    order = [F.desc_nulls_last("_value"), *keys]
-    numbered = number_rows(rows.withColumn("_value", value), order, "_position").rows
-    ranks = numbered.groupBy("_value").agg(F.min("_position").cast("int").alias(name))
-    return lookup(numbered, ranks, ["_value"], match_nulls=True).drop("_value", "_position")
+    """Add 1 plus the number of rows with a higher ``value``; nulls rank below every value.
+
+    The ``keys`` spread a common value over many ranges. Only the values at a range's two ends can
+    be shared with another, so they are all that Spark's driver sees, and nothing is joined.
+    """
+    placed = _place(rows.withColumn("_value", value), [F.desc_nulls_last("_value"), *keys])
+    ends = F.max("_value"), F.min(F.struct("_value", "_serial"))
+    ranges = placed.groupBy("_range").agg(F.min("_serial"), F.count("*"), *ends).collect()
+
+    first_serials, first_ranks, shifts, rank_of, size = {}, {}, {}, {}, 0
+    for index, first_serial, count, highest, (lowest, serial_of_lowest) in sorted(ranges):
+        first_serials[index], shifts[index] = first_serial, size + 1 - first_serial
+        first_ranks[index] = rank_of.setdefault(_as_key(highest), size + 1)
+        rank_of.setdefault(_as_key(lowest), serial_of_lowest + shifts[index])
+        size += count
+
+    tied = Window.partitionBy("_range", "_value")
+    leader = F.col("_leader")
+    opening = F.when(leader == _of_range(first_serials), _of_range(first_ranks))
+    return (
+        placed.withColumn("_leader", F.min("_serial").over(tied))
+        .withColumn(name, opening.otherwise(leader + _of_range(shifts)).cast("int"))
+        .drop("_value", "_range", "_serial", "_leader")
+    )
+
+
+def _as_key(value: Hashable) -> Hashable:
+    """To Spark all NaNs are equal; to a dict, only if they are one object."""
+    return math.nan if isinstance(value, float) and math.isnan(value) else value
 
 
 def running_total(

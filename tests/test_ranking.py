@@ -1,14 +1,17 @@
 """The distributed ranks, totals and quantiles against brute force, across many partitions."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
 from statistics import median_high, median_low
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatebook.operators import quantiles, ranking
+from tests import plans
 from tests.building import frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -51,6 +54,19 @@ def test_rank_descending_shares_ranks_and_puts_nulls_last(spark, rows):
     assert {row.id: row.rank for row in ranked.collect()} == wanted
 
 
+@pytest.mark.parametrize(
+    "values",
+    [[], [None] * 40, [math.nan, math.inf, 0.0, -0.0, None] * 60 + [n / 7 for n in range(99)] * 2],
+    ids=["nothing", "nulls", "odd doubles"],
+)
+def test_rank_descending_equals_a_plain_window_and_needs_no_join(spark, values):
+    table = frame(spark, "id bigint, value double", list(enumerate(values)))
+    ranked = ranking.rank_descending(table, F.col("value"), ["id"], "rank").drop("value")
+    wanted = table.select("id", F.rank().over(Window.orderBy(F.desc_nulls_last("value"))))
+    assert dict(ranked.collect()) == dict(wanted.collect())
+    assert "Join" not in plans.physical_plan(ranked)
+
+
 def test_running_total_carries_over_range_boundaries(spark, rows):
     totalled = ranking.running_total(
         frame(spark, DDL, rows), ["queue"], [F.desc("id")], F.col("amount"), "total"
