@@ -5,19 +5,15 @@ Unit 0 ends a document. It is also the input at a document's start, where it cle
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from gatebook.llm.ragged import bounds_of
+from gatebook.llm.class_softmax import Classes, Softmaxes, row_sums
 
 END = 0
-# Logits are held within this size before they are exponentiated, far beyond what training reaches.
-MAX_LOGIT = 60
 TOKENS_AT_ONCE = 8192
 # The weight of the latest slope in a row's running mean of squared slopes.
 FORGETTING = 0.1
@@ -26,14 +22,13 @@ DAMPING = 0.05
 
 
 class Weights(NamedTuple):
-    """Views of one flat vector. The last column of each output matrix is its bias."""
+    """Views of one flat vector. See :mod:`.class_softmax` for the axes of ``output``."""
 
     embeddings: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
     gate_bias: np.ndarray
-    class_output: np.ndarray
-    unit_output: np.ndarray
+    output: np.ndarray
 
 
 class Slope(NamedTuple):
@@ -57,26 +52,24 @@ class Trace(NamedTuple):
 
 @dataclass(frozen=True)
 class Network:
-    """The network's shape. Class ``c`` holds the units ``class_bounds[c]:class_bounds[c + 1]``."""
+    """The network's shape: the size of its state, and the classes of its units."""
 
     hidden: int
-    class_bounds: np.ndarray
+    classes: Classes
 
     def view(self, flat: np.ndarray) -> Weights:
         """The matrices inside a flat vector of weights or gradients."""
         shapes = self._shapes()
-        parts = np.split(flat, np.cumsum([rows * columns for rows, columns in shapes])[:-1])
+        parts = np.split(flat, np.cumsum(list(map(math.prod, shapes)))[:-1])
         return Weights(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
     def initial(self, unit_mass: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict each unit in proportion to its mass, whatever came before."""
-        flat = np.zeros(sum(rows * columns for rows, columns in self._shapes()), np.float32)
+        flat = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
         weights, random = self.view(flat), np.random.default_rng(seed)
         for matrix in (weights.embeddings, weights.from_input, weights.from_state):
             matrix[:] = random.normal(0, 0.5 * self.hidden**-0.5, matrix.shape)
-        class_mass = np.add.reduceat(unit_mass, self.class_bounds[:-1])
-        weights.class_output[:, -1] = np.log(class_mass / class_mass.sum())
-        weights.unit_output[:, -1] = np.log(unit_mass / class_mass[self._class_of_unit])
+        weights.output[:, :, -1] = self.classes.log_shares(unit_mass)
         return flat
 
     def forward(self, weights: Weights, inputs: np.ndarray, state: np.ndarray) -> Trace:
@@ -112,9 +105,11 @@ class Network:
         """
         weights = self.view(flat)
         trace = self.forward(weights, inputs, state)
-        slopes, by_token = self._output_backward(weights, trace.states, targets.ravel())
-        by_step = by_token[:, :-1].reshape(*inputs.shape, self.hidden).transpose(0, 2, 1)
-        return slopes + self._recurrent_backward(weights, trace, by_step), trace.states[-1]
+        softmaxes = self._softmaxes(weights, trace.states, targets)
+        by_class, by_token = softmaxes.backward()
+        by_step = by_token.reshape(*inputs.shape, self.hidden).transpose(0, 2, 1)
+        slopes = self._recurrent_backward(weights, trace, by_step)
+        return [Slope("output", softmaxes.used, by_class), *slopes], trace.states[-1]
 
     def log_likelihoods(
         self, flat: np.ndarray, units: np.ndarray, bounds: np.ndarray
@@ -132,74 +127,20 @@ class Network:
             steps = np.arange(done, end)[:, None]
             at = np.minimum(starts[:running] + steps, len(units) - 1)
             states = self.forward(weights, inputs[at], state[:, :running]).states
-            logs = self._log_probabilities(weights, states, units[at].ravel()).reshape(at.shape)
+            logs = self._softmaxes(weights, states, units[at]).log_probabilities().reshape(at.shape)
             totals[order[:running]] += logs.sum(axis=0, where=steps < lengths[:running])
             state, done = states[-1], end
         return totals
 
-    def _shapes(self) -> list[tuple[int, int]]:
-        size, units, classes = self.hidden, self.class_bounds[-1], len(self.class_bounds) - 1
+    def _shapes(self) -> list[tuple[int, ...]]:
+        size, classes = self.hidden, self.classes
         gates = [(3 * size, size), (3 * size, size), (3 * size, 1)]
-        return [(units, size), *gates, (classes, size + 1), (units, size + 1)]
+        output = (len(classes.seat_of_class), classes.size, size + 1)
+        return [(len(classes.seat_of_unit), size), *gates, output]
 
-    @cached_property
-    def _class_of_unit(self) -> np.ndarray:
-        sizes = np.diff(self.class_bounds)
-        return np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
-
-    def _by_class(
-        self, states: np.ndarray, targets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[str, slice, slice, np.ndarray]]]:
-        """Sort the tokens by their target's class, and list the softmaxes that they go through.
-
-        Returns the order, the sorted states with a final 1 for the bias, and for each softmax its
-        matrix's name and rows, its tokens, and their answers among those rows.
-        """
-        classes = self._class_of_unit[targets]
-        order = np.argsort(classes, kind="stable")
-        classes, targets = classes[order], targets[order]
-        padded = np.ones((len(states), states.shape[2], self.hidden + 1), states.dtype)
-        padded[:, :, :-1] = states.transpose(0, 2, 1)
-        token_bounds = bounds_of(np.bincount(classes)).tolist()
-
-        def softmaxes() -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-            yield "class_output", slice(None), slice(None), classes
-            spans = zip(pairwise(self.class_bounds.tolist()), pairwise(token_bounds))
-            for (low, high), (first, end) in spans:
-                if end > first and high - low > 1:
-                    tokens = slice(first, end)
-                    yield "unit_output", slice(low, high), tokens, targets[tokens] - low
-
-        return order, padded.reshape(len(targets), -1).take(order, axis=0), softmaxes()
-
-    def _log_probabilities(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray
-    ) -> np.ndarray:
-        order, rows, softmaxes = self._by_class(states, targets)
-        chances = np.ones(len(targets))
-        for name, choices, tokens, answers in softmaxes:
-            odds = _odds(getattr(weights, name)[choices], rows[tokens])
-            chances[tokens] *= odds[answers, np.arange(len(answers))] / _column_sums(odds)
-        logs = np.empty(len(targets))
-        logs[order] = np.log(np.maximum(chances, np.finfo(float).tiny))
-        return logs
-
-    def _output_backward(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray
-    ) -> tuple[list[Slope], np.ndarray]:
-        order, rows, softmaxes = self._by_class(states, targets)
-        slopes, by_row = [], np.zeros_like(rows)
-        for name, choices, tokens, answers in softmaxes:
-            matrix = getattr(weights, name)[choices]
-            # Dividing by the totals is left to the narrow matrices on either side of this wide one.
-            errors = _odds(matrix, rows[tokens])
-            totals = _column_sums(errors)
-            errors[answers, np.arange(len(answers))] -= totals
-            slopes.append(Slope(name, choices, errors @ (rows[tokens] / totals[:, None])))
-            by_row[tokens] += errors.T @ matrix / totals[:, None]
-        restored = np.empty_like(order)
-        restored[order] = np.arange(len(order))
-        return slopes, by_row.take(restored, axis=0)
+    def _softmaxes(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> Softmaxes:
+        by_token = states.transpose(0, 2, 1).reshape(-1, self.hidden)
+        return Softmaxes(self.classes, weights.output, by_token, targets.ravel())
 
     def _recurrent_backward(
         self, weights: Weights, trace: Trace, by_state: np.ndarray
@@ -234,17 +175,6 @@ class Network:
         ]
 
 
-def _column_sums(matrix: np.ndarray) -> np.ndarray:
-    """A product with ones, which is several times quicker than ``sum`` over short rows."""
-    return np.ones(len(matrix), matrix.dtype) @ matrix
-
-
-def _odds(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Unnormalised probabilities, choices by tokens."""
-    logits = matrix @ rows.T
-    return np.exp(np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-
-
 def descend(
     network: Network,
     flat: np.ndarray,
@@ -266,15 +196,15 @@ def descend(
 
     flat = flat.copy()
     matrices = network.view(flat)._asdict()
-    squares = {name: np.zeros(len(matrix), flat.dtype) for name, matrix in matrices.items()}
+    squares = {name: np.zeros(matrix.shape[:-1], flat.dtype) for name, matrix in matrices.items()}
     state = np.zeros((network.hidden, streams), flat.dtype)
     for first in range(0, len(inputs), window):
         now, rate = slice(first, first + window), learning_rate * (1 - first / len(inputs))
         slopes, state = network.gradient(flat, inputs[now], targets[now], state)
         for name, rows, values in slopes:
-            square = np.einsum("ij,ij->i", values, values) * (FORGETTING / values.shape[1])
+            square = row_sums(values * values) * (FORGETTING / values.shape[-1])
             square += (1 - FORGETTING) * squares[name][rows]
             squares[name][rows] = square
-            values *= (rate / (np.sqrt(square) + DAMPING))[:, None]
+            values *= (rate / (np.sqrt(square) + DAMPING))[..., None]
             matrices[name][rows] -= values
     return flat

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gatebook import scratch
 from gatebook.llm import gru
+from gatebook.llm.class_softmax import Classes
 from gatebook.llm.columns import text_or_empty
 from gatebook.llm.ragged import bounds_of, grouped, owners, sums
 from gatebook.llm.skew import number_copies
@@ -57,6 +58,8 @@ class Settings:
     # The count from which a word has a unit of its own; see :meth:`least_count` for the default.
     min_count: int | None = None
     hidden: int = 16
+    # The units or smaller classes in each class of the output softmax.
+    class_size: int = 16
     # Backpropagation is truncated to this many tokens.
     window: int = 16
     learning_rate: float = 0.1
@@ -148,7 +151,8 @@ def score_corpus(docs: DataFrame, held_out: Column, settings: Settings = Setting
         .withColumn("row", F.monotonically_increasing_id())
     )
 
-    network = gru.Network(settings.hidden, _class_bounds(vocabulary.unit_mass))
+    classes = Classes.by_mass(vocabulary.unit_mass, settings.class_size)
+    network = gru.Network(settings.hidden, classes)
     weights = train(encoded.where(~F.col("held_out")), network, vocabulary, settings)
 
     rare = lookup(encoded.select("row", F.explode("rare").alias("word")), counts, ["word"])
@@ -298,12 +302,3 @@ def _shortened(words: pa.Array) -> pa.Array:
     long = pc.greater(pc.binary_length(words), LONG_WORD_BYTES)
     digests = [b" " + hashlib.sha256(word).digest() for word in words.filter(long).to_pylist()]
     return pc.replace_with_mask(words, long, pa.array(digests, words.type)) if digests else words
-
-
-def _class_bounds(unit_mass: np.ndarray) -> np.ndarray:
-    """Cut the units into classes of equal root mass, which makes frequent units cheap to score.
-
-    Their number is the one at which the two softmaxes cost least: at most the root of the units.
-    """
-    roots = np.cumsum(np.sqrt(unit_mass / unit_mass.sum()))
-    return np.unique([0, *roots.searchsorted(np.arange(1, roots[-1])), len(unit_mass)])

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatebook.llm import gru, language_model, queries
+from gatebook.llm.class_softmax import NO_SEAT, Classes, Softmaxes
 from gatebook.llm.columns import in_fold
 from gatebook.llm.language_model import Settings, score_corpus
 from gatebook.llm.ragged import bounds_of
 from tests.llm.corpus import frame, in_order, lower, odd_rows, spaced_words, words
 
-NETWORK = gru.Network(hidden=3, class_bounds=np.array([0, 1, 3, 7]))
+NETWORK = gru.Network(hidden=3, classes=Classes.by_mass(np.arange(7.0, 0, -1) ** 3, 3))
 
 
 @pytest.fixture
@@ -35,10 +36,11 @@ def one_token_at_a_time(flat, units, network=NETWORK):
         recalled = weights.from_state @ state
         update, reset = np.split(1 / (1 + np.exp(-2 * (given[:6] + recalled[:6]))), 2)
         state = update * state + (1 - update) * np.tanh(given[6:] + reset * recalled[6:])
-        group = network.class_bounds.searchsorted(unit, "right") - 1
-        low, high = network.class_bounds[group : group + 2]
-        total += math.log(softmax(weights.class_output @ [*state, 1])[group])
-        total += math.log(softmax(weights.unit_output[low:high] @ [*state, 1])[unit - low])
+        seat = network.classes.seat_of_unit[unit]
+        while seat != NO_SEAT:
+            group, place = divmod(seat, network.classes.size)
+            total += math.log(softmax(weights.output[group] @ [*state, 1])[place])
+            seat = network.classes.seat_of_class[group]
         previous = unit
     return total
 
@@ -62,6 +64,29 @@ def assert_base_scores(found, rows):
     assert [row[5] for row in in_order(found)] == pytest.approx([row[5] for row in expected], 1e-9)
 
 
+@pytest.mark.parametrize("units", [2, 16, 17, 31, 1000])
+def test_the_classes_spread_all_the_probability_over_the_units(units):
+    draw = np.random.default_rng(units)
+    mass = draw.integers(1, 9, units) ** 4.0
+    classes = Classes.by_mass(mass, 16)
+    output = draw.normal(0, 1, (len(classes.seat_of_class), 16, 4))
+    output[:, :, -1] = classes.log_shares(mass)
+
+    def chances(state):
+        softmaxes = Softmaxes(classes, output, np.tile(state, (units, 1)), np.arange(units))
+        return np.exp(softmaxes.log_probabilities())
+
+    assert chances(np.zeros(3)) == pytest.approx(mass / mass.sum())
+    assert chances(draw.normal(0, 1, 3)).sum() == pytest.approx(1)
+
+
+def test_a_token_takes_at_most_one_softmax_more_than_its_entropy_calls_for():
+    shares = 1 / np.arange(1, 100_001)
+    shares /= shares.sum()
+    depths = (Classes.by_mass(shares, 16).paths(np.arange(len(shares))) != NO_SEAT).sum(axis=0)
+    assert shares @ depths < 1 - shares @ np.log(shares) / math.log(16)
+
+
 def test_the_state_is_carried_across_windows(monkeypatch, flat):
     monkeypatch.setattr(gru, "TOKENS_AT_ONCE", 16)
     draw = np.random.default_rng(1)
