@@ -43,6 +43,7 @@ from gatebook.llm.words import (
 from gatebook.operators.joins import lookup
 
 UNIT = np.dtype("<u4")
+WEIGHT = np.dtype("<f4")
 SHAPE_BITS = 8
 # A longer word is counted and listed under its digest.
 LONG_WORD_BYTES = 48
@@ -144,6 +145,7 @@ def score_corpus(docs: DataFrame, held_out: Column, settings: Settings = Setting
     )
     training = flagged.where(~F.col("held_out"))
     counts = scratch.stage(count_words(training))
+    scratch.free_shuffles(docs.sparkSession)
     vocabulary = build_vocabulary(counts, training.count(), settings)
     encoded = scratch.stage(
         annotate(number_copies(flagged), ENCODED, vocabulary.encode, 2 * BLOCK_BYTES)
@@ -242,6 +244,7 @@ def train(
     while first < shards:
         wave = sharded.where(F.col("shard").between(first, first + size - 1))
         weights = _train_wave(wave, network, weights, settings)
+        scratch.free_shuffles(encoded.sparkSession)
         first, size = first + size, size * settings.wave_growth
     return weights
 
@@ -264,20 +267,22 @@ def _train_wave(
         columns = [range(len(cut)), [len(units)] * len(cut), [block.tobytes() for block in cut]]
         return pa.table(list(map(pa.array, columns)), ["block", "tokens", "weights"])
 
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, tokens = defaultdict(float), defaultdict(int)
-        for batch in batches:
-            for block, count, weights in zip(*batch.to_pydict().values()):
-                sums[block] += np.frombuffer(weights, start.dtype).astype(np.float64) * count
-                tokens[block] += count
-        for block, count in tokens.items():
-            mean = (sums[block] / count).astype(start.dtype).tobytes()
-            yield pa.record_batch({"block": [block], "tokens": [count], "weights": [mean]})
-
     schema = "block long, tokens long, weights binary"
     trained = wave.groupBy("shard").applyInArrow(train_shard, schema)
-    means = trained.repartition("block").mapInArrow(average, schema).toArrow().sort_by("block")
-    return np.frombuffer(b"".join(means["weights"].to_pylist()), start.dtype) if means else start
+    means = trained.repartition("block").mapInArrow(_average, schema).toArrow().sort_by("block")
+    return np.frombuffer(b"".join(means["weights"].to_pylist()), WEIGHT) if means else start
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each block of weights over the shards, each counting by its tokens."""
+    totals, tokens = defaultdict(float), defaultdict(int)
+    for batch in batches:
+        for block, count, weights in zip(*batch.to_pydict().values()):
+            totals[block] += np.frombuffer(weights, WEIGHT).astype(np.float64) * count
+            tokens[block] += count
+    for block, count in tokens.items():
+        mean = (totals[block] / count).astype(WEIGHT).tobytes()
+        yield pa.record_batch({"block": [block], "tokens": [count], "weights": [mean]})
 
 
 def _log_likelihood(network: gru.Network, weights: np.ndarray) -> Column:
