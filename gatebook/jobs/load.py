@@ -102,7 +102,7 @@ def _write_segments(layout: Layout, schedule: DataFrame, rules: SegmentRules) ->
 
 def write_tables(feeds: Feeds, folder: str, rules: SegmentRules = DEFAULT_RULES) -> Written:
     """Write the eight tables to a new folder. Each is computed once; later ones read it back."""
-    spark = feeds.spark
+    spark, feeds = feeds.spark, feeds.snapshot()
     raw = feeds.read(schemas.SEASON_FEEDS)
     layout = Layout.create(feeds, folder)
 
@@ -129,17 +129,17 @@ def _export_csv(season: PublishedSeason) -> None:
     for_each(season.spark, export, schemas.PUBLISHED)
 
 
-def _assess(feeds: Feeds, written: Written) -> dict[str, list[Row]]:
+def _assess(raw: Mapping[str, DataFrame], written: Written) -> dict[str, list[Row]]:
     """The sections of the quality report. Each is a fixed handful of rows."""
-    raw, clean = feeds.read(schemas.SEASON_FEEDS), Tables(written.season)
+    spark, clean = written.season.spark, Tables(written.season)
     counts, verdicts = together(
-        feeds.spark,
+        spark,
         lambda: sorted(quality.row_count_report(raw, clean).collect()),
         lambda: sorted(quality.validation_checks(clean).collect()),
     )
     sizes = {row.table_name: row for row in counts}
     audit = cleaning.observed_audit(
-        feeds.spark,
+        spark,
         written.audits,
         fans=sizes["fans"].raw_rows,
         sales=sizes["ticket_sales"].raw_rows,
@@ -167,14 +167,16 @@ def run(
     with the views ``v_game_summary`` and ``v_fan_summary``. The quality report goes to
     ``output_dir/quality`` whatever the checks say. If one fails under the strict gate, the job
     raises :class:`~gatebook.operators.quality.ValidationError` and the earlier tables stay current.
+
+    The feeds are listed once, at the start. Files that arrive later are left for the next load.
     """
-    spark, gate = feeds.spark, Gate(gate)
-    for_each(spark, feeds.require_columns, schemas.SEASON_FEEDS)
+    spark, feeds, gate = feeds.spark, feeds.snapshot(), Gate(gate)
+    raw = feeds.read(schemas.SEASON_FEEDS)
 
     with Editions(spark, f"{output_dir}/{TABLES}").draft() as folder:
         written = write_tables(feeds, folder, rules)
         sections, _ = together(
-            spark, lambda: _assess(feeds, written), lambda: _export_csv(written.season)
+            spark, lambda: _assess(raw, written), lambda: _export_csv(written.season)
         )
         _write_report(spark, sections, f"{output_dir}/{QUALITY}")
         try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -42,9 +43,15 @@ class Feeds:
         path = self.location(name)
         if path.endswith(".csv"):
             return self._read_csv(name, path)
+        # Listing comes first, so that no file can arrive unchecked between the two steps.
+        rows = self.spark.read.schema(schemas.RAW[name]).parquet(path)
         if name not in self._checked:
             self.require_columns(name)
-        return self.spark.read.schema(schemas.RAW[name]).parquet(path)
+        return rows
+
+    def snapshot(self) -> Snapshot:
+        """These feeds for one job, which should not see files arrive while it runs."""
+        return Snapshot(self.spark, self.folder, self.multiline)
 
     def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several feeds, by name."""
@@ -108,6 +115,26 @@ class Feeds:
         return self._files([name]).agg(F.zeroifnull(F.sum("length"))).first()[0]
 
 
+@dataclass(frozen=True)
+class Snapshot(Feeds):
+    """Feeds whose files are listed and checked once, when a feed is first asked for.
+
+    Every later step reads the same files, so counts of the raw rows agree with what was cleaned.
+    """
+
+    _listed: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _locks: dict[str, threading.Lock] = field(default_factory=dict, repr=False, compare=False)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._listed:
+                self._listed[name] = super().__getitem__(name)
+            return self._listed[name]
+
+    def snapshot(self) -> Snapshot:
+        return self
+
+
 def _needed(name: str) -> list[str]:
     return [column for column in schemas.RAW[name].names if column not in schemas.OPTIONAL_COLUMNS]
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatebook.jobs import load
 from gatebook.jobs.retention import superseded
 from gatebook.operators import cleaning
 from gatebook.queries.index import QUERIES
@@ -20,7 +21,7 @@ from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
 from gatebook.sources.keyed_table import KeyedTable, Partitioning
 from tests import plans
-from tests.building import feed, frame, tidy_season, write_feeds
+from tests.building import feed, frame, sale, tidy_season, write_feeds, write_file
 
 FAN_HEADER = "city,fan_id,age_group,acquisition_channel,membership_status,join_date,note\n"
 
@@ -106,6 +107,37 @@ def test_tasks_find_any_missing_column_from_the_footers_of_the_other_files(spark
     assert sorted(row.lacking for row in faulty.collect()) == sorted([it] for it in schema.names)
 
 
+def test_a_file_that_arrives_during_a_load_is_left_for_the_next(spark, tmp_path, monkeypatch):
+    season, feeds = tidy_season(), Feeds(spark, str(tmp_path))
+    for name in schemas.SEASON_FEEDS:
+        (tmp_path / f"{name}.parquet").mkdir()
+        write_file(tmp_path / f"{name}.parquet/early.parquet", name, season[name])
+    write_tables = load.write_tables
+
+    def deliver_and_write(*arguments):
+        write_file(tmp_path / "ticket_sales.parquet/late.parquet", "ticket_sales", [sale("late")])
+        return write_tables(*arguments)
+
+    monkeypatch.setattr(load, "write_tables", deliver_and_write)
+    counts = load.run(feeds, str(tmp_path / "out"), load.Gate.WARN)
+    sales = counts.where(F.col("table_name") == "ticket_sales").first()
+    assert sales.raw_rows == len(season["ticket_sales"])
+    assert spark.table("ticket_sales").where(F.col("transaction_id") == "late").isEmpty()
+    assert feeds.snapshot()["ticket_sales"].count() == sales.raw_rows + 1
+
+
+def test_a_new_snapshot_checks_the_files_that_came_after_the_last(spark, tmp_path):
+    feeds, games = Feeds(spark, str(tmp_path)), feed(spark, "games", tidy_season()["games"])
+    games.write.parquet(str(tmp_path / "games.parquet"))
+    earlier = feeds.snapshot()
+    assert earlier["games"].count() == feeds["games"].count() == 2
+
+    games.drop("capacity").write.mode("append").parquet(str(tmp_path / "games.parquet"))
+    assert earlier["games"].count() == 2
+    with pytest.raises(ValueError, match="lacks the columns capacity"):
+        feeds.snapshot()["games"]
+
+
 def test_a_folder_without_parquet_files_is_no_feed(spark, tmp_path):
     (tmp_path / "games.parquet").mkdir()
     with pytest.raises(FileNotFoundError, match="no Parquet file"):
