@@ -7,6 +7,7 @@ buckets. So the few transactions with very many rows are found first and kept ou
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,20 @@ from gatebook.sources import schemas
 KEY = "transaction_id"
 IS_SALE = "is_sale"
 
+_SCANS = ("game_id", "tickets_scanned")
+
+
+class Tallies(NamedTuple):
+    """What is left of both feeds once they are counted.
+
+    A row of ``takings`` has the ``quantity`` and ``ticket_revenue`` of all of a game's sales that
+    are priced alike. ``scans`` has each game's ``tickets_scanned``, and ``buyers`` each ``fan_id``.
+    """
+
+    takings: DataFrame
+    scans: DataFrame
+    buyers: DataFrame
+
 
 def admit_to_staged(
     attendance: DataFrame, staged_sales: DataFrame, holders: DataFrame | None = None
@@ -94,7 +109,7 @@ def game_totals(sales: DataFrame, attendance: DataFrame, *, fill_revenue: bool =
     ``tickets_scanned`` of the gate records that name it, and whether it ``has_records``.
     """
     priced_by = cleaning.pricing_columns(sales)
-    rows = screen_together(sales, attendance, priced_by, ["game_id", "tickets_scanned"])
+    rows = screen_together(sales, attendance, priced_by, _SCANS)
     scanned = F.sum("tickets_scanned").alias("tickets_scanned")
     if fill_revenue:
         alike = rows.groupBy(IS_SALE, *priced_by).agg(F.count("*").alias("count"), scanned)
@@ -104,3 +119,24 @@ def game_totals(sales: DataFrame, attendance: DataFrame, *, fill_revenue: bool =
         counted = rows.withColumn("count", F.lit(1))
     has_records = F.bool_or(~F.col(IS_SALE)).alias("has_records")
     return counted.groupBy("game_id").agg(*cleaning.counted_totals(), scanned, has_records)
+
+
+def tally(sales: DataFrame, attendance: DataFrame) -> Tallies:
+    """Count prices, scans and buyers in one pass over the two raw feeds, storing no sale.
+
+    The three are grouping sets of one aggregate, so a large account or game is combined in every
+    task before it is shuffled. Missing revenue is filled from the counts.
+    """
+    alike = [IS_SALE, *cleaning.pricing_columns(sales)]
+    rows = screen_together(sales, attendance, cleaning.pricing_columns(sales, ["fan_id"]), _SCANS)
+    counts = rows.groupingSets([alike, ["fan_id"]], *alike, "fan_id").agg(
+        F.count("*").alias("count"), F.sum("tickets_scanned").alias("tickets_scanned")
+    )
+    by_fan, by_price, _ = scratch.stage_split(counts, F.isnull(IS_SALE))
+    sold, used = cleaning.reject_invalid(by_price, F.col(IS_SALE))
+    sums = [(F.col(name) * F.col("count")).alias(name) for name in ("quantity", "ticket_revenue")]
+    return Tallies(
+        takings=cleaning.fill_counted_revenue(sold).select("game_id", *sums),
+        scans=used.select(*_SCANS),
+        buyers=by_fan.select("fan_id").dropna(),
+    )

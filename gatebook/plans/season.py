@@ -148,7 +148,7 @@ class RawSeason(Season):
     @classmethod
     def open(cls, spark: SparkSession, folder: str, skip: Skip = Skip.NOTHING) -> Self:
         """The season whose raw feeds are in ``folder``."""
-        return cls(spark, Feeds(spark, folder), skip=skip)
+        return cls(spark, Feeds(spark, folder).snapshot(), skip=skip)
 
     @shared_property
     def fans(self) -> DataFrame:
@@ -179,6 +179,9 @@ class RawSeason(Season):
     def ticket_sales(self) -> DataFrame:
         return cleaning.clean_ticket_sales(self.feeds["ticket_sales"]).kept
 
+    def _ticket_feeds(self) -> list[DataFrame]:
+        return for_each(self.spark, self.feeds.__getitem__, ["ticket_sales", "attendance"])
+
     def _sale_ids(self) -> list[str]:
         optional = {Skip.GATES: "transaction_id", Skip.BUYERS: "fan_id"}
         return ["campaign_id", *(name for part, name in optional.items() if part not in self.skip)]
@@ -262,8 +265,8 @@ class GameSeason(RawSeason):
     """
 
     def _game_totals(self) -> DataFrame:
-        feeds = for_each(self.spark, self.feeds.__getitem__, ["ticket_sales", "attendance"])
-        return admission.game_totals(*feeds, fill_revenue=Skip.PRICES not in self.skip)
+        priced = Skip.PRICES not in self.skip
+        return admission.game_totals(*self._ticket_feeds(), fill_revenue=priced)
 
     @shared_property
     def _totals(self) -> DataFrame:
@@ -286,6 +289,26 @@ class GameSeason(RawSeason):
         return scratch.checkpoint(rated)
 
 
+class HeadlineSeason(RawSeason):
+    """A raw season for figures about the whole of it, from one pass in which no sale is stored.
+
+    Its ``sales`` have the true sums and the true buyers, but in separate rows: they don't tell who
+    bought what.
+    """
+
+    @shared_property
+    def _tallies(self) -> admission.Tallies:
+        return admission.tally(*self._ticket_feeds())
+
+    @property
+    def sales(self) -> DataFrame:
+        return stack([self._tallies.takings, self._tallies.buyers])
+
+    @property
+    def attendance(self) -> DataFrame:
+        return self._tallies.scans
+
+
 class FullSeason(RawSeason):
     """A raw season for work that needs the full tables anyway, and so builds no lighter ones."""
 

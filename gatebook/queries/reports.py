@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.plans.season import GameSeason, RawSeason, Skip
+from gatebook.plans.season import GameSeason, HeadlineSeason, RawSeason, Skip
 from gatebook.reports import standard
 
 
@@ -15,7 +15,7 @@ def game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season's headline ticketing, campaign and sponsor figures."""
-    return standard.season_kpis(RawSeason.open(spark, data_dir))
+    return standard.season_kpis(HeadlineSeason.open(spark, data_dir))
 
 
 def game_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,42 +6,50 @@ WITH buyers AS (
     GROUP BY fan_id
 ),
 
+-- Each table fills a column of its own, so that one aggregate totals all five.
+facts (game, buyer, gate, campaign, activation) AS (
+    SELECT struct(capacity), NULL, NULL, NULL, NULL FROM games
+    UNION ALL
+    SELECT NULL, struct(fan_id, sold, revenue), NULL, NULL, NULL FROM buyers
+    UNION ALL
+    SELECT NULL, NULL, struct(tickets_scanned), NULL, NULL FROM attendance
+    UNION ALL
+    SELECT NULL, NULL, NULL, struct(impressions, conversions, revenue_generated), NULL
+    FROM campaigns
+    UNION ALL
+    SELECT NULL, NULL, NULL, NULL, struct(engagements, estimated_value) FROM sponsorship
+),
+
 totals AS (
     SELECT
-        (SELECT struct(count(*) AS games, sum(capacity) AS seats) FROM games) AS schedule,
-        (
-            SELECT struct(sum(sold) AS sold, sum(revenue) AS revenue, count(fan_id) AS buyers)
-            FROM buyers
-        ) AS sales,
-        (SELECT sum(tickets_scanned) FROM attendance) AS scanned,
-        (
-            SELECT struct(
-                sum(impressions) AS impressions,
-                sum(conversions) AS conversions,
-                sum(revenue_generated) AS revenue
-            )
-            FROM campaigns
-        ) AS marketing,
-        (
-            SELECT struct(sum(engagements) AS engagements, sum(estimated_value) AS booked)
-            FROM sponsorship
-        ) AS partners
+        count(game) AS home_games,
+        sum(game.capacity) AS seats,
+        sum(buyer.sold) AS sold,
+        sum(buyer.revenue) AS revenue,
+        count(buyer.fan_id) AS unique_buyers,
+        sum(gate.tickets_scanned) AS scanned,
+        sum(campaign.impressions) AS impressions,
+        sum(campaign.conversions) AS conversions,
+        sum(campaign.revenue_generated) AS earned,
+        sum(activation.engagements) AS sponsor_engagements,
+        sum(activation.estimated_value) AS booked
+    FROM facts
 )
 
 SELECT
-    schedule.games AS home_games,
-    sales.sold AS tickets_sold,
+    home_games,
+    sold AS tickets_sold,
     scanned AS tickets_scanned,
-    double(round(sales.revenue)) AS ticket_revenue,
-    round_ratio(sales.revenue, schedule.games, 0) AS revenue_per_game,
-    round_ratio(sales.revenue, sales.sold, 2) AS avg_ticket_price,
-    round_ratio(100 * sales.sold, schedule.seats, 1) AS sell_through_pct,
-    round_ratio(100 * scanned, sales.sold, 1) AS attendance_rate_pct,
-    round_ratio(100 * (sales.sold - scanned), sales.sold, 1) AS no_show_pct,
-    sales.buyers AS unique_buyers,
-    round_ratio(sales.revenue, sales.buyers, 0) AS avg_spend_per_fan,
-    round_ratio(100 * marketing.conversions, marketing.impressions, 2) AS campaign_conversion_pct,
-    double(round(marketing.revenue)) AS campaign_revenue,
-    partners.engagements AS sponsor_engagements,
-    double(round(partners.booked)) AS partner_value
+    double(round(revenue)) AS ticket_revenue,
+    round_ratio(revenue, home_games, 0) AS revenue_per_game,
+    round_ratio(revenue, sold, 2) AS avg_ticket_price,
+    round_ratio(100 * sold, seats, 1) AS sell_through_pct,
+    round_ratio(100 * scanned, sold, 1) AS attendance_rate_pct,
+    round_ratio(100 * (sold - scanned), sold, 1) AS no_show_pct,
+    unique_buyers,
+    round_ratio(revenue, unique_buyers, 0) AS avg_spend_per_fan,
+    round_ratio(100 * conversions, impressions, 2) AS campaign_conversion_pct,
+    double(round(earned)) AS campaign_revenue,
+    sponsor_engagements,
+    double(round(booked)) AS partner_value
 FROM totals

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatebook import labels, scratch
 from gatebook.operators import admission, cleaning, joins
-from gatebook.plans.season import FullSeason, GameSeason, RawSeason, Skip
+from gatebook.plans.season import FullSeason, GameSeason, HeadlineSeason, RawSeason, Skip
 from gatebook.queries import expected
 from gatebook.queries.index import QUERIES
 from gatebook.sources import storage
@@ -30,7 +30,9 @@ def sources_of_shuffles(plan, key):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize(("kind", "exchanges"), [(RawSeason, 2), (FullSeason, 2), (GameSeason, 1)])
+@pytest.mark.parametrize(
+    ("kind", "exchanges"), [(RawSeason, 2), (FullSeason, 2), (GameSeason, 1), (HeadlineSeason, 1)]
+)
 def test_each_feed_is_shuffled_on_the_transaction_once(
     spark, tidy_dir, monkeypatch, kind, exchanges
 ):
@@ -58,7 +60,7 @@ def test_game_reports_stage_counts_and_no_single_sales(spark, tmp_path, name):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", ["clean_attendance", "game_summary", "fan_summary"])
+@pytest.mark.parametrize("name", ["clean_attendance", "game_summary", "fan_summary", "season_kpis"])
 def test_hot_transactions_take_another_route_to_the_same_result(
     spark, awkward_dir, monkeypatch, name
 ):
@@ -67,6 +69,28 @@ def test_hot_transactions_take_another_route_to_the_same_result(
     assert_matches_sql(QUERIES[name](spark, awkward_dir), expected.sql(name), awkward_dir)
 
 
+def test_a_tally_counts_first_versions_of_valid_sales_and_stages_none_of_them(spark):
+    bulk = [sale(f"T{at}", ticket_revenue=[40, 50, None][at % 3]) for at in range(300)]
+    others = [
+        sale("anonymous", fan_id=None, game_id="G2", quantity=2, ticket_revenue=30),
+        sale("void", fan_id="refunded", quantity=0, loaded_at=hour(1)),
+        sale("void", fan_id="too late", loaded_at=hour(2)),
+    ]
+    scans = [
+        {"transaction_id": key, "game_id": "G1", "tickets_scanned": 1}
+        for key in ("T0", "T0", "anonymous", "void", "unknown", None)
+    ]
+    before = set(storage.find(spark, scratch.root(spark), "staged-*"))
+    takings, scanned, buyers = admission.tally(
+        feed(spark, "ticket_sales", bulk + others), feed(spark, "attendance", scans)
+    )
+    by_game = takings.groupBy("game_id").sum("quantity", "ticket_revenue")
+    assert sorted(by_game.collect()) == [("G1", 300, 300 * 45), ("G2", 2, 30)]
+    assert (scanned.collect(), buyers.collect()) == ([("G1", 3)], [("F1",)])
+    made = set(storage.find(spark, scratch.root(spark), "staged-*")) - before
+    assert max(spark.read.parquet(folder).count() for folder in made) == 7
+
+
 def test_a_hot_transactions_gate_records_are_never_shuffled(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_ROWS", 100)
     sales = feed(spark, "ticket_sales", [sale("hot"), sale("void", quantity=0), sale("usual")])
