@@ -239,11 +239,14 @@ def train(
     weights = network.initial(vocabulary.unit_mass, settings.seed)
     shards = math.ceil(vocabulary.tokens / max(settings.shard_tokens, len(weights)))
     draw = F.xxhash64("doc_id", "units", "copy").alias("draw")
-    sharded = encoded.select("units", draw).withColumn("shard", F.pmod("draw", F.lit(shards)))
+    shard = F.pmod("draw", F.lit(shards)).cast("int")
+    sharded = encoded.select("units", draw).withColumn("shard", shard)
     first, size = 0, 1
     while first < shards:
         wave = sharded.where(F.col("shard").between(first, first + size - 1))
-        weights = _train_wave(wave, network, weights, settings)
+        # Hashing so few numbers would give some tasks several shards, and others none.
+        one_to_a_task = wave.repartitionById(min(size, shards - first), "shard")
+        weights = _train_wave(one_to_a_task, network, weights, settings)
         scratch.free_shuffles(encoded.sparkSession)
         first, size = first + size, size * settings.wave_growth
     return weights
