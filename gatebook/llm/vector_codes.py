@@ -8,14 +8,15 @@ of sums. Integer sums don't depend on their order, so any partitioning gives the
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 from gatebook import scratch
 from gatebook.llm.stamped_bounds import FAR, Bounds, reassign, squared_norms
 from gatebook.llm.vectors import is_finite, to_lists, to_matrix
+from gatebook.sources import storage
 
 log = logging.getLogger(__name__)
 
@@ -110,16 +112,39 @@ def encode(
 def decode(
     codes: DataFrame, codebooks: np.ndarray, quantizer: Quantizer = Quantizer()
 ) -> DataFrame:
-    """Add the ``embedding`` that each ``code`` stands for: the middle of its entries' steps."""
-    middles, parts = (codebooks + 0.5) / quantizer.scale, np.arange(len(codebooks))
+    """Add the ``embedding`` that each ``code`` stands for: the middle of its entries' steps.
 
-    def restore(code: pa.Array) -> pa.Array:
-        entries = np.frombuffer(b"".join(code.to_pylist()), np.uint8).reshape(len(code), -1)
-        return to_lists(middles[parts, entries].reshape(len(code), -1))
+    It is null if the code is null, has the wrong length or names an entry that the codebooks lack.
+    """
+    parts, entries, width = codebooks.shape
+    middles = (codebooks + 0.5) / quantizer.scale
+
+    def restore(column: pa.Array) -> pa.Array:
+        given = [code or b"" for code in column.to_pylist()]
+        sound = np.array([len(code) == parts and max(code) < entries for code in given], bool)
+        chosen = np.frombuffer(b"".join(column.filter(sound).to_pylist()), np.uint8)
+        vectors = middles[np.arange(parts), chosen.reshape(-1, parts)]
+        restored = to_lists(vectors.reshape(len(vectors), parts * width))
+        return restored.take(pa.array(sound.cumsum() - 1, mask=~sound))
 
     return codes.withColumn("embedding", F.arrow_udf(restore, "array<double>")("code"))
 
 
+def save_codebooks(
+    spark: SparkSession, path: str, codebooks: np.ndarray, quantizer: Quantizer = Quantizer()
+) -> None:
+    """Write what :func:`encode` and :func:`decode` need to a new JSON file."""
+    record = {"quantizer": asdict(quantizer), "shape": codebooks.shape, "steps": codebooks.tolist()}
+    storage.write_text(spark, path, json.dumps(record))
+
+
+def load_codebooks(spark: SparkSession, path: str) -> tuple[np.ndarray, Quantizer]:
+    """The codebooks and the quantizer that :func:`save_codebooks` wrote."""
+    record = json.loads(storage.read_text(spark, path))
+    codebooks = np.array(record["steps"], np.int64).reshape(record["shape"])
+    return codebooks, Quantizer(**record["quantizer"])
+
+
 def _usable(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
     carried = F.struct("vec_id", *keep).alias("carried")
     return vectors.select(carried, "embedding").where(is_finite("embedding"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gatebook.llm import queries, stamped_bounds
+from gatebook.llm import queries, stamped_bounds, vector_codes
 from gatebook.llm.stamped_bounds import Bounds, reassign
 from gatebook.llm.vector_codes import Quantizer, compress, decode, encode
 from tests.llm.corpus import in_order
@@ -122,3 +122,22 @@ def test_bounds_spare_most_rescans_once_the_entries_settle():
         means = [points[bounds.entry == entry].mean(axis=0) for entry in range(10)]
         history = np.concatenate([history, np.floor([[means]]).astype(np.int64)])
     assert rescans < 200
+
+
+@pytest.mark.parametrize("shape", [(2, 3, 4), (2, 0, 0)])
+def test_codebooks_come_back_from_their_file_with_their_quantizer(spark, tmp_path, shape):
+    codebooks, quantizer = np.arange(math.prod(shape)).reshape(shape) - 5, Quantizer(2, 3, 1, 10)
+    vector_codes.save_codebooks(spark, f"{tmp_path}/codebooks.json", codebooks, quantizer)
+    loaded, its_quantizer = vector_codes.load_codebooks(spark, f"{tmp_path}/codebooks.json")
+    assert np.array_equal(loaded, codebooks) and its_quantizer == quantizer
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_null_and_damaged_codes_decode_to_null(spark, partitions):
+    codebooks, quantizer = np.array([[[0], [2]], [[4], [6]]]), Quantizer(2, 2, scale=1)
+    # The damaged codes are made up: empty, too short, too long, and beyond the codebook.
+    codes = [None, b"\0\1", b"", b"\1", b"\0\0\0", b"\0\2", b"\1\0"]
+    rows = spark.createDataFrame(list(enumerate(codes)), "vec_id long, code binary")
+    decoded = decode(rows.repartition(partitions), codebooks, quantizer).collect()
+    wanted = [None, [0.5, 6.5], None, None, None, None, [2.5, 4.5]]
+    assert [row.embedding for row in sorted(decoded)] == wanted
