@@ -25,6 +25,7 @@ from gatebook.llm.tiles import in_tiles, unite, whole_tiles
 from gatebook.llm.vectors import is_finite, to_matrix
 from gatebook.operators.joins import lookup
 
+COLUMNS = ("vec_id", "label", "embedding")
 # A space holds the points of one label and length, and is named after the first of them.
 BUCKET = ("space", "filter")
 ENTRIES_AT_ONCE = 1 << 14
@@ -61,7 +62,21 @@ def find_groups(vectors: DataFrame, closeness: Closeness = Closeness()) -> DataF
     or non-finite component. Vectors of different lengths never link. Other columns are left out,
     whatever their names, and no rows give none.
     """
-    rows = vectors.select("vec_id", "label", "embedding").withColumn("digest", _digest())
+    grouped = _with_groups(vectors.select(*COLUMNS), closeness)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def drop_near_duplicates(vectors: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
+    """The rows that :func:`find_groups` marks as kept, with all their columns whatever their names.
+
+    Rows that link with nothing stay, and so do all the rows of a group that have its smallest id.
+    """
+    whole = vectors.select(*COLUMNS, F.struct("*").alias("original"))
+    return _with_groups(whole, closeness).where("kept").select("original.*")
+
+
+def _with_groups(vectors: DataFrame, closeness: Closeness) -> DataFrame:
+    rows = vectors.withColumn("digest", _digest())
     points = scratch.stage(
         rows.where(F.isnotnull("digest"))
         .groupBy("digest")
@@ -86,7 +101,7 @@ def find_groups(vectors: DataFrame, closeness: Closeness = Closeness()) -> DataF
     )
     component = F.coalesce("leader", "vec_id")
     return lookup(rows, outcomes.where(F.col("n_links") > 0), ["digest"]).select(
-        "vec_id",
+        *vectors.columns,
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
@@ -101,7 +116,10 @@ def _digest() -> Column:
 
 
 def _in_shared_filters(points: DataFrame, closeness: Closeness) -> DataFrame:
-    """A row for each point in each filter that it shares, with the filter's number of ``parts``."""
+    """A row for each point in each filter that it shares, with the filter's number of ``parts``.
+
+    ``earlier`` lists the lower filters that the point shares, where a pair may have met already.
+    """
     spaces = scratch.stage(
         points.groupBy("label", "length")
         .agg(F.min("node").alias("space"), F.count("*").alias("size"))
@@ -119,10 +137,19 @@ def _in_shared_filters(points: DataFrame, closeness: Closeness) -> DataFrame:
     entries = placed.select("node", "space", F.explode("filters").alias("filter"))
     parts = F.ceil(F.col("count") / closeness.tile).alias("parts")
     shared = entries.groupBy(*BUCKET).count().where(F.col("count") > 1).select(*BUCKET, parts)
-    wanted = lookup(entries, scratch.stage(shared), BUCKET, "inner")
-    # A point has a bounded number of entries, so no key of these joins is hot.
-    return wanted.join(placed.select("node", "filters"), "node").join(
-        points.select("node", "embedding", "copies"), "node"
+    # A point has a bounded number of entries, so its list is short and no key of the join is hot.
+    listed = (
+        lookup(entries, scratch.stage(shared), BUCKET, "inner")
+        .groupBy("node")
+        .agg(
+            F.min("space").alias("space"),
+            F.sort_array(F.collect_list(F.struct("filter", "parts"))).alias("shared"),
+        )
+        .join(points.select("node", "embedding", "copies"), "node")
+    )
+    earlier = F.slice("shared.filter", 1, F.col("pos")).alias("earlier")
+    return listed.select("*", F.posexplode("shared")).select(
+        "node", "space", "embedding", "copies", "col.*", earlier
     )
 
 
@@ -172,8 +199,8 @@ def _linked_blocks(
     tiles: pa.Table, bounds: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of bounded size: two lists of entries, and which pairs count as links here."""
-    components_of, filters_of = _Lists(tiles["embedding"]), _Lists(tiles["filters"])
-    own_filter, across = tiles["filter"].to_numpy(), tiles["across"].to_numpy()
+    components_of, filters_of = _Lists(tiles["embedding"]), _Lists(tiles["earlier"])
+    across = tiles["across"].to_numpy()
     one_part = tiles["row"].to_numpy() == tiles["column"].to_numpy()
 
     for start, end in pairwise(bounds.tolist()):
@@ -190,7 +217,7 @@ def _linked_blocks(
                 linked = np.triu(linked, 1)
             if linked.any():
                 if earlier is None:
-                    earlier = _memberships(filters_of, start, end, below=own_filter[start])
+                    earlier = _memberships(filters_of, start, end)
                 linked &= earlier[rows] @ earlier[columns].T == 0
                 yield start + np.r_[rows], start + np.r_[columns], linked
 
@@ -207,11 +234,9 @@ class _Lists:
         return self._values[self.bounds[start] : self.bounds[end]]
 
 
-def _memberships(filters_of: _Lists, start: int, end: int, below: int) -> np.ndarray:
-    """A matrix of ones and zeros that says which entries of a tile lie in which lower filters."""
-    filters = filters_of.values(start, end)
-    lower = filters < below
-    distinct, column = np.unique(filters[lower], return_inverse=True)
+def _memberships(filters_of: _Lists, start: int, end: int) -> np.ndarray:
+    """A matrix of ones and zeros that says which entries of a tile lie in which earlier filters."""
+    distinct, column = np.unique(filters_of.values(start, end), return_inverse=True)
     matrix = np.zeros((end - start, len(distinct)), np.float32)
-    matrix[owners(filters_of.bounds[start : end + 1])[lower], column] = 1
+    matrix[owners(filters_of.bounds[start : end + 1]), column] = 1
     return matrix

@@ -110,3 +110,16 @@ def test_odd_rows_link_with_nothing_and_other_columns_change_nothing(spark):
     )
     nothing = find_groups(frame(spark, []))
     assert (nothing.dtypes, nothing.collect()) == (found.dtypes, [])
+
+
+def test_dropping_keeps_each_groups_first_row_with_all_its_columns(spark):
+    north, nearly_north, east = [0.0, 1.0], [0.125, 1.0], [1.0, 0.0]
+    staying = [(1, nearly_north, 0), (4, north, 1), (5, None, 0), (None, east, 0), (6, east, None)]
+    going = [(2, north, 0), (3, north, 0), (None, north, 0)]
+    clashing = {name: F.lit(name) for name in ("kept", "digest", "original", "with.dot")}
+    vectors = frame(spark, going + staying).withColumns(clashing)
+    kept = embedding_dedup.drop_near_duplicates(vectors)
+    assert kept.columns == vectors.columns
+    wanted = [(*row, *clashing) for row in staying]
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(wanted, key=repr)
+    assert embedding_dedup.drop_near_duplicates(vectors.limit(0)).isEmpty()
