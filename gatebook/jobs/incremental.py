@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.calendar import utc_date
-from gatebook.operators.cleaning import arrival_order
-from gatebook.operators.ranking import keep_first
+from gatebook.operators.cleaning import arrival
 from gatebook.plans.season import RawSeason, Skip
 from gatebook.sources import schemas
 from gatebook.sources.feeds import Feeds
@@ -35,8 +34,7 @@ def merge_first_seen(table: KeyedTable, batch: DataFrame, commit: int | None = N
 
     The outcome is the same however batches are cut, ordered or replayed.
     """
-    earliest = keep_first(batch, table.keys, [arrival_order(batch)])
-    return table.merge(earliest, _earlier_loaded, commit)
+    return table.merge(batch, _earlier_loaded, commit, first_by=arrival(batch))
 
 
 def segment_table(

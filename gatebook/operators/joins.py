@@ -20,6 +20,11 @@ _HASH = "_key_hash"
 _KEY = "_key"
 
 
+def key_digest(keys: Sequence[str]) -> Column:
+    """A hash of some columns that doesn't depend on the width of their types. Never null."""
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -35,7 +40,7 @@ def lookup(
     their hash gives the join shuffles of its own, and a cheap prefix to sort on. No side is
     forced into a broadcast: Spark chooses one when it finds that side small enough.
     """
-    helpers = {_HASH: F.xxhash64(*[F.col(key).cast("string") for key in keys])}
+    helpers = {_HASH: key_digest(keys)}
     if match_nulls:
         helpers[_KEY] = F.struct(*keys)
     left, right = rows.withColumns(helpers), table.withColumns(helpers)
@@ -69,12 +74,27 @@ def sift(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     The table's keys are hashed into a bitmap of bounded size. The fuller that gets, the more rows
     pass for nothing, so an exact join must follow.
     """
-    digest = F.xxhash64(F.col(key).cast("string"))
+    digest = key_digest([key])
+    return probe(rows, bitmap_of(table, digest), digest, "left_semi")
+
+
+def _word_and_bit(digest: Column) -> tuple[Column, Column]:
     word = F.pmod(F.shiftright(digest, 6), F.lit(BITMAP_WORDS)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
-    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return word, bit
+
+
+def bitmap_of(table: DataFrame, digest: Column) -> DataFrame:
+    """A bitmap of bounded size, with a bit set for each row's ``digest``."""
+    word, bit = _word_and_bit(digest)
+    return table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def probe(rows: DataFrame, bitmap: DataFrame, digest: Column, how: str) -> DataFrame:
+    """The rows whose bit is set (``left_semi``) or isn't (``left_anti``), without a shuffle."""
+    word, bit = _word_and_bit(digest)
     marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+    return rows.join(F.broadcast(bitmap), marked, how)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:

@@ -62,9 +62,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write(rows: DataFrame) -> str:
+def _write(rows: DataFrame, codec: str | None = None) -> str:
     folder = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=codec)
     return folder
 
 
@@ -75,13 +75,13 @@ def _discard(spark: SparkSession, folder: str) -> None:
     filesystem.delete(path, True)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table.
+def stage(rows: DataFrame, codec: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table, by default with the session's codec.
 
     Prefer this to :func:`checkpoint` for a large table that several steps read in part: they
     skip the columns they don't need, and joins are planned on its real size.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows))
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write(rows, codec))
 
 
 class Sides(NamedTuple):
@@ -116,9 +116,9 @@ def stage_split(rows: DataFrame, condition: Column, shuffled_on: str | None = No
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, codec: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`stage`, but only for a block, so that a job that never ends leaves nothing."""
-    folder = _write(rows)
+    folder = _write(rows, codec)
     try:
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
     finally:

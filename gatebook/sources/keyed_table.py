@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gatebook import scratch
-from gatebook.operators.joins import lookup
+from gatebook.operators.joins import lookup, stack
+from gatebook.operators.ranking import keep_first
+from gatebook.operators.sieves import Sieve
 from gatebook.sources import schemas, storage
 from gatebook.sources.editions import Editions
 
@@ -103,14 +105,20 @@ class KeyedTable:
         return lookup(self._rows(as_of, self._partitions_of(among)), among, among.columns, "semi")
 
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
-        """The keys beside the whole row as one struct of the table's types."""
-        typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
-        return rows.select(*self.keys, F.struct(*typed).alias(name))
+        """The keys beside the whole row as one struct."""
+        return rows.select(*self.keys, F.struct(*self.schema.names).alias(name))
 
     def merge(
-        self, updates: DataFrame, resolve: Resolver = take_update, commit: int | None = None
+        self,
+        updates: DataFrame,
+        resolve: Resolver = take_update,
+        commit: int | None = None,
+        first_by: Column | None = None,
     ) -> DataFrame:
-        """Insert new keys and resolve known ones. ``updates`` has at most one row per key.
+        """Insert new keys and resolve known ones.
+
+        ``updates`` has at most one row per key, or else the one with the least ``first_by`` counts,
+        nulls last. Only the rows whose keys repeat or are already stored are shuffled to meet.
 
         Returns the rows that changed, each with the ``previous`` row as a struct, null if it is
         new. A stream passes its batch number as ``commit``; by default the next number is used.
@@ -120,30 +128,43 @@ class KeyedTable:
         update, previous = F.col("update"), F.col(PREVIOUS)
         merged = F.when(previous.isNull(), update).otherwise(resolve(previous, update))
         with_previous = StructType([*self.schema, StructField(PREVIOUS, self.schema)])
-
-        packed = self._packed(updates, "update")
-        with scratch.staged(packed) as batch, commits.draft(commit) as path:
-            stored = self._packed(self.read(commit - 1, batch.select(*self.keys)), PREVIOUS)
-            (
-                batch.join(stored, [*self.keys], "left")
+        typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
+        order = [] if first_by is None else [first_by.alias("_order")]
+
+        with scratch.scope(self.spark), commits.draft(commit) as path:
+            batch = scratch.stage(updates.select(*typed, *order), storage.CODEC)
+            stored = self._rows(commit - 1, self._partitions_of(batch))
+            repeats = Sieve.of_repeats(self.keys, batch, stored)
+            rivals = repeats.caught(batch)
+            if order:
+                rivals = keep_first(rivals, self.keys, [F.asc_nulls_last("_order")], for_join=True)
+            resolved = (
+                self._packed(rivals, "update")
+                .join(self._packed(repeats.caught(stored), PREVIOUS), [*self.keys], "left")
                 .withColumn("merged", merged)
                 .where(~F.col("merged").eqNullSafe(previous))
                 .select("merged.*", PREVIOUS)
-                .write.parquet(f"{path}/changes")
             )
+            inserted = repeats.passed(batch).select(*self.schema.names)
+            stack([resolved, inserted]).write.parquet(f"{path}/changes", compression=storage.CODEC)
             changes = self.spark.read.schema(with_previous).parquet(f"{path}/changes")
-            self._rewrite(changes.drop(PREVIOUS), commit, basename(path))
+            self._rewrite(changes, repeats, commit, basename(path))
         return changes
 
-    def _rewrite(self, changed: DataFrame, commit: int, name: str) -> None:
-        """Write, under a commit's name, the partitions that hold a changed row."""
-        column = self.partitioning.column
-        earlier = self._rows(commit - 1, self._partitions_of(changed))
+    def _rewrite(self, changes: DataFrame, repeats: Sieve, commit: int, name: str) -> None:
+        """Write, under a commit's name, the partitions that hold a changed row.
+
+        Rows that no update can concern already lie by partition, and are copied without a shuffle.
+        """
+        column, partition = self.partitioning.column, self.partitioning.of(self.keys[0])
+        earlier = self._rows(commit - 1, self._partitions_of(changes))
         (
-            earlier.join(changed, [*self.keys], "left_anti")
-            .unionByName(changed)
-            .withColumn(column, self.partitioning.of(self.keys[0]))
+            repeats.caught(earlier)
+            .join(changes.where(F.isnotnull(PREVIOUS)), [*self.keys], "left_anti")
+            .unionByName(changes.drop(PREVIOUS))
+            .withColumn(column, partition)
             .hint("rebalance", column)
+            .unionByName(repeats.passed(earlier).withColumn(column, partition))
             .write.partitionBy(column)
-            .parquet(f"{self.folder}/{ROWS}/commit={name}")
+            .parquet(f"{self.folder}/{ROWS}/commit={name}", compression=storage.CODEC)
         )

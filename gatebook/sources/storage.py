@@ -7,6 +7,9 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The Parquet codec of the large tables. It packs ids much tighter than Spark's default does.
+CODEC = "zstd"
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system and path of a local path or a URI."""

@@ -57,6 +57,28 @@ def scanned(rows: DataFrame, metric: str = "numOutputRows") -> int:
     return sum(measured(rows, "Scan parquet", metric))
 
 
+def count_shuffled(monkeypatch: pytest.MonkeyPatch, column: str) -> list[int]:
+    """A list that gains, for whatever is written from now, the rows shuffled with a column."""
+    counts, write = [], ClassicDataFrame.write.fget
+
+    def counted(rows):
+        counts.append(shuffled(rows, column))
+        return write(rows)
+
+    monkeypatch.setattr(ClassicDataFrame, "write", property(counted))
+    return counts
+
+
+def shuffled(rows: DataFrame, column: str) -> int:
+    """Collect a DataFrame, and count the rows that are shuffled with a column or a field."""
+    rows.collect()
+    return sum(
+        step.metrics().apply("shuffleRecordsWritten").value()
+        for step in _steps(rows._jdf.queryExecution().executedPlan())
+        if step.nodeName() == "Exchange" and f"{column}:" in step.schema().catalogString()
+    )
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """A plan must be free of the steps that stop working on large data."""
     plan = physical_plan(rows)

@@ -271,3 +271,25 @@ def test_a_merge_reads_and_rewrites_only_the_partitions_that_it_touches(spark, t
     assert sorted(table.read().collect()) == sorted((wanted | late_new_and_unchanged).items())
     with pytest.raises(ValueError, match="partitioned by prefix_of_6"):
         stock_table(spark, tmp_path).read()
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_merge_shuffles_no_stored_row_that_it_leaves_alone(spark, tmp_path, monkeypatch):
+    table = stock_table(spark, tmp_path, partitioning=Partitioning(buckets=2))
+    wanted, batch = {f"item{number}": 0 for number in range(500)}, {"item7": 1, "new": 1}
+    table.merge(stock(spark, **wanted))
+    moved = plans.count_shuffled(monkeypatch, "stock")
+    table.merge(stock(spark, **batch))
+    assert 0 < sum(moved) < 10
+    assert sorted(table.read().collect()) == sorted((wanted | batch).items())
+
+
+def test_a_merge_stays_exact_when_its_bitmap_is_crowded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gatebook.operators.joins.BITMAP_WORDS", 1)
+    table = stock_table(spark, tmp_path, partitioning=Partitioning(buckets=2))
+    wanted = {f"item{number}": 0 for number in range(200)}
+    batch = {f"item{number}": 1 for number in range(160, 300)}
+    table.merge(stock(spark, **wanted))
+    versions = stock(spark, **batch).union(stock(spark, item160=None, item299=2))
+    assert table.merge(versions, first_by=F.col("stock")).count() == len(batch)
+    assert sorted(table.read().collect()) == sorted((wanted | batch).items())
