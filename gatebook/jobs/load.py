@@ -15,6 +15,7 @@ from gatebook.concurrency import for_each, together
 from gatebook.operators import cleaning, quality, segmentation
 from gatebook.operators.joins import stack
 from gatebook.operators.segmentation import DEFAULT_RULES, SegmentRules
+from gatebook.operators.sieves import Sieve
 from gatebook.plans.season import PublishedSeason, Tables
 from gatebook.reports.views import Views
 from gatebook.sources import exports, schemas, storage
@@ -52,9 +53,23 @@ def _write(layout: Layout, name: str, rows: DataFrame) -> None:
     layout.append(name, layout.gather(name, rows))
 
 
+def _first_delivered(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's first version. Rows that were delivered only once stay where they are."""
+    repeats = Sieve.of_repeats([key], rows)
+    first = cleaning.first_delivered(repeats.caught(rows), key)
+    return first.union(repeats.passed(rows).select(*first.columns))
+
+
+def _admitted(attendance: DataFrame, valid_sales: DataFrame) -> DataFrame:
+    """The gate records of valid sales. Only those that may be orphans are joined to the sales."""
+    orphans = Sieve.of_orphans("transaction_id", attendance, valid_sales)
+    kept = cleaning.clean_attendance(orphans.caught(attendance), orphans.caught(valid_sales)).kept
+    return kept.union(orphans.passed(attendance).select(*kept.columns))
+
+
 def _write_fans(layout: Layout, fans: DataFrame) -> Observation:
     """Rows are counted by the tasks that write them, which Spark never counts twice."""
-    audit, first = Observation(), layout.gather("fans", cleaning.first_delivered(fans, "fan_id"))
+    audit, first = Observation(), layout.gather("fans", _first_delivered(fans, "fan_id"))
     layout.append("fans", cleaning.standardize_fans(first, audit))
     return audit
 
@@ -65,7 +80,7 @@ def _write_tickets(layout: Layout, sales: DataFrame, attendance: DataFrame) -> O
     The sales that came without revenue stay beside the table, as they were, in ``unpriced_sales``.
     """
     spark, name, audit = layout.spark, "ticket_sales", Observation()
-    first = layout.gather(name, cleaning.first_delivered(sales, "transaction_id"))
+    first = layout.gather(name, _first_delivered(sales, "transaction_id"))
     aside = f"{layout.folder}/unpriced_sales"
     together(
         spark,
@@ -73,7 +88,7 @@ def _write_tickets(layout: Layout, sales: DataFrame, attendance: DataFrame) -> O
         lambda: cleaning.unpriced_sales(sales).write.parquet(aside),
     )
     priced, unpriced = layout.read(name), spark.read.schema(schemas.PUBLISHED[name]).parquet(aside)
-    admitted = cleaning.clean_attendance(attendance, priced.union(unpriced)).kept
+    admitted = _admitted(attendance, priced.union(unpriced))
     together(
         spark,
         lambda: _write(layout, name, cleaning.price_like(unpriced, priced)),
@@ -95,7 +110,7 @@ def _write_segments(layout: Layout, schedule: DataFrame, rules: SegmentRules) ->
         profiles = segmentation.purchase_profiles(fans, sales, schedule, rules)
         return segmentation.with_activity(profiles, *activity)
 
-    fans = scratch.stage(stack(map(totals, layout.account_kinds)))
+    fans = scratch.stage(stack(map(totals, layout.account_kinds)), storage.CODEC)
     scored = segmentation.score_fans(fans, segmentation.standings(fans, rules))
     _write(layout, "fan_segments", scored)
 
