@@ -37,6 +37,8 @@ def table_definition(
     """
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     options = f"recursiveFileLookup {not partition}, parquet.page.row.count.limit {PAGE_ROWS}"
+    if buckets and buckets.codec:
+        options += f", compression {sql_text(buckets.codec)}"
     clauses = [
         f"({columns})",
         f"USING parquet OPTIONS ({options})",
@@ -54,6 +56,7 @@ class Buckets:
     key: str
     count: int
     order: tuple[str, ...] = ()
+    codec: str | None = None
 
     @classmethod
     def like_a_shuffle(cls, spark: SparkSession, key: str) -> Buckets:

@@ -82,7 +82,7 @@ class Layout:
 
     def _buckets(self, name: str) -> Buckets | None:
         if self.bucket_count and name in FILE_ORDER:
-            return Buckets("fan_id", self.bucket_count, FILE_ORDER[name])
+            return Buckets("fan_id", self.bucket_count, FILE_ORDER[name], storage.CODEC)
         return None
 
     def _place(self, name: str, accounts: Accounts | None) -> tuple[str, Buckets | None]:

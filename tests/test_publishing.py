@@ -16,7 +16,7 @@ from gatebook.sources import schemas, storage
 from gatebook.sources.buckets import Buckets
 from gatebook.sources.editions import Editions
 from gatebook.sources.feeds import Feeds
-from gatebook.sources.published import Accounts, Layout
+from gatebook.sources.published import FILE_ORDER, Accounts, Layout
 from tests import plans
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -57,6 +57,12 @@ def test_fan_totals_from_published_tables_need_no_shuffle(spark, even, lopsided,
         assert_same_rows(season.per_fan(fan_totals).collect(), wanted)
 
 
+def test_the_large_tables_are_stored_tightly(even, lopsided):
+    for season in (even, lopsided):
+        files = [file for name in FILE_ORDER for file in getattr(season, name).inputFiles()]
+        assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
 def test_heavy_accounts_lie_apart_and_change_no_table(even, lopsided):
     heavy = set(lopsided.layout.heavy_accounts)
     assert {"F000", None} <= heavy
