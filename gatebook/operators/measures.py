@@ -118,9 +118,15 @@ class _Slice:
             rows = rows.groupBy(*[name for name in rows.columns if name not in sums]).agg(
                 F.count("*").alias("_rows"), *[F.sum(name).alias(name) for name in sums]
             )
-        for dimension, key in dimensions.items():
+        how = "inner" if self.known_only else "left"
+        # Fans come first and are joined plainly, which needs no shuffle in the published buckets.
+        # The totals above have already reduced a very large account.
+        for dimension, key in sorted(dimensions.items(), key=lambda it: it[1] != "fan_id"):
             described = self.tables[dimension].select(key, *self._labels(dimension))
-            rows = lookup(rows, described, [key], "inner" if self.known_only else "left")
+            if key == "fan_id":
+                rows = rows.join(described, key, how)
+            else:
+                rows = lookup(rows, described, [key], how)
             rows = self._filtered(rows, dimension)
         return rows.select(*[field.alias for field in self.reach(table)], *own.values())
 

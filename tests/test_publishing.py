@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gatebook import cli
 from gatebook.jobs import catalog, load, records
 from gatebook.operators import joins, summaries
+from gatebook.operators.measures import measure_table
 from gatebook.plans.season import PublishedSeason, Tables
 from gatebook.queries import expected
 from gatebook.sources import schemas, storage
@@ -57,6 +58,16 @@ def test_fan_totals_from_published_tables_need_no_shuffle(spark, even, lopsided,
         assert_same_rows(season.per_fan(fan_totals).collect(), wanted)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_measures_meet_their_fans_in_the_published_buckets(even, lopsided):
+    def sliced(season):
+        by = ["fan_segments.segment", "fans.age_group"]
+        return measure_table(Tables(season), ["ticket_revenue"], by)
+
+    assert plans.shuffled(sliced(even), "fan_id") == 0
+    assert_same_rows(sliced(even).collect(), sliced(lopsided).collect())
+
+
 def test_the_large_tables_are_stored_tightly(even, lopsided):
     for season in (even, lopsided):
         files = [file for name in FILE_ORDER for file in getattr(season, name).inputFiles()]
