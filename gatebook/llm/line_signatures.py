@@ -22,8 +22,13 @@ def words_of(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), NOT_WORD), "")
 
 
+def hashed(words: Column) -> Column:
+    """The XXH64 of each word."""
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def simhash(words: Column) -> Column:
-    """A long whose bits are those that are set in the XXH64 of over half the distinct words.
+    """A long whose bits are those that are set in over half the distinct :func:`hashed` words.
 
     A long holds a row of counters, so one pass over the words counts every 4th, 8th or 32nd bit.
     Each counter starts so high that its top bit comes on with the vote that makes a majority.
@@ -47,24 +52,18 @@ def simhash(words: Column) -> Column:
         fitting = [F.when(F.size(hashes) < 2**width, vote(hashes, width)) for width in narrow]
         return F.coalesce(*fitting, vote(hashes, widest))
 
-    return let(F.transform(F.array_distinct(words), lambda word: F.xxhash64(word)), fingerprint)
+    return let(F.array_distinct(words), fingerprint)
 
 
-def anchors(words: Column, count: Column, paired: bool) -> Column:
-    """Keys for a line's ``count`` longest pairs of adjacent words, or its longest single words.
-
-    A pair is as long as its shorter word, and the last word pairs with the first. Long words are
-    rare ones, and every line ranks them alike without a look at the corpus.
-    """
+def runs(words: Column, width: int) -> Column:
+    """The ``width`` adjacent words from each word on, where the first word follows the last."""
+    twice = F.concat(words, words)
+    return F.arrays_zip(*[F.slice(twice, start + 1, F.size(words)) for start in range(width)])
 
-    def key(word: Column, partner: Column) -> Column:
-        length = F.least(F.octet_length(word), F.octet_length(partner), F.lit(255)).cast("long")
-        digest = F.shiftrightunsigned(F.xxhash64(word, partner), 64 - ANCHOR_BITS)
-        return F.shiftleft(length, ANCHOR_BITS).bitwiseOR(digest)
 
-    turned = F.concat(F.slice(words, 2, F.size(words)), F.slice(words, 1, 1)) if paired else words
-    ranked = F.sort_array(F.array_distinct(F.zip_with(words, turned, key)))
-    return F.slice(F.reverse(ranked), 1, count)
+def anchor(run: Column) -> Column:
+    """The key of one of a line's :func:`runs`."""
+    return F.shiftrightunsigned(F.xxhash64(run), 64 - ANCHOR_BITS)
 
 
 def spelling(words: Column, seed: int) -> Column:

@@ -34,31 +34,29 @@ def fingerprint(form):
 
 
 def anchors(form):
-    encoded = [word.encode() for word in form]
-    keys = {
-        min(len(one), len(then), 255) << 48 | xxh64_intdigest(then, xxh64_intdigest(one, 42)) >> 16
-        for one, then in zip(encoded, encoded[1:] + encoded[:1])
-    }
-    return sorted(keys, reverse=True)[: min(4, len(form) * 2 // 5 + 1) if len(form) > 3 else 0]
+    hashes, keys = [xxh64_intdigest(word.encode(), 42) for word in form] * 2, []
+    for start in range(len(form) if len(form) > 3 else 0):
+        key = 42
+        for digest in hashes[start : start + 3]:
+            key = xxh64_intdigest(digest.to_bytes(8, "little"), key)
+        keys.append(key >> 16)
+    return list(dict.fromkeys(keys))
 
 
-def are_candidates(one, other):
-    """Whether the default search compares two lines."""
+def share_a_block(one, other):
     differing = fingerprint(one) ^ fingerprint(other)
     blocks = [range(64 * at // 10, 64 * (at + 1) // 10) for at in range(10)]
-    intact = any(not any(differing >> bit & 1 for bit in block) for block in blocks)
-    return intact and differing.bit_count() <= 22 and set(anchors(one)) & set(anchors(other))
+    return any(not any(differing >> bit & 1 for bit in block) for block in blocks)
 
 
-def brute_force(rows, likeness, compared=lambda one, other: True):
+def brute_force(rows, likeness):
     forms = {normalised(line) for _, text in rows for line in text.split("\n")}
     least = Fraction(str(likeness.min_similarity))
 
     def linked(one, other):
         longer = max(len(one), len(other))
         needed = least * longer
-        alike = min(len(one), len(other)) >= needed and longer - edit_distance(one, other) >= needed
-        return alike and compared(one, other)
+        return min(len(one), len(other)) >= needed and longer - edit_distance(one, other) >= needed
 
     groups, seen, result = groups_of(filter(None, forms), linked), set(), []
     for doc_id, text in sorted(rows):
@@ -125,7 +123,35 @@ def test_the_default_search_links_all_similar_lines_that_share_a_bucket(spark, m
     lines = drifting_lines(300, 5)
     rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
     found = dedup_lines(frame(spark, rows)).select("doc_id", "text").collect()
-    assert in_order(found) == in_order(brute_force(rows, Likeness(), are_candidates))
+    assert in_order(found) == in_order(brute_force(rows, Likeness()))
+
+
+def test_near_copies_go_though_their_longest_words_or_all_their_blocks_differ(spark):
+    pairs = []
+    for number, new in enumerate(["x", "averylongreplacement"] * 60):
+        line = [f"w{number}n{at}" for at in range(40)]
+        pairs.append((line, [*(f"{new}{at}" for at in range(8)), *line[8:]]))
+    assert 0 < sum(share_a_block(*pair) for pair in pairs) < len(pairs)
+    texts = ["\n".join(map(" ".join, pair)) for pair in pairs]
+    found = dedup_lines(frame(spark, enumerate(texts))).collect()
+    assert [row.removed_lines for row in found] == [[1]] * len(pairs)
+
+
+def test_lines_that_add_a_passages_own_words_to_it_never_meet(spark, monkeypatch):
+    met, joined = line_dedup._Linker._meetings, []
+
+    def counting_entries(linker, entries, others):
+        joined.append(entries.select("anchor").join(others.select("anchor"), "anchor").count())
+        return met(linker, entries, others)
+
+    monkeypatch.setattr(line_dedup._Linker, "_meetings", counting_entries)
+    passage = [f"p{at}" for at in range(200)]
+    lines = [
+        " ".join([*(f"w{number}n{at}" for at in range(50)), passage[number], *passage])
+        for number in range(200)
+    ]
+    assert dedup_lines(frame(spark, enumerate(lines))).where("text != ''").count() == len(lines)
+    assert sum(joined) < len(lines)
 
 
 def test_the_default_search_finds_nine_in_ten_near_copies_of_the_sample(spark, sample_dir):
