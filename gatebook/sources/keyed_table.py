@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gatebook import scratch
-from gatebook.operators.joins import lookup, stack
+from gatebook.operators.joins import lookup, sift, stack
 from gatebook.operators.ranking import keep_first
 from gatebook.operators.sieves import Sieve
 from gatebook.sources import schemas, storage
@@ -104,6 +104,10 @@ class KeyedTable:
             return self._rows(as_of)
         return lookup(self._rows(as_of, self._partitions_of(among)), among, among.columns, "semi")
 
+    def read_around(self, among: DataFrame, as_of: int) -> DataFrame:
+        """Without a shuffle, all rows with the first keys of ``among``, and with a few others."""
+        return sift(self._rows(as_of, self._partitions_of(among)), among, self.keys[0])
+
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         """The keys beside the whole row as one struct."""
         return rows.select(*self.keys, F.struct(*self.schema.names).alias(name))

@@ -123,7 +123,8 @@ class FanProfiles(LiveTable):
             spend=F.col("ticket_revenue"),
         )
 
-        held = self.purchases.read(as_of=batch_no, among=touched.select("fan_id").distinct())
+        # Purchases are totalled where they lie, and the touched fans picked from the totals.
+        held = self.purchases.read_around(touched, batch_no)
         held = held.withColumn("game_id", F.when(F.col("tickets") > 0, F.col("game.game_id")))
         profiles = (
             lookup(held, self.games, ["game_id"])
@@ -134,6 +135,7 @@ class FanProfiles(LiveTable):
                 sum_money("spend").alias("known_spend"),
                 F.max("game_date").alias("last_game_date"),
             )
+            .join(touched.select("fan_id").distinct(), "fan_id", "left_semi")
             .join(self._statuses, "fan_id")
             .withColumn("plan_candidate", plan_candidate())
         )
