@@ -6,18 +6,19 @@ their fingerprints, and linked if their edit similarity, counted in words, is hi
 connected group keeps its first occurrence.
 
 Lines at a similarity of 0.8 differ in about 13 bits, so blocks must be short, and a block alone
-would gather a fixed share of all lines. Its bucket is therefore split by *anchors*, the rarest runs
-of three words in each line. Where many lines have an anchor, as those of one template do, it is
-split again by the words that are rarest among them.
-
-An exact check follows the fingerprints. A line has one anchor more than its edits can spoil, so
-similar lines always share one, and those that are still in different groups are compared whatever
-their fingerprints say. No group yields all its pairs, and only texts that may lose a line move.
+would gather a fixed share of all lines. Its bucket is therefore split by *anchors*, the runs of
+three words in each line, of which it takes those with the lowest hashes.
+
+An exact check follows the fingerprints. It looks only at anchors that occur in several groups, and
+takes the rarest, one more than a line's edits can spoil. Similar lines of different groups always
+share one of those, and are compared whatever their fingerprints say. Where many lines have an
+anchor, as those of one template do, it is split again by the words that are rarest among them.
+No group yields all its pairs, and only texts that may lose a line move.
 """
 
 from __future__ import annotations
 
-import math
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,7 +40,8 @@ RANK = ("needed", "remaining", "rarer")
 SPELLINGS = ("spelling", "second_spelling")
 # About so many lines of one anchor are lined up together in a task.
 STRETCH = 256
-# Screening all anchors and ranking the suspects' take most disk space, so they are done in turns.
+# Screening all anchors, and counting and ranking the suspects', take most disk space, so they are
+# done in turns.
 SCREENING_TURNS = 4
 TURNS = 2
 
@@ -81,7 +83,7 @@ class Likeness:
 class Search:
     """Which lines are compared first. That affects the cost, and never the result.
 
-    They share one of their ``anchors`` rarest anchors and one of the fingerprint's ``blocks``, and
+    They share one of their ``anchors`` lowest anchors and one of the fingerprint's ``blocks``, and
     differ in at most ``radius`` bits. An anchor of more than ``crowd`` lines is split.
     """
 
@@ -114,22 +116,8 @@ def dedup_lines(
     line becomes empty, and no row is dropped. Lines of any length are compared whole. An empty
     table stays empty, and other columns pass through, except one named ``removed_lines``.
     """
-    numbered = _normalised_lines(docs).withColumn("node", F.monotonically_increasing_id())
-    with scratch.staged(numbered, storage.CODEC) as lines:
-        distinct = lines.groupBy("form", "length").agg(
-            F.min(F.struct(*PLACE)).alias("first"),
-            F.count("*").alias("copies"),
-            F.min("node").alias("node"),
-        )
-        with scratch.staged(distinct) as nodes:
-            with scratch.staged(_suspects(lines, nodes, likeness), storage.CODEC) as suspects:
-                groups = _Linker(suspects, likeness, search).groups()
-            removals = _stage(
-                lookup(lines, _keepers(nodes, groups), ["form"], "inner")
-                .where(F.struct(*PLACE) != F.col("keeper"))
-                .groupBy("doc_id", "text_hash")
-                .agg(F.sort_array(F.collect_set("line")).alias("lines"))
-            )
+    with scratch.short_lived_shuffles(docs.sparkSession):
+        removals = _removals(docs, likeness, search)
     name = unused_name(docs, "removals")
     removed = F.coalesce(name, F.array().cast("array<int>"))
     result = F.struct(_without_lines(removed).alias("text"), removed.alias("removed_lines"))
@@ -145,6 +133,30 @@ def sign_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     return signed.drop("words")
 
 
+def _removals(docs: DataFrame, likeness: Likeness, search: Search) -> DataFrame:
+    """The sorted numbers of the ``lines`` that go, for each text that loses any."""
+    numbered = _normalised_lines(docs).withColumn("node", F.monotonically_increasing_id())
+    with ExitStack() as kept:
+        # The words of all lines are the largest table, and are gone before the search starts.
+        with scratch.staged(numbered, storage.CODEC) as lines:
+            distinct = lines.groupBy("form", "length").agg(
+                F.min(F.struct(*PLACE)).alias("first"),
+                F.count("*").alias("copies"),
+                F.min("node").alias("node"),
+            )
+            nodes = kept.enter_context(scratch.staged(distinct))
+            likely = _suspects(lines, nodes, likeness)
+            suspects = kept.enter_context(scratch.staged(likely, storage.CODEC))
+            places = kept.enter_context(scratch.staged(lines.select(*PLACE, "form")))
+        groups = _Linker(suspects, likeness, search).groups()
+        return scratch.stage(
+            lookup(places, _keepers(nodes, groups), ["form"], "inner")
+            .where(F.struct(*PLACE) != F.col("keeper"))
+            .groupBy("doc_id", "text_hash")
+            .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+        )
+
+
 def _normalised_lines(docs: DataFrame) -> DataFrame:
     """The place, ``form``, ``length`` and hashed ``words`` of each line with a word."""
 
@@ -169,18 +181,31 @@ def _anchors(likeness: Likeness) -> Column:
     return distinct.otherwise(F.array()).alias("anchors")
 
 
+def _runs(lines: DataFrame, owner: str, likeness: Likeness) -> DataFrame:
+    """The ``anchor`` that starts at each word, beside the column ``owner`` of its line."""
+    started = lines.select(owner, "words", F.posexplode("words").alias("start", "word"))
+    run = signatures.run_at(F.col("words"), F.col("start"), likeness.width)
+    return started.select(owner, signatures.anchor(run).alias("anchor"))
+
+
 def _suspects(lines: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The nodes that may have a link, with their ``words`` and ``fingerprint``.
 
-    A line has none if more of its anchors occur nowhere else than edits could account for.
+    A node has none if more of its anchors occur in no other than edits could account for.
     """
     length = F.col("length")
-    run = F.explode(signatures.runs(F.col("words"), likeness.width)).alias("run")
-    runs = lines.where(likeness.can_link(length)).select("node", run)
-    anchored = runs.select("node", signatures.anchor(F.col("run")).alias("anchor"))
-
-    def own_anchors(turn: int) -> DataFrame:
-        return _stage(
+    lines, nodes = (
+        rows.where(likeness.can_link(length)).withColumn("digest", F.xxhash64("form"))
+        for rows in (lines, nodes)
+    )
+    with_copies = nodes.where(F.col("copies") > 1)
+    copied, single = sieve.sift(lines, with_copies, "digest")
+    repeated, _ = sieve.sift(nodes, with_copies, "digest")
+    # Spark would move a semi join ahead of the sifting, and shuffle the words of every line.
+    one_of_each = copied.select("node", "words").join(repeated.select("node"), "node")
+
+    def own_anchors(anchored: DataFrame, turn: int) -> DataFrame:
+        return scratch.stage(
             anchored.where(F.col("anchor") % SCREENING_TURNS == turn)
             .groupBy("anchor")
             .agg(F.min("node").alias("node"), F.max("node").alias("last"))
@@ -189,9 +214,11 @@ def _suspects(lines: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFra
             .count()
         )
 
-    linkable = nodes.where(likeness.can_link(length)).select("node", "copies", "length")
-    wanted = _stage(
-        stack([linkable, *map(own_anchors, range(SCREENING_TURNS))])
+    with scratch.staged(one_of_each, storage.CODEC) as originals:
+        anchored = _runs(single.select("node", "words").union(originals), "node", likeness)
+        own = [own_anchors(anchored, turn) for turn in range(SCREENING_TURNS)]
+    wanted = scratch.stage(
+        stack([nodes.select("node", "copies", "length"), *own])
         .groupBy("node")
         .agg(*[F.sum(name).alias(name) for name in ("copies", "length", "count")])
         .where(F.zeroifnull("count") <= likeness.spoiled(length))
@@ -201,14 +228,13 @@ def _suspects(lines: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFra
     return likely.join(wanted, "node").select("node", "copies", "length", "words", _fingerprint())
 
 
-def _rarest(anchored: DataFrame, *within: str) -> DataFrame:
-    """Each line's rarest anchors, of which it shares at least one with every similar line.
+def _rarest(anchored: DataFrame, shared: DataFrame, *within: str) -> DataFrame:
+    """Each line's rarest anchors, of which it shares at least one with every line that is sought.
 
-    A ``node`` has each ``anchor`` once, and a similar line has ``needed`` of them. All lines rank
-    them alike, so that many are still ``remaining`` from the rarest one that the two share. Anchors
-    of a single line are left out. ``rarity`` numbers the others, and ``rarer`` is the one before.
+    A ``node`` has each ``anchor`` once, and such a line has ``needed`` of them, all of which
+    ``shared`` lists with a ``count``. All lines rank them alike, so that many are still
+    ``remaining`` from the rarest one that the two share. ``rarer`` is the one before.
     """
-    repeated = _stage(anchored.groupBy("anchor").count().where(F.col("count") > 1))
     by_rarity = Window.partitionBy("node", *within).orderBy("count", "anchor")
     whole = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranks = {
@@ -218,12 +244,13 @@ def _rarest(anchored: DataFrame, *within: str) -> DataFrame:
     }
 
     def ranked(turn: int) -> DataFrame:
-        return _stage(
-            lookup(anchored.where(F.col("node") % TURNS == turn), repeated, ["anchor"], "inner")
+        likely, _ = sieve.sift(anchored.where(F.col("node") % TURNS == turn), shared, "anchor")
+        return scratch.stage(
+            lookup(likely, shared, ["anchor"], "inner")
             .withColumns(ranks)
             .withColumn("remaining", F.expr("int(shared - rarity + 1)"))
             .where("remaining >= needed")
-            .select("node", "anchor", "count", "rarity", *RANK)
+            .select("node", "anchor", "count", *RANK)
         )
 
     return stack(map(ranked, range(TURNS)))
@@ -239,36 +266,80 @@ class _Linker:
 
     def groups(self) -> DataFrame:
         """The ``group`` of every ``node`` that may have a link."""
-        anchored = self._rarest_runs()
-        is_crowded = F.col("count") > self.search.crowd
-        few = anchored.where(~is_crowded)
-        crowded = self._split_by_rare_words(anchored.where(is_crowded))
-        spelled = _stage(self._spellings(few.union(crowded).select("node").distinct()))
+        leading = self._leading_entries()
+        chains = self._chains(self._meetings(leading, leading).where("node < other_node"))
+        alone = self.suspects.select("node", F.col("node").alias("group"))
+        groups = scratch.stage(relabel(alone, "group", chains))
 
-        leading = self._entries(few.where(F.col("rarity") <= (self.search.anchors or math.inf)))
-        pairs = _stage(_distinct_pairs(self._meetings(leading, leading).where("node < other_node")))
-        pairs = pairs.union(_stage(self._likely_pairs(self._entries(crowded))))
-        chains = components(self._verified(pairs, spelled))
-        groups = relabel(spelled.select("node", F.col("node").alias("group")), "group", chains)
+        anchored = self._rarest_runs(groups)
+        is_crowded = F.col("count") > self.search.crowd
+        if not anchored.where(is_crowded).isEmpty():
+            crowded = self._split_by_rare_words(anchored.where(is_crowded))
+            chains = self._chains(self._likely_pairs(self._entries(crowded)), groups)
+            groups = scratch.stage(relabel(groups, "group", chains))
+            anchored = anchored.where(~is_crowded).unionByName(crowded)
 
         exact = replace(self, search=EXHAUSTIVE)
-        bridging = exact._bridging_pairs(lookup(few.union(crowded), groups, ["node"]))
-        bridges = self._verified(_stage(_distinct_pairs(bridging)), spelled)
-        joined = components(relabel(relabel(bridges, "a", chains), "b", chains))
-        return relabel(groups, "group", joined)
+        bridging = exact._bridging_pairs(lookup(anchored, groups, ["node"]))
+        return relabel(groups, "group", self._chains(bridging, groups))
+
+    def _chains(self, meetings: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+        """The components that the similar ones of some pairs make of nodes, or of their groups."""
+        pairs = scratch.stage(_distinct_pairs(meetings))
+        with scratch.staged(self._spellings(pairs)) as spelled:
+            links = self._verified(pairs, spelled)
+            if groups is not None:
+                roots = groups.withColumnRenamed("group", "root")
+                links = relabel(relabel(links, "a", roots), "b", roots)
+            return components(links)
 
     def _entries(self, anchored: DataFrame) -> DataFrame:
         return lookup(anchored, self.suspects.select(*ENTRY), ["node"])
 
-    def _rarest_runs(self) -> DataFrame:
-        """Anchor each suspect at its runs of words that the fewest other suspects have."""
+    def _leading_entries(self) -> DataFrame:
+        """Each suspect under its lowest anchors, where a few other suspects are too."""
+        spoiled = self.likeness.spoiled(F.col("length"))
+        most = F.least(spoiled + 1, F.lit(self.search.anchors))
+
+        def lowest(anchors: Column) -> Column:
+            def entry(anchor: Column, place: Column) -> Column:
+                rank = F.size(anchors) - spoiled, F.size(anchors) - place, F.get(anchors, place - 1)
+                named = [value.alias(name) for value, name in zip(rank, RANK, strict=True)]
+                return F.struct(anchor.alias("anchor"), *named)
+
+            return F.transform(F.slice(anchors, 1, most), entry)
+
+        leading = F.inline_outer(let(F.sort_array(_anchors(self.likeness)), lowest))
+        entries = scratch.stage(self.suspects.select(*ENTRY, leading))
+        few = entries.groupBy("anchor").count().where(F.col("count").between(2, self.search.crowd))
+        return scratch.stage(lookup(entries, few, ["anchor"], "left_semi"))
+
+    def _rarest_runs(self, groups: DataFrame) -> DataFrame:
+        """Anchor each suspect at the rarest of its runs of words that another group has too.
+
+        An anchor's ``count`` is that of the lines which are anchored at it, and at least two.
+        """
+        runs = _runs(self.suspects.join(groups, "node"), "group", self.likeness)
+
+        def in_several_groups(turn: int) -> DataFrame:
+            return scratch.stage(
+                runs.where(F.col("anchor") % TURNS == turn)
+                .groupBy("anchor")
+                .agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("mixed"))
+                .where("mixed")
+                .drop("mixed")
+            )
+
         needed = F.size("anchors") - self.likeness.spoiled(F.col("length"))
-        return _rarest(
+        anchored = (
             self.suspects.select("node", "length", _anchors(self.likeness))
             .withColumn("needed", needed)
             # Before a plain explode, Spark would compute the anchors again to see if there are any.
             .select("node", "needed", F.explode_outer("anchors").alias("anchor"))
         )
+        rarest = _rarest(anchored, stack(map(in_several_groups, range(TURNS)))).drop("count")
+        sizes = rarest.groupBy("anchor").count().where(F.col("count") > 1)
+        return scratch.stage(lookup(rarest, sizes, ["anchor"], "inner"))
 
     def _may_link(self) -> Column:
         """Whether an entry and an ``other_`` one fit in rank, fingerprint and length."""
@@ -302,13 +373,15 @@ class _Linker:
         met = by_block(entries).join(right, "bucket").where("(rarer = other_rarer) IS NOT TRUE")
         return met.where((F.col("block") == self._first_shared_block()) & self._may_link())
 
-    def _spellings(self, wanted: DataFrame) -> DataFrame:
-        """Each wanted ``node`` with its spellings."""
+    def _spellings(self, pairs: DataFrame) -> DataFrame:
+        """The spellings of each ``node`` in some pairs, and of few others."""
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        likely, _ = sieve.sift(self.suspects, ends, "node")
         spellings = [
             signatures.spelling(F.col("words"), seed).alias(name)
             for seed, name in enumerate(SPELLINGS)
         ]
-        return self.suspects.join(wanted, "node").select("node", *spellings)
+        return likely.select("node", *spellings)
 
     def _split_by_rare_words(self, crowded: DataFrame) -> DataFrame:
         """Anchor the lines of each crowd anew, at those of their words that are rarest in it.
@@ -319,11 +392,13 @@ class _Linker:
         """
         hub = F.min(_precedence())["node"].alias("crowd")
         hubs = self._entries(crowded).groupBy("anchor").agg(hub)
-        members = _stage(lookup(crowded, hubs, ["anchor"]).select("node", "crowd").distinct())
+        members = lookup(crowded, hubs, ["anchor"]).select("node", "crowd")
+        members = scratch.stage(members.distinct())
+        likely, _ = sieve.sift(self.suspects, members, "node")
         needed = F.col("length") - self.likeness.edits(F.col("length"))
         anchored = (
             # Once the lines are partitioned by node, their words are counted without a shuffle.
-            members.join(self.suspects, "node")
+            members.join(likely, "node")
             .repartition("node")
             .select("node", "crowd", needed.alias("needed"), F.explode("words").alias("word"))
             .groupBy("node", "crowd", "needed", "word")
@@ -331,7 +406,8 @@ class _Linker:
             .withColumn("use", F.explode(F.sequence(F.lit(1), "count")))
             .select("node", "crowd", "needed", F.xxhash64("crowd", "word", "use").alias("anchor"))
         )
-        return _rarest(anchored, "crowd")
+        repeated = scratch.stage(anchored.groupBy("anchor").count().where(F.col("count") > 1))
+        return _rarest(anchored, repeated, "crowd")
 
     def _likely_pairs(self, crowded: DataFrame) -> DataFrame:
         """A hub and a near neighbour for each node, which joins up most of a dense cluster."""
@@ -348,7 +424,7 @@ class _Linker:
             .where(self._first_shared_block().isNotNull() & self._may_link())
             .groupBy("node")
             .agg(F.array_distinct(F.array(hub, nearest)).alias("partners"))
-            .select(F.explode("partners").alias("a"), F.col("node").alias("b"))
+            .select("node", F.explode("partners").alias("other_node"))
         )
 
     def _bridging_pairs(self, grouped: DataFrame) -> DataFrame:
@@ -356,7 +432,7 @@ class _Linker:
 
         Such a pair has an end outside its anchor's largest group, so only those meet the rest.
         """
-        entries = _stage(grouped.drop("count", "rarity"))
+        entries = scratch.stage(grouped.drop("count"))
         mixed = (
             entries.groupBy("anchor", "group")
             .count()
@@ -364,7 +440,7 @@ class _Linker:
             .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
             .where(F.col("groups") > 1)
         )
-        members = _stage(self._entries(lookup(entries, mixed, ["anchor"], "inner")))
+        members = scratch.stage(self._entries(lookup(entries, mixed, ["anchor"], "inner")))
         group, other_group, largest = map(F.col, ["group", "other_group", "largest"])
         met = self._meetings(members.where(group != largest), members)
         return met.where((other_group == largest) | (group < other_group))
@@ -382,12 +458,6 @@ class _Linker:
         return ends.where(F.forall(F.arrays_zip("as_a", "as_b"), alike)).select("a", "b")
 
 
-def _stage(rows: DataFrame) -> DataFrame:
-    """Stage a step of the search, which then needs the disk space of only its own shuffles."""
-    scratch.free_shuffles(rows.sparkSession)
-    return scratch.stage(rows)
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     line = F.posexplode(F.split("text", "\n")).alias("line", "raw")
     return docs.select(*sieve.identity(), "text").select("doc_id", "text_hash", line)
@@ -410,7 +480,8 @@ def _differing_bits() -> Column:
 
 def _keepers(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """The place that is kept, as ``keeper``, for every form that may have to give one up."""
-    members = _stage(lookup(nodes.select("node", "form", "first"), groups, ["node"], "inner"))
+    placed = nodes.select("node", "form", "first")
+    members = scratch.stage(lookup(placed, groups, ["node"], "inner"))
     firsts = members.groupBy("group").agg(F.min("first").alias("keeper"))
     linked = lookup(members, firsts, ["group"], "inner").select("form", "keeper")
     copied = nodes.where(F.col("copies") > 1).select("form", "first")

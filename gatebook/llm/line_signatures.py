@@ -61,6 +61,11 @@ def runs(words: Column, width: int) -> Column:
     return F.arrays_zip(*[F.slice(twice, start + 1, F.size(words)) for start in range(width)])
 
 
+def run_at(words: Column, start: Column, width: int) -> Column:
+    """One of a line's :func:`runs`, without building the others."""
+    return F.struct(*[words[(start + step) % F.size(words)] for step in range(width)])
+
+
 def anchor(run: Column) -> Column:
     """The key of one of a line's :func:`runs`."""
     return F.shiftrightunsigned(F.xxhash64(run), 64 - ANCHOR_BITS)

@@ -20,6 +20,7 @@ from gatebook.sources import storage
 from gatebook.sources.buckets import Buckets
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
 _own_folders: set[str] = set()
@@ -160,6 +161,22 @@ def free_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark delete each action's shuffle files as soon as the action ends.
+
+    That suits steps that are all staged, which then need the disk space of only their own shuffles.
+    """
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        # Of blocks that overlap, only the one that turned the setting on turns it off.
+        if before != "true":
+            spark.conf.set(CLEANUP_SETTING, before)
+
+
 def release(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames built on them stop working."""
     for folder in list(_own_folders):

@@ -1,13 +1,16 @@
 import hashlib
 import random
+import time
 from dataclasses import replace
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from gatebook import scratch
 from gatebook.llm import line_dedup, line_signatures
 from gatebook.llm.line_dedup import EXHAUSTIVE, Likeness, Search, dedup_lines
 from gatebook.llm.queries import read_table
@@ -193,6 +196,29 @@ def test_lines_of_one_template_and_dense_clusters_take_linear_work(spark, monkey
     assert sum(compared) < 3000 and sum(joined) < 20_000
 
 
+def test_only_near_copies_are_searched_and_no_shuffle_stays_on_disk(spark, monkeypatch):
+    groups, searched = line_dedup._Linker.groups, []
+
+    def counting_suspects(linker):
+        searched.append(linker.suspects.count())
+        return groups(linker)
+
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {file for it in blocks.localDirsString() for file in Path(it).rglob("*.data")}
+
+    monkeypatch.setattr(line_dedup._Linker, "groups", counting_suspects)
+    lines = [" ".join(f"w{number}n{at}" for at in range(20)) for number in range(50)]
+    earlier, setting = shuffle_files(), spark.conf.get(scratch.CLEANUP_SETTING)
+    cleaned = dedup_lines(frame(spark, enumerate([*lines, *lines, f"{lines[0]} more"])))
+    deadline = time.monotonic() + 20
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert (searched, spark.conf.get(scratch.CLEANUP_SETTING)) == ([2], setting)
+    assert {row.doc_id for row in cleaned.where("text != ''").collect()} == set(range(50))
+
+
 def test_long_near_copies_are_settled_piece_by_piece(spark, monkeypatch):
     line = words(40_000, "long")
     copy = ["added", *line[:20_000], "changed", *line[20_001:-1]]
