@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatebook import scratch
 from gatebook.functions.arithmetic import MONEY, WHOLE, cents, divide_half_even
-from gatebook.operators.joins import lookup
+from gatebook.operators.joins import bitmap_of, lookup, probe
 from gatebook.operators.quantiles import middle_rows
 
 _GROUP = ("_high", "_low")
@@ -49,10 +49,13 @@ def fill_gaps(
     halves to even. An amount too large for the money type stays missing.
 
     ``rows`` holds both the gaps and the priced rows. It is read once for all levels, and only
-    groups with a gap get a median. Its column ``copies`` may say how many rows each stands for.
+    groups with a gap get a median: a bitmap of those keeps most other rows out of the shuffles.
+    The column ``copies`` of ``rows`` may say how many rows each stands for.
     """
     groups = [_group(level) for level in levels]
-    grouped = rows.select("*", F.inline(F.array(*groups)))
+    each_level, digest = F.inline(F.array(*groups)), F.col(_GROUP[0])
+    wanted = bitmap_of(gaps.select(each_level).dropna(), digest)
+    grouped = probe(rows.select("*", each_level), wanted, digest, "left_semi")
     unit_price = cents(amount) / F.col(units)
     middle = middle_rows(grouped, _GROUP, unit_price, [amount, units], copies, only_with_gaps=True)
     found = F.struct(*middle.columns[len(_GROUP) :])

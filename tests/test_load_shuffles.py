@@ -1,8 +1,11 @@
 """What a load moves between tasks while it cleans the feeds."""
 
+from decimal import Decimal
+
 import pytest
 
 from gatebook.jobs import load
+from gatebook.operators import cleaning
 from gatebook.sources.published import Layout
 from tests import plans
 from tests.building import feed, hour, sale
@@ -23,3 +26,16 @@ def test_cleaning_shuffles_only_repeated_sales_and_orphans(spark, tmp_path, monk
     for name in ("ticket_sales", "attendance"):
         kept = [row.transaction_id for row in layout.read(name).collect()]
         assert sorted(kept) == sorted(scanned[1:300])
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_pricing_shuffles_only_the_groups_that_lack_a_price(spark, monkeypatch):
+    prices = [Decimal(70), *[Decimal(40)] * 299]
+    priced = [sale(f"T{at}", game_id=f"G{at}", ticket_revenue=it) for at, it in enumerate(prices)]
+    gaps = [sale(f"U{game}", game_id=game, ticket_revenue=None) for game in ("G0", "G300", None)]
+    moved = plans.count_shuffled(monkeypatch, "ticket_revenue")
+
+    filled = cleaning.price_like(*(feed(spark, "ticket_sales", rows) for rows in (gaps, priced)))
+    found = {row.game_id: row.ticket_revenue for row in filled.collect()}
+    assert found == {"G0": 70, "G300": 40, None: 40}
+    assert 0 < sum(moved) < len(priced) / 2
