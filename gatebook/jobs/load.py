@@ -108,11 +108,12 @@ def _write_segments(layout: Layout, schedule: DataFrame, rules: SegmentRules) ->
         names = ("fans", "ticket_sales", "attendance", "campaign_responses")
         fans, sales, *activity = for_each(layout.spark, lambda it: layout.read(it, accounts), names)
         profiles = segmentation.purchase_profiles(fans, sales, schedule, rules)
-        return segmentation.with_activity(profiles, *activity)
+        return layout.align(segmentation.with_activity(profiles, *activity))
 
     fans = scratch.stage(stack(map(totals, layout.account_kinds)), storage.CODEC)
     scored = segmentation.score_fans(fans, segmentation.standings(fans, rules))
-    _write(layout, "fan_segments", scored)
+    # Each staged file holds a single bucket, so the rows need not be gathered again.
+    layout.append("fan_segments", scored)
 
 
 def write_tables(feeds: Feeds, folder: str, rules: SegmentRules = DEFAULT_RULES) -> Written:

@@ -99,6 +99,10 @@ class Layout:
         buckets = self._buckets(name)
         return buckets.gather(rows) if buckets else rows
 
+    def align(self, fans: DataFrame) -> DataFrame:
+        """Make each bucket of one row per fan a partition. If it is one already, nothing moves."""
+        return fans.repartition(self.bucket_count, "fan_id") if self.bucket_count else fans
+
     def append(self, name: str, gathered: DataFrame) -> None:
         """Add rows to a table, in their final place."""
         path, buckets = f"{self.folder}/{name}.parquet", self._buckets(name)

@@ -6,6 +6,7 @@ import pytest
 
 from gatebook.jobs import load
 from gatebook.operators import cleaning
+from gatebook.sources.feeds import Feeds
 from gatebook.sources.published import Layout
 from tests import plans
 from tests.building import feed, hour, sale
@@ -39,3 +40,11 @@ def test_pricing_shuffles_only_the_groups_that_lack_a_price(spark, monkeypatch):
     found = {row.game_id: row.ticket_revenue for row in filled.collect()}
     assert found == {"G0": 70, "G300": 40, None: 40}
     assert 0 < sum(moved) < len(priced) / 2
+
+
+def test_fans_are_scored_and_stored_in_their_buckets(spark, awkward_dir, tmp_path, monkeypatch):
+    moved = plans.count_shuffled(monkeypatch, "messages_received")
+    season = load.write_tables(Feeds(spark, awkward_dir), str(tmp_path)).season
+    assert moved and not any(moved)
+    assert 1 < len(season.fan_segments.inputFiles()) <= season.layout.bucket_count
+    assert season.fan_segments.count() == season.fans.count()
