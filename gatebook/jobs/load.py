@@ -53,47 +53,49 @@ def _write(layout: Layout, name: str, rows: DataFrame) -> None:
     layout.append(name, layout.gather(name, rows))
 
 
-def _first_delivered(rows: DataFrame, key: str) -> DataFrame:
+def _first_delivered(rows: DataFrame, key: str, repeats: Sieve) -> DataFrame:
     """Each key's first version. Rows that were delivered only once stay where they are."""
-    repeats = Sieve.of_repeats([key], rows)
     first = cleaning.first_delivered(repeats.caught(rows), key)
     return first.union(repeats.passed(rows).select(*first.columns))
 
 
-def _admitted(attendance: DataFrame, valid_sales: DataFrame) -> DataFrame:
+def _admitted(attendance: DataFrame, sales: DataFrame, doubts: Sieve) -> DataFrame:
     """The gate records of valid sales. Only those that may be orphans are joined to the sales."""
-    orphans = Sieve.of_orphans("transaction_id", attendance, valid_sales)
-    kept = cleaning.clean_attendance(orphans.caught(attendance), orphans.caught(valid_sales)).kept
-    return kept.union(orphans.passed(attendance).select(*kept.columns))
+    valid_sales = cleaning.screen_sales(doubts.caught(sales)).kept
+    kept = cleaning.clean_attendance(doubts.caught(attendance), valid_sales).kept
+    return kept.union(doubts.passed(attendance).select(*kept.columns))
 
 
 def _write_fans(layout: Layout, fans: DataFrame) -> Observation:
     """Rows are counted by the tasks that write them, which Spark never counts twice."""
-    audit, first = Observation(), layout.gather("fans", _first_delivered(fans, "fan_id"))
+    audit, repeats = Observation(), Sieve.of_repeats(["fan_id"], fans)
+    first = layout.gather("fans", _first_delivered(fans, "fan_id", repeats))
     layout.append("fans", cleaning.standardize_fans(first, audit))
     return audit
 
 
 def _write_tickets(layout: Layout, sales: DataFrame, attendance: DataFrame) -> Observation:
-    """Write the priced sales straight into their table, then the filled ones and the gate records.
+    """Write the priced sales straight into their table and then the filled ones.
 
-    The sales that came without revenue stay beside the table, as they were, in ``unpriced_sales``.
+    The gate records are written meanwhile. The sales that came without revenue stay beside the
+    table, as they were, in ``unpriced_sales``.
     """
-    spark, name, audit = layout.spark, "ticket_sales", Observation()
-    first = layout.gather(name, _first_delivered(sales, "transaction_id"))
+    spark, name, key, audit = layout.spark, "ticket_sales", "transaction_id", Observation()
+    doubts = Sieve.of_doubts(key, attendance, sales, cleaning.is_valid_sale())
+    first = layout.gather(name, _first_delivered(sales, key, doubts))
     aside = f"{layout.folder}/unpriced_sales"
-    together(
-        spark,
-        lambda: layout.append(name, _priced(cleaning.standardize_sales(first, audit).kept)),
-        lambda: cleaning.unpriced_sales(sales).write.parquet(aside),
-    )
-    priced, unpriced = layout.read(name), spark.read.schema(schemas.PUBLISHED[name]).parquet(aside)
-    admitted = _admitted(attendance, priced.union(unpriced))
-    together(
-        spark,
-        lambda: _write(layout, name, cleaning.price_like(unpriced, priced)),
-        lambda: _write(layout, "attendance", admitted),
-    )
+
+    def write_sales() -> None:
+        together(
+            spark,
+            lambda: layout.append(name, _priced(cleaning.standardize_sales(first, audit).kept)),
+            lambda: cleaning.unpriced_sales(sales).write.parquet(aside),
+        )
+        unpriced = spark.read.schema(schemas.PUBLISHED[name]).parquet(aside)
+        _write(layout, name, cleaning.price_like(unpriced, layout.read(name)))
+
+    admitted = _admitted(attendance, sales, doubts)
+    together(spark, write_sales, lambda: _write(layout, "attendance", admitted))
     return audit
 
 

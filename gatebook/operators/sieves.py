@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook import scratch
@@ -31,12 +31,16 @@ class Sieve:
         return cls(keys, scratch.stage(bitmap_of(repeated, F.col("digest"))))
 
     @classmethod
-    def of_orphans(cls, key: str, child: DataFrame, parent: DataFrame) -> Sieve:
-        """Catches the rows of ``child`` whose key is null or unknown to ``parent``."""
-        mentions = stack([child.select(key), parent.select(key, F.isnotnull(key).alias("_known"))])
-        values = mentions.groupBy(key).agg(F.bool_or("_known").alias("_known"))
-        unknown = values.where("_known IS NOT TRUE")
-        return cls([key], scratch.stage(bitmap_of(unknown, key_digest([key]))))
+    def of_doubts(cls, key: str, child: DataFrame, parent: DataFrame, valid: Column) -> Sieve:
+        """Catches the rows of both tables unless ``parent`` has their key once, in a valid row.
+
+        That takes in repeats, orphans and null keys, all from one shuffle.
+        """
+        weight = F.when(F.isnotnull(key) & valid, 1).otherwise(2).alias("_weight")
+        mentions = stack([child.select(key), parent.select(key, weight)])
+        values = mentions.groupBy(key).agg(F.sum("_weight").alias("_weight"))
+        doubtful = values.where("_weight IS DISTINCT FROM 1")
+        return cls([key], scratch.stage(bitmap_of(doubtful, key_digest([key]))))
 
     def caught(self, rows: DataFrame) -> DataFrame:
         """The rows that may have one of the values."""

@@ -1,5 +1,6 @@
 """What a load moves between tasks while it cleans the feeds."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -48,3 +49,20 @@ def test_fans_are_scored_and_stored_in_their_buckets(spark, awkward_dir, tmp_pat
     assert moved and not any(moved)
     assert 1 < len(season.fan_segments.inputFiles()) <= season.layout.bucket_count
     assert season.fan_segments.count() == season.fans.count()
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_one_shuffle_of_the_keys_finds_both_repeats_and_orphans(spark, tmp_path, monkeypatch):
+    sold = [f"T{number}" for number in range(300)]
+    sales = [*map(sale, [*sold, "T0", None]), sale("X", quantity=-1), sale("Y", quantity=None)]
+    scanned = [*sold, "T1", "X", "Y", "Z", None]
+    gates = [{"attendance_id": f"A{at}", "transaction_id": key} for at, key in enumerate(scanned)]
+    moved = [plans.count_shuffled(monkeypatch, it) for it in ("transaction_id", "digest")]
+
+    layout = Layout(spark, str(tmp_path))
+    feeds = feed(spark, "ticket_sales", sales), feed(spark, "attendance", gates)
+    load._write_tickets(layout, *feeds)
+    assert sum(map(sum, moved)) < 1.1 * (len(sales) + len(gates))
+    for name, extra in {"ticket_sales": None, "attendance": "T1"}.items():
+        kept = Counter(row.transaction_id for row in layout.read(name).collect())
+        assert kept == Counter([*sold, extra])
