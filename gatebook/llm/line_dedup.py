@@ -1,9 +1,10 @@
 """Fuzzy line deduplication across a corpus, in DataFrame operations only.
 
 A line is normalised to its lower-cased runs of letters and digits, its *words*, and gets their
-64-bit SimHash. Equal lines collapse to one *node*. Nodes are joined on the pigeonhole blocks of
-their fingerprints, and linked if their edit similarity, counted in words, is high enough. Each
-connected group keeps its first occurrence.
+64-bit SimHash. Equal lines collapse to one *node*, and :mod:`line_screen` rules out those that
+cannot have a link. The other nodes, the *suspects*, are joined on the pigeonhole blocks of their
+fingerprints, and linked if their edit similarity, counted in words, is high enough. Each connected
+group keeps its first occurrence.
 
 Lines at a similarity of 0.8 differ in about 13 bits, so blocks must be short, and a block alone
 would gather a fixed share of all lines. Its bucket is therefore split by *anchors*, the runs of
@@ -24,9 +25,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook import scratch
+from gatebook import scratch, session
+from gatebook.llm import line_screen, pigeonhole, sieve
 from gatebook.llm import line_signatures as signatures
-from gatebook.llm import pigeonhole, sieve
 from gatebook.llm.columns import let, unused_name, with_fields
 from gatebook.llm.components import components, relabel
 from gatebook.operators.joins import lookup, stack
@@ -40,10 +41,12 @@ RANK = ("needed", "remaining", "rarer")
 SPELLINGS = ("spelling", "second_spelling")
 # About so many lines of one anchor are lined up together in a task.
 STRETCH = 256
-# Screening all anchors, and counting and ranking the suspects', take most disk space, so they are
-# done in turns.
-SCREENING_TURNS = 4
+# Unrelated lines seldom share so many adjacent words, which leaves few suspects to search.
+SCREENING_WIDTH = 4
+# Counting and ranking the suspects' anchors take much disk space, so they are done in turns.
 TURNS = 2
+# Lets Spark hash instead of sorting in a join whose partitions all turn out to be small.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclass(frozen=True)
@@ -62,8 +65,12 @@ class Likeness:
 
     @property
     def width(self) -> int:
-        """The words in an anchor: up to three, and so few that the edits cannot spoil them all."""
-        return next((width for width in (3, 2) if width * self._millionths < 10**6), 1)
+        """The words in an anchor: up to three."""
+        return self.widest(3)
+
+    def widest(self, most: int) -> int:
+        """The words in a run: up to ``most``, and so few that the edits cannot spoil all runs."""
+        return next((width for width in range(most, 1, -1) if width * self._millionths < 10**6), 1)
 
     def edits(self, words: Column) -> Column:
         """The edits that this many words allow."""
@@ -116,7 +123,8 @@ def dedup_lines(
     line becomes empty, and no row is dropped. Lines of any length are compared whole. An empty
     table stays empty, and other columns pass through, except one named ``removed_lines``.
     """
-    with scratch.short_lived_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    with scratch.short_lived_shuffles(spark), session.overriding(spark, HASH_JOINS):
         removals = _removals(docs, likeness, search)
     name = unused_name(docs, "removals")
     removed = F.coalesce(name, F.array().cast("array<int>"))
@@ -129,50 +137,48 @@ def sign_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 
     ``form`` is a 128-bit digest of all the words in order, which stands for the normalised line.
     """
-    signed = _normalised_lines(docs).select("*", _fingerprint(), _anchors(likeness))
-    return signed.drop("words")
+    return _fingerprinted(_normalised_lines(docs)).select("*", _anchors(likeness)).drop("words")
 
 
 def _removals(docs: DataFrame, likeness: Likeness, search: Search) -> DataFrame:
     """The sorted numbers of the ``lines`` that go, for each text that loses any."""
     numbered = _normalised_lines(docs).withColumn("node", F.monotonically_increasing_id())
     with ExitStack() as kept:
-        # The words of all lines are the largest table, and are gone before the search starts.
-        with scratch.staged(numbered, storage.CODEC) as lines:
-            distinct = lines.groupBy("form", "length").agg(
-                F.min(F.struct(*PLACE)).alias("first"),
-                F.count("*").alias("copies"),
-                F.min("node").alias("node"),
-            )
-            nodes = kept.enter_context(scratch.staged(distinct))
-            likely = _suspects(lines, nodes, likeness)
-            suspects = kept.enter_context(scratch.staged(likely, storage.CODEC))
-            places = kept.enter_context(scratch.staged(lines.select(*PLACE, "form")))
-        groups = _Linker(suspects, likeness, search).groups()
-        return scratch.stage(
-            lookup(places, _keepers(nodes, groups), ["form"], "inner")
-            .where(F.struct(*PLACE) != F.col("keeper"))
-            .groupBy("doc_id", "text_hash")
-            .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+        lines = kept.enter_context(scratch.staged(numbered, storage.CODEC))
+        distinct = lines.groupBy("form", "length").agg(
+            F.count("*").alias("copies"), F.min("node").alias("node")
         )
+        nodes = kept.enter_context(scratch.staged(distinct))
+        likely = _suspects(lines, nodes, likeness)
+        suspects = kept.enter_context(scratch.staged(likely, storage.CODEC))
+        forms = _grouped_forms(nodes, suspects, _Linker(suspects, likeness, search).groups())
+        members = scratch.stage(lookup(lines, forms, ["form"], "inner").select(*PLACE, "group"))
+    keepers = members.groupBy("group").agg(F.min(F.struct(*PLACE)).alias("keeper"))
+    return scratch.stage(
+        lookup(members, keepers, ["group"], "inner")
+        .where(F.struct(*PLACE) != F.col("keeper"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    )
 
 
 def _normalised_lines(docs: DataFrame) -> DataFrame:
-    """The place, ``form``, ``length`` and hashed ``words`` of each line with a word."""
-
-    def describe(words: Column) -> Column:
-        return F.struct(
-            F.unhex(F.md5(F.concat_ws(" ", words))).alias("form"),
-            F.size(words).alias("length"),
-            signatures.hashed(words).alias("words"),
-        )
-
-    described = with_fields(_lines(docs), let(signatures.words_of(F.col("raw")), describe))
-    return described.drop("raw").where(F.col("length") > 0)
+    """The place, ``form``, ``length`` and ``wording`` of each line with a word."""
+    wording = F.col("wording")
+    form, length = F.unhex(F.md5(wording)), signatures.word_count(wording)
+    return (
+        _lines(docs)
+        # Out of a generator, the wording is not computed a second time for the filter.
+        .withColumn("wording", F.explode_outer(F.array(signatures.wording_of(F.col("raw")))))
+        .where(wording != "")
+        .select(*PLACE, form.alias("form"), length.alias("length"), wording)
+    )
 
 
-def _fingerprint() -> Column:
-    return signatures.simhash(F.col("words")).alias("fingerprint")
+def _fingerprinted(lines: DataFrame) -> DataFrame:
+    """Replace each ``wording`` with its hashed ``words`` and their ``fingerprint``."""
+    hashed = lines.withColumn("words", signatures.hashed(F.col("wording"))).drop("wording")
+    return hashed.withColumn("fingerprint", signatures.simhash(F.col("words")))
 
 
 def _anchors(likeness: Likeness) -> Column:
@@ -181,17 +187,17 @@ def _anchors(likeness: Likeness) -> Column:
     return distinct.otherwise(F.array()).alias("anchors")
 
 
-def _runs(lines: DataFrame, owner: str, likeness: Likeness) -> DataFrame:
-    """The ``anchor`` that starts at each word, beside the column ``owner`` of its line."""
-    started = lines.select(owner, "words", F.posexplode("words").alias("start", "word"))
+def _runs(lines: DataFrame, likeness: Likeness, *columns: str) -> DataFrame:
+    """The ``anchor`` that starts at each word, beside some ``columns`` of its line."""
+    started = lines.select(*columns, "words", F.posexplode("words").alias("start", "word"))
     run = signatures.run_at(F.col("words"), F.col("start"), likeness.width)
-    return started.select(owner, signatures.anchor(run).alias("anchor"))
+    return started.select(*columns, signatures.anchor(run).alias("anchor"))
 
 
 def _suspects(lines: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The nodes that may have a link, with their ``words`` and ``fingerprint``.
 
-    A node has none if more of its anchors occur in no other than edits could account for.
+    A node has none if more of its runs of words occur nowhere else than edits could account for.
     """
     length = F.col("length")
     lines, nodes = (
@@ -202,45 +208,31 @@ def _suspects(lines: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFra
     copied, single = sieve.sift(lines, with_copies, "digest")
     repeated, _ = sieve.sift(nodes, with_copies, "digest")
     # Spark would move a semi join ahead of the sifting, and shuffle the words of every line.
-    one_of_each = copied.select("node", "words").join(repeated.select("node"), "node")
-
-    def own_anchors(anchored: DataFrame, turn: int) -> DataFrame:
-        return scratch.stage(
-            anchored.where(F.col("anchor") % SCREENING_TURNS == turn)
-            .groupBy("anchor")
-            .agg(F.min("node").alias("node"), F.max("node").alias("last"))
-            .where("node = last")
-            .groupBy("node")
-            .count()
-        )
-
+    worded = ("node", "length", "wording")
+    one_of_each = copied.select(*worded).join(repeated.select("node"), "node")
+    width = likeness.widest(SCREENING_WIDTH)
     with scratch.staged(one_of_each, storage.CODEC) as originals:
-        anchored = _runs(single.select("node", "words").union(originals), "node", likeness)
-        own = [own_anchors(anchored, turn) for turn in range(SCREENING_TURNS)]
+        shared = line_screen.shared_runs(single.select(*worded).union(originals), width)
     wanted = scratch.stage(
-        stack([nodes.select("node", "copies", "length"), *own])
-        .groupBy("node")
-        .agg(*[F.sum(name).alias(name) for name in ("copies", "length", "count")])
-        .where(F.zeroifnull("count") <= likeness.spoiled(length))
-        .select("node", "copies")
+        nodes.join(shared, "node")
+        .where(length - F.col("count") <= likeness.edits(length * width))
+        .select("node", "form", "copies")
     )
     likely, _ = sieve.sift(lines, wanted, "node")
-    return likely.join(wanted, "node").select("node", "copies", "length", "words", _fingerprint())
+    return _fingerprinted(likely.select(*worded).join(wanted, "node"))
 
 
 def _rarest(anchored: DataFrame, shared: DataFrame, *within: str) -> DataFrame:
     """Each line's rarest anchors, of which it shares at least one with every line that is sought.
 
-    A ``node`` has each ``anchor`` once, and such a line has ``needed`` of them, all of which
-    ``shared`` lists with a ``count``. All lines rank them alike, so that many are still
-    ``remaining`` from the rarest one that the two share. ``rarer`` is the one before.
+    A ``node`` has a row for each use of an ``anchor``, and such a line matches ``needed`` of them,
+    whose anchors ``shared`` lists with a ``count``. All lines rank them alike, so that many are
+    still ``remaining`` from the rarest one that the two share. ``rarer`` is the one before.
     """
-    by_rarity = Window.partitionBy("node", *within).orderBy("count", "anchor")
-    whole = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    commonest_first = Window.partitionBy("node", *within).orderBy(F.desc("count"), F.desc("anchor"))
     ranks = {
-        "rarity": F.row_number().over(by_rarity),
-        "rarer": F.lag("anchor").over(by_rarity),
-        "shared": F.count("*").over(whole),
+        "remaining": F.row_number().over(commonest_first),
+        "rarer": F.lead("anchor").over(commonest_first),
     }
 
     def ranked(turn: int) -> DataFrame:
@@ -248,8 +240,7 @@ def _rarest(anchored: DataFrame, shared: DataFrame, *within: str) -> DataFrame:
         return scratch.stage(
             lookup(likely, shared, ["anchor"], "inner")
             .withColumns(ranks)
-            .withColumn("remaining", F.expr("int(shared - rarity + 1)"))
-            .where("remaining >= needed")
+            .where("remaining >= needed AND rarer IS DISTINCT FROM anchor")
             .select("node", "anchor", "count", *RANK)
         )
 
@@ -318,8 +309,9 @@ class _Linker:
         """Anchor each suspect at the rarest of its runs of words that another group has too.
 
         An anchor's ``count`` is that of the lines which are anchored at it, and at least two.
+        If they all have the same anchor before it, they meet there, and it is left out.
         """
-        runs = _runs(self.suspects.join(groups, "node"), "group", self.likeness)
+        runs = _runs(self.suspects.join(groups, "node"), self.likeness, "group")
 
         def in_several_groups(turn: int) -> DataFrame:
             return scratch.stage(
@@ -330,16 +322,15 @@ class _Linker:
                 .drop("mixed")
             )
 
-        needed = F.size("anchors") - self.likeness.spoiled(F.col("length"))
-        anchored = (
-            self.suspects.select("node", "length", _anchors(self.likeness))
-            .withColumn("needed", needed)
-            # Before a plain explode, Spark would compute the anchors again to see if there are any.
-            .select("node", "needed", F.explode_outer("anchors").alias("anchor"))
-        )
+        needed = F.col("length") - self.likeness.spoiled(F.col("length"))
+        lines = self.suspects.withColumn("needed", needed)
+        anchored = _runs(lines, self.likeness, "node", "needed")
         rarest = _rarest(anchored, stack(map(in_several_groups, range(TURNS)))).drop("count")
-        sizes = rarest.groupBy("anchor").count().where(F.col("count") > 1)
-        return scratch.stage(lookup(rarest, sizes, ["anchor"], "inner"))
+        rarer = F.coalesce("rarer", "anchor")
+        covered = (F.min(rarer) == F.max(rarer)) & (F.count("rarer") > 0)
+        sizes = rarest.groupBy("anchor").agg(F.count("*").alias("count"), covered.alias("covered"))
+        telling = sizes.where("count > 1 AND NOT covered").drop("covered")
+        return scratch.stage(lookup(rarest, telling, ["anchor"], "inner"))
 
     def _may_link(self) -> Column:
         """Whether an entry and an ``other_`` one fit in rank, fingerprint and length."""
@@ -396,16 +387,16 @@ class _Linker:
         members = scratch.stage(members.distinct())
         likely, _ = sieve.sift(self.suspects, members, "node")
         needed = F.col("length") - self.likeness.edits(F.col("length"))
-        anchored = (
+        uses = scratch.stage(
             # Once the lines are partitioned by node, their words are counted without a shuffle.
             members.join(likely, "node")
             .repartition("node")
             .select("node", "crowd", needed.alias("needed"), F.explode("words").alias("word"))
             .groupBy("node", "crowd", "needed", "word")
             .count()
-            .withColumn("use", F.explode(F.sequence(F.lit(1), "count")))
-            .select("node", "crowd", "needed", F.xxhash64("crowd", "word", "use").alias("anchor"))
-        )
+        ).withColumn("use", F.explode(F.sequence(F.lit(1), "count")))
+        anchor = F.xxhash64("crowd", "word", "use").alias("anchor")
+        anchored = uses.select("node", "crowd", "needed", anchor)
         repeated = scratch.stage(anchored.groupBy("anchor").count().where(F.col("count") > 1))
         return _rarest(anchored, repeated, "crowd")
 
@@ -478,14 +469,12 @@ def _differing_bits() -> Column:
     return F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint"))
 
 
-def _keepers(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The place that is kept, as ``keeper``, for every form that may have to give one up."""
-    placed = nodes.select("node", "form", "first")
-    members = scratch.stage(lookup(placed, groups, ["node"], "inner"))
-    firsts = members.groupBy("group").agg(F.min("first").alias("keeper"))
-    linked = lookup(members, firsts, ["group"], "inner").select("form", "keeper")
-    copied = nodes.where(F.col("copies") > 1).select("form", "first")
-    return linked.union(copied).groupBy("form").agg(F.min("keeper").alias("keeper"))
+def _grouped_forms(nodes: DataFrame, suspects: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``group`` of every ``form`` that may have to give up a line."""
+    named = "form", F.col("node").alias("group")
+    forms = nodes.where(F.col("copies") > 1).select(*named)
+    forms = forms.union(suspects.where(F.col("copies") == 1).select(*named))
+    return relabel(forms, "group", groups.withColumnRenamed("group", "root"))
 
 
 def _without_lines(removed: Column) -> Column:

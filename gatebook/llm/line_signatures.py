@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gatebook.llm.columns import let
 
-NOT_WORD = r"[^a-z\p{L}\p{M}\p{N}]+"
+NOT_WORD = r"[\P{L}&&[^\p{M}\p{N}]]"
+# Whatever stands between two words, unless it is a single space already.
+ODD_GAP = f"{NOT_WORD}(?:{NOT_WORD}+|(?<! ))"
 ANCHOR_BITS = 48
 # Lines longer than this many words are first compared piece by piece.
 PIECE_WORDS = 256
@@ -17,14 +19,19 @@ _SIGN = -(1 << 63)
 _COUNTER_BITS = (4, 8, 32)
 
 
-def words_of(line: Column) -> Column:
-    """A line's lower-cased runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(line), NOT_WORD), "")
+def wording_of(line: Column) -> Column:
+    """A line's lower-cased runs of letters and digits, joined by single spaces."""
+    return F.trim(F.regexp_replace(F.lower(line), ODD_GAP, " "))
 
 
-def hashed(words: Column) -> Column:
+def word_count(wording: Column) -> Column:
+    """The number of words in a wording that has any."""
+    return F.octet_length(wording) - F.octet_length(F.replace(wording, F.lit(" "))) + 1
+
+
+def hashed(wording: Column) -> Column:
     """The XXH64 of each word."""
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.transform(F.split(wording, " "), lambda word: F.xxhash64(word))
 
 
 def simhash(words: Column) -> Column:

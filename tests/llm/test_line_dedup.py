@@ -219,6 +219,31 @@ def test_only_near_copies_are_searched_and_no_shuffle_stays_on_disk(spark, monke
     assert {row.doc_id for row in cleaned.where("text != ''").collect()} == set(range(50))
 
 
+def test_shared_phrases_are_not_searched_and_a_shared_half_is_met_once(spark, monkeypatch):
+    rarest, searched = line_dedup._Linker._rarest_runs, []
+
+    def counting_entries(linker, groups):
+        entries = rarest(linker, groups)
+        searched.append((linker.suspects.count(), entries.count()))
+        return entries
+
+    monkeypatch.setattr(line_dedup._Linker, "_rarest_runs", counting_entries)
+    lines = [" ".join(f"a{at} b{at} c{at} {own}" for at in range(9)) for own in "xy"]
+    lines += [" ".join(f"b{at} c{at} x v{at}" for at in range(9))]
+    lines += [" ".join(f"{part}{at}" for part in ("half", own) for at in range(50)) for own in "pq"]
+    assert dedup_lines(frame(spark, enumerate(lines))).where("text != ''").count() == len(lines)
+    assert searched == [(2, 2)]
+
+
+def test_any_mix_of_separators_and_scripts_gives_single_spaces_between_words(spark):
+    # The garbled lines are made up for the test.
+    draw, signs = random.Random(2), "aZ7ß東٣\u0301\U0001d400\U0001f600    ,.-_\t\r\u00a0\x00"
+    lines = ["".join(draw.choices(signs, k=draw.randrange(12))) for _ in range(3000)]
+    wording = line_signatures.wording_of(F.col("text"))
+    found = frame(spark, enumerate(lines)).orderBy("doc_id").select(wording).collect()
+    assert [row[0] for row in found] == [" ".join(normalised(line)) for line in lines]
+
+
 def test_long_near_copies_are_settled_piece_by_piece(spark, monkeypatch):
     line = words(40_000, "long")
     copy = ["added", *line[:20_000], "changed", *line[20_001:-1]]
